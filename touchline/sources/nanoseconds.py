@@ -1,0 +1,30 @@
+"""Importing Parquet files with nanosecond timestamps, as pandas writes them and Spark refuses to read."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from touchline.session import session_settings
+from touchline.sources.tables import overwrite_table
+
+TIME_COLUMNS = ("match_date", "date_added")
+
+
+def import_nanosecond_table(
+    spark: SparkSession, source: str, target: str, time_columns: Sequence[str] = TIME_COLUMNS
+) -> DataFrame:
+    """Rewrite a table with its ``time_columns`` cut to microseconds, without any shift of zone, and return it.
+
+    Columns that already hold coarser timestamps pass unchanged, like all other columns.
+    """
+    with session_settings(spark, {"spark.sql.legacy.parquet.nanosAsLong": "true"}):
+        table = spark.read.parquet(source)
+        in_nanoseconds = [name for name, kind in table.dtypes if name in time_columns and kind == "bigint"]
+        return overwrite_table(table.withColumns({name: _to_timestamp(name) for name in in_nanoseconds}), target)
+
+
+def _to_timestamp(name: str) -> Column:
+    # Cutting digits moves a time into the past, whereas DIV would move one before 1970 forward.
+    microseconds = f"`{name}` DIV 1000 - IF(`{name}` % 1000 < 0, 1, 0)"
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + ({microseconds}) * INTERVAL '0.000001' SECOND")
