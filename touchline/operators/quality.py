@@ -88,7 +88,7 @@ def distinct_counts(matches: DataFrame) -> DataFrame:
     }
     kinds = ", ".join(f"'{kind}', {sql}" for kind, sql in values.items())
     sketches = (
-        matches.selectExpr("year(match_date) AS year", f"stack({len(values)}, {kinds}) AS (kind, texts)")
+        matches.selectExpr("year(match_date) AS year", f"explode(map({kinds})) AS (kind, texts)")
         .selectExpr("year", "kind", "explode(texts) AS text")
         .groupBy("year", "kind")
         # Sketches skip empty text, which is a value here, so they are fed hashes.

@@ -14,6 +14,9 @@ from touchline.schemas import RAW_RECORD
 from touchline.sources.match_store import CARD_KEY, read_store
 from touchline.sources.tables import overwrite_table
 
+# Matches with the same kickoff happen in the order of their fetches and cards. Imported records have neither.
+STORED_MATCH_ID = (*CARD_KEY, "record_id")
+
 
 class StageFailed(RuntimeError):
     """A stage ended the run. What earlier stages stored is intact."""
@@ -34,8 +37,8 @@ class StagePaths:
 
 
 def cleaned_store(spark: SparkSession, store_path: str) -> DataFrame:
-    """The crawled records of a store, cleaned, each identified by its fetch and card."""
-    return clean_matches(read_store(spark, store_path).select(*CARD_KEY, "competition", *RAW_RECORD.names))
+    """All records of a match store, cleaned."""
+    return clean_matches(read_store(spark, store_path).select(*STORED_MATCH_ID, "competition", *RAW_RECORD.names))
 
 
 def run_stages(
@@ -63,7 +66,7 @@ def run_stages(
     if skip_features:
         return None
     with _stage("features"):
-        return build_feature_table(spark, paths.clean, paths.features, id_columns=CARD_KEY)
+        return build_feature_table(spark, paths.clean, paths.features, id_columns=STORED_MATCH_ID)
 
 
 @contextmanager

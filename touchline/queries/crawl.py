@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.operators import crawl, pages
 from touchline.operators.features import engineer_features
 from touchline.plans.ingest import ingest_crawl, ingest_rounds
-from touchline.plans.staged import StagePaths, cleaned_store, run_stages
+from touchline.plans.staged import STORED_MATCH_ID, StagePaths, cleaned_store, run_stages
 from touchline.scaling.scratch import scratch_path
 from touchline.schemas import RAW_RECORD
 from touchline.sources.match_store import CARD_KEY, create_store
@@ -62,4 +62,6 @@ def staged_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table at the end of a full run from fetched pages; empty if the pages hold no match."""
     paths = StagePaths.under(scratch_path(spark, "staged-run"))
     features = run_stages(spark, data_dir, paths)
-    return engineer_features(cleaned_store(spark, paths.store), id_columns=CARD_KEY) if features is None else features
+    if features is None:
+        features = engineer_features(cleaned_store(spark, paths.store), id_columns=STORED_MATCH_ID)
+    return features.drop("record_id")

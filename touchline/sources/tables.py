@@ -1,8 +1,10 @@
 """The input tables of a data folder, read with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from touchline.scaling.scratch import materialize
 from touchline.schemas import TABLES
 from touchline.sources.files import is_file
 
@@ -17,6 +19,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_matches(spark: SparkSession, path: str) -> DataFrame:
+    """Read any clean match table. One without ``competition`` is a single one; one without ``match_id`` is numbered."""
+    matches = spark.read.parquet(path)
+    if "competition" not in matches.columns:
+        matches = matches.withColumn("competition", F.lit(""))
+    if "match_id" not in matches.columns:
+        matches = materialize(matches.withColumn("match_id", F.monotonically_increasing_id()))
+    return matches
+
+
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of long texts so that every core gets a share of them.
 
