@@ -73,11 +73,12 @@ def test_dominance_sums_equal_comparing_all_points(spark, segment_rows):
 
 
 def test_a_key_with_a_third_of_the_rows_at_one_instant_is_cut_evenly(spark):
-    rows = spark.range(1_500_000).selectExpr("IF(id % 3 = 0, -1, id % 5000) AS key", "0 AS at", "id")
+    rows = spark.range(6_000_000).selectExpr("IF(id % 3 = 0, -1, id % 5000) AS key", "0 AS at", "id")
     skew = measure_skew(rows, ["key"])
-    placed = Segments(rows, ["key"], ["at", "id"], skew).assign(rows, "segment", "last_segment")
+    segments = Segments(rows, ["key"], ["at", "id"], skew)
+    placed = segments.with_segment(rows, "segment")
     assert placed.groupBy("key", "segment").count().agg(F.max("count")).first()[0] < 2 * skew.segment_rows
-    assert placed.where("key >= 0 AND last_segment > 0").count() == 0
+    assert [part.count() for part in segments.separate(rows)] == [4_000_000, 2_000_000]
     assert measure_skew(rows.where("key >= 0"), ["key"]) is None
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.sides import MATCH_ORDER, SIDES
-from touchline.scaling.groups import dense_ranks, map_whole_groups
+from touchline.scaling.groups import dense_ranks, map_whole_groups, sort_codes
 from touchline.scaling.scratch import materialize
 from touchline.scaling.segments import MAX_SEGMENT_ROWS, Segments, measure_skew
 
@@ -39,8 +39,9 @@ def elo_ratings(matches: DataFrame) -> DataFrame:
     skew = measure_skew(games, ["competition"], min_rows=MAX_SEGMENT_ROWS)
     if skew is None:
         return _rate_whole(games)
-    placed = Segments(games, ["competition"], MATCH_ORDER, skew).assign(games, "segment", "last_segment")
-    return _rate_whole(placed.where("last_segment = 0")).unionByName(_rate_in_segments(placed.where("last_segment > 0")))
+    segments = Segments(games, ["competition"], MATCH_ORDER, skew)
+    usual, oversized = segments.separate(games)
+    return _rate_whole(usual).unionByName(_rate_in_segments(segments.with_segment(oversized, "segment")))
 
 
 def _rate_whole(games: DataFrame) -> DataFrame:
@@ -106,7 +107,7 @@ def _close_segment(key: tuple, games: pa.Table, openings: pa.Table) -> pa.Table:
 def _chain_segments(closings: pa.Table) -> pa.Table:
     """Hand each team's corrected closing rating on to the next segment it plays in."""
     closings = closings.sort_by([(name, "ascending") for name in ("competition", "team", "segment")])
-    is_first = np.diff(dense_ranks(closings.select(["competition", "team"])), prepend=-1) > 0
+    is_first = np.diff(dense_ranks(*sort_codes(closings.select(["competition", "team"]))), prepend=-1) > 0
     assumed, closing, retained = (closings[name].to_numpy() for name in ("opening", "closing", "retained"))
     opening = np.full(len(closings), START_RATING)
     for row in np.flatnonzero(~is_first):

@@ -82,7 +82,7 @@ def changed_features(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     seasons = arrivals.selectExpr("competition", "year(match_date) AS year").distinct()
     sides = look_up(to_sides(matches, merge_self_matches=True), teams, ["team"], "left_semi")
     form = to_matches(side_form(sides), form_columns())
-    season = season_features(look_up(matches, seasons, SEASON, "left_semi").drop("year"))
+    season = season_features(look_up(matches, seasons, SEASON, "left_semi"))
 
     form_names, season_names = form.columns[1:], season.columns[1:]
     fresh = form.select("match_id", F.struct(*form_names).alias("_form")).join(

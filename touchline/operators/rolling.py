@@ -59,51 +59,41 @@ def derived_features(matches: DataFrame, n: int = FORM_MATCHES) -> DataFrame:
 
 def head_to_head(matches: DataFrame, n: int = FORM_MATCHES) -> DataFrame:
     """Win shares and mean goal difference over the pair's previous ``n`` meetings, at either venue; else 0."""
-    # Meetings are recorded from the view of the team that sorts first, and turned to the current venue at the end.
-    meetings = matches.withColumn("first_is_home", F.expr("home_team <= guest_team")).selectExpr(
-        *MATCH_ORDER,
-        "first_is_home",
-        "least(home_team, guest_team) AS first_team",
-        "greatest(home_team, guest_team) AS second_team",
-        "IF(first_is_home, 1, -1) * (double(score_home_team) - score_guest_team) AS margin",
-        """CASE WHEN winning_team = 'draw' THEN 0
-                WHEN home_team = guest_team OR (winning_team = 'home') = first_is_home THEN 1 ELSE -1 END AS verdict""",
-    )
-    means = {"won": "int(verdict = 1)", "lost": "int(verdict = -1)", "drawn": "int(verdict = 0)", "trend": "margin"}
-    history = LookBack(
-        ["first_team", "second_team"], MATCH_ORDER, n, previous={name: F.avg(F.expr(sql)) for name, sql in means.items()}
-    ).over(meetings)
-    return history.fillna(0.0, list(means)).selectExpr(
-        "match_id",
-        "IF(first_is_home, won, lost) AS home_team_h2h_win_pct",
-        "IF(first_is_home, lost, won) AS guest_team_h2h_win_pct",
-        "drawn AS h2h_draw_pct",
-        "IF(first_is_home, trend, 0 - trend) AS home_team_h2h_gd_trend",
-        "IF(first_is_home, 0 - trend, trend) AS guest_team_h2h_gd_trend",
-    )
+    return _pair_history(matches, n).selectExpr("match_id", *_pair_features())
 
 
 def extended_features(matches: DataFrame, n: int = FORM_MATCHES) -> DataFrame:
     """Every feature of this module, with each match's date, teams and winner."""
-    described_by = ["match_date", *SIDES, "winning_team"]
-    pairs = head_to_head(matches, n)
     return (
-        _team_history(matches, n, described_by)
-        .join(pairs, "match_id")
+        _team_history(matches, n)
+        .join(_pair_history(matches, n), "match_id")
         .selectExpr(
-            "match_id",
-            *described_by,
+            *("match_id", "match_date", *SIDES, "winning_team"),
             *_point_features(),
             *_ratio_features(n),
             *_goal_features(n),
             *_clean_sheet_features(n),
-            *pairs.columns[1:],
+            *_pair_features(),
             *_derived_features(),
         )
     )
 
 
-def _team_history(matches: DataFrame, n: int, shared: list[str] | None = None) -> DataFrame:
+def _pair_history(matches: DataFrame, n: int) -> DataFrame:
+    """Add means over the pair's previous meetings, seen by the team that sorts first."""
+    meetings = matches.withColumns({"first_team": F.least(*SIDES), "second_team": F.greatest(*SIDES)})
+    winner = "CASE winning_team WHEN 'home' THEN home_team WHEN 'guest' THEN guest_team END"
+    means = {
+        "first_won": f"IF({winner} = first_team, 1, 0)",
+        "second_won": f"IF({winner} != first_team, 1, 0)",
+        "drawn": "int(winning_team = 'draw')",
+        "margin": "IF(home_team = first_team, 1, -1) * (double(score_home_team) - score_guest_team)",
+    }
+    previous = {name: F.expr(f"avg({sql})") for name, sql in means.items()}
+    return LookBack(["first_team", "second_team"], MATCH_ORDER, n, previous).over(meetings).fillna(0.0, list(means))
+
+
+def _team_history(matches: DataFrame, n: int) -> DataFrame:
     """All rolling figures of both teams behind one shuffle by team. Spark prunes those a caller doesn't select."""
     history = LookBack(
         ["team"],
@@ -123,7 +113,7 @@ def _team_history(matches: DataFrame, n: int, shared: list[str] | None = None) -
     sides = history.over(to_sides(matches)).withColumns(
         {"number": F.expr("number + 1"), "clean": F.expr("IF(always_guest, NULL, coalesce(clean, 0))")}
     )
-    return to_matches(sides, [*history.previous, *history.earlier, "number"], shared or [])
+    return to_matches(sides, [*history.previous, *history.earlier, "number"])
 
 
 def _point_features() -> list[str]:
@@ -153,6 +143,16 @@ def _clean_sheet_features(n: int) -> list[str]:
     return [f"{side}_clean AS {side}_cs_freq_last{n}" for side in SIDES]
 
 
+def _pair_features() -> list[str]:
+    return [
+        "IF(home_team = first_team, first_won, second_won) AS home_team_h2h_win_pct",
+        "IF(home_team = first_team, second_won, first_won) AS guest_team_h2h_win_pct",
+        "drawn AS h2h_draw_pct",
+        "IF(home_team = first_team, margin, 0 - margin) AS home_team_h2h_gd_trend",
+        "IF(home_team = first_team, 0 - margin, margin) AS guest_team_h2h_gd_trend",
+    ]
+
+
 def _derived_features() -> list[str]:
     points_gap = "home_team_points_avg - guest_team_points_avg"
     return [

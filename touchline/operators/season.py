@@ -1,20 +1,32 @@
-"""Where both teams stood in their season just before each match: league position, goals and record."""
+"""Where both teams stood in their season just before each match: league position, goals and record.
+
+No table is built per match. Instead each counted match makes a team leave its old standing (weight -1) and
+enter a new one (+1). A position is then the net weight of all earlier moves above the team's own standing,
+which costs the same however many teams a season has.
+"""
 
 from collections.abc import Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.league import COUNTS_FOR_TABLE, DEBUT, SEASON, TABLE_ORDER, table_order
-from touchline.operators.sides import MATCH_ORDER, SIDES, to_matches, to_sides
-from touchline.scaling.dominance import dominance_sums
+from touchline.operators.sides import DRAW, LOSS, MATCH_ORDER, SIDES, WIN, to_matches, to_sides
+from touchline.scaling.dominance import dominance_sums, earlier_and_lower
+from touchline.scaling.groups import dense_ranks, map_whole_groups, sort_codes
 from touchline.scaling.look_back import LookBack
-from touchline.scaling.segments import measure_skew
+from touchline.scaling.segments import Segments, measure_skew
 
 RESULTS = ("wins", "draws", "losses")
-STANDING_FIGURES = ("current_position", "goals_scored", "goals_conceded", "goal_difference")
 RECORD_FIGURES = tuple(f"{result}_so_far" for result in RESULTS)
-SEASON_FIGURES = (*STANDING_FIGURES, *RECORD_FIGURES, *(f"{result}_pct_so_far" for result in RESULTS))
+SEASON_FIGURES = (
+    *("current_position", "goals_scored", "goals_conceded", "goal_difference"),
+    *RECORD_FIGURES,
+    *(f"{result}_pct_so_far" for result in RESULTS),
+)
 
 # Features that are the home team's figure minus the guest's.
 STANDING_GAPS = {
@@ -24,27 +36,60 @@ STANDING_GAPS = {
 }
 RECORD_GAPS = {f"{result}_difference": f"{result}_so_far" for result in RESULTS}
 
+_TABLE_TOTALS = ("played", "earned", "scored", "conceded")
+
 
 def season_positions(matches: DataFrame) -> DataFrame:
     """Both teams' league position and goals in the table of all earlier matches of the season.
 
     A team without a counted match, and both teams of an undated match, have no position and zero goals.
     """
-    return _with_positions(matches, ()).selectExpr("match_id", *_standing_features())
+    return _ranked_totals(matches, _TABLE_TOTALS).selectExpr("match_id", *_standing_features())
 
 
 def season_record(matches: DataFrame) -> DataFrame:
     """Both teams' wins, draws and losses earlier in the season, as counts, shares and differences."""
-    return to_matches(_season_so_far(matches), RECORD_FIGURES).selectExpr("match_id", *_record_features())
+    sides = _totals_so_far(_with_season(matches), RECORD_FIGURES)
+    return to_matches(sides, RECORD_FIGURES).selectExpr("match_id", *_record_features())
 
 
 def season_features(matches: DataFrame) -> DataFrame:
     """The columns of :func:`season_positions` and :func:`season_record` from one pass."""
-    return _with_positions(matches, RECORD_FIGURES).selectExpr("match_id", *_standing_features(), *_record_features())
+    totals = _ranked_totals(matches, (*_TABLE_TOTALS, *RECORD_FIGURES))
+    return totals.selectExpr("match_id", *_standing_features(), *_record_features())
+
+
+def _with_season(matches: DataFrame) -> DataFrame:
+    return matches.withColumns({"year": F.year("match_date"), "counts": F.expr(COUNTS_FOR_TABLE)})
+
+
+def _gains(own: str, other: str) -> dict[str, str]:
+    """The SQL for what a match adds to each season total of its ``home`` or ``guest`` side."""
+    on_record = f"{own}_team IS NOT NULL AND match_date IS NOT NULL AND winning_team <=>"
+    return {
+        "played": "int(counts)",
+        "earned": f"IF(counts, CASE winning_team WHEN '{own}' THEN {WIN} WHEN 'draw' THEN {DRAW} ELSE {LOSS} END, 0)",
+        "scored": f"IF(counts, score_{own}_team, 0)",
+        "conceded": f"IF(counts, score_{other}_team, 0)",
+        "wins_so_far": f"int({on_record} '{own}')",
+        "draws_so_far": f"int({on_record} 'draw')",
+        "losses_so_far": f"int({on_record} '{other}')",
+    }
+
+
+_GAINS = {"home_team": _gains("home", "guest"), "guest_team": _gains("guest", "home")}
 
 
 def _standing_features() -> list[str]:
-    return ["year", *(f"{side}_{figure}" for side in SIDES for figure in STANDING_FIGURES), *_gaps(STANDING_GAPS)]
+    features = ["year"]
+    for side in SIDES:
+        features += [
+            f"IF({side}_played > 0, {side}_place, NULL) AS {side}_current_position",
+            f"{side}_scored AS {side}_goals_scored",
+            f"{side}_conceded AS {side}_goals_conceded",
+            f"{side}_scored - {side}_conceded AS {side}_goal_difference",
+        ]
+    return [*features, *_gaps(STANDING_GAPS)]
 
 
 def _record_features() -> list[str]:
@@ -63,64 +108,77 @@ def _gaps(figures: dict[str, str]) -> list[str]:
     return [f"home_team_{figure} - guest_team_{figure} AS {name}" for name, figure in figures.items()]
 
 
-def _season_so_far(matches: DataFrame, may_be_skewed: bool = True) -> DataFrame:
-    """Side rows with the team's season totals before the match and its ``debut`` in the table."""
-    sides = to_sides(matches, merge_self_matches=True).selectExpr(
-        "*",
-        "year(match_date) AS year",
-        f"{COUNTS_FOR_TABLE} AS counts",
-        "IF(team IS NULL OR match_date IS NULL, NULL, winning_team) AS winner",
-    )
-    totals = {
-        "table_matches": "int(counts)",
-        "table_points": "IF(counts, points, 0)",
-        "table_scored": "IF(counts, goals_scored, 0)",
-        "table_conceded": "IF(counts, goals_conceded, 0)",
-        # A team's match against itself enters its record for both sides.
-        "wins_so_far": "int(winner = 'home' AND is_home OR winner = 'guest' AND is_guest)",
-        "draws_so_far": "IF(winner = 'draw', int(is_home) + int(is_guest), 0)",
-        "losses_so_far": "int(winner = 'guest' AND is_home OR winner = 'home' AND is_guest)",
-    }
-    return LookBack(
-        [*SEASON, "team"],
-        MATCH_ORDER,
-        totals={name: F.expr(sql) for name, sql in totals.items()},
-        least={"debut": F.expr(f"IF(counts, {DEBUT}, NULL)")},
-    ).over(sides, may_be_skewed)
-
-
-def _with_positions(matches: DataFrame, figures: Sequence[str]) -> DataFrame:
-    """One row per match with both teams' ``STANDING_FIGURES`` and further figures of the season so far.
-
-    No table is built per match. Instead each counted match makes a team leave its old standing (weight -1)
-    and enter a new one (+1). Its position is then the net weight of all earlier moves at or above its own
-    standing, which costs the same however many teams a season has.
-    """
-    crowded = measure_skew(matches.withColumn("year", F.year("match_date")), SEASON) is not None
-    old = table_order("table_points", "table_scored", "table_conceded")
-    new = table_order(
-        "table_points + coalesce(points, 0)", "table_scored + goals_scored", "table_conceded + goals_conceded"
-    )
-    carried = ["is_home", "is_guest", "in_table", *figures]
+def _totals_so_far(matches: DataFrame, totals: Sequence[str]) -> DataFrame:
+    """Side rows with the team's season totals before the match, and its ``debut`` in the table."""
+    home, guest = _GAINS.values()
+    # A team's match against itself is one row that gains for both sides.
+    gains = {name: F.expr(f"IF(is_home, {home[name]}, 0) + IF(is_guest, {guest[name]}, 0)") for name in totals}
+    season = LookBack([*SEASON, "team"], MATCH_ORDER, totals=gains, least={"debut": F.expr(f"IF(counts, {DEBUT}, NULL)")})
+    return season.over(to_sides(matches, merge_self_matches=True))
+
+
+def _ranked_totals(matches: DataFrame, totals: Sequence[str]) -> DataFrame:
+    """One row per match with its ``year`` and both teams' ``totals`` and ``place`` before it."""
+    matches = _with_season(matches)
+    skew = measure_skew(matches, SEASON)
+    if skew is None:
+        return _rank_whole_seasons(matches, totals)
+    usual, oversized = Segments(matches, SEASON, MATCH_ORDER, skew).separate(matches)
+    return _rank_whole_seasons(usual, totals).unionByName(_rank_oversized_seasons(oversized, totals))
+
+
+def _rank_oversized_seasons(matches: DataFrame, totals: Sequence[str]) -> DataFrame:
+    """Totals from windows by team, places from dominance sums across tasks."""
+    old = ", ".join(table_order("earned", "scored", "conceded"))
+    new = ", ".join(table_order("earned + coalesce(points, 0)", "scored + goals_scored", "conceded + goals_conceded"))
+    leaves = f"struct({old}, -int(counts AND played > 0) AS weight, true AS asks)"
+    enters = f"struct({new}, 1 AS weight, false AS asks)"
+    keep = ["match_id", "year", "is_home", "is_guest", *totals]
     moves = (
-        _season_so_far(matches, crowded)
-        .withColumn("in_table", F.expr("table_matches > 0"))
-        .selectExpr(
-            "*",
-            f"""inline(array(struct({", ".join(old)}, -int(counts AND in_table) AS weight, true AS asks),
-                             struct({", ".join(new)}, 1 AS weight, false AS asks)))""",
-        )
+        _totals_so_far(matches, totals)
+        .selectExpr("*", f"inline(array({leaves}, {enters}))")
         .where("asks OR counts")
-        .select(*SEASON, *MATCH_ORDER, *TABLE_ORDER, "weight", "asks", *carried)
-    )
-    # With the time as last tie-break, a team's own entry counts as above it, so the top position is 1.
-    level = [*TABLE_ORDER, *MATCH_ORDER]
-    keep = ["match_id", "year", "by_difference", "by_goals", *carried]
-    sides = dominance_sums(moves, SEASON, MATCH_ORDER, level, keep, crowded).selectExpr(
-        "*",
-        "IF(in_table, dominated, NULL) AS current_position",
-        "-by_goals AS goals_scored",
-        "by_difference - by_goals AS goals_conceded",
-        "-by_difference AS goal_difference",
+        .select("competition", "match_date", *TABLE_ORDER, "weight", "asks", *keep)
     )
-    return to_matches(sides, [*STANDING_FIGURES, *figures], shared=["year"])
+    # With the time as last tie-break, a team's own entry counts as above it, so the top place is 1.
+    sides = dominance_sums(moves, SEASON, MATCH_ORDER, [*TABLE_ORDER, *MATCH_ORDER], keep)
+    return to_matches(sides.withColumnRenamed("dominated", "place"), [*totals, "place"], shared=["year"])
+
+
+def _rank_whole_seasons(matches: DataFrame, totals: Sequence[str]) -> DataFrame:
+    """Seasons that fit a task need a single shuffle: the task that ranks the teams also adds up their totals."""
+    gains = [f"bigint({_GAINS[side][name]}) AS {side}_{name}" for name in totals for side in SIDES]
+    result = matches.selectExpr("match_id", "year", *(f"0L AS {side}_{name}" for name in (*totals, "place") for side in SIDES))
+    rows = matches.selectExpr(*SEASON, *MATCH_ORDER, *SIDES, *gains)
+    return map_whole_groups(rows, SEASON, partial(_rank_in_task, totals), result.schema)
+
+
+def _rank_in_task(totals: Sequence[str], matches: pa.Table) -> pa.Table:
+    """Arrays run over all home sides, then all guest sides."""
+    season = dense_ranks(*sort_codes(matches.select(SEASON)))
+    turn = dense_ranks(season, *sort_codes(matches.select(MATCH_ORDER)))
+    season, turn, entry_order = np.tile(season, 2), np.tile(turn, 2), np.concatenate([2 * turn, 2 * turn + 1])
+    team = dense_ranks(season, *sort_codes(pa.concat_tables(pa.table({"team": matches[side]}) for side in SIDES)))
+    gains = np.array([np.concatenate([matches[f"{side}_{name}"] for side in SIDES]) for name in totals])
+    before = _sums_before(gains, team, turn)
+
+    counts = gains[0]
+    debut = np.full(len(team), len(team))
+    np.minimum.at(debut, team[counts > 0], entry_order[counts > 0])
+    _, earned, scored, conceded = np.hstack([before[:4], before[:4] + gains[:4]])
+    # Seasons ascend in time and descend in level, so no move counts in another season.
+    level = dense_ranks(np.tile(-season, 2), -earned, conceded - scored, -scored, np.tile(debut[team], 2))
+    above = earlier_and_lower(np.tile(turn, 2), level, np.concatenate([-counts * (before[0] > 0), counts]))
+
+    columns = {name: matches[name] for name in ("match_id", "year")}
+    for name, values in zip((*totals, "place"), (*before, 1 + above[: len(team)])):
+        columns |= {f"{side}_{name}": half for side, half in zip(SIDES, np.split(values, 2))}
+    return pa.table(columns)
+
+
+def _sums_before(gains: np.ndarray, team: np.ndarray, turn: np.ndarray) -> np.ndarray:
+    """Each row of ``gains`` summed over the same team's strictly earlier turns."""
+    step = dense_ranks(team, turn)
+    running = np.pad(gains[:, np.argsort(step)], [(0, 0), (1, 0)]).cumsum(axis=1)
+    step_start, team_start = (np.cumsum(np.bincount(ranks + 1))[ranks] for ranks in (step, team))
+    return running[:, step_start] - running[:, team_start]

@@ -52,7 +52,7 @@ def to_matches(sides: DataFrame, values: Sequence[str], shared: Sequence[str] =
     partition, so the rows are shuffled first instead of being aggregated in vain.
     """
     per_side = [
-        F.expr(f"first({value}) FILTER (WHERE {flag}) AS {side}_{value}")
+        F.expr(f"max({value}) FILTER (WHERE {flag}) AS {side}_{value}")
         for side, flag in zip(SIDES, ("is_home", "is_guest"))
         for value in values
     ]

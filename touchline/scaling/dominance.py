@@ -13,33 +13,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from touchline.scaling.groups import dense_ranks, map_whole_groups
+from touchline.scaling.groups import dense_ranks, map_whole_groups, sort_codes
 from touchline.scaling.scratch import materialize
 from touchline.scaling.segments import Segments, measure_skew
 
 
 def dominance_sums(
-    points: DataFrame,
-    group: Sequence[str],
-    time: Sequence[str],
-    level: Sequence[str],
-    keep: Sequence[str],
-    may_be_skewed: bool = True,
+    points: DataFrame, group: Sequence[str], time: Sequence[str], level: Sequence[str], keep: Sequence[str]
 ) -> DataFrame:
     """Sum ``weight`` over the points of the same group with a strictly smaller ``time`` and ``level``.
 
     Returns one row per point whose column ``asks`` is true: its ``keep`` columns, which have to identify
     it, and the sum as ``dominated``.
     """
-    skew = None
-    if may_be_skewed:
-        points = materialize(points)
-        skew = measure_skew(points, group)
+    points = materialize(points)
+    skew = measure_skew(points, group)
     if skew is None:
         return _sums_in_tasks(points, group, time, level, keep)
 
-    banded = Segments(points, group, level, skew).assign(points, "band", "last_band")
-    oversized = Segments(points, group, time, skew).assign(banded.where("last_band > 0"), "slab", "last_slab")
+    bands, slabs = Segments(points, group, level, skew), Segments(points, group, time, skew)
+    banded = bands.with_segment(points, "band")
+    oversized = slabs.with_last_segment(slabs.with_segment(bands.separate(banded)[1], "slab"), "last_slab")
     with_openings = oversized.unionByName(_opening_weights(oversized, group), allowMissingColumns=True)
     own_band = _sums_in_tasks(banded, [*group, "band"], time, level, keep)
     lower_bands = _sums_in_tasks(with_openings, [*group, "slab"], ["last_slab", *time], ["band"], keep)
@@ -67,11 +61,11 @@ def _sums_in_tasks(
     points: DataFrame, group: Sequence[str], time: Sequence[str], level: Sequence[str], keep: Sequence[str]
 ) -> DataFrame:
     def add_sums(table: pa.Table) -> pa.Table:
-        groups = dense_ranks(table.select(group))
+        groups = dense_ranks(*sort_codes(table.select(group)))
         # Groups ascend in time and descend in level, so no point is both earlier and lower across groups.
-        times = dense_ranks(table.select(time).add_column(0, "_group", [groups]))
-        levels = dense_ranks(table.select(level).add_column(0, "_group", [-groups]))
-        sums = _earlier_and_lower(times, levels, table["weight"].to_numpy())
+        times = dense_ranks(groups, *sort_codes(table.select(time)))
+        levels = dense_ranks(-groups, *sort_codes(table.select(level)))
+        sums = earlier_and_lower(times, levels, table["weight"].to_numpy())
         return table.select(keep).append_column("dominated", [sums]).filter(table["asks"])
 
     needed = points.select(*dict.fromkeys([*group, *time, *level, *keep]), "weight", "asks")
@@ -79,13 +73,13 @@ def _sums_in_tasks(
     return map_whole_groups(needed, group, add_sums, schema)
 
 
-def _earlier_and_lower(times: np.ndarray, levels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Settle the levels bit by bit from the top, as a wavelet matrix does.
+def earlier_and_lower(times: np.ndarray, levels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The dominance sums of points in memory, whose times and levels are ranks.
 
-    Points that agree in the higher bits lie together in time order. Among them, each point with the
-    current bit set collects the running weight of those without it.
+    Levels are settled bit by bit from the top, as in a wavelet matrix. Points that agree in the higher bits
+    lie together in time order, and each one with the current bit set collects the weight of those without it.
     """
-    order = np.lexsort((-levels, times))
+    order = np.argsort(times * len(levels) - levels)
     sums = np.zeros(len(order), dtype=np.int64)
     places = np.arange(len(order))
     for bit in reversed(range(int(levels.max()).bit_length())):

@@ -42,18 +42,29 @@ def _cut_between_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.R
         yield held
 
 
-def dense_ranks(keys: pa.Table) -> np.ndarray:
-    """Rank the rows of a table from 0 by all its columns, nulls first. Equal rows share a rank."""
+def sort_codes(keys: pa.Table) -> list[np.ndarray]:
+    """For each column, and each field of a struct, integers that order like its values with nulls first."""
     while any(pa.types.is_struct(column.type) for column in keys.columns):
         keys = keys.flatten()
-    order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names], null_placement="at_start")
-    differs = np.zeros(len(keys), dtype=bool)
-    for column in keys.take(order).columns:
-        this, last = column[1:], column[:-1]
-        differs[1:] |= pc.coalesce(pc.not_equal(this, last), pc.xor(this.is_null(), last.is_null())).to_numpy()
-    ranks = np.empty(len(keys), dtype=np.int64)
-    ranks[order.to_numpy()] = np.cumsum(differs)
-    return ranks
+    encoded = (column.combine_chunks().dictionary_encode(null_encoding="encode") for column in keys.columns)
+    return [np.argsort(pc.sort_indices(one.dictionary, null_placement="at_start"))[one.indices] for one in encoded]
+
+
+def dense_ranks(*columns: np.ndarray) -> np.ndarray:
+    """Rank rows from 0 by integer columns, the first deciding. Equal rows share a rank.
+
+    Columns are packed into one number for as long as they fit, which usually leaves a single sort.
+    """
+
+    def ranked(values: np.ndarray) -> np.ndarray:
+        return np.unique(values, return_inverse=True)[1]
+
+    key = np.zeros(len(columns[0]), dtype=np.int64)
+    for column in columns:
+        digits = column - column.min() if int(column.max()) - int(column.min()) < 2**31 else ranked(column)
+        base = int(digits.max()) + 1
+        key = (key if (int(key.max()) + 1) * base < 2**63 else ranked(key)) * base + digits
+    return ranked(key)
 
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -43,12 +43,9 @@ class LookBack:
         if (self.previous or self.earlier) and self.depth < 1:
             raise ValueError(f"Can't look back {self.depth} rows")
 
-    def over(self, rows: DataFrame, may_be_skewed: bool = True) -> DataFrame:
-        """Add the columns to ``rows``, which is scanned more than once and should be cheap to scan.
-
-        A caller that has already ruled out oversized keys can skip the check with ``may_be_skewed=False``.
-        """
-        skew = measure_skew(rows, self.key) if may_be_skewed else None
+    def over(self, rows: DataFrame) -> DataFrame:
+        """Add the columns to ``rows``, which is scanned more than once and should be cheap to scan."""
+        skew = measure_skew(rows, self.key)
         if skew is None:
             return self._in_windows(rows)
         return self._in_segments(rows, Segments(rows, self.key, self.order, skew))
@@ -81,15 +78,15 @@ class LookBack:
         return F.col(self.counted) if self.counted else F.lit(True)
 
     def _in_segments(self, rows: DataFrame, segments: Segments) -> DataFrame:
-        placed = segments.assign(rows, "_segment", "_last_segment", "_instant_end").withColumn("_own", F.lit(True))
-        oversized = placed.where("_last_segment > 0")
+        placed = segments.with_segment(rows, "_segment").withColumn("_own", F.lit(True))
+        oversized = segments.with_segment(segments.separate(rows)[1], "_segment")
         within_segment = replace(
             self,
             key=[*self.key, "_segment"],
             totals={name: F.when(F.col("_own"), value) for name, value in self.totals.items()},
         )
         if self.depth:
-            placed = placed.unionByName(self._carried_rows(oversized))
+            placed = placed.unionByName(self._carried_rows(oversized, segments))
         result = within_segment._in_windows(placed).where("_own")
         if self.totals or self.least:
             result = look_up(result, F.broadcast(self._openings(oversized)), within_segment.key).withColumns(
@@ -98,25 +95,26 @@ class LookBack:
             )
         return result.select(*rows.columns, *self.previous, *self.totals, *self.least, *self.earlier)
 
-    def _carried_rows(self, oversized: DataFrame) -> DataFrame:
+    def _carried_rows(self, oversized: DataFrame, segments: Segments) -> DataFrame:
         """Copy the last rows of each segment into the later segments that can still see them.
 
         A segment that ends in the middle of an instant has two tails: its last rows, and the last ones
         before that instant. A tail row stays visible until ``depth`` further rows have followed it.
         """
         newest_first = Window.partitionBy(*self.key, "_segment", "_instant_end").orderBy(*map(F.desc, self.order))
-        tails = oversized.where(self._is_counted()).withColumn("_age", F.row_number().over(newest_first))
+        counted = segments.with_instant_end(oversized.where(self._is_counted()), "_instant_end")
+        tails = counted.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") <= self.depth)
         timeline = Window.partitionBy(*self.key).orderBy(*self.order)
 
         def visible_from(start: str) -> Column:
             return F.sequence(start, F.coalesce(F.lead(start, self.depth).over(timeline), "_last_segment"))
 
         return (
-            tails.where(F.col("_age") <= self.depth)
+            segments.with_last_segment(tails, "_last_segment")
             .withColumn("_targets", F.array_union(visible_from("_segment"), visible_from("_instant_end")))
             .withColumn("_segment", F.explode(F.array_except("_targets", F.array("_segment"))))
             .withColumn("_own", F.lit(False))
-            .drop("_age", "_targets")
+            .drop("_age", "_instant_end", "_last_segment", "_targets")
         )
 
     def _openings(self, oversized: DataFrame) -> DataFrame:

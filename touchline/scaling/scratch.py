@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.session import write_parquet
 from touchline.sources.files import hadoop_path
 
 
@@ -30,7 +31,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "scratch")
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     file_system, own_folder = hadoop_path(spark, path)
     file_system.deleteOnExit(own_folder)
     return spark.read.schema(rows.schema).parquet(path)

@@ -13,13 +13,18 @@ from pyspark.sql import functions as F
 
 from touchline.scaling.joins import look_up
 from touchline.scaling.scratch import materialize
+from touchline.sources.files import reads_at_most
 
 SEGMENT_ROWS_SETTING = "spark.touchline.segmentRows"
-MIN_SEGMENT_ROWS = 32_000
+# Below this many rows, cutting a key costs more than it saves.
+MIN_SEGMENT_ROWS = 250_000
 MAX_SEGMENT_ROWS = 1_000_000
 # Segments grow rather than exceed this number, which bounds the sample and the broadcast cut points.
 MAX_SEGMENTS = 1_000_000
 SAMPLES_PER_SEGMENT = 32
+BITS_PER_LEVEL = 5
+# Input of this size is a fraction of what one task scans anyway, so it isn't worth a sample.
+SMALL_INPUT_BYTES = 16 * 2**20
 
 
 def task_rows(rows: DataFrame, default: int = MAX_SEGMENT_ROWS) -> int:
@@ -40,6 +45,8 @@ def measure_skew(rows: DataFrame, key: Sequence[str], min_rows: int = MIN_SEGMEN
 
     A key is oversized above half a core's share of all rows, kept between ``min_rows`` and ``MAX_SEGMENT_ROWS``.
     """
+    if not task_rows(rows, default=0) and reads_at_most(rows, SMALL_INPUT_BYTES):
+        return None
     lowest, highest = task_rows(rows, min_rows), task_rows(rows)
     rate = min(1.0, SAMPLES_PER_SEGMENT / lowest)
     sizes = rows.select(*key).sample(rate, seed=0).groupBy(*key).count()
@@ -57,35 +64,53 @@ class Segments:
 
     def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[str], skew: Skew):
         self.key, self.order = list(key), list(order)
-        self._search_steps = (2 * skew.largest_key_rows // skew.segment_rows).bit_length()
+        self._bits = (2 * skew.largest_key_rows // skew.segment_rows).bit_length()
         stride = min(SAMPLES_PER_SEGMENT, skew.segment_rows)
         self._cuts = materialize(
             rows.select(*key, F.struct(*order).alias("cut"))
             .sample(stride / skew.segment_rows, seed=0)
             .withColumn("place", F.row_number().over(Window.partitionBy(*key).orderBy("cut")))
-            .where(F.col("place") % stride == 0)
-            .groupBy(*key)
-            .agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
+            .where(f"place % {stride} = 0")
+            .selectExpr(*key, "cut", f"int(place DIV {stride}) AS number")
+            .where(F.col("number") < 1 << self._bits)
         )
 
-    def assign(self, rows: DataFrame, segment: str, last_segment: str, instant_end: str | None = None) -> DataFrame:
-        """Add columns of the given names: each row's segment and the last segment of its key.
+    def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of keys without cut points, and those of keys with some."""
+        oversized = F.broadcast(self._cuts.where("number = 1").select(*self.key))
+        return look_up(rows, oversized, self.key, "left_anti"), look_up(rows, oversized, self.key, "left_semi")
 
-        ``instant_end`` names a third one: the last segment that can hold rows equal to this row in the
-        first order column.
+    def with_segment(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's segment."""
+        return self._count_cuts(rows, name, self.order)
+
+    def with_instant_end(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the last segment that can hold rows equal to this one in the first order column."""
+        return self._count_cuts(rows, name, self.order[:1])
+
+    def with_last_segment(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the last segment of each row's key."""
+        counts = self._cuts.groupBy(*self.key).agg(F.max("number").alias(name))
+        return look_up(rows, F.broadcast(counts), self.key).fillna(0, [name])
+
+    def _count_cuts(self, rows: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
+        """Count the cuts at or before each row in ``columns``, by descending a search tree over the cuts.
+
+        Each level is one broadcast join that hands a row a short list to bisect, however many cuts its key has.
         """
-        placed = look_up(rows, F.broadcast(self._cuts), self.key)
-        placed = self._count_cuts(placed, segment, f"{{cut}} <= struct({', '.join(self.order)})")
-        if instant_end:
-            instant = self.order[0]
-            placed = self._count_cuts(placed, instant_end, f"struct({{cut}}.{instant} AS {instant}) <= struct({instant})")
-        return placed.withColumn(last_segment, F.expr("coalesce(array_size(_cuts), 0)")).drop("_cuts")
-
-    def _count_cuts(self, rows: DataFrame, name: str, is_passed: str) -> DataFrame:
-        """Binary search, unrolled so that generated code reads the broadcast array without copying it."""
         rows = rows.withColumn(name, F.lit(0))
-        for step in (1 << bit for bit in reversed(range(self._search_steps))):
-            passed = is_passed.format(cut=f"_cuts[{name} + {step - 1}]")
-            advance = f"IF({name} + {step} <= array_size(_cuts), IF({passed}, {step}, 0), 0)"
-            rows = rows.withColumn(name, F.expr(f"{name} + {advance}"))
+        cut = F.struct(*(F.col("cut")[column].alias(column) for column in columns))
+        for low_bit in reversed(range(0, self._bits, BITS_PER_LEVEL)):
+            bits = range(low_bit, min(low_bit + BITS_PER_LEVEL, self._bits))
+            spacing, span = 1 << bits.start, 1 << bits.stop
+            nodes = (
+                self._cuts.where(f"number % {spacing} = 0 AND number % {span} > 0")
+                .groupBy(*self.key, F.expr(f"number - number % {span}").alias(name))
+                .agg(F.sort_array(F.collect_list(cut)).alias("_cuts"))
+            )
+            rows = look_up(rows, F.broadcast(nodes), [*self.key, name])
+            for step in (1 << bit for bit in reversed(bits)):
+                candidate = f"get(_cuts, shiftright({name} % {span} + {step}, {low_bit}) - 1)"
+                rows = rows.withColumn(name, F.expr(f"{name} + IF({candidate} <= struct({', '.join(columns)}), {step}, 0)"))
+            rows = rows.drop("_cuts")
         return rows

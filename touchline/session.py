@@ -3,9 +3,13 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# The JVM doesn't compile longer methods than this, and Spark's code for wide tables would run interpreted.
+COMPILED_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 DEFAULT_SETTINGS = {
+    **COMPILED_CODE,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -35,3 +39,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def write_parquet(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a Parquet table under ``COMPILED_CODE``, whoever made the session."""
+    with session_settings(rows.sparkSession, COMPILED_CODE):
+        rows.write.mode(mode).parquet(path)

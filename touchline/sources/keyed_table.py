@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from touchline.session import write_parquet
 from touchline.sources.files import finished_folders
 from touchline.sources.tables import empty_table
 
@@ -49,7 +50,7 @@ class KeyedTable:
             version = _version(folders[-1]) + 1 if folders else 0
         if len(folders) > self.max_changes:
             rows, folders = self._replace(self.read(version), rows), []
-        rows.write.mode("overwrite").parquet(f"{self.path}/{version:012d}-{'changes' if folders else 'snapshot'}")
+        write_parquet(rows, f"{self.path}/{version:012d}-{'changes' if folders else 'snapshot'}", "overwrite")
 
     def _latest(self, changes: Sequence[DataFrame]) -> DataFrame:
         if len(changes) == 1:

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from touchline.scaling.scratch import materialize
 from touchline.schemas import TABLES
+from touchline.session import write_parquet
 from touchline.sources.files import is_file
 
 
@@ -51,7 +52,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 def overwrite_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path``, creating its folder, and return what it now holds."""
-    rows.write.mode("overwrite").parquet(path)
+    write_parquet(rows, path, "overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
