@@ -6,10 +6,14 @@ The models are logistic regressions, which Spark fits across the cluster and whi
 
 from collections import Counter
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +29,11 @@ from touchline.operators.season import SEASON_FIGURES
 from touchline.scaling.scratch import materialize
 from touchline.sources.files import exists
 
-# The penalty is half of this times the sum of squared coefficients.
-REGULARIZATION = 0.01
+# The penalty is half of regParam times the sum of squared coefficients. The models apply it to standardized
+# inputs and stop once the loss has settled; the baseline takes inputs as they are and runs to the minimum.
+MODEL_SETTINGS = {"regParam": 0.1, "tol": 1e-4}
+BASELINE_SETTINGS = {"regParam": 0.01, "tol": 1e-12, "maxIter": 1_000, "standardization": False}
+CONCURRENT_FITS = 4
 
 
 @dataclass(frozen=True)
@@ -124,7 +131,7 @@ def train_linear_baseline(matches: DataFrame) -> Fitted:
     weights = balanced_weights(_class_sizes(samples))
     if absent := [name for label, name in enumerate(OUTCOMES) if label not in weights]:
         raise ValueError(f"No match has the outcome {' or '.join(absent)}")
-    model = _regress(samples, len(OUTCOMES), weights, standardization=False, tol=1e-12, maxIter=1_000)
+    model = _regress(samples, len(OUTCOMES), weights, **BASELINE_SETTINGS)
     terms = {"term": ["intercept", *(f"x{place + 1}" for place in range(model.numFeatures))]}
     for name, intercept, slopes in zip(OUTCOMES, model.interceptVector, model.coefficientMatrix.toArray()):
         terms[name] = [intercept, *slopes]
@@ -140,14 +147,20 @@ def train_linear_baseline(matches: DataFrame) -> Fitted:
 def backtest(matches: DataFrame) -> Fitted:
     """Predict each year with a model of all earlier years, once those hold all outcomes. Models come by year."""
     samples = _flat_samples(matches.withColumn("year", F.year("match_date")), "year")
-    sizes = samples.groupBy("year", "label").count().collect()
-    models, scored, earlier = {}, [], Counter()
-    for year in sorted({row.year for row in sizes}):
-        if len(earlier) >= len(OUTCOMES):
-            models[year] = _regress(samples.where(F.col("year") < year), len(OUTCOMES), balanced_weights(earlier))
-            this_year = samples.where(F.col("year") == year).withColumn("train_rows", F.lit(earlier.total()))
-            scored.append(with_probability(models[year], this_year, F.col("inputs")))
-        earlier.update({label: size for its_year, label, size in sizes if its_year == year})
+    past = _class_sizes_before_each_year(samples)
+
+    @inheritable_thread_target(matches.sparkSession)
+    def fit_before(year: int) -> LogisticRegressionModel:
+        return _regress(samples.where(F.col("year") < year), len(OUTCOMES), balanced_weights(past[year]))
+
+    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+        models = dict(zip(past, pool.map(fit_before, past)))
+    scored = [
+        with_probability(model, samples.where(F.col("year") == year), F.col("inputs")).withColumn(
+            "train_rows", F.lit(past[year].total())
+        )
+        for year, model in models.items()
+    ]
     nothing = samples.limit(0).selectExpr("*", "0L AS train_rows", "array(0D) AS probability")
     scored = materialize(reduce(DataFrame.unionByName, scored, nothing).drop("inputs"))
     by_year = loss_metrics(tally_by(scored, "year")).withColumnRenamed("run_id", "year").orderBy("year")
@@ -165,6 +178,17 @@ def _class_sizes(samples: DataFrame) -> dict[int | None, int]:
     return dict(samples.groupBy("label").count().collect())
 
 
+def _class_sizes_before_each_year(samples: DataFrame) -> dict[int, Counter]:
+    """Only for the years whose past holds all outcomes."""
+    sizes = samples.groupBy("year", "label").count().collect()
+    past, so_far = {}, Counter()
+    for year, rows in groupby(sorted(sizes, key=itemgetter("year")), itemgetter("year")):
+        if len(so_far) >= len(OUTCOMES):
+            past[year] = so_far.copy()
+        so_far.update({label: size for _, label, size in rows})
+    return past
+
+
 def _regress(samples: DataFrame, classes: int, weights: Mapping[int, float], **settings) -> LogisticRegressionModel:
-    regression = LogisticRegression(regParam=REGULARIZATION, weightCol="weight", **settings)
+    regression = LogisticRegression(weightCol="weight", **(MODEL_SETTINGS | settings))
     return regression.fit(training_rows(samples, F.col("inputs"), classes, translate(F.col("label"), weights)))

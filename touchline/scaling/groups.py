@@ -1,4 +1,4 @@
-"""Running array code over many small groups at once."""
+"""Dealing rows out to tasks, and running array code over many small groups at once."""
 
 from collections.abc import Callable, Iterator, Sequence
 
@@ -10,6 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def spread(rows: DataFrame, per_core: int = 1) -> DataFrame:
+    """Deal a scan out evenly over all cores, unless it already has ``per_core`` partitions for each.
+
+    This is for work that is heavy beside its input's size. Markup, for one, compresses so well that a single
+    file split can hold minutes of parsing.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= per_core * cores else rows.repartition(cores)
+
+
 def map_whole_groups(
     rows: DataFrame, key: Sequence[str], function: Callable[[pa.Table], pa.Table], schema: StructType | str
 ) -> DataFrame:

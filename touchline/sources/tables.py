@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from touchline.scaling.groups import spread
 from touchline.scaling.scratch import materialize
 from touchline.schemas import TABLES
 from touchline.session import write_parquet
@@ -31,14 +32,8 @@ def read_matches(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of long texts so that every core gets a share of them.
-
-    Markup compresses so well that a single file split can hold minutes of parsing. Tables with a split for
-    every core are left as they are; smaller ones are cheap to deal out.
-    """
-    table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores)
+    """Read a table of long texts so that every core gets a share of them."""
+    return spread(read_table(spark, data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.pages import ACCEPTED, attach_details, explode_cards, latest_details, parse_round_pages
+from touchline.scaling.groups import spread
 from touchline.scaling.scratch import materialize
 from touchline.schemas import CARD, DETAILS
 from touchline.sources.keyed_table import KeyedTable
@@ -23,14 +24,14 @@ def ingest_arriving_pages(job: StreamJob, round_pages: DataFrame, detail_pages:
     def add_batch(batch: DataFrame, number: int) -> None:
         known = details.read(before=number).selectExpr("detail_url", "fetch AS known_fetch")
         newer = materialize(
-            latest_details(batch.where("page_kind = 'detail'"))
+            latest_details(spread(batch.where("page_kind = 'detail'")))
             .join(known, "detail_url", "left")
             .where("known_fetch IS NULL OR fetch > known_fetch")
             .drop("known_fetch")
         )
         details.upsert(newer, number)
         stored = records.read(before=number).drop(*DETAILS.names)
-        arrived = _cards(batch.where("page_kind = 'round'")).join(stored, list(CARD_KEY), "left_anti")
+        arrived = _cards(spread(batch.where("page_kind = 'round'"))).join(stored, list(CARD_KEY), "left_anti")
         due = materialize(arrived.unionByName(stored.join(newer, "detail_url", "left_semi")))
         records.upsert(attach_details(due, details.read()), number)
 
