@@ -31,6 +31,7 @@ STATEMENTS = {
     records.table_profile: records_sql.TABLE_PROFILE,
     records.raw_quality_report: records_sql.RAW_QUALITY_REPORT,
     records.kickoff_clashes: records_sql.KICKOFF_CLASHES,
+    records.clashing_matches: records_sql.CLASHING_MATCHES,
     records.lineup_preview: records_sql.LINEUP_PREVIEW,
     records.lineup_goal_audit: records_sql.LINEUP_GOAL_AUDIT,
     records.player_season_totals: records_sql.PLAYER_SEASON_TOTALS,

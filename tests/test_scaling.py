@@ -14,9 +14,10 @@ from touchline.scaling.dominance import dominance_sums
 from touchline.scaling.joins import look_up
 from touchline.scaling.look_back import LookBack
 from touchline.scaling.neighbors import nearest_neighbors
-from touchline.scaling.scratch import materialize, scratch_path
+from touchline.scaling.scratch import materialize, scratch_path, scratch_scope
 from touchline.scaling.segments import SEGMENT_ROWS_SETTING, Segments, measure_skew
 from touchline.session import session_settings
+from touchline.sources.files import exists
 
 
 def frame(spark, rows):
@@ -141,6 +142,14 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert all(root in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_discards_only_its_own_tables(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        inside = materialize(outside).inputFiles()
+    assert not any(exists(spark, file) for file in inside)
+    assert outside.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     def cluster(settings):
         return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))

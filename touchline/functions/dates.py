@@ -1,20 +1,31 @@
 """Strict conversions between text and timestamps. The session's time zone plays no part in them."""
 
+import re
 from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Kickoffs read "27/05/2023 18:30", padded or not; storing times are ISO 8601 without a zone.
-KICKOFF_PATTERN = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4}) (\d\d?:\d\d?)\z"
+KICKOFF_LAYOUT = "%d/%m/%Y %H:%M"
 ISO_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?)?\z"
 ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+_LAYOUT_FIELDS = {"%Y": r"((?!0000)\d{4})"} | dict.fromkeys(["%m", "%d", "%H", "%M", "%S"], r"(\d\d?)")
 
-def parse_kickoff(text: Column) -> Column:
-    """Read day/month/year hour:minute. Any other form and any impossible moment give null."""
-    year_first = F.regexp_replace(text, KICKOFF_PATTERN, "$3-$2-$1 $4")
-    return F.when(text.rlike(KICKOFF_PATTERN), year_first.try_cast("timestamp_ntz"))
+
+def parse_layout(text: Column, layout: str = KICKOFF_LAYOUT) -> Column:
+    """Read text that is wholly in a layout of ``%Y``, ``%m``, ``%d`` and perhaps ``%H``, ``%M``, ``%S``.
+
+    Years have four digits and the rest one or two. Any other form and any impossible moment give null.
+    """
+    fields = re.findall("%.", layout)
+    if not {"%Y", "%m", "%d"} <= set(fields) <= set(_LAYOUT_FIELDS):
+        raise ValueError(f"Can't read dates in the layout {layout!r}")
+    pattern = r"\A" + "".join(_LAYOUT_FIELDS.get(part, re.escape(part)) for part in re.split("(%.)", layout)) + r"\z"
+    groups = (f"${fields.index(field) + 1}" if field in fields else "0" for field in _LAYOUT_FIELDS)
+    year_first = F.regexp_replace(text, pattern, "{}-{}-{} {}:{}:{}".format(*groups))
+    return F.when(text.rlike(pattern), year_first.try_cast("timestamp_ntz"))
 
 
 def parse_iso(text: Column) -> Column:

@@ -4,6 +4,7 @@ The models are logistic regressions, which Spark fits across the cluster and whi
 :mod:`touchline.models.recurrent` learns from the same sequences with a neural network.
 """
 
+import uuid
 from collections import Counter
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -27,7 +28,7 @@ from touchline.operators.evaluation import loss_metrics
 from touchline.operators.features import complete_features
 from touchline.operators.season import SEASON_FIGURES
 from touchline.scaling.scratch import materialize
-from touchline.sources.files import exists
+from touchline.sources.files import finished_folders
 
 # The penalty is half of regParam times the sum of squared coefficients. The models apply it to standardized
 # inputs and stop once the loss has settled; the baseline takes inputs as they are and runs to the minimum.
@@ -99,11 +100,11 @@ def train(task: SequenceTask, matches: DataFrame, seed: int = SEED) -> Fitted:
 
 
 def load_or_fit(task: SequenceTask, history: DataFrame, path: str) -> LogisticRegressionModel:
-    """The model saved at ``path``. If none was saved completely, fit one on a task's history and save it."""
-    if exists(history.sparkSession, f"{path}/data/_SUCCESS"):
-        return LogisticRegressionModel.load(path)
+    """The model saved under ``path``. If none was saved completely, fit one on a task's history and save it."""
+    if saved := finished_folders(history.sparkSession, path, marker="data/_SUCCESS"):
+        return LogisticRegressionModel.load(f"{path}/{saved[0]}")
     model = fit(task, task.samples(history))
-    model.write().overwrite().save(path)
+    model.save(f"{path}/{uuid.uuid4().hex}")
     return model
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, FloatType, StructField, StructType
 
-from touchline.functions.dates import parse_iso, parse_kickoff
+from touchline.functions.dates import KICKOFF_LAYOUT, parse_iso, parse_layout
 from touchline.functions.scores import goals, winner
 
 
@@ -27,10 +27,11 @@ def split_scores(records: DataFrame) -> DataFrame:
     )
 
 
-def parse_dates(records: DataFrame) -> DataFrame:
+def parse_dates(records: DataFrame, kickoff_layout: str = KICKOFF_LAYOUT) -> DataFrame:
     """Turn ``match_date`` and ``date_added`` into timestamps. The latter may be absent and is then null."""
     added = F.col("date_added") if "date_added" in records.columns else F.lit(None).cast("string")
-    return records.withColumns({"match_date": parse_kickoff(F.col("match_date")), "date_added": parse_iso(added)})
+    kickoff = parse_layout(F.col("match_date"), kickoff_layout)
+    return records.withColumns({"match_date": kickoff, "date_added": parse_iso(added)})
 
 
 def clean_matches(records: DataFrame) -> DataFrame:

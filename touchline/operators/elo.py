@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from touchline.operators.sides import MATCH_ORDER, SIDES
 from touchline.scaling.groups import dense_ranks, map_whole_groups, sort_codes
-from touchline.scaling.scratch import materialize
+from touchline.scaling.scratch import ScratchTable, materialize
 from touchline.scaling.segments import MAX_SEGMENT_ROWS, Segments, measure_skew
+from touchline.sources.tables import empty_table
 
 # Every team's first rating, the most a match can move it, and the gap at which the odds are ten to one.
 START_RATING = 1500.0
@@ -51,13 +52,13 @@ def _rate_whole(games: DataFrame) -> DataFrame:
 def _rate_in_segments(games: DataFrame) -> DataFrame:
     key = ["competition", "segment"]
     segments = materialize(games).groupBy(*key)
-    openings = games.sparkSession.createDataFrame([], _OPENINGS)
+    openings = ScratchTable(empty_table(games.sparkSession, _OPENINGS))
     settled = False
     while not settled:
-        closings = segments.cogroup(openings.groupBy(*key)).applyInArrow(_close_segment, _CLOSINGS)
-        openings = materialize(map_whole_groups(closings, ["competition", "team"], _chain_segments, _OPENINGS))
-        settled = openings.where(F.col("moved") > TOLERANCE).isEmpty()
-    return segments.cogroup(openings.groupBy(*key)).applyInArrow(
+        closings = segments.cogroup(openings.rows.groupBy(*key)).applyInArrow(_close_segment, _CLOSINGS)
+        openings = openings.advance(map_whole_groups(closings, ["competition", "team"], _chain_segments, _OPENINGS))
+        settled = openings.rows.where(F.col("moved") > TOLERANCE).isEmpty()
+    return segments.cogroup(openings.rows.groupBy(*key)).applyInArrow(
         lambda table, opened: _play(table, _as_ratings(opened)), _RATINGS
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.cleaning import clean_matches, has_value
 from touchline.operators.fixtures import FIXTURE
-from touchline.operators.sides import to_sides
+from touchline.operators.sides import SIDES, attach_by_kickoff, to_sides
 
 # Sketches of 2^14 registers estimate distinct counts to about 0.8%.
 SKETCH_BITS = 14
@@ -74,6 +74,13 @@ def kickoff_clashes(matches: DataFrame) -> DataFrame:
     )
 
 
+def clashing_matches(matches: DataFrame) -> DataFrame:
+    """The matches behind :func:`kickoff_clashes`, with the number of matches and opponents of each clashing side."""
+    described = matches.select("match_id", "competition", "match_date", *SIDES)
+    flagged = attach_by_kickoff(described, kickoff_clashes(matches), ["matches", "opponents"])
+    return flagged.where("home_team_matches IS NOT NULL OR guest_team_matches IS NOT NULL")
+
+
 def distinct_counts(matches: DataFrame) -> DataFrame:
     """Estimated numbers of teams, pairings, stadiums and players per year, for undated matches and overall.
 

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.scaling.joins import look_up
+
 SIDES = ("home_team", "guest_team")
 # Matches happen in order of kickoff; the record number settles ties.
 MATCH_ORDER = ("match_date", "match_id")
@@ -57,3 +59,16 @@ def to_matches(sides: DataFrame, values: Sequence[str], shared: Sequence[str] =
         for value in values
     ]
     return sides.repartition("match_id").groupBy("match_id", *shared).agg(*per_side)
+
+
+def attach_by_kickoff(matches: DataFrame, team_rows: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Add values that are known per ``team`` and ``match_date`` to both sides of each match; null where absent.
+
+    ``team_rows`` must have one row per team and kickoff. Values that differ between a team's matches at one
+    kickoff belong on side rows and in :func:`to_matches`.
+    """
+    known = team_rows.where("team IS NOT NULL AND match_date IS NOT NULL")
+    for side in SIDES:
+        renamed = (F.col(value).alias(f"{side}_{value}") for value in values)
+        matches = look_up(matches, known.select(F.col("team").alias(side), "match_date", *renamed), [side, "match_date"])
+    return matches

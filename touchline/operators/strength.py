@@ -9,12 +9,13 @@ larger ones take one join and one aggregation per step.
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.outcomes import translate
 from touchline.operators.league import COUNTS_FOR_TABLE
 from touchline.operators.sides import to_sides
-from touchline.scaling.scratch import materialize
+from touchline.scaling.scratch import ScratchTable, materialize
 from touchline.scaling.segments import task_rows
 
 MEAN_RATING = 10.0
@@ -60,38 +61,36 @@ def _solve_in_task(pairs: pa.Table, tolerance: float) -> pa.Table:
 
 def _solve_with_joins(pairs: DataFrame, tolerance: float) -> DataFrame:
     """The variant of Chronopoulos and Gear, which needs one reduction and so one stored table per step."""
-    state = (
+    start = (
         pairs.groupBy("year", "team")
         .agg(F.expr("sum(meetings) + 1 AS diagonal"), F.sum("margin").alias("residual"))
         .withColumns(dict.fromkeys(["offset", "direction", "image"], F.lit(0.0)))
     )
-    last = {}
+    state, errors, steps = ScratchTable(_with_product(start, pairs)), {}, {}
     for _ in range(MAX_STEPS):
-        state = materialize(_with_product(state, pairs))
-        sums = state.groupBy("year").agg(
-            F.expr("avg(residual * residual / diagonal)"), F.expr("avg(product * residual / diagonal)")
-        )
-        unsettled = [row for row in sums.collect() if row[1] > tolerance**2]
-        if not unsettled:
-            return state.selectExpr("year", "team", "diagonal - 1 AS played", f"{MEAN_RATING} + offset AS rating")
-        moves = []
-        for year, error, curvature in unsettled:
-            last_error, last_step = last.get(year, (np.inf, 1.0))
-            carry = error / last_error
-            last[year] = error, error / (curvature - carry * error / last_step)
-            moves += [F.lit(year), F.lit([carry, last[year][1]])]
-        carry, step = (F.coalesce(F.create_map(*moves)[F.col("year")][i], F.lit(0.0)) for i in range(2))
-        state = state.withColumns(
-            {
-                "direction": F.expr("residual / diagonal") + carry * F.col("direction"),
-                "image": F.col("product") + carry * F.col("image"),
-            }
-        ).withColumns(
-            {"offset": F.col("offset") + step * F.col("direction"), "residual": F.col("residual") - step * F.col("image")}
+        per_year = state.rows.groupBy("year").agg(
+            F.expr("avg(residual * residual / diagonal) AS error"), F.expr("avg(product * residual / diagonal)")
         )
+        moves = {}
+        for year, error, curvature in per_year.where(F.col("error") > tolerance**2).collect():
+            carry = error / errors.get(year, np.inf)
+            errors[year], steps[year] = error, error / (curvature - carry * error / steps.get(year, 1.0))
+            moves[year] = F.lit([carry, steps[year]])
+        if not moves:
+            return state.rows.selectExpr("year", "team", "diagonal - 1 AS played", f"{MEAN_RATING} + offset AS rating")
+        state = state.advance(_with_product(_moved(state.rows, translate(F.col("year"), moves)), pairs))
     raise ArithmeticError(f"Team strengths did not settle in {MAX_STEPS} steps")
 
 
+def _moved(state: DataFrame, move: Column) -> DataFrame:
+    """Take one step. ``move`` holds how much of the old direction to keep and how far to go; null to stay."""
+    carry, step = (F.coalesce(move[place], F.lit(0.0)) for place in range(2))
+    direction = F.expr("residual / diagonal") + carry * F.col("direction")
+    image = F.col("product") + carry * F.col("image")
+    offset, residual = F.col("offset") + step * direction, F.col("residual") - step * image
+    return state.withColumns({"direction": direction, "image": image, "offset": offset, "residual": residual})
+
+
 def _with_product(state: DataFrame, pairs: DataFrame) -> DataFrame:
     """Set ``product`` to the system's matrix times the scaled residuals."""
     scaled = state.selectExpr("year", "team AS opponent", "residual / diagonal AS scaled")

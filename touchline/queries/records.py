@@ -62,6 +62,11 @@ def kickoff_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.kickoff_clashes(read_table(spark, data_dir, "match_history"))
 
 
+def clashing_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matches to review because one of their teams has another match at the same kickoff."""
+    return quality.clashing_matches(read_table(spark, data_dir, "match_history"))
+
+
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many teams, pairings, stadiums and players the history covers."""
     return quality.distinct_counts(read_table(spark, data_dir, "match_history"))

@@ -77,6 +77,16 @@ FROM (SELECT match_id, match_date, competition, home_team AS team, guest_team AS
 WHERE team IS NOT NULL AND match_date IS NOT NULL
 GROUP BY ALL HAVING count(*) >= 2"""
 
+CLASHING_MATCHES = f"""
+WITH clashes AS ({KICKOFF_CLASHES})
+SELECT match_id, competition, m.match_date, home_team, guest_team,
+       h.matches AS home_team_matches, h.opponents AS home_team_opponents,
+       g.matches AS guest_team_matches, g.opponents AS guest_team_opponents
+FROM match_history m
+LEFT JOIN clashes h ON h.team = home_team AND h.match_date = m.match_date
+LEFT JOIN clashes g ON g.team = guest_team AND g.match_date = m.match_date
+WHERE coalesce(h.team, g.team) IS NOT NULL"""
+
 LINEUP_PREVIEW = """
 SELECT record_id, side, team, len(lineup)::INT AS players, [player.name FOR player IN lineup[1:3]] AS first_names
 FROM (SELECT record_id, 'home' AS side, home_team AS team, home_lineup AS lineup FROM raw_matches

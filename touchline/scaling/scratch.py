@@ -1,7 +1,13 @@
-"""Intermediate tables in the cluster's shared checkpoint folder."""
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+Each table gets a new folder with a random name. Only such folders are ever removed, by the run that made them.
+"""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,14 +30,47 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+class ScratchTable:
+    """Rows computed once into a table that outlives any executor, and is removed when the application ends."""
+
+    def __init__(self, rows: DataFrame):
+        spark = rows.sparkSession
+        path = scratch_path(spark, "scratch")
+        write_parquet(rows, path)
+        self.rows = spark.read.schema(rows.schema).parquet(path)
+        self._file_system, self._own_folder = hadoop_path(spark, path)
+        self._file_system.deleteOnExit(self._own_folder)
+
+    def advance(self, rows: DataFrame) -> "ScratchTable":
+        """One step of an iteration: store the next state, which may be computed from this one, and discard this."""
+        successor = ScratchTable(rows)
+        self.discard()
+        return successor
+
+    def discard(self) -> None:
+        """Remove the table now."""
+        self._file_system.delete(self._own_folder, True)
+        self._file_system.cancelDeleteOnExit(self._own_folder)
+
+
+_scope: ContextVar[list[ScratchTable]] = ContextVar("scratch_scope")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table that outlives any executor, and read from there.
+    """Cut the lineage of ``rows`` with a :class:`ScratchTable`."""
+    table = ScratchTable(rows)
+    _scope.get([]).append(table)
+    return table.rows
 
-    The table gets a new folder of its own, which is removed when the application ends.
-    """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "scratch")
-    write_parquet(rows, path)
-    file_system, own_folder = hadoop_path(spark, path)
-    file_system.deleteOnExit(own_folder)
-    return spark.read.schema(rows.schema).parquet(path)
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard at the end of a block whatever it materialized, as a stream must after every batch."""
+    tables = []
+    token = _scope.set(tables)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for table in tables:
+            table.discard()

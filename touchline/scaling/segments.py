@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from touchline.scaling.joins import look_up
 from touchline.scaling.scratch import materialize
-from touchline.sources.files import reads_at_most
 
 SEGMENT_ROWS_SETTING = "spark.touchline.segmentRows"
 # Below this many rows, cutting a key costs more than it saves.
@@ -45,7 +44,7 @@ def measure_skew(rows: DataFrame, key: Sequence[str], min_rows: int = MIN_SEGMEN
 
     A key is oversized above half a core's share of all rows, kept between ``min_rows`` and ``MAX_SEGMENT_ROWS``.
     """
-    if not task_rows(rows, default=0) and reads_at_most(rows, SMALL_INPUT_BYTES):
+    if not task_rows(rows, default=0) and _input_bytes(rows) <= SMALL_INPUT_BYTES:
         return None
     lowest, highest = task_rows(rows, min_rows), task_rows(rows)
     rate = min(1.0, SAMPLES_PER_SEGMENT / lowest)
@@ -56,6 +55,12 @@ def measure_skew(rows: DataFrame, key: Sequence[str], min_rows: int = MIN_SEGMEN
     return Skew(segment_rows, math.ceil(largest)) if largest > segment_rows else None
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the largest source that ``rows`` come from. Spark reports a huge one if it doesn't know."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(str(sources.apply(place).stats().sizeInBytes())) for place in range(sources.size()))
+
+
 class Segments:
     """Cut points along ``order`` for the oversized keys of a table.
 

@@ -1,11 +1,6 @@
 """Looking at folders on whatever file system the cluster uses."""
 
-from urllib.parse import unquote
-
-from pyspark.sql import DataFrame, SparkSession
-
-# More files than this aren't measured one by one.
-MAX_MEASURED_FILES = 64
+from pyspark.sql import SparkSession
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -32,16 +27,8 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def finished_folders(spark: SparkSession, path: str) -> list[str]:
-    """Name the folders directly under ``path`` whose Spark write ran to its end."""
-    file_system, markers = hadoop_path(spark, f"{path}/*/_SUCCESS")
-    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or []]
-
-
-def reads_at_most(rows: DataFrame, size: int) -> bool:
-    """Tell whether ``rows`` come from a few files with at most ``size`` bytes in all."""
-    spark, files = rows.sparkSession, rows.inputFiles()
-    if not 0 < len(files) <= MAX_MEASURED_FILES:
-        return False
-    located = (hadoop_path(spark, unquote(file)) for file in files)
-    return sum(file_system.getFileStatus(file).getLen() for file_system, file in located) <= size
+def finished_folders(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> list[str]:
+    """Name the folders directly under ``path`` that hold the ``marker`` of a finished Spark write, in order."""
+    file_system, pattern = hadoop_path(spark, f"{path}/*/{marker}")
+    found = (status.getPath().toString() for status in file_system.globStatus(pattern) or [])
+    return sorted(file.removesuffix(f"/{marker}").rpartition("/")[2] for file in found)

@@ -69,7 +69,7 @@ class KeyedTable:
     def _live_folders(self, before: int | None = None) -> list[str]:
         """The latest snapshot and the changes after it, oldest first."""
         live = []
-        for folder in sorted(finished_folders(self.spark, self.path)):
+        for folder in finished_folders(self.spark, self.path):
             if before is None or _version(folder) < before:
                 live = [folder] if folder.endswith("snapshot") else [*live, folder]
         return live

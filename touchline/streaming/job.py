@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from touchline.scaling.scratch import scratch_scope
 from touchline.sources.keyed_table import KeyedTable
 
 
@@ -47,7 +48,12 @@ class StreamJob:
         self, rows: DataFrame, name: str, store: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> None:
         """Start handing each batch and its number to ``store``, which has to be safe to repeat."""
-        self._start(rows.writeStream.outputMode(mode).foreachBatch(store), name)
+
+        def store_and_tidy(batch: DataFrame, number: int) -> None:
+            with scratch_scope():
+                store(batch, number)
+
+        self._start(rows.writeStream.outputMode(mode).foreachBatch(store_and_tidy), name)
 
     def wait(self) -> None:
         """Block until all queries have ended. If one fails, stop the others and raise its error."""
