@@ -1,10 +1,12 @@
 """The feature table: every match with both teams' form, standing and season record before kickoff."""
 
 from dataclasses import asdict, dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.dates import moment_literal
 from touchline.operators.cleaning import complete_rows, require_columns
 from touchline.operators.form import form_columns, recent_form, side_form
 from touchline.operators.league import SEASON
@@ -72,8 +74,11 @@ def engineer_features(
 def changed_features(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The rows to upsert into a ``stored`` feature table for new matches, marked ``inserted`` or ``updated``.
 
-    Form is computed again only for the teams of the arrivals, and standings only for their seasons.
+    Form is computed again only for the teams of the arrivals, standings only for their seasons, and no
+    match before the earliest arrival is compared at all.
     """
+    earliest = arrivals.select(F.min("match_date")).first()[0] or datetime.max
+    may_change = F.col("match_date").isNull() | (F.col("match_date") >= moment_literal(earliest))
     old_and_new = stored.withColumn("change", F.lit("updated")).unionByName(
         arrivals.withColumn("change", F.lit("inserted")), allowMissingColumns=True
     )
@@ -81,7 +86,7 @@ def changed_features(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     teams = to_sides(arrivals).select("team").distinct()
     seasons = arrivals.selectExpr("competition", "year(match_date) AS year").distinct()
     sides = look_up(to_sides(matches, merge_self_matches=True), teams, ["team"], "left_semi")
-    form = to_matches(side_form(sides), form_columns())
+    form = to_matches(side_form(sides).where(may_change), form_columns())
     season = season_features(look_up(matches, seasons, SEASON, "left_semi"))
 
     form_names, season_names = form.columns[1:], season.columns[1:]
@@ -91,7 +96,8 @@ def changed_features(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     current = {name: f"coalesce(_form.{name}, {name})" for name in form_names}
     current |= {name: f"IF(_season IS NULL, {name}, _season.{name})" for name in season_names}
     return (
-        old_and_new.join(fresh, "match_id")
+        old_and_new.where(may_change)
+        .join(fresh, "match_id")
         .where(" OR ".join(f"NOT {value} <=> {name}" for name, value in current.items()))
         .withColumns({name: F.expr(value) for name, value in current.items()})
         .drop("_form", "_season")

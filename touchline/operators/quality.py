@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from touchline.operators.cleaning import clean_matches, has_value
 from touchline.operators.fixtures import FIXTURE
 from touchline.operators.sides import SIDES, attach_by_kickoff, to_sides
+from touchline.scaling.joins import look_up
 
 # Sketches of 2^14 registers estimate distinct counts to about 0.8%.
 SKETCH_BITS = 14
@@ -59,9 +60,12 @@ def raw_quality_report(records: DataFrame) -> DataFrame:
 
 def kickoff_clashes(matches: DataFrame) -> DataFrame:
     """Teams with several matches at one kickoff. One opponent points to copies, several to a shared name."""
+    sides = to_sides(matches.where("match_date IS NOT NULL"), merge_self_matches=True).where("team IS NOT NULL")
+    sides = sides.withColumn("slot", F.xxhash64("team", "match_date"))
+    # Clashes are rare, so a count of hashes picks the few rows that need the costly distinct counts.
+    repeated = sides.groupBy("slot").count().where("count > 1")
     return (
-        to_sides(matches.where("match_date IS NOT NULL"), merge_self_matches=True)
-        .where("team IS NOT NULL")
+        look_up(sides, repeated, ["slot"], "left_semi")
         .groupBy("team", "match_date")
         .agg(
             F.count("*").alias("matches"),
