@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.support.messy import write_messy_tables
-from touchline.scaling.segments import SEGMENT_ROWS_SETTING
+from touchline.scaling.segments import TASK_ROWS_SETTING
 from touchline.session import build_session, session_settings
 
 
@@ -43,5 +43,5 @@ def messy_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def tiny_tasks(spark):
     """Treat any key with more than a few dozen rows as too large for one task, and cut Arrow batches short."""
-    with session_settings(spark, {SEGMENT_ROWS_SETTING: "23", "spark.sql.execution.arrow.maxRecordsPerBatch": "17"}):
+    with session_settings(spark, {TASK_ROWS_SETTING: "23", "spark.sql.execution.arrow.maxRecordsPerBatch": "17"}):
         yield

@@ -7,10 +7,10 @@ import pytest
 
 from tests.support.compare import assert_same_rows, stored_rows
 from touchline.queries import standings
-from touchline.scaling.segments import SEGMENT_ROWS_SETTING
+from touchline.scaling.segments import TASK_ROWS_SETTING
 from touchline.session import session_settings
 
-ROUTES = [("medium_dir", {}), ("messy_dir", {}), ("messy_dir", {SEGMENT_ROWS_SETTING: "150"})]
+ROUTES = [("medium_dir", {}), ("messy_dir", {}), ("messy_dir", {TASK_ROWS_SETTING: "150"})]
 
 
 def counted_matches(data_dir, *needed):
@@ -22,7 +22,7 @@ def counted_matches(data_dir, *needed):
     ]
 
 
-@pytest.mark.parametrize(("data", "settings"), [*ROUTES, ("messy_dir", {SEGMENT_ROWS_SETTING: "9"})])
+@pytest.mark.parametrize(("data", "settings"), [*ROUTES, ("messy_dir", {TASK_ROWS_SETTING: "9"})])
 def test_elo_equals_playing_the_matches_in_order(spark, request, data, settings):
     data_dir = request.getfixturevalue(data)
     ratings, expected = defaultdict(lambda: 1500.0), []

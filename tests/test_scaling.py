@@ -15,7 +15,7 @@ from touchline.scaling.joins import look_up
 from touchline.scaling.look_back import LookBack
 from touchline.scaling.neighbors import nearest_neighbors
 from touchline.scaling.scratch import materialize, scratch_path, scratch_scope
-from touchline.scaling.segments import SEGMENT_ROWS_SETTING, Segments, measure_skew
+from touchline.scaling.segments import TASK_ROWS_SETTING, Segments, measure_skew
 from touchline.session import session_settings
 from touchline.sources.files import exists
 
@@ -29,9 +29,9 @@ def plan_of(rows, capsys) -> str:
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize("segment_rows", [1, 2, 7, 1000])
-def test_look_back_for_any_segment_length(spark, segment_rows):
-    dice = random.Random(segment_rows)
+@pytest.mark.parametrize("task_rows", [1, 2, 7, 1000])
+def test_look_back_for_any_segment_length(spark, task_rows):
+    dice = random.Random(task_rows)
     rows = [
         {"key": dice.choice(["hot", "hot", None, "ab"[n % 2]]), "at": dice.choice([5, dice.randrange(12)]), "id": n}
         for n in range(120)
@@ -52,25 +52,25 @@ def test_look_back_for_any_segment_length(spark, segment_rows):
         totals={"total": F.col("id")},
         least={"lowest": F.col("id")},
     )
-    with session_settings(spark, {SEGMENT_ROWS_SETTING: str(segment_rows)}):
+    with session_settings(spark, {TASK_ROWS_SETTING: str(task_rows)}):
         assert_same_rows(look_back.over(frame(spark, rows)), expected)
 
 
-@pytest.mark.parametrize("segment_rows", [3, 40, 1000])
-def test_dominance_sums_equal_comparing_all_points(spark, segment_rows):
-    dice = random.Random(segment_rows)
+@pytest.mark.parametrize("task_rows", [3, 40, 1000])
+def test_dominance_sums_equal_comparing_all_points(spark, task_rows):
+    dice = random.Random(task_rows)
     points = [
         {"id": n, "g": dice.choice(["a", "a", "b", None]), "t": dice.randrange(15), "v": dice.randrange(-5, 5)}
-        | {"weight": dice.randrange(-2, 3), "asks": dice.random() < 0.7}
+        | {"weight": dice.randrange(-2, 3)}
         for n in range(300)
     ]
 
     def dominated(p):
         return sum(q["weight"] for q in points if q["g"] == p["g"] and q["t"] < p["t"] and q["v"] < p["v"])
 
-    with session_settings(spark, {SEGMENT_ROWS_SETTING: str(segment_rows)}):
+    with session_settings(spark, {TASK_ROWS_SETTING: str(task_rows)}):
         sums = dominance_sums(frame(spark, points), ["g"], ["t"], ["v"], ["id"])
-        assert_same_rows(sums, [{"id": p["id"], "dominated": dominated(p)} for p in points if p["asks"]])
+        assert_same_rows(sums, [{"id": p["id"], "dominated": dominated(p)} for p in points])
 
 
 def test_a_key_with_a_third_of_the_rows_at_one_instant_is_cut_evenly(spark):
@@ -103,7 +103,7 @@ def test_neighbors_are_the_true_nearest(spark, cell_points):
     points = np.vstack([dice.normal(size=(900, 6)) * [30, 10, 3, 1, 1, 0], np.ones((450, 6)), np.full((2, 6), 1e9)])
     ids = dice.permutation(len(points)) * 7 - 50
     table = frame(spark, [{"id": int(number), "features": list(point)} for number, point in zip(ids, points)])
-    settings = {SEGMENT_ROWS_SETTING: str(cell_points), "spark.sql.execution.arrow.maxRecordsPerBatch": "100"}
+    settings = {TASK_ROWS_SETTING: str(cell_points), "spark.sql.execution.arrow.maxRecordsPerBatch": "100"}
     with session_settings(spark, settings):
         found = {row["id"]: row["neighbors"] for row in rows_of(nearest_neighbors(table, 5))}
     assert len(found) == len(points)

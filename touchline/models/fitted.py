@@ -13,6 +13,8 @@ from touchline.operators.evaluation import classification_report, confusion_matr
 from touchline.reporting import report_rows
 from touchline.scaling.scratch import materialize
 
+NOTHING_TO_LEARN = "There are no complete matches to learn from"
+
 
 @dataclass(frozen=True)
 class Fitted:

@@ -20,7 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.outcomes import OUTCOMES, outcome_name, translate
-from touchline.models.fitted import Fitted, evaluate, probability_columns, tally_by, training_rows, with_probability
+from touchline.models.fitted import (
+    NOTHING_TO_LEARN,
+    Fitted,
+    evaluate,
+    probability_columns,
+    tally_by,
+    training_rows,
+    with_probability,
+)
 from touchline.models.splits import SEED, stratified_split
 from touchline.operators import sequences
 from touchline.operators.cleaning import complete_rows
@@ -68,9 +76,8 @@ class SequenceTask:
 
     def class_weights(self, samples: DataFrame) -> dict[int, float]:
         """Balanced over the rows outside the test set for three classes; even for two."""
-        if self.classes == 2:
-            return {0: 1.0, 1: 1.0}
-        return balanced_weights(_class_sizes(samples.where("split != 'test'")))
+        balanced = balanced_weights(_class_sizes(samples.where("split != 'test'")))
+        return balanced if self.classes == 3 else dict.fromkeys(balanced, 1.0)
 
 
 HOME_WIN = SequenceTask(classes=2)
@@ -81,7 +88,7 @@ ENRICHED_OUTCOME = SequenceTask(classes=3, enriched=True)
 def balanced_weights(sizes: Mapping[int | None, int]) -> dict[int, float]:
     """Weights that give each of the three outcomes a third of the total. Any other label is an error."""
     if not sizes:
-        raise ValueError("There are no complete matches to learn from")
+        raise ValueError(NOTHING_TO_LEARN)
     if unknown := sum(size for label, size in sizes.items() if label not in range(len(OUTCOMES))):
         raise ValueError(f"{unknown} matches have a winning_team other than {', '.join(OUTCOMES)}")
     return {label: sum(sizes.values()) / (len(OUTCOMES) * size) for label, size in sizes.items()}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from touchline.operators.sides import MATCH_ORDER, SIDES
 from touchline.scaling.groups import dense_ranks, map_whole_groups, sort_codes
 from touchline.scaling.scratch import ScratchTable, materialize
-from touchline.scaling.segments import MAX_SEGMENT_ROWS, Segments, measure_skew
+from touchline.scaling.segments import Segments, measure_skew
 from touchline.sources.tables import empty_table
 
 # Every team's first rating, the most a match can move it, and the gap at which the odds are ten to one.
@@ -37,7 +37,7 @@ def elo_ratings(matches: DataFrame) -> DataFrame:
         *SIDES,
         "CASE winning_team WHEN 'home' THEN 1D WHEN 'draw' THEN 0.5D ELSE 0D END AS result",
     )
-    skew = measure_skew(games, ["competition"], min_rows=MAX_SEGMENT_ROWS)
+    skew = measure_skew(games, ["competition"])
     if skew is None:
         return _rate_whole(games)
     segments = Segments(games, ["competition"], MATCH_ORDER, skew)

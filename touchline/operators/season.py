@@ -131,17 +131,17 @@ def _rank_oversized_seasons(matches: DataFrame, totals: Sequence[str]) -> DataFr
     """Totals from windows by team, places from dominance sums across tasks."""
     old = ", ".join(table_order("earned", "scored", "conceded"))
     new = ", ".join(table_order("earned + coalesce(points, 0)", "scored + goals_scored", "conceded + goals_conceded"))
-    leaves = f"struct({old}, -int(counts AND played > 0) AS weight, true AS asks)"
-    enters = f"struct({new}, 1 AS weight, false AS asks)"
-    keep = ["match_id", "year", "is_home", "is_guest", *totals]
+    leaves = f"struct({old}, -int(counts AND played > 0) AS weight, true AS is_before)"
+    enters = f"struct({new}, 1 AS weight, false AS is_before)"
+    keep = ["match_id", "year", "is_home", "is_guest", "is_before", *totals]
     moves = (
         _totals_so_far(matches, totals)
         .selectExpr("*", f"inline(array({leaves}, {enters}))")
-        .where("asks OR counts")
-        .select("competition", "match_date", *TABLE_ORDER, "weight", "asks", *keep)
+        .where("is_before OR counts")
+        .select("competition", "match_date", *TABLE_ORDER, "weight", *keep)
     )
     # With the time as last tie-break, a team's own entry counts as above it, so the top place is 1.
-    sides = dominance_sums(moves, SEASON, MATCH_ORDER, [*TABLE_ORDER, *MATCH_ORDER], keep)
+    sides = dominance_sums(moves, SEASON, MATCH_ORDER, [*TABLE_ORDER, *MATCH_ORDER], keep).where("is_before")
     return to_matches(sides.withColumnRenamed("dominated", "place"), [*totals, "place"], shared=["year"])
 
 

@@ -11,7 +11,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from touchline.scaling.groups import dense_ranks, map_whole_groups, sort_codes
 from touchline.scaling.scratch import materialize
@@ -23,54 +22,52 @@ def dominance_sums(
 ) -> DataFrame:
     """Sum ``weight`` over the points of the same group with a strictly smaller ``time`` and ``level``.
 
-    Returns one row per point whose column ``asks`` is true: its ``keep`` columns, which have to identify
-    it, and the sum as ``dominated``.
+    Returns each point's ``keep`` columns and its sum as ``dominated``.
     """
-    points = materialize(points)
+    points = materialize(points).withColumn("dominated", F.lit(0))
     skew = measure_skew(points, group)
     if skew is None:
-        return _sums_in_tasks(points, group, time, level, keep)
+        return _add_sums(points, group, time, level, keep)
 
     bands, slabs = Segments(points, group, level, skew), Segments(points, group, time, skew)
-    banded = bands.with_segment(points, "band")
-    oversized = slabs.with_last_segment(slabs.with_segment(bands.separate(banded)[1], "slab"), "last_slab")
-    with_openings = oversized.unionByName(_opening_weights(oversized, group), allowMissingColumns=True)
-    own_band = _sums_in_tasks(banded, [*group, "band"], time, level, keep)
-    lower_bands = _sums_in_tasks(with_openings, [*group, "slab"], ["last_slab", *time], ["band"], keep)
-    return own_band.unionByName(lower_bands).groupBy(*keep).agg(F.sum("dominated").alias("dominated"))
-
-
-def _opening_weights(points: DataFrame, group: Sequence[str]) -> DataFrame:
-    """One point per slab and band that stands for the band's weight in all earlier slabs.
-
-    These points have no ``last_slab``, which sorts them before all real points of their slab.
-    """
+    placed = slabs.with_segment(bands.with_segment(points, "band"), "slab")
+    carried = list(dict.fromkeys([*group, *time, *keep, "band", "slab", "weight"]))
+    own_band = materialize(_add_sums(placed, [*group, "band"], time, level, carried))
+    openings = _opening_weights(own_band, group, slabs).withColumn("is_real", F.lit(False))
+    in_slabs = own_band.withColumn("is_real", F.lit(True)).unionByName(openings, allowMissingColumns=True)
+    summed = _add_sums(in_slabs, [*group, "slab"], ["is_real", *time], ["band"], [*keep, "is_real"])
+    return summed.where("is_real").drop("is_real")
+
+
+def _opening_weights(points: DataFrame, group: Sequence[str], slabs: Segments) -> DataFrame:
+    """One point per slab and band that stands for the band's weight in all earlier slabs."""
+    cells = points.groupBy(*group, "band", "slab").agg(F.sum("weight").alias("net"))
     along_band = Window.partitionBy(*group, "band").orderBy("slab")
     return (
-        points.where("slab < last_slab")
-        .groupBy(*group, "band", "slab", "last_slab")
-        .agg(F.sum("weight").alias("net"))
+        slabs.with_last_segment(cells, "last_slab")
+        .where("slab < last_slab")
         .withColumn("weight", F.sum("net").over(along_band))
         .withColumn("until", F.coalesce(F.lead("slab").over(along_band), "last_slab"))
         .where("weight != 0")
-        .selectExpr(*group, "band", "explode(sequence(slab + 1, until)) AS slab", "weight", "false AS asks")
+        .selectExpr(*group, "band", "explode(sequence(slab + 1, until)) AS slab", "weight", "0 AS dominated")
     )
 
 
-def _sums_in_tasks(
+def _add_sums(
     points: DataFrame, group: Sequence[str], time: Sequence[str], level: Sequence[str], keep: Sequence[str]
 ) -> DataFrame:
-    def add_sums(table: pa.Table) -> pa.Table:
+    """Raise ``dominated`` by the sums within groups that each fit a task."""
+
+    def add(table: pa.Table) -> pa.Table:
         groups = dense_ranks(*sort_codes(table.select(group)))
         # Groups ascend in time and descend in level, so no point is both earlier and lower across groups.
         times = dense_ranks(groups, *sort_codes(table.select(time)))
         levels = dense_ranks(-groups, *sort_codes(table.select(level)))
         sums = earlier_and_lower(times, levels, table["weight"].to_numpy())
-        return table.select(keep).append_column("dominated", [sums]).filter(table["asks"])
+        return table.select(keep).append_column("dominated", [table["dominated"].to_numpy() + sums])
 
-    needed = points.select(*dict.fromkeys([*group, *time, *level, *keep]), "weight", "asks")
-    schema = StructType([*needed.select(*keep).schema, StructField("dominated", LongType())])
-    return map_whole_groups(needed, group, add_sums, schema)
+    needed = points.select(*dict.fromkeys([*group, *time, *level, *keep, "weight", "dominated"]))
+    return map_whole_groups(needed, group, add, needed.selectExpr(*keep, "bigint(dominated) AS dominated").schema)
 
 
 def earlier_and_lower(times: np.ndarray, levels: np.ndarray, weights: np.ndarray) -> np.ndarray:

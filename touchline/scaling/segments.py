@@ -14,21 +14,20 @@ from pyspark.sql import functions as F
 from touchline.scaling.joins import look_up
 from touchline.scaling.scratch import materialize
 
-SEGMENT_ROWS_SETTING = "spark.touchline.segmentRows"
-# Below this many rows, cutting a key costs more than it saves.
-MIN_SEGMENT_ROWS = 250_000
-MAX_SEGMENT_ROWS = 1_000_000
+TASK_ROWS_SETTING = "spark.touchline.taskRows"
+# One task works through this many rows in seconds, sooner than they could be cut up.
+TASK_ROWS = 1_000_000
+# Input of this size is a fraction of what one task scans anyway, so it isn't worth a sample.
+SMALL_INPUT_BYTES = 32 * 2**20
 # Segments grow rather than exceed this number, which bounds the sample and the broadcast cut points.
 MAX_SEGMENTS = 1_000_000
 SAMPLES_PER_SEGMENT = 32
 BITS_PER_LEVEL = 5
-# Input of this size is a fraction of what one task scans anyway, so it isn't worth a sample.
-SMALL_INPUT_BYTES = 16 * 2**20
 
 
-def task_rows(rows: DataFrame, default: int = MAX_SEGMENT_ROWS) -> int:
+def task_rows(rows: DataFrame, default: int = TASK_ROWS) -> int:
     """Return how many rows of one key a task may take: the session's setting, or else ``default``."""
-    return int(rows.sparkSession.conf.get(SEGMENT_ROWS_SETTING, str(default)))
+    return int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(default)))
 
 
 @dataclass(frozen=True)
@@ -39,20 +38,19 @@ class Skew:
     largest_key_rows: int
 
 
-def measure_skew(rows: DataFrame, key: Sequence[str], min_rows: int = MIN_SEGMENT_ROWS) -> Skew | None:
-    """Estimate key sizes and return ``None`` if every key can stay in one task.
-
-    A key is oversized above half a core's share of all rows, kept between ``min_rows`` and ``MAX_SEGMENT_ROWS``.
-    """
-    if not task_rows(rows, default=0) and _input_bytes(rows) <= SMALL_INPUT_BYTES:
+def measure_skew(rows: DataFrame, key: Sequence[str]) -> Skew | None:
+    """Estimate key sizes and return ``None`` if every key can stay in one task."""
+    limit = task_rows(rows)
+    if limit >= TASK_ROWS and _input_bytes(rows) <= SMALL_INPUT_BYTES:
+        return None
+    # Sampled segments vary in length, so they aim at half the limit.
+    target = math.ceil(limit / 2)
+    rate = min(1.0, SAMPLES_PER_SEGMENT / target)
+    sizes = rows.select(*key).sample(rate, seed=0).groupBy(*key).agg((F.count("*") / rate).alias("size"))
+    to_cut, largest = sizes.where(F.col("size") >= target).selectExpr("sum(size)", "max(size)").first()
+    if largest is None or largest <= limit:
         return None
-    lowest, highest = task_rows(rows, min_rows), task_rows(rows)
-    rate = min(1.0, SAMPLES_PER_SEGMENT / lowest)
-    sizes = rows.select(*key).sample(rate, seed=0).groupBy(*key).count()
-    total, largest = ((sampled or 0) / rate for sampled in sizes.selectExpr("sum(count)", "max(count)").first())
-    fair_share = total / (2 * rows.sparkSession.sparkContext.defaultParallelism)
-    segment_rows = math.ceil(max(lowest, min(fair_share, highest), total / MAX_SEGMENTS))
-    return Skew(segment_rows, math.ceil(largest)) if largest > segment_rows else None
+    return Skew(max(target, math.ceil(to_cut / MAX_SEGMENTS)), math.ceil(largest))
 
 
 def _input_bytes(rows: DataFrame) -> int:
@@ -103,7 +101,7 @@ class Segments:
 
         Each level is one broadcast join that hands a row a short list to bisect, however many cuts its key has.
         """
-        rows = rows.withColumn(name, F.lit(0))
+        rows = rows.withColumns({name: F.lit(0), "_sought": F.struct(*columns)})
         cut = F.struct(*(F.col("cut")[column].alias(column) for column in columns))
         for low_bit in reversed(range(0, self._bits, BITS_PER_LEVEL)):
             bits = range(low_bit, min(low_bit + BITS_PER_LEVEL, self._bits))
@@ -116,6 +114,6 @@ class Segments:
             rows = look_up(rows, F.broadcast(nodes), [*self.key, name])
             for step in (1 << bit for bit in reversed(bits)):
                 candidate = f"get(_cuts, shiftright({name} % {span} + {step}, {low_bit}) - 1)"
-                rows = rows.withColumn(name, F.expr(f"{name} + IF({candidate} <= struct({', '.join(columns)}), {step}, 0)"))
+                rows = rows.withColumn(name, F.expr(f"{name} + IF({candidate} <= _sought, {step}, 0)"))
             rows = rows.drop("_cuts")
-        return rows
+        return rows.drop("_sought")
