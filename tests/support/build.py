@@ -37,7 +37,9 @@ def add_file(data_dir: Path | str, name: str, rows: list[dict]) -> None:
 def match(match_id: int, kickoff: datetime | None, home: str | None, guest: str | None, *score: int, **other) -> dict:
     """A clean match, complete unless its score is left out."""
     home_goals, guest_goals = score or (None, None)
-    winner = None if not score else "home" if home_goals > guest_goals else "guest" if home_goals < guest_goals else "draw"
+    winner = None
+    if score:
+        winner = "home" if home_goals > guest_goals else "guest" if home_goals < guest_goals else "draw"
     return {
         "match_id": match_id,
         "competition": "league",
@@ -98,7 +100,8 @@ def round_page(*cards: str, heading: str = "Rodada 1") -> str:
 
 def lineup_table(*rows: str) -> str:
     """Each row is a player's name, perhaps followed by icons."""
-    return '<table class="table">' + "".join(f"<tr><td>9</td><td>ATA</td><td>{row}</td></tr>" for row in rows) + "</table>"
+    body = "".join(f"<tr><td>9</td><td>ATA</td><td>{row}</td></tr>" for row in rows)
+    return f'<table class="table">{body}</table>'
 
 
 def detail_page(home: str = "A (4-4-2)", guest: str = "B (3-5-2)", tables: str | None = None) -> str:

@@ -32,7 +32,8 @@ def test_ingest_stores_every_planned_card(spark, request, data):
 
 
 def test_top_up_adds_the_newest_rounds_and_keeps_old_records(spark, medium_dir):
-    entries = [entry for entry in stored_rows(medium_dir, "crawl_seasons") if entry["first_round"] <= entry["last_round"]]
+    plan = stored_rows(medium_dir, "crawl_seasons")
+    entries = [entry for entry in plan if entry["first_round"] <= entry["last_round"]]
     entries.sort(key=lambda entry: (entry["season_year"], entry["last_round"]))
     newest = {entry["base_url"]: "{base_url}/{season_year}/rodada/{last_round}".format(**entry) for entry in entries}
     expected = [

@@ -61,7 +61,8 @@ def test_season_ties_new_years_and_undated_matches(spark):
         match(11, None, "C", "A", 4, 0),
     )
     season = by_key(season_features(matches))
-    positions = {key: (row["home_team_current_position"], row["guest_team_current_position"]) for key, row in season.items()}
+    places = ("home_team_current_position", "guest_team_current_position")
+    positions = {key: pick(row, "", *places) for key, row in season.items()}
     assert positions == {4: (4, 2), 5: (1, None), 7: (None, 4)} | dict.fromkeys([2, 3, 6, 8, 9, 10, 11], (None, None))
     record = ("wins_so_far", "draws_so_far", "losses_so_far", "wins_pct_so_far", "goals_scored")
     assert pick(season[7], "home_team_", *record) == (1, 0, 1, 0.5, 0)
@@ -93,8 +94,8 @@ def test_rolling_features_by_hand(spark):
         match(4, day(3), "A", "Guest", 0, 0),
     )
     rows = by_key(rolling.extended_features(matches))
-    first = ("home_rolling_points_avg", "home_win_ratio_last5", "home_team_cs_freq_last5", "h2h_draw_pct", "is_stalemate")
-    assert pick(rows[1], "", *first) == (None, None, 0.0, 0.0, False)
+    first = ("home_rolling_points_avg", "home_win_ratio_last5", "home_team_cs_freq_last5", "h2h_draw_pct")
+    assert pick(rows[1], "", *first, "is_stalemate") == (None, None, 0.0, 0.0, False)
     assert pick(rows[3], "away_", "team_match_seq", "rolling_points_avg", "rolling_points_std") == (3, 2.0, 2**0.5)
     assert pick(rows[3], "guest_", "win_ratio_last5", "team_h2h_win_pct", "team_h2h_gd_trend") == (1.0, 0.5, 1.0)
     assert pick(rows[4], "", "home_team_cs_freq_last5", "guest_team_cs_freq_last5") == (2 / 3, None)

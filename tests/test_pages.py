@@ -13,6 +13,8 @@ from touchline.functions.urls import base_of_round_url, resolve_link
 from touchline.operators import pages
 from touchline.queries import crawl
 
+FRAGMENTS = ["<div", "</div", "<p>", ">", "/", "=", '"', "'", " class", "<!--", "-->", "<script>", "x"]
+
 
 @pytest.fixture(params=["medium_dir", "messy_dir"])
 def data_dir(request):
@@ -38,7 +40,8 @@ def test_cards_and_links_equal_the_standard_parser(spark, data_dir):
 
 def test_formations_and_lineups_equal_the_standard_parser(spark, data_dir):
     parsed = [page | by_hand.details(page) for page in by_hand.accepted(data_dir, "detail_pages")]
-    formations = [{name: page[name] for name in ("page_id", "url", "home_formation", "away_formation")} for page in parsed]
+    columns = ("page_id", "url", "home_formation", "away_formation")
+    formations = [{name: page[name] for name in columns} for page in parsed]
     players = [
         {"page_id": page["page_id"], "side": side, "player_index": index} | player
         for page in parsed
@@ -110,7 +113,7 @@ def test_lineup_icons(spark):
     ]
 
 
-@given(st.lists(st.sampled_from(["<div", "</div", "<p>", ">", "/", "=", '"', "'", " class", "<!--", "-->", "<script>", "x"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_can_be_read(pieces):
     page = Page("".join(pieces))
     assert all(page.text(element) in page.text(WHOLE_PAGE) for element in page.elements("div"))

@@ -46,7 +46,8 @@ def test_strength_equals_the_least_squares_solution(spark, request, data, settin
         years[match["match_date"].year].append(match)
     for year, matches in years.items():
         teams = sorted({match[side] for match in matches for side in ("home_team", "guest_team")})
-        design = np.array([[(team == m["home_team"]) - (team == m["guest_team"]) for team in teams] for m in matches], float)
+        signs = [[(team == match["home_team"]) - (team == match["guest_team"]) for team in teams] for match in matches]
+        design = np.array(signs, float)
         margins = [match["score_home_team"] - match["score_guest_team"] for match in matches]
         ratings = np.linalg.solve(design.T @ design + np.eye(len(teams)), design.T @ margins + 10)
         expected += [

@@ -14,7 +14,8 @@ from touchline.queries import models
 
 def outcomes(spark, count):
     return spark.range(count).selectExpr(
-        "id AS match_id", "CASE WHEN id % 7 < 4 THEN 'home' WHEN id % 7 < 6 THEN 'guest' ELSE 'draw' END AS winning_team"
+        "id AS match_id",
+        "CASE WHEN id % 7 < 4 THEN 'home' WHEN id % 7 < 6 THEN 'guest' ELSE 'draw' END AS winning_team",
     )
 
 
@@ -126,7 +127,8 @@ def test_quantiles_are_values_near_their_rank(spark, small_dir, table):
     assert len(rows) == 32 * 3
     for row in rows:
         place = samples.MODEL_FEATURES.index(row["feature"])
-        values = sorted(sample["features"][place] for sample in table.values() if sample["winning_team"] == row["winning_team"])
+        group = [sample for sample in table.values() if sample["winning_team"] == row["winning_team"]]
+        values = sorted(sample["features"][place] for sample in group)
         assert (row["matches"], row["minimum"], row["maximum"]) == (len(values), values[0], values[-1])
         for name, share in samples.QUANTILES.items():
             assert row[name] in values[int((share - 0.01) * len(values)) : int((share + 0.01) * len(values)) + 1]

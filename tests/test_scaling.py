@@ -152,7 +152,8 @@ def test_a_scope_discards_only_its_own_tables(spark):
 
 def test_a_cluster_must_name_a_shared_folder():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert scratch_path(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "a").startswith("hdfs:///shared/a-")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -172,7 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     add(refresh)
     add(merge).add_argument("--start-from", metavar="MATCHES", help="clean matches to start a new table from")
     predicting = add(predict)
-    predicting.add_argument("--at", type=datetime.fromisoformat, default=datetime.now(), help="ISO date; by default now")
+    predicting.add_argument("--at", type=datetime.fromisoformat, default=datetime.now(), help="ISO date, or else now")
     predicting.add_argument("--model", choices=MODELS, default="outcome")
     streaming = add(stream)
     streaming.add_argument("name", choices=STREAMS)

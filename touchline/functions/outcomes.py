@@ -1,10 +1,12 @@
 """The three outcomes of a match, their class codes, and decisions from probabilities."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import translate
+
 # Values of winning_team in the order of their class codes, and the names of their probabilities.
 OUTCOMES = ("home", "guest", "draw")
 PROBABILITIES = ("home_win", "away_win", "draw")
@@ -12,11 +14,6 @@ PROBABILITIES = ("home_win", "away_win", "draw")
 BINARY_OUTCOMES = ("not_home", "home")
 
 
-def translate(value: Column, mapping: Mapping) -> Column:
-    """Look a value up in a short, non-empty mapping; null if it isn't there."""
-    return F.coalesce(*(F.when(value == key, result) for key, result in mapping.items()))
-
-
 def outcome_code(outcome: Column, classes: Sequence[str] = OUTCOMES) -> Column:
     """The place of an outcome among ``classes``, from 0; null for any other value."""
     return translate(outcome, {name: code for code, name in enumerate(classes)})

@@ -95,15 +95,19 @@ def _lineups(page: Page) -> dict:
 
 
 def _players(page: Page, table: int) -> list[dict]:
-    rows = {row: _texts(page, page.elements("td", row), "number", "position", "name") for row in page.elements("tr", table)}
-    return [player | _events(page, row) for row, player in rows.items() if "name" in player]
+    return [
+        _texts(page, cells, "number", "position", "name") | _events(page, row)
+        for row in page.elements("tr", table)
+        if len(cells := page.elements("td", row)) >= 3
+    ]
 
 
 def _events(page: Page, row: int) -> dict:
-    fills = (page.attribute(path, "fill") for svg in page.elements("svg", row) for path in page.elements("path", svg)[:1])
+    first_paths = [path for svg in page.elements("svg", row) for path in page.elements("path", svg)[:1]]
+    arrows = [SUBSTITUTION_ARROWS.get(page.attribute(path, "fill")) for path in first_paths]
     icons = [name for image in page.elements("img", row) for name in set(page.classes(image))]
     return {
-        "substitution_status": next(filter(None, map(SUBSTITUTION_ARROWS.get, fills)), None),
+        "substitution_status": next(filter(None, arrows), None),
         "yellow_card": YELLOW_CARD_ICON in icons,
         "red_card": RED_CARD_ICON in icons,
         "goals": icons.count(GOAL_ICON),

@@ -3,12 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import computed_once
+
 # A round's url is its competition's base url, the year and the number of the round.
 ROUND_URL_FORMAT = "%s/%d/rodada/%d"
 ROUND_URL_ENDING = r"/[0-9]+/rodada/[0-9]+\z"
 
-# Scheme, authority, path, query and fragment, each with its delimiter (after RFC 3986, appendix B).
-URL_PARTS = r"(?s)\A([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?"
+# The parts of a url, each with its delimiter (after RFC 3986, appendix B).
+URL_PARTS = ("scheme", "host", "path", "query", "fragment")
+URL_PATTERN = r"(?s)\A([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?"
 
 
 def round_url(base_url: Column, year: Column, round_number: Column) -> Column:
@@ -23,18 +26,28 @@ def base_of_round_url(url: Column) -> Column:
 
 def authority(url: Column) -> Column:
     """The ``//host:port`` part of a url in lower case; empty if there is none."""
-    return F.lower(F.regexp_extract(url, URL_PARTS, 2))
+    return F.lower(_parts(url)["host"])
 
 
 def resolve_link(base: Column, link: Column) -> Column:
     """Resolve a link against a base url by RFC 3986. Absolute links stay and nothing is re-encoded."""
-    base_scheme, base_host, base_path, base_query = (F.regexp_extract(base, URL_PARTS, part) for part in range(1, 5))
-    scheme, host, path, query, fragment = (F.regexp_extract(link, URL_PARTS, part) for part in range(1, 6))
-    folder = F.when((base_host != "") & (base_path == ""), "/").otherwise(F.regexp_extract(base_path, "(?s)^.*/", 0))
+    both = F.struct(_parts(base).alias("base"), _parts(link).alias("link"))
+    return F.when(link.isNotNull(), computed_once(both, lambda urls: _resolve(urls["base"], urls["link"])))
+
+
+def _parts(url: Column) -> Column:
+    return F.struct(*(F.regexp_extract(url, URL_PATTERN, group).alias(name) for group, name in enumerate(URL_PARTS, 1)))
+
+
+def _resolve(base: Column, link: Column) -> Column:
+    scheme, host, path, query, fragment = (link[name] for name in URL_PARTS)
+    is_bare_host = (base["host"] != "") & (base["path"] == "")
+    folder = F.when(is_bare_host, "/").otherwise(F.regexp_extract(base["path"], "(?s)^.*/", 0))
     full_path = F.when((host != "") | path.startswith("/"), path).otherwise(F.concat(folder, path))
-    same_page = F.concat(base_scheme, base_host, base_path, _or_else(query, base_query), fragment)
-    other_page = F.concat(base_scheme, _or_else(host, base_host), _without_dot_segments(full_path), query, fragment)
-    return F.when(scheme != "", link).when((host == "") & (path == ""), same_page).when(link.isNotNull(), other_page)
+    same_page = F.concat(base["host"], base["path"], _or_else(query, base["query"]))
+    other_page = F.concat(_or_else(host, base["host"]), _without_dot_segments(full_path), query)
+    page = F.when(scheme != "", F.concat(host, path, query)).when((host == "") & (path == ""), same_page)
+    return F.concat(_or_else(scheme, base["scheme"]), page.otherwise(other_page), fragment)
 
 
 def _or_else(part: Column, fallback: Column) -> Column:

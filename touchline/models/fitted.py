@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.outcomes import PROBABILITIES, likeliest_class, outcome_name
-from touchline.operators.evaluation import classification_report, confusion_matrix, loss_metrics, tally
+from touchline.operators.evaluation import classification_report, confusion_matrix, judge, loss_metrics, tally
 from touchline.reporting import report_rows
 from touchline.scaling.scratch import materialize
 
@@ -59,7 +59,7 @@ def probability_columns(classes: int = 3) -> list[Column]:
 
 def tally_by(scored: DataFrame, group: str) -> DataFrame:
     """Tally scored samples with each value of ``group`` standing for a run."""
-    return tally(scored.selectExpr("match_id AS score_id", f"{group} AS run_id", "label", "probability"))
+    return tally(judge(scored.withColumnRenamed(group, "run_id")))
 
 
 def evaluate(model: object, scored: DataFrame, classes: int = 3, **more_reports: DataFrame) -> Fitted:

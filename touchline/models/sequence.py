@@ -19,7 +19,8 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.outcomes import OUTCOMES, outcome_name, translate
+from touchline.functions.columns import translate
+from touchline.functions.outcomes import OUTCOMES, outcome_name
 from touchline.models.fitted import (
     NOTHING_TO_LEARN,
     Fitted,
@@ -33,7 +34,7 @@ from touchline.models.splits import SEED, stratified_split
 from touchline.operators import sequences
 from touchline.operators.cleaning import complete_rows
 from touchline.operators.evaluation import loss_metrics
-from touchline.operators.features import complete_features
+from touchline.operators.features import complete_features, complete_results
 from touchline.operators.season import SEASON_FIGURES
 from touchline.scaling.scratch import materialize
 from touchline.sources.files import finished_folders
@@ -53,8 +54,8 @@ class SequenceTask:
     enriched: bool = False
 
     def history(self, matches: DataFrame) -> DataFrame:
-        """The rows that sequences are built from."""
-        return materialize(complete_features(matches)) if self.enriched else complete_rows(matches)
+        """The rows that sequences are built from, stored."""
+        return materialize(complete_features(matches) if self.enriched else complete_results(matches))
 
     def inputs(self) -> Column:
         """The numbers of a sequence ``x`` in one array. What all entries of a half repeat is taken once."""

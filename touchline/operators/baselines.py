@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.fixtures import last_stored
 from touchline.operators.season import season_positions
+from touchline.scaling.joins import pair_up
 
 
 def formation_matchups(matches: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def position_gap_outcomes(matches: DataFrame) -> DataFrame:
     """Outcome shares for each gap in league position before kickoff. Negative: the home team stood higher."""
     gaps = season_positions(matches).selectExpr("match_id", "home_team_position_difference AS position_gap")
     results = matches.select("match_id", "winning_team").where("winning_team IS NOT NULL")
-    return gaps.where("position_gap IS NOT NULL").join(results, "match_id").groupBy("position_gap").agg(*_outcome_shares())
+    return pair_up(gaps.where("position_gap IS NOT NULL"), results).groupBy("position_gap").agg(*_outcome_shares())
 
 
 def _outcome_shares() -> list[Column]:

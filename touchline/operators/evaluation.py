@@ -52,19 +52,20 @@ def decide_outcomes(scores: DataFrame) -> DataFrame:
     return with_decisions(scores).select("score_id", *RUN, "predicted", "outcome").distinct()
 
 
-def tally(labelled: DataFrame) -> DataFrame:
-    """Count the ``scores`` and sum their ``loss`` per run, true ``label`` and ``predicted`` class.
+def judge(labelled: DataFrame) -> DataFrame:
+    """The rows whose probabilities are usable and cover their ``label``, with the decision and its ``loss``."""
+    loss = cross_entropy(F.col("probability"), F.col("label"))
+    return with_decisions(labelled).where("label < n_classes").withColumn("loss", loss)
 
-    A score is judged once, and only if its probabilities are usable and cover its label.
-    """
-    return (
-        with_decisions(labelled)
-        .where("label < n_classes")
-        .select("score_id", *RUN, "label", "predicted", cross_entropy(F.col("probability"), F.col("label")).alias("loss"))
-        .distinct()
-        .groupBy(*RUN, "label", "predicted")
-        .agg(F.count("*").alias("scores"), F.sum("loss").alias("loss"))
-    )
+
+def tally(judged: DataFrame) -> DataFrame:
+    """Count the ``scores`` and sum their ``loss`` per run, true ``label`` and ``predicted`` class."""
+    return judged.groupBy(*RUN, "label", "predicted").agg(F.count("*").alias("scores"), F.sum("loss").alias("loss"))
+
+
+def tally_logged(scores: DataFrame) -> DataFrame:
+    """The tally of a score log, with normalized labels and each score counted once."""
+    return tally(judge(with_labels(scores)).select("score_id", *RUN, "label", "predicted", "loss").distinct())
 
 
 def confusion_matrix(cells: DataFrame) -> DataFrame:
@@ -74,7 +75,10 @@ def confusion_matrix(cells: DataFrame) -> DataFrame:
         .agg(F.expr("map_from_entries(collect_list(struct(label * n_classes + predicted, scores))) AS counts"))
         .selectExpr("*", "explode(sequence(0, n_classes * n_classes - 1)) AS cell")
         .selectExpr(
-            *RUN, "int(cell DIV n_classes) AS label", "cell % n_classes AS predicted", "coalesce(counts[cell], 0) AS scores"
+            *RUN,
+            "int(cell DIV n_classes) AS label",
+            "cell % n_classes AS predicted",
+            "coalesce(counts[cell], 0) AS scores",
         )
     )
 

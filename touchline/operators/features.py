@@ -12,7 +12,7 @@ from touchline.operators.form import form_columns, recent_form, side_form
 from touchline.operators.league import SEASON
 from touchline.operators.season import season_features
 from touchline.operators.sides import to_matches, to_sides
-from touchline.scaling.joins import look_up
+from touchline.scaling.joins import look_up, pair_up
 from touchline.scaling.scratch import materialize
 
 
@@ -34,7 +34,12 @@ DEFAULT_ID = ("match_id",)
 
 def match_features(matches: DataFrame) -> DataFrame:
     """``match_id`` and the 39 features. None of them depends on the match's own result or on a later match."""
-    return recent_form(matches).join(season_features(matches), "match_id")
+    return pair_up(recent_form(matches), season_features(matches))
+
+
+def complete_results(matches: DataFrame) -> DataFrame:
+    """Id, kickoff, teams and result of the matches that lack no value in any column."""
+    return complete_rows(matches).select("match_id", *asdict(DEFAULT_COLUMNS))
 
 
 def complete_features(matches: DataFrame) -> DataFrame:
@@ -42,8 +47,8 @@ def complete_features(matches: DataFrame) -> DataFrame:
 
     Features are computed over all matches; only then are the incomplete ones left out.
     """
-    results = complete_rows(matches).select("match_id", *asdict(DEFAULT_COLUMNS))
-    return results.join(match_features(matches).where("home_team_position_difference IS NOT NULL"), "match_id")
+    features = match_features(matches).where("home_team_position_difference IS NOT NULL")
+    return pair_up(complete_results(matches), features)
 
 
 def engineer_features(
@@ -68,7 +73,7 @@ def engineer_features(
             *(F.col(given).alias(usual) for usual, given in names.items()),
         )
     ).withColumnRenamed("match_id", "_match")
-    return keyed.drop(*features.columns[1:]).join(features, "_match").drop("_match")
+    return pair_up(keyed.drop(*features.columns[1:]), features, "_match").drop("_match")
 
 
 def changed_features(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -90,14 +95,15 @@ def changed_features(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     season = season_features(look_up(matches, seasons, SEASON, "left_semi"))
 
     form_names, season_names = form.columns[1:], season.columns[1:]
-    fresh = form.select("match_id", F.struct(*form_names).alias("_form")).join(
-        season.select("match_id", F.struct(*season_names).alias("_season")), "match_id", "full"
+    fresh = pair_up(
+        form.select("match_id", F.struct(*form_names).alias("_form")),
+        season.select("match_id", F.struct(*season_names).alias("_season")),
+        how="full",
     )
     current = {name: f"coalesce(_form.{name}, {name})" for name in form_names}
     current |= {name: f"IF(_season IS NULL, {name}, _season.{name})" for name in season_names}
     return (
-        old_and_new.where(may_change)
-        .join(fresh, "match_id")
+        pair_up(old_and_new.where(may_change), fresh)
         .where(" OR ".join(f"NOT {value} <=> {name}" for name, value in current.items()))
         .withColumns({name: F.expr(value) for name, value in current.items()})
         .drop("_form", "_season")

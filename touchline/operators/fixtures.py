@@ -44,7 +44,8 @@ def score_revisions(records: DataFrame) -> DataFrame:
     results = split_scores(records.where(HAS_FIXTURE_KEY)).withColumn(
         "result", F.expr("IF(winning_team IS NULL, NULL, struct(score_home_team AS home, score_guest_team AS guest))")
     )
-    crawls = LookBack(FIXTURE, ["scraped_at", "record_id"], 1, previous={"old": F.last(F.struct("record_id", "result"))})
+    previous = {"old": F.last(F.struct("record_id", "result"))}
+    crawls = LookBack(FIXTURE, ["scraped_at", "record_id"], depth=1, previous=previous)
     return (
         crawls.over(results)
         .where("old IS NOT NULL AND NOT old.result <=> result")
@@ -56,6 +57,7 @@ def score_revisions(records: DataFrame) -> DataFrame:
             "old.result.guest AS old_guest_score",
             "result.home AS new_home_score",
             "result.guest AS new_guest_score",
-            "CASE WHEN old.result IS NULL THEN 'added' WHEN result IS NULL THEN 'withdrawn' ELSE 'corrected' END AS kind",
+            """CASE WHEN old.result IS NULL THEN 'added' WHEN result IS NULL THEN 'withdrawn'
+                    ELSE 'corrected' END AS kind""",
         )
     )

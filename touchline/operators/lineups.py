@@ -14,7 +14,8 @@ def lineup_preview(records: DataFrame, players: int = 3) -> DataFrame:
     return (
         records.selectExpr("record_id", f"{sides} AS (side, team, names)")
         .where("size(names) > 0")
-        .select("record_id", "side", "team", F.size("names").alias("players"), F.slice("names", 1, players).alias("first_names"))
+        .withColumns({"players": F.size("names"), "first_names": F.slice("names", 1, players)})
+        .drop("names")
     )
 
 

@@ -86,7 +86,8 @@ def attach_details(cards: DataFrame, details: DataFrame) -> DataFrame:
 
     Most cards have no link. They bypass the join, so ``cards`` is read twice and should be stored.
     """
-    linked = look_up(cards.where("detail_url IS NOT NULL"), details.select("detail_url", *DETAILS.names), ["detail_url"])
+    details = details.select("detail_url", *DETAILS.names)
+    linked = look_up(cards.where("detail_url IS NOT NULL"), details, ["detail_url"])
     every_card = linked.unionByName(cards.where("detail_url IS NULL"), allowMissingColumns=True)
     return every_card.withColumns({name: _or_empty(name) for name in ("home_lineup", "away_lineup")})
 

@@ -101,13 +101,16 @@ def distinct_counts(matches: DataFrame) -> DataFrame:
     sketches = (
         matches.selectExpr("year(match_date) AS year", f"explode(map({kinds})) AS (kind, texts)")
         .selectExpr("year", "kind", "explode(texts) AS text")
-        .groupBy("year", "kind")
         # Sketches skip empty text, which is a value here, so they are fed hashes.
-        .agg(F.count("*").alias("seen"), F.expr(f"hll_sketch_agg(nvl2(text, xxhash64(text), NULL), {SKETCH_BITS}) AS sketch"))
+        .withColumn("hash", F.expr("IF(text IS NULL, NULL, xxhash64(text))"))
+        .groupBy("year", "kind")
+        .agg(F.count("*").alias("seen"), F.hll_sketch_agg("hash", SKETCH_BITS).alias("sketch"))
     )
+    merged = {kind: F.hll_union_agg(F.when(F.col("kind") == kind, F.col("sketch"))) for kind in values}
     estimates = [
+        # Every match has exactly one stadium entry, even if that is null.
         F.expr("coalesce(sum(seen) FILTER (WHERE kind = 'stadiums'), 0) AS matches"),
-        *(F.expr(f"hll_sketch_estimate(hll_union_agg(IF(kind = '{kind}', sketch, NULL))) AS {kind}") for kind in values),
+        *(F.hll_sketch_estimate(sketch).alias(kind) for kind, sketch in merged.items()),
     ]
     periods = sketches.groupBy(F.expr("coalesce(string(year), 'undated') AS period")).agg(*estimates)
     return periods.unionByName(sketches.agg(F.lit("all").alias("period"), *estimates))

@@ -7,9 +7,10 @@ both as rows and as history, across competitions and years. A match is one appea
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.outcomes import translate
+from touchline.functions.columns import translate
 from touchline.operators.form import FORM_MATCHES
 from touchline.operators.sides import DRAW, LOSS, MATCH_ORDER, SIDES, WIN, to_matches, to_sides
+from touchline.scaling.joins import pair_up
 from touchline.scaling.look_back import LookBack, number_rows
 
 APPEARANCE_ORDER = (*MATCH_ORDER, "is_guest")
@@ -54,7 +55,7 @@ def clean_sheets(matches: DataFrame, n: int = FORM_MATCHES) -> DataFrame:
 
 def derived_features(matches: DataFrame, n: int = FORM_MATCHES) -> DataFrame:
     """Indicators of strength, dominance and balance that combine the rolling features."""
-    return _team_history(matches, n).selectExpr("match_id", *_derived_features())
+    return _team_history(matches, n).selectExpr("match_id", *_derived_features(n))
 
 
 def head_to_head(matches: DataFrame, n: int = FORM_MATCHES) -> DataFrame:
@@ -64,18 +65,14 @@ def head_to_head(matches: DataFrame, n: int = FORM_MATCHES) -> DataFrame:
 
 def extended_features(matches: DataFrame, n: int = FORM_MATCHES) -> DataFrame:
     """Every feature of this module, with each match's date, teams and winner."""
-    return (
-        _team_history(matches, n)
-        .join(_pair_history(matches, n), "match_id")
-        .selectExpr(
-            *("match_id", "match_date", *SIDES, "winning_team"),
-            *_point_features(),
-            *_ratio_features(n),
-            *_goal_features(n),
-            *_clean_sheet_features(n),
-            *_pair_features(),
-            *_derived_features(),
-        )
+    return pair_up(_team_history(matches, n), _pair_history(matches, n)).selectExpr(
+        *("match_id", "match_date", *SIDES, "winning_team"),
+        *_point_features(),
+        *_ratio_features(n),
+        *_goal_features(n),
+        *_clean_sheet_features(n),
+        *_pair_features(),
+        *_derived_features(n),
     )
 
 
@@ -153,12 +150,12 @@ def _pair_features() -> list[str]:
     ]
 
 
-def _derived_features() -> list[str]:
+def _derived_features(n: int) -> list[str]:
     points_gap = "home_team_points_avg - guest_team_points_avg"
     return [
         f"{points_gap} AS home_adv_pts_diff",
-        "home_team_scored - home_team_conceded AS home_goal_dominance_last5",
-        "guest_team_scored - guest_team_conceded AS away_goal_dominance_last5",
+        f"home_team_scored - home_team_conceded AS home_goal_dominance_last{n}",
+        f"guest_team_scored - guest_team_conceded AS away_goal_dominance_last{n}",
         "home_team_win_ratio * home_team_points_avg AS home_win_power",
         "guest_team_win_ratio * guest_team_points_avg AS away_win_power",
         f"coalesce(abs({points_gap}) < {STALEMATE_MARGIN}, false) AS is_stalemate",

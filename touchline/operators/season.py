@@ -113,7 +113,8 @@ def _totals_so_far(matches: DataFrame, totals: Sequence[str]) -> DataFrame:
     home, guest = _GAINS.values()
     # A team's match against itself is one row that gains for both sides.
     gains = {name: F.expr(f"IF(is_home, {home[name]}, 0) + IF(is_guest, {guest[name]}, 0)") for name in totals}
-    season = LookBack([*SEASON, "team"], MATCH_ORDER, totals=gains, least={"debut": F.expr(f"IF(counts, {DEBUT}, NULL)")})
+    debut = F.expr(f"IF(counts, {DEBUT}, NULL)")
+    season = LookBack([*SEASON, "team"], MATCH_ORDER, totals=gains, least={"debut": debut})
     return season.over(to_sides(matches, merge_self_matches=True))
 
 
@@ -148,9 +149,10 @@ def _rank_oversized_seasons(matches: DataFrame, totals: Sequence[str]) -> DataFr
 def _rank_whole_seasons(matches: DataFrame, totals: Sequence[str]) -> DataFrame:
     """Seasons that fit a task need a single shuffle: the task that ranks the teams also adds up their totals."""
     gains = [f"bigint({_GAINS[side][name]}) AS {side}_{name}" for name in totals for side in SIDES]
-    result = matches.selectExpr("match_id", "year", *(f"0L AS {side}_{name}" for name in (*totals, "place") for side in SIDES))
+    figures = [f"0L AS {side}_{name}" for name in (*totals, "place") for side in SIDES]
+    schema = matches.selectExpr("match_id", "year", *figures).schema
     rows = matches.selectExpr(*SEASON, *MATCH_ORDER, *SIDES, *gains)
-    return map_whole_groups(rows, SEASON, partial(_rank_in_task, totals), result.schema)
+    return map_whole_groups(rows, SEASON, partial(_rank_in_task, totals), schema)
 
 
 def _rank_in_task(totals: Sequence[str], matches: pa.Table) -> pa.Table:

@@ -133,7 +133,8 @@ def _plain_sequence(n: int) -> str:
 
 def _with_gaps(paired: DataFrame) -> DataFrame:
     places = map(SEASON_FIGURES.index, GAP_FIGURES)
-    return paired.withColumn("gaps", F.expr(_numbers(f"home_team_season[{i}] - guest_team_season[{i}]" for i in places)))
+    gaps = (f"home_team_season[{place}] - guest_team_season[{place}]" for place in places)
+    return paired.withColumn("gaps", F.expr(_numbers(gaps)))
 
 
 def _with_enriched_sequence(paired: DataFrame, n: int) -> DataFrame:

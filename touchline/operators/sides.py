@@ -70,5 +70,6 @@ def attach_by_kickoff(matches: DataFrame, team_rows: DataFrame, values: Sequence
     known = team_rows.where("team IS NOT NULL AND match_date IS NOT NULL")
     for side in SIDES:
         renamed = (F.col(value).alias(f"{side}_{value}") for value in values)
-        matches = look_up(matches, known.select(F.col("team").alias(side), "match_date", *renamed), [side, "match_date"])
+        for_side = known.select(F.col("team").alias(side), "match_date", *renamed)
+        matches = look_up(matches, for_side, [side, "match_date"])
     return matches

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.outcomes import translate
+from touchline.functions.columns import translate
 from touchline.operators.league import COUNTS_FOR_TABLE
 from touchline.operators.sides import to_sides
 from touchline.scaling.scratch import ScratchTable, materialize
@@ -36,7 +36,8 @@ def opponent_adjusted_strength(matches: DataFrame, tolerance: float = TOLERANCE)
     oversized = pairs.groupBy("year").count().where(F.col("count") > task_rows(pairs))
     large_years = [row.year for row in oversized.collect()]
     is_large = F.col("year").isin(large_years)
-    ratings = pairs.where(~is_large).groupBy("year").applyInArrow(lambda year: _solve_in_task(year, tolerance), _RATINGS)
+    small_years = pairs.where(~is_large).groupBy("year")
+    ratings = small_years.applyInArrow(lambda year: _solve_in_task(year, tolerance), _RATINGS)
     return ratings.unionByName(_solve_with_joins(pairs.where(is_large), tolerance)) if large_years else ratings
 
 
@@ -50,8 +51,8 @@ def _solve_in_task(pairs: pa.Table, tolerance: float) -> pa.Table:
     for _ in range(MAX_STEPS):
         last_error, error = error, residual @ (residual / diagonal)
         if error <= len(teams) * tolerance**2:
-            columns = [pa.repeat(pairs["year"][0], len(teams)), teams, diagonal.astype(np.int64) - 1, MEAN_RATING + offset]
-            return pa.table(columns, names=["year", "team", "played", "rating"])
+            year, played = pa.repeat(pairs["year"][0], len(teams)), diagonal.astype(np.int64) - 1
+            return pa.table({"year": year, "team": teams, "played": played, "rating": MEAN_RATING + offset})
         direction = residual / diagonal + error / last_error * direction
         image = diagonal * direction - np.bincount(team, meetings * direction[opponent])
         step = error / (direction @ image)

@@ -15,7 +15,7 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tally(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.tally(evaluation.with_labels(_scores(spark, data_dir)))
+    return evaluation.tally_logged(_scores(spark, data_dir))
 
 
 def normalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:

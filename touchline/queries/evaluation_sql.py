@@ -51,7 +51,8 @@ LOSS_METRICS = f"""
 SELECT run_id, n_classes, count(*) AS scores, avg(loss) AS log_loss, wavg(loss, weight) AS weighted_log_loss,
        avg((predicted = label)::INT) AS accuracy
 FROM (SELECT *, 1 / count(*) OVER (PARTITION BY run_id, n_classes, label) AS weight,
-             -ln(greatest(if(n_classes = 2, [1 - probability[1]] || probability, probability)[label + 1], 1e-12)) AS loss
+             if(n_classes = 2, [1 - probability[1]] || probability, probability)[label + 1] AS p,
+             -ln(greatest(p, 1e-12)) AS loss
       FROM ({_JUDGED}))
 GROUP BY ALL"""
 

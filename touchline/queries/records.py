@@ -63,7 +63,7 @@ def kickoff_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clashing_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The matches to review because one of their teams has another match at the same kickoff."""
+    """The matches in which a team has another match at the same kickoff."""
     return quality.clashing_matches(read_table(spark, data_dir, "match_history"))
 
 

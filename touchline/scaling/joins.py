@@ -1,4 +1,4 @@
-"""Looking up per-key values for rows whose keys may be skewed."""
+"""Joins that stay safe at any size: look-ups for skewed keys, and pairing two tables of the same rows."""
 
 from collections.abc import Sequence
 
@@ -16,3 +16,12 @@ def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "l
     aliases = {name: f"_wanted_{name}" for name in key}
     same_key = F.expr(" AND ".join(f"`{name}` <=> `{alias}`" for name, alias in aliases.items()))
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+def pair_up(rows: DataFrame, others: DataFrame, key: str = "match_id", how: str = "inner") -> DataFrame:
+    """Join two tables that each have at most one row per match, so that neither may ever be broadcast.
+
+    Spark sizes computed columns by the compressed files they come from, and takes such tables for far
+    smaller than they are.
+    """
+    return rows.hint("merge").join(others, key, how)

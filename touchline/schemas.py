@@ -1,9 +1,10 @@
-"""Declared schemas of the tables the library reads. Timestamps carry no time zone."""
+"""Declared schemas of the tables the library reads and keeps. Timestamps carry no time zone."""
 
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -65,6 +66,9 @@ OUTCOME_ANSWERS = _struct(
 MODEL_SCORES = _struct(
     score_id=_LONG, run_id=_LONG, match_id=_LONG, y_true=_INT, probability=ArrayType(_REAL), scored_at=_TIME
 )
+MONTHLY_ACCURACY = _struct(
+    run_id=_LONG, month_start=DateType(), scores=_LONG, judged=_LONG, correct=_LONG, accuracy=_REAL
+)
 
 TABLES = {
     "crawl_seasons": CRAWL_SEASONS,

@@ -1,11 +1,16 @@
-"""Answering prediction requests as they arrive, and watching how logged predictions fare."""
+"""Answering prediction requests as they arrive, and watching how logged predictions fare.
+
+Both jobs meet a small batch with the whole match history. They do so in batch queries on a stored copy of the
+batch, where Spark knows its size and can send it to the history instead of shuffling the history each time.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.models.sequence import OUTCOME, load_or_fit, score_requests
 from touchline.operators.evaluation import with_decisions
-from touchline.schemas import OUTCOME_ANSWERS
+from touchline.scaling.scratch import materialize
+from touchline.schemas import MONTHLY_ACCURACY, OUTCOME_ANSWERS
 from touchline.sources.keyed_table import KeyedTable
 from touchline.streaming.job import StreamJob
 
@@ -20,7 +25,7 @@ def answer_requests(job: StreamJob, requests: DataFrame, matches: DataFrame) ->
     answers = job.table("answers", ["request_id"], OUTCOME_ANSWERS)
 
     def answer_batch(batch: DataFrame, number: int) -> None:
-        unanswered = batch.join(answers.read(before=number), "request_id", "left_anti")
+        unanswered = materialize(batch.join(answers.read(before=number), "request_id", "left_anti"))
         answers.upsert(score_requests(OUTCOME, model, unanswered, history), number)
 
     job.for_each_batch(requests, "answers", answer_batch)
@@ -29,18 +34,26 @@ def answer_requests(job: StreamJob, requests: DataFrame, matches: DataFrame) ->
 
 def track_model_accuracy(job: StreamJob, scores: DataFrame, matches: DataFrame) -> KeyedTable:
     """Keep each run's accuracy per month of scoring, judged by the results in the fixed table ``matches``."""
+    key = ["run_id", "month_start"]
+    monthly = job.table("monthly_accuracy", key, MONTHLY_ACCURACY)
+    results = matches.where("winning_team IS NOT NULL").select("match_id", "winning_team")
     is_correct = "IF(outcome = 'not_home', winning_team != 'home', outcome = winning_team)"
-    monthly = (
-        with_decisions(scores)
-        .selectExpr("score_id", "run_id", "match_id", "outcome", "trunc(date(scored_at), 'month') AS month_start")
-        .dropDuplicates(["score_id"])
-        .join(matches.select("match_id", "winning_team"), "match_id", "left")
-        .groupBy("run_id", "month_start")
-        .agg(
-            F.count("*").alias("scores"),
-            F.expr(f"count({is_correct}) AS judged"),
-            F.expr(f"count_if({is_correct}) AS correct"),
+
+    def add_batch(batch: DataFrame, number: int) -> None:
+        arrived = materialize(batch)
+        judged = arrived.where("outcome IS NOT NULL").join(results, "match_id")
+        stored = monthly.read(before=number).join(arrived.select(*key).distinct(), key, "left_semi")
+        totals = (
+            stored.select(*key, "scores", "judged", "correct")
+            .union(arrived.selectExpr(*key, "1", "0", "0"))
+            .union(judged.selectExpr(*key, "0", "1", f"int({is_correct})"))
+            .groupBy(*key)
+            .agg(*(F.sum(name).alias(name) for name in ("scores", "judged", "correct")))
         )
-        .withColumn("accuracy", F.try_divide("correct", "judged"))
+        monthly.upsert(totals.withColumn("accuracy", F.try_divide("correct", "judged")), number)
+
+    decided = with_decisions(scores).selectExpr(
+        "score_id", "run_id", "match_id", "outcome", "trunc(date(scored_at), 'month') AS month_start"
     )
-    return job.upsert(monthly, "monthly_accuracy", ["run_id", "month_start"])
+    job.for_each_batch(decided.dropDuplicates(["score_id"]), "monthly_accuracy", add_batch)
+    return monthly
