@@ -28,10 +28,11 @@ def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
 
 
 def add_file(data_dir: Path | str, name: str, rows: list[dict]) -> None:
-    """Add one more file to a table of a data folder."""
+    """Add one more file to a table of a data folder. A running stream sees it only once it is whole."""
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(arrow_table(name, rows), folder / "_arriving")
+    (folder / "_arriving").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 def match(match_id: int, kickoff: datetime | None, home: str | None, guest: str | None, *score: int, **other) -> dict:

@@ -1,7 +1,7 @@
 """Reading pages. The faulty markup is made up for these tests."""
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -113,12 +113,18 @@ def test_lineup_icons(spark):
     ]
 
 
+@settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_can_be_read(pieces):
     page = Page("".join(pieces))
     assert all(page.text(element) in page.text(WHOLE_PAGE) for element in page.elements("div"))
 
 
+def test_end_tags_close_what_is_open_inside_and_strays_are_ignored():
+    page = Page("<div>a<p>b</div>c</p><p>d</b>e" + "<i>" * 50_000 + "</div>" * 50_000 + "<!" * 50_000)
+    assert [page.text(element) for tag in ("div", "p") for element in page.elements(tag)] == ["ab", "b", "de"]
+
+
 def test_links_resolve_as_in_rfc_3986(spark):
     expected = {
         **{"g:h": "g:h", "g": "http://a/b/c/g", "./g": "http://a/b/c/g", "g/": "http://a/b/c/g/", "/g": "http://a/g"},

@@ -15,7 +15,7 @@ from touchline.operators.documents import MATCH_TABLE
 from touchline.operators.features import DEFAULT_COLUMNS, MatchColumns
 from touchline.plans.documents import clean_document_store, export_document_store
 from touchline.plans.features import build_feature_table, refresh_features
-from touchline.plans.fetch import fetch_rounds
+from touchline.plans.fetch import fetch_rounds, plan_season
 from touchline.plans.fixtures import FixtureTable
 from touchline.plans.ingest import ingest_rounds
 from touchline.plans.staged import StagePaths, run_stages
@@ -63,6 +63,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     command(SparkSession.getActiveSession() or build_session(master), **options)
 
 
+def plan(spark: SparkSession, crawl_dir: str, competition: str, base_url: str, *, years: list, rounds: list) -> None:
+    """Add the same range of rounds in each of some years to the plan of a crawl folder."""
+    for year in years:
+        plan_season(spark, crawl_dir, competition, base_url, year, *rounds)
+
+
 def fetch(spark: SparkSession, crawl_dir: str, *, newest: bool, connections_per_host: int) -> None:
     """Fetch the planned rounds and their detail pages into the logs of a crawl folder."""
     fetch_rounds(_rounds(spark, crawl_dir, newest), crawl_dir, Fetcher(connections_per_host=connections_per_host))
@@ -155,6 +161,9 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(name)
         return sub
 
+    planning = add(plan)
+    planning.add_argument("years", type=int, nargs="+")
+    planning.add_argument("--rounds", type=int, nargs=2, default=[1, 38], metavar=("FIRST", "LAST"))
     fetching = add(fetch)
     fetching.add_argument("--connections-per-host", type=int, default=1)
     for sub in (fetching, add(ingest)):

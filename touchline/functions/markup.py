@@ -10,7 +10,7 @@ from html import unescape
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
          |(script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z)
-         |[!?][^>]*+>
+         |[!?][^>]*+>?
          |(/?[a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+)>
          |/?[a-z].*)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
@@ -34,25 +34,8 @@ class Page:
     def __init__(self, html: str):
         parts = _MARKUP.split(html)
         self._texts, tags, self._attribute_texts = parts[0::4], parts[2::4], parts[3::4]
-        self._starts: dict[str, list[int]] = defaultdict(list)
-        self._ends = [len(tags)] * (len(tags) + 1)
+        self._starts, self._ends = _match_tags(tags, self._attribute_texts)
         self._parsed: dict[str, dict[str, str]] = {}
-        open_names, open_places = [], []
-        for place, tag in enumerate(tags):
-            if tag is None:
-                continue
-            name = tag.lower()
-            if name[0] != "/":
-                self._starts[name].append(place)
-                if name in _VOID_TAGS or self._attribute_texts[place].endswith("/"):
-                    self._ends[place] = place
-                else:
-                    open_names.append("/" + name)
-                    open_places.append(place)
-            elif name in reversed(open_names):
-                self._ends[open_places.pop()] = place
-                while open_names.pop() != name:
-                    self._ends[open_places.pop()] = place
 
     def elements(self, tag: str, inside: int = WHOLE_PAGE) -> list[int]:
         """All elements of one kind within another, in document order."""
@@ -84,3 +67,29 @@ class Page:
         """An element's pieces of text, decoded, each stripped of white space, and joined without a separator."""
         pieces = map(unescape, self._texts[element + 1 : self._ends[element] + 1])
         return "".join(map(str.strip, pieces) if strip else pieces)
+
+
+def _match_tags(tags: list[str | None], attribute_texts: list[str | None]) -> tuple[dict[str, list[int]], list[int]]:
+    """The places of the start tags by name, and for each place that of its end tag, in linear time."""
+    starts, ends = defaultdict(list), [len(tags)] * (len(tags) + 1)
+    nesting, unmatched = [], defaultdict(list)
+    for place, tag in enumerate(tags):
+        if tag is None:
+            continue
+        name = tag.lower()
+        if name[0] != "/":
+            starts[name].append(place)
+            if name in _VOID_TAGS or attribute_texts[place].endswith("/"):
+                ends[place] = place
+            else:
+                nesting.append(place)
+                unmatched[name].append(place)
+            continue
+        candidates = unmatched[name[1:]]
+        while candidates and ends[candidates[-1]] < place:
+            candidates.pop()
+        if candidates:
+            start = candidates.pop()
+            while ends[start] > place:
+                ends[nesting.pop()] = place
+    return starts, ends

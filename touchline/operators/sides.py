@@ -25,20 +25,19 @@ def to_sides(matches: DataFrame, merge_self_matches: bool = False) -> DataFrame:
     gives only the home row, which then stands for both sides and has both flags set.
     """
     is_merged = "coalesce(home_team = guest_team, false)" if merge_self_matches else "false"
+    own_view = {
+        "is_guest": f"NOT is_home OR {is_merged}",
+        "team": "IF(is_home, home_team, guest_team)",
+        "opponent": "IF(is_home, guest_team, home_team)",
+        "goals_scored": "IF(is_home, score_home_team, score_guest_team)",
+        "goals_conceded": "IF(is_home, score_guest_team, score_home_team)",
+        "points": f"""CASE winning_team WHEN 'home' THEN IF(is_home, {WIN}, {LOSS})
+                                        WHEN 'guest' THEN IF(is_home, {LOSS}, {WIN}) WHEN 'draw' THEN {DRAW} END""",
+    }
     return (
-        matches.selectExpr("*", "explode(array(true, false)) AS is_home")
+        matches.withColumn("is_home", F.expr("explode(array(true, false))"))
         .where(f"is_home OR NOT {is_merged}")
-        .selectExpr(
-            "*",
-            f"NOT is_home OR {is_merged} AS is_guest",
-            "IF(is_home, home_team, guest_team) AS team",
-            "IF(is_home, guest_team, home_team) AS opponent",
-            "IF(is_home, score_home_team, score_guest_team) AS goals_scored",
-            "IF(is_home, score_guest_team, score_home_team) AS goals_conceded",
-            f"""CASE winning_team WHEN 'home' THEN IF(is_home, {WIN}, {LOSS})
-                                  WHEN 'guest' THEN IF(is_home, {LOSS}, {WIN})
-                                  WHEN 'draw' THEN {DRAW} END AS points""",
-        )
+        .withColumns({name: F.expr(sql) for name, sql in own_view.items()})
     )
 
 

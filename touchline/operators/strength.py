@@ -22,6 +22,8 @@ MEAN_RATING = 10.0
 # Solving stops at this root mean square of the scaled residuals.
 TOLERANCE = 1e-11
 MAX_STEPS = 5_000
+# Pairs are small and the way around one task takes about 80 passes, so a task takes more of them than of other rows.
+TASK_PAIRS = 4_000_000
 
 _RATINGS = "year int, team string, played bigint, rating double"
 
@@ -33,7 +35,7 @@ def opponent_adjusted_strength(matches: DataFrame, tolerance: float = TOLERANCE)
         .groupBy(F.year("match_date").alias("year"), "team", "opponent")
         .agg(F.count("*").alias("meetings"), F.expr("sum(double(goals_scored) - goals_conceded) AS margin"))
     )
-    oversized = pairs.groupBy("year").count().where(F.col("count") > task_rows(pairs))
+    oversized = pairs.groupBy("year").count().where(F.col("count") > task_rows(pairs, TASK_PAIRS))
     large_years = [row.year for row in oversized.collect()]
     is_large = F.col("year").isin(large_years)
     small_years = pairs.where(~is_large).groupBy("year")

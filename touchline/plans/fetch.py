@@ -1,15 +1,25 @@
-"""Crawling: fetch the planned round pages, then the detail pages they link to."""
+"""Crawling: plan rounds, fetch their pages, then fetch the detail pages they link to."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.pages import ACCEPTED, explode_cards, parse_round_pages
 from touchline.scaling.scratch import materialize
+from touchline.schemas import CRAWL_SEASONS
 from touchline.sources.files import exists
 from touchline.sources.tables import read_table, table_path
 from touchline.sources.web import Fetcher
 
 
+def plan_season(
+    spark: SparkSession, crawl_dir: str, competition: str, base_url: str, year: int, first_round: int, last_round: int
+) -> None:
+    """Add a range of rounds to the plan in ``crawl_dir``."""
+    plan_id = _next_id(spark, crawl_dir, "crawl_seasons", "plan_id")
+    entry = spark.createDataFrame([(plan_id, competition, base_url, year, first_round, last_round)], CRAWL_SEASONS)
+    entry.coalesce(1).write.mode("append").parquet(table_path(crawl_dir, "crawl_seasons"))
+
+
 def fetch_rounds(rounds: DataFrame, crawl_dir: str, fetcher: Fetcher | None = None) -> DataFrame:
     """Fetch each ``url`` of ``rounds`` and its detail pages, and append every answer to the logs in ``crawl_dir``.
 
@@ -24,13 +34,13 @@ def fetch_rounds(rounds: DataFrame, crawl_dir: str, fetcher: Fetcher | None = No
 
 
 def _fetch_and_log(urls: DataFrame, crawl_dir: str, log: str, fetcher: Fetcher) -> DataFrame:
-    first_page_id = _last_page_id(urls.sparkSession, crawl_dir, log) + 1
+    first_page_id = _next_id(urls.sparkSession, crawl_dir, log, "page_id")
     fetched = materialize(fetcher.fetch(urls.select("url").distinct(), first_page_id))
     fetched.write.mode("append").parquet(table_path(crawl_dir, log))
     return fetched
 
 
-def _last_page_id(spark: SparkSession, crawl_dir: str, log: str) -> int:
-    if not exists(spark, table_path(crawl_dir, log)):
-        return 0
-    return read_table(spark, crawl_dir, log).select(F.max("page_id")).first()[0] or 0
+def _next_id(spark: SparkSession, crawl_dir: str, table: str, column: str) -> int:
+    if not exists(spark, table_path(crawl_dir, table)):
+        return 1
+    return 1 + (read_table(spark, crawl_dir, table).select(F.max(column)).first()[0] or 0)

@@ -19,7 +19,7 @@ def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "l
 
 
 def pair_up(rows: DataFrame, others: DataFrame, key: str = "match_id", how: str = "inner") -> DataFrame:
-    """Join two tables that each have at most one row per match, so that neither may ever be broadcast.
+    """Join two tables that both grow with the data and have at most one row per key, without a broadcast.
 
     Spark sizes computed columns by the compressed files they come from, and takes such tables for far
     smaller than they are.

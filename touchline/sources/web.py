@@ -61,11 +61,12 @@ class Fetcher:
         connection = F.pmod(F.xxhash64("url"), F.lit(self.connections_per_host))
         # A fixed number of partitions, because by size alone Spark would merge hours of waiting into one task.
         tasks = urls.sparkSession.sparkContext.defaultParallelism
-        queues = urls.select("url").repartition(tasks, authority(F.col("url")), connection)
-        log = queues.mapInArrow(self._fetch_in_turn, FETCH_LOG)
+        queues = urls.repartition(tasks, authority(F.col("url")), connection)
+        log = queues.mapInArrow(self.fetch_in_turn, FETCH_LOG)
         return log.withColumn("page_id", F.monotonically_increasing_id() + first_page_id)
 
-    def _fetch_in_turn(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fetch_in_turn(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Work off one task's queue, one request after another."""
         schema = to_arrow_schema(FETCH_LOG)
         for batch in batches:
             for start in range(0, len(batch), PAGES_PER_BATCH):
