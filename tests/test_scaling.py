@@ -15,7 +15,7 @@ from touchline.scaling.joins import look_up
 from touchline.scaling.look_back import LookBack
 from touchline.scaling.neighbors import nearest_neighbors
 from touchline.scaling.scratch import materialize, scratch_path, scratch_scope
-from touchline.scaling.segments import TASK_ROWS_SETTING, Segments, measure_skew
+from touchline.scaling.segments import TASK_ROWS_SETTING, Segments, Skew, measure_skew
 from touchline.session import session_settings
 from touchline.sources.files import exists
 
@@ -74,15 +74,21 @@ def test_dominance_sums_equal_comparing_all_points(spark, task_rows):
 
 
 def test_a_key_with_a_third_of_the_rows_at_one_instant_is_cut_evenly(spark):
-    rows = spark.range(6_000_000).selectExpr("IF(id % 3 = 0, -1, id % 5000) AS key", "0 AS at", "id")
+    rows = spark.range(18_000_000).selectExpr("IF(id % 3 = 0, -1, id % 5000) AS key", "0 AS at", "id")
     skew = measure_skew(rows, ["key"])
     segments = Segments(rows, ["key"], ["at", "id"], skew)
     placed = segments.with_segment(rows, "segment")
     assert placed.groupBy("key", "segment").count().agg(F.max("count")).first()[0] < 2 * skew.segment_rows
-    assert [part.count() for part in segments.separate(rows)] == [4_000_000, 2_000_000]
+    assert [part.count() for part in segments.separate(rows)] == [12_000_000, 6_000_000]
     assert measure_skew(rows.where("key >= 0"), ["key"]) is None
 
 
+def test_rows_find_their_segment_through_a_deep_tree_of_cuts(spark):
+    rows = spark.range(40_000).selectExpr("'hot' AS key", "id")
+    every_row_a_cut = Segments(rows, ["key"], ["id"], Skew(segment_rows=1, largest_key_rows=500_000))
+    assert every_row_a_cut.with_segment(rows, "segment").select(F.collect_set(F.expr("segment - id"))).first()[0] == [1]
+
+
 def test_spark_can_split_a_hot_key_of_a_look_up(spark, capsys):
     rows = spark.range(60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
     settings = {

@@ -1,5 +1,6 @@
 """Streaming jobs give the batch result however their input arrives and wherever they are stopped."""
 
+import os
 import time
 
 import pytest
@@ -97,6 +98,17 @@ def test_a_running_job_picks_up_new_files(spark, tmp_path):
         job.stop()
 
 
+def test_a_file_written_long_ago_is_not_too_late(spark, tmp_path):
+    for record_id in (0, 1):
+        build.add_file(tmp_path, "raw_matches", [build.raw(record_id)])
+        if record_id:
+            os.utime(tmp_path / "raw_matches.parquet" / "1.parquet", (1e9, 1e9))
+        job = StreamJob(spark, str(tmp_path / "job"))
+        path = results.clean_arriving_records(job, stream_table(spark, str(tmp_path), "raw_matches"))
+        job.wait()
+    assert spark.read.parquet(path).count() == 2
+
+
 def test_a_failing_query_stops_the_whole_job(spark, messy_dir, tmp_path):
     def refuse(batch, number):
         raise OSError("disk full")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.scaling.joins import look_up
-from touchline.scaling.segments import Segments, measure_skew
+from touchline.scaling.segments import SPILLABLE_INPUT_BYTES, Segments, measure_skew
 
 
 @dataclass(frozen=True)
@@ -42,10 +42,12 @@ class LookBack:
     def __post_init__(self):
         if (self.previous or self.earlier) and self.depth < 1:
             raise ValueError(f"Can't look back {self.depth} rows")
+        if self.counted and (self.previous or self.order[1] != self.counted):
+            raise ValueError("A counted column must come second in the order, and goes with earlier aggregates only")
 
     def over(self, rows: DataFrame) -> DataFrame:
         """Add the columns to ``rows``, which is scanned more than once and should be cheap to scan."""
-        skew = measure_skew(rows, self.key)
+        skew = measure_skew(rows, self.key, SPILLABLE_INPUT_BYTES)
         if skew is None:
             return self._in_windows(rows)
         return self._in_segments(rows, Segments(rows, self.key, self.order, skew))

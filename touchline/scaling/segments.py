@@ -17,11 +17,13 @@ from touchline.scaling.scratch import materialize
 TASK_ROWS_SETTING = "spark.touchline.taskRows"
 # One task works through this many rows in seconds, sooner than they could be cut up.
 TASK_ROWS = 1_000_000
-# Input of this size is a fraction of what one task scans anyway, so it isn't worth a sample.
-SMALL_INPUT_BYTES = 32 * 2**20
+# Input that one task could take whole isn't worth a sample: a file split's worth if the task can spill, else less.
+SPILLABLE_INPUT_BYTES = 128 * 2**20
+IN_MEMORY_INPUT_BYTES = 32 * 2**20
 # Segments grow rather than exceed this number, which bounds the sample and the broadcast cut points.
 MAX_SEGMENTS = 1_000_000
 SAMPLES_PER_SEGMENT = 32
+# Each level of the search tree over cut points settles this many bits of a segment's number.
 BITS_PER_LEVEL = 5
 
 
@@ -38,10 +40,10 @@ class Skew:
     largest_key_rows: int
 
 
-def measure_skew(rows: DataFrame, key: Sequence[str]) -> Skew | None:
+def measure_skew(rows: DataFrame, key: Sequence[str], task_bytes: int = IN_MEMORY_INPUT_BYTES) -> Skew | None:
     """Estimate key sizes and return ``None`` if every key can stay in one task."""
     limit = task_rows(rows)
-    if limit >= TASK_ROWS and _input_bytes(rows) <= SMALL_INPUT_BYTES:
+    if limit >= TASK_ROWS and _input_bytes(rows) <= task_bytes:
         return None
     # Sampled segments vary in length, so they aim at half the limit.
     target = math.ceil(limit / 2)
@@ -67,6 +69,7 @@ class Segments:
 
     def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[str], skew: Skew):
         self.key, self.order = list(key), list(order)
+        # Room for twice the segments that the largest key is expected to need.
         self._bits = (2 * skew.largest_key_rows // skew.segment_rows).bit_length()
         stride = min(SAMPLES_PER_SEGMENT, skew.segment_rows)
         self._cuts = materialize(
@@ -75,7 +78,7 @@ class Segments:
             .withColumn("place", F.row_number().over(Window.partitionBy(*key).orderBy("cut")))
             .where(f"place % {stride} = 0")
             .selectExpr(*key, "cut", f"int(place DIV {stride}) AS number")
-            .where(F.col("number") < 1 << self._bits)
+            .where(F.col("number") < 2**self._bits)
         )
 
     def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -102,18 +105,22 @@ class Segments:
         Each level is one broadcast join that hands a row a short list to bisect, however many cuts its key has.
         """
         rows = rows.withColumns({name: F.lit(0), "_sought": F.struct(*columns)})
-        cut = F.struct(*(F.col("cut")[column].alias(column) for column in columns))
         for low_bit in reversed(range(0, self._bits, BITS_PER_LEVEL)):
             bits = range(low_bit, min(low_bit + BITS_PER_LEVEL, self._bits))
-            spacing, span = 1 << bits.start, 1 << bits.stop
-            nodes = (
-                self._cuts.where(f"number % {spacing} = 0 AND number % {span} > 0")
-                .groupBy(*self.key, F.expr(f"number - number % {span}").alias(name))
-                .agg(F.sort_array(F.collect_list(cut)).alias("_cuts"))
-            )
+            spacing, span = 2**bits.start, 2**bits.stop
+            nodes = self._tree_level(spacing, span, columns).withColumnRenamed("start", name)
             rows = look_up(rows, F.broadcast(nodes), [*self.key, name])
-            for step in (1 << bit for bit in reversed(bits)):
-                candidate = f"get(_cuts, shiftright({name} % {span} + {step}, {low_bit}) - 1)"
+            for step in (2**bit for bit in reversed(bits)):
+                candidate = f"get(_cuts, int(({name} % {span} + {step}) DIV {spacing}) - 1)"
                 rows = rows.withColumn(name, F.expr(f"{name} + IF({candidate} <= _sought, {step}, 0)"))
             rows = rows.drop("_cuts")
         return rows.drop("_sought")
+
+    def _tree_level(self, spacing: int, span: int, columns: Sequence[str]) -> DataFrame:
+        """For each run of ``span`` segments from ``start``: every cut inside it whose number ``spacing`` divides."""
+        cut = F.struct(*(F.col("cut")[column].alias(column) for column in columns))
+        return (
+            self._cuts.where(f"number % {spacing} = 0 AND number % {span} > 0")
+            .groupBy(*self.key, F.expr(f"number - number % {span} AS start"))
+            .agg(F.sort_array(F.collect_list(cut)).alias("_cuts"))
+        )

@@ -11,7 +11,6 @@ COMPILED_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 DEFAULT_SETTINGS = {
     **COMPILED_CODE,
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams keep state without a watermark, so it has to live on disk.
@@ -46,6 +45,6 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def write_parquet(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a Parquet table under ``COMPILED_CODE``, whoever made the session."""
+    """Write a Parquet table under ``COMPILED_CODE`` and with its ``_SUCCESS`` marker, whoever made the session."""
     with session_settings(rows.sparkSession, COMPILED_CODE):
-        rows.write.mode(mode).parquet(path)
+        rows.write.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)

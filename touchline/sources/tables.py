@@ -42,7 +42,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if is_file(spark, path):
         # The file source takes folders and patterns only, so a single file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    # By default Spark would pass over a file that was written a week before the newest one it has seen.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(TABLES[name]).parquet(path)
 
 
 def overwrite_table(rows: DataFrame, path: str) -> DataFrame:
