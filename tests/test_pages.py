@@ -95,6 +95,12 @@ def test_formation_is_what_the_last_bracket_holds(spark):
     assert [row.home_formation for row in found.orderBy("page_id").collect()] == [*expected.values(), None]
 
 
+def test_broken_bytes_and_entities_do_not_end_the_job(spark):
+    damaged = log(spark, build.detail_page("&#" + "9" * 5000 + "; (4-4-2)"))
+    damaged = damaged.withColumn("html", F.expr("concat(string(X'FF'), html)"))
+    assert pages.page_formations(damaged).first().home_formation == "4-4-2"
+
+
 def test_lineup_icons(spark):
     def arrow(*fills):
         return "<svg>" + "".join(f'<path fill="{fill}"/>' for fill in fills) + "</svg>"

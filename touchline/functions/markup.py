@@ -61,14 +61,22 @@ class Page:
         if text not in self._parsed:
             self._parsed[text] = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(text)}
         value = self._parsed[text].get(name, "")
-        return _ATTRIBUTE_ENTITY.sub(lambda entity: unescape(entity[0]), value) if "&" in value else value
+        return _ATTRIBUTE_ENTITY.sub(lambda entity: _decoded(entity[0]), value) if "&" in value else value
 
     def text(self, element: int, strip: bool = True) -> str:
         """An element's pieces of text, decoded, each stripped of white space, and joined without a separator."""
-        pieces = map(unescape, self._texts[element + 1 : self._ends[element] + 1])
+        pieces = map(_decoded, self._texts[element + 1 : self._ends[element] + 1])
         return "".join(map(str.strip, pieces) if strip else pieces)
 
 
+def _decoded(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # A numeric entity with more digits than Python converts. One such page must not end a job.
+        return text
+
+
 def _match_tags(tags: list[str | None], attribute_texts: list[str | None]) -> tuple[dict[str, list[int]], list[int]]:
     """The places of the start tags by name, and for each place that of its end tag, in linear time."""
     starts, ends = defaultdict(list), [len(tags)] * (len(tags) + 1)

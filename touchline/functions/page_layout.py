@@ -53,7 +53,8 @@ def _page_function(read: Callable[[Page], dict], result: StructType) -> Callable
     arrow_type = to_arrow_type(result)
 
     def read_pages(pages: pa.Array) -> pa.Array:
-        return pa.array([read(Page(page.as_py())) if page.is_valid else None for page in pages], arrow_type)
+        texts = (str(page.as_buffer(), "utf-8", "replace") if page.is_valid else None for page in pages)
+        return pa.array([None if text is None else read(Page(text)) for text in texts], arrow_type)
 
     # Declared non-deterministic only so that the optimizer doesn't parse a page again for each field or filter.
     return F.arrow_udf(read_pages, result).asNondeterministic()
