@@ -66,6 +66,7 @@ OUTCOME_ANSWERS = _struct(
 MODEL_SCORES = _struct(
     score_id=_LONG, run_id=_LONG, match_id=_LONG, y_true=_INT, probability=ArrayType(_REAL), scored_at=_TIME
 )
+DAILY_FETCHES = _struct(page_kind=_TEXT, fetch_day=DateType(), fetches=_LONG, accepted=_LONG, empty=_LONG, failed=_LONG)
 MONTHLY_ACCURACY = _struct(
     run_id=_LONG, month_start=DateType(), scores=_LONG, judged=_LONG, correct=_LONG, accuracy=_REAL
 )

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from touchline.operators.pages import ACCEPTED, attach_details, explode_cards, latest_details, parse_round_pages
 from touchline.scaling.groups import spread
 from touchline.scaling.scratch import materialize
-from touchline.schemas import CARD, DETAILS
+from touchline.schemas import CARD, DAILY_FETCHES, DETAILS
 from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.match_store import CARD_KEY
+from touchline.streaming.counting import first_arrivals, raised_counts
 from touchline.streaming.job import StreamJob
 
 
@@ -41,19 +42,23 @@ def ingest_arriving_pages(job: StreamJob, round_pages: DataFrame, detail_pages:
 
 def track_crawl_health(job: StreamJob, round_pages: DataFrame, detail_pages: DataFrame) -> KeyedTable:
     """Keep the number of accepted, empty and failed fetches per kind of page and day."""
-    daily = (
-        _both_logs(round_pages, detail_pages)
-        .selectExpr("page_kind", "page_id", "date(fetched_at) AS fetch_day", "status", f"{ACCEPTED} AS accepted")
-        .dropDuplicates(["page_kind", "page_id"])
-        .groupBy("page_kind", "fetch_day")
-        .agg(
-            F.count("*").alias("fetches"),
-            F.count_if("accepted").alias("accepted"),
-            F.expr("count_if(status = 200 AND NOT accepted) AS empty"),
-            F.expr("count_if(status != 200) AS failed"),
+    daily = job.table("daily_counts", ["page_kind", "fetch_day"], DAILY_FETCHES)
+
+    def add_batch(batch: DataFrame, number: int) -> None:
+        increments = batch.selectExpr(
+            *daily.key,
+            "1 AS fetches",
+            "int(accepted) AS accepted",
+            "int(status = 200 AND NOT accepted) AS empty",
+            "int(status != 200) AS failed",
         )
+        daily.upsert(raised_counts(daily, increments, number), number)
+
+    fetches = _both_logs(round_pages, detail_pages).selectExpr(
+        "page_kind", "page_id", "date(fetched_at) AS fetch_day", "status", f"{ACCEPTED} AS accepted"
     )
-    return job.upsert(daily, "daily_counts", ["page_kind", "fetch_day"])
+    job.for_each_batch(first_arrivals(fetches), "daily_counts", add_batch, mode="update")
+    return daily
 
 
 def _both_logs(round_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from touchline.operators.evaluation import with_decisions
 from touchline.scaling.scratch import materialize
 from touchline.schemas import MONTHLY_ACCURACY, OUTCOME_ANSWERS
 from touchline.sources.keyed_table import KeyedTable
+from touchline.streaming.counting import first_arrivals, raised_counts
 from touchline.streaming.job import StreamJob
 
 
@@ -25,7 +26,7 @@ def answer_requests(job: StreamJob, requests: DataFrame, matches: DataFrame) ->
     answers = job.table("answers", ["request_id"], OUTCOME_ANSWERS)
 
     def answer_batch(batch: DataFrame, number: int) -> None:
-        unanswered = materialize(batch.join(answers.read(before=number), "request_id", "left_anti"))
+        unanswered = materialize(batch.distinct().join(answers.read(before=number), "request_id", "left_anti"))
         answers.upsert(score_requests(OUTCOME, model, unanswered, history), number)
 
     job.for_each_batch(requests, "answers", answer_batch)
@@ -42,18 +43,14 @@ def track_model_accuracy(job: StreamJob, scores: DataFrame, matches: DataFrame)
     def add_batch(batch: DataFrame, number: int) -> None:
         arrived = materialize(batch)
         judged = arrived.where("outcome IS NOT NULL").join(results, "match_id")
-        stored = monthly.read(before=number).join(arrived.select(*key).distinct(), key, "left_semi")
-        totals = (
-            stored.select(*key, "scores", "judged", "correct")
-            .union(arrived.selectExpr(*key, "1", "0", "0"))
-            .union(judged.selectExpr(*key, "0", "1", f"int({is_correct})"))
-            .groupBy(*key)
-            .agg(*(F.sum(name).alias(name) for name in ("scores", "judged", "correct")))
+        increments = arrived.selectExpr(*key, "1 AS scores", "0 AS judged", "0 AS correct").union(
+            judged.selectExpr(*key, "0 AS scores", "1 AS judged", f"int({is_correct}) AS correct")
         )
+        totals = raised_counts(monthly, increments, number)
         monthly.upsert(totals.withColumn("accuracy", F.try_divide("correct", "judged")), number)
 
     decided = with_decisions(scores).selectExpr(
         "score_id", "run_id", "match_id", "outcome", "trunc(date(scored_at), 'month') AS month_start"
     )
-    job.for_each_batch(decided.dropDuplicates(["score_id"]), "monthly_accuracy", add_batch)
+    job.for_each_batch(first_arrivals(decided), "monthly_accuracy", add_batch, mode="update")
     return monthly
