@@ -71,6 +71,15 @@ def test_season_ties_new_years_and_undated_matches(spark):
     assert table.select("team", "points").collect() == [("C", 4), ("A", 2), ("D", 1), ("B", 1), ("E", 1)]
 
 
+def test_a_season_of_ones_own_runs_past_new_year(spark):
+    rows = [match(1, day(-9), "A", "B", 0, 2), match(2, day(9), "A", "B", 1, 1), match(3, None, "A", "B")]
+    matches = history(spark, *rows).withColumn("campaign", F.lit("2023/24"))
+    features = by_key(engineer_features(matches, season_column="campaign"))
+    figures = ("year", "home_team_current_position", "home_team_losses_so_far")
+    assert [pick(features[key], "", *figures) for key in (2, 3)] == [("2023/24", 2, 1), ("2023/24", None, 0)]
+    assert dict(league_table(matches, year="campaign").select("team", "points").collect()) == {"A": 1, "B": 4}
+
+
 def test_features_ignore_own_result_later_matches_and_row_order(spark, messy_dir):
     matches = read_table(spark, messy_dir, "match_history")
     last = matches.where("year(match_date) = 2024 AND winning_team = 'home'").orderBy("match_id").first()

@@ -99,9 +99,9 @@ def import_nanoseconds(spark: SparkSession, source: str, output: str) -> None:
     import_nanosecond_table(spark, source, output)
 
 
-def features(spark: SparkSession, matches: str, *, output: str | None, **columns: str) -> None:
+def features(spark: SparkSession, matches: str, *, output: str | None, season: str | None, **columns: str) -> None:
     """Add form, standings and season record to a clean table."""
-    build_feature_table(spark, matches, output, MatchColumns(**columns))
+    build_feature_table(spark, matches, output, MatchColumns(**columns), season_column=season)
 
 
 def refresh(spark: SparkSession, matches: str, table: str) -> None:
@@ -176,6 +176,7 @@ def _parser() -> argparse.ArgumentParser:
     add(import_nanoseconds)
     engineering = add(features)
     engineering.add_argument("--output", help="by default beside the input")
+    engineering.add_argument("--season", metavar="COLUMN", help="by default the calendar year of the kickoff")
     for name, default in asdict(DEFAULT_COLUMNS).items():
         engineering.add_argument(f"--{name.replace('_', '-')}", default=default, metavar="COLUMN")
     add(refresh)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from touchline.functions.dates import moment_literal
 from touchline.operators.cleaning import complete_rows, require_columns
 from touchline.operators.form import form_columns, recent_form, side_form
-from touchline.operators.league import SEASON
+from touchline.operators.league import CALENDAR_YEAR, SEASON
 from touchline.operators.season import season_features
 from touchline.operators.sides import to_matches, to_sides
 from touchline.scaling.joins import look_up, pair_up
@@ -32,9 +32,9 @@ DEFAULT_COLUMNS = MatchColumns()
 DEFAULT_ID = ("match_id",)
 
 
-def match_features(matches: DataFrame) -> DataFrame:
+def match_features(matches: DataFrame, year: str = CALENDAR_YEAR) -> DataFrame:
     """``match_id`` and the 39 features. None of them depends on the match's own result or on a later match."""
-    return pair_up(recent_form(matches), season_features(matches))
+    return pair_up(recent_form(matches), season_features(matches, year))
 
 
 def complete_results(matches: DataFrame) -> DataFrame:
@@ -52,12 +52,16 @@ def complete_features(matches: DataFrame) -> DataFrame:
 
 
 def engineer_features(
-    matches: DataFrame, columns: MatchColumns = DEFAULT_COLUMNS, id_columns: tuple[str, ...] = DEFAULT_ID
+    matches: DataFrame,
+    columns: MatchColumns = DEFAULT_COLUMNS,
+    id_columns: tuple[str, ...] = DEFAULT_ID,
+    season_column: str | None = None,
 ) -> DataFrame:
     """Append the 39 features to a table of matches, leaving its own columns and rows as they are.
 
     ``id_columns`` identify a match and order matches with the same kickoff. A table without ``match_id``
     is numbered in the order it is read, and one without ``competition`` counts as a single competition.
+    A ``season_column`` takes the place of the calendar year.
     """
     names = asdict(columns)
     require_columns(matches, names.values())
@@ -66,13 +70,13 @@ def engineer_features(
     else:
         require_columns(matches, id_columns)
         keyed = matches.withColumn("_match", F.struct(*id_columns) if len(id_columns) > 1 else F.col(id_columns[0]))
-    features = match_features(
-        keyed.select(
-            F.col("_match").alias("match_id"),
-            "competition" if "competition" in matches.columns else F.lit("").alias("competition"),
-            *(F.col(given).alias(usual) for usual, given in names.items()),
-        )
-    ).withColumnRenamed("match_id", "_match")
+    usual_names = keyed.select(
+        F.col("_match").alias("match_id"),
+        "competition" if "competition" in matches.columns else F.lit("").alias("competition"),
+        (F.col(season_column) if season_column else F.year(columns.match_date)).alias("season"),
+        *(F.col(given).alias(usual) for usual, given in names.items()),
+    )
+    features = match_features(usual_names, year="season").withColumnRenamed("match_id", "_match")
     return pair_up(keyed.drop(*features.columns[1:]), features, "_match").drop("_match")
 
 

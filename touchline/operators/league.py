@@ -1,4 +1,8 @@
-"""League tables. A season is one competition in one calendar year."""
+"""League tables.
+
+A season is one competition in one year. That is the calendar year of the kickoff, unless a function's ``year``
+gives another column or SQL expression, as for leagues that play past New Year.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -13,6 +17,7 @@ from touchline.scaling.look_back import number_rows
 from touchline.scaling.scratch import materialize
 
 SEASON = ("competition", "year")
+CALENDAR_YEAR = "year(match_date)"
 TABLE_TOTALS = ("played", "wins", "draws", "losses", "points", "goals_scored", "goals_conceded")
 
 # A match counts for the table if it has a date, both scores and two different teams.
@@ -28,9 +33,9 @@ def table_order(points: str, scored: str, conceded: str) -> list[str]:
     return [f"-({points}) AS by_points", f"({conceded}) - ({scored}) AS by_difference", f"-({scored}) AS by_goals"]
 
 
-def team_totals(matches: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def team_totals(matches: DataFrame, per: Sequence[str] = (), year: str = CALENDAR_YEAR) -> DataFrame:
     """Each team's ``TABLE_TOTALS`` and ``debut`` per season and further columns, in a batch or a stream."""
-    sides = to_sides(matches.where(COUNTS_FOR_TABLE)).withColumn("year", F.year("match_date"))
+    sides = to_sides(matches.where(COUNTS_FOR_TABLE)).withColumn("year", F.expr(year))
     return sides.groupBy(*SEASON, "team", *per).agg(
         F.count("*").alias("played"),
         F.expr(f"count_if(points = {WIN}) AS wins"),
@@ -51,11 +56,11 @@ def rank_teams(totals: DataFrame, table: Sequence[str] = SEASON) -> DataFrame:
     )
 
 
-def league_table(matches: DataFrame, before: datetime | None = None) -> DataFrame:
+def league_table(matches: DataFrame, before: datetime | None = None, year: str = CALENDAR_YEAR) -> DataFrame:
     """The table of every season, over all its matches or those that kicked off ``before`` a moment."""
     if before is not None:
         matches = matches.where(F.col("match_date") < moment_literal(before))
-    return rank_teams(team_totals(matches)).drop("debut")
+    return rank_teams(team_totals(matches, year=year)).drop("debut")
 
 
 def monthly_league_tables(matches: DataFrame) -> DataFrame:

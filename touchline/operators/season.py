@@ -2,7 +2,7 @@
 
 No table is built per match. Instead each counted match makes a team leave its old standing (weight -1) and
 enter a new one (+1). A position is then the net weight of all earlier moves above the team's own standing,
-which costs the same however many teams a season has.
+which costs the same however many teams a season has. Seasons are those of :mod:`touchline.operators.league`.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.league import COUNTS_FOR_TABLE, DEBUT, SEASON, TABLE_ORDER, table_order
+from touchline.operators.league import CALENDAR_YEAR, COUNTS_FOR_TABLE, DEBUT, SEASON, TABLE_ORDER, table_order
 from touchline.operators.sides import DRAW, LOSS, MATCH_ORDER, SIDES, WIN, to_matches, to_sides
 from touchline.scaling.dominance import dominance_sums, earlier_and_lower
 from touchline.scaling.groups import dense_ranks, map_whole_groups, sort_codes
@@ -39,28 +39,28 @@ RECORD_GAPS = {f"{result}_difference": f"{result}_so_far" for result in RESULTS}
 _TABLE_TOTALS = ("played", "earned", "scored", "conceded")
 
 
-def season_positions(matches: DataFrame) -> DataFrame:
+def season_positions(matches: DataFrame, year: str = CALENDAR_YEAR) -> DataFrame:
     """Both teams' league position and goals in the table of all earlier matches of the season.
 
     A team without a counted match, and both teams of an undated match, have no position and zero goals.
     """
-    return _ranked_totals(matches, _TABLE_TOTALS).selectExpr("match_id", *_standing_features())
+    return _ranked_totals(_with_season(matches, year), _TABLE_TOTALS).selectExpr("match_id", *_standing_features())
 
 
-def season_record(matches: DataFrame) -> DataFrame:
+def season_record(matches: DataFrame, year: str = CALENDAR_YEAR) -> DataFrame:
     """Both teams' wins, draws and losses earlier in the season, as counts, shares and differences."""
-    sides = _totals_so_far(_with_season(matches), RECORD_FIGURES)
+    sides = _totals_so_far(_with_season(matches, year), RECORD_FIGURES)
     return to_matches(sides, RECORD_FIGURES).selectExpr("match_id", *_record_features())
 
 
-def season_features(matches: DataFrame) -> DataFrame:
+def season_features(matches: DataFrame, year: str = CALENDAR_YEAR) -> DataFrame:
     """The columns of :func:`season_positions` and :func:`season_record` from one pass."""
-    totals = _ranked_totals(matches, (*_TABLE_TOTALS, *RECORD_FIGURES))
+    totals = _ranked_totals(_with_season(matches, year), (*_TABLE_TOTALS, *RECORD_FIGURES))
     return totals.selectExpr("match_id", *_standing_features(), *_record_features())
 
 
-def _with_season(matches: DataFrame) -> DataFrame:
-    return matches.withColumns({"year": F.year("match_date"), "counts": F.expr(COUNTS_FOR_TABLE)})
+def _with_season(matches: DataFrame, year: str) -> DataFrame:
+    return matches.withColumns({"year": F.expr(year), "counts": F.expr(COUNTS_FOR_TABLE)})
 
 
 def _gains(own: str, other: str) -> dict[str, str]:
@@ -120,7 +120,6 @@ def _totals_so_far(matches: DataFrame, totals: Sequence[str]) -> DataFrame:
 
 def _ranked_totals(matches: DataFrame, totals: Sequence[str]) -> DataFrame:
     """One row per match with its ``year`` and both teams' ``totals`` and ``place`` before it."""
-    matches = _with_season(matches)
     skew = measure_skew(matches, SEASON)
     if skew is None:
         return _rank_whole_seasons(matches, totals)
