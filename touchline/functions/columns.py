@@ -1,5 +1,6 @@
 """Small helpers for composing expressions."""
 
+import json
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
@@ -14,3 +15,8 @@ def translate(value: Column, mapping: Mapping) -> Column:
 def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, except that Spark computes the value once per row however often ``use`` mentions it."""
     return F.transform(F.array(value), use)[0]
+
+
+def constant(value: list | dict, data_type: str) -> Column:
+    """A long array or map as one literal. ``lit`` would make an expression, and a call to the JVM, of each element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
