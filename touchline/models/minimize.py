@@ -1,0 +1,57 @@
+"""Minimizing a loss whose value and gradient Spark sums over all rows. Only the parameters live outside the cluster."""
+
+from collections import deque
+from collections.abc import Callable, Iterator
+
+import numpy as np
+
+Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
+
+REMEMBERED_STEPS = 10
+MAX_HALVINGS = 20
+SUFFICIENT_DECREASE = 1e-4
+
+
+def descend(objective: Objective, start: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
+    """Yield the parameters and the loss after each L-BFGS step, until no step lowers the loss any more."""
+    point, (loss, gradient) = start, objective(start)
+    history = deque(maxlen=REMEMBERED_STEPS)
+    while np.any(gradient):
+        step = _direction(gradient, history)
+        for _ in range(MAX_HALVINGS):
+            new_loss, new_gradient = objective(point + step)
+            if new_loss < loss + SUFFICIENT_DECREASE * (gradient @ step):
+                break
+            step = step / 2
+        else:
+            return
+        change = new_gradient - gradient
+        if step @ change > 0:
+            history.append((step, change))
+        point, loss, gradient = point + step, new_loss, new_gradient
+        yield point, loss
+
+
+def minimize(objective: Objective, start: np.ndarray, tolerance: float) -> np.ndarray:
+    """Descend until a step lowers the loss by less than the share ``tolerance`` of it."""
+    point, last_loss = start, np.inf
+    for point, loss in descend(objective, start):
+        if last_loss - loss < tolerance * abs(loss):
+            break
+        last_loss = loss
+    return point
+
+
+def _direction(gradient: np.ndarray, history: deque) -> np.ndarray:
+    """The Newton step under the curvature that the remembered steps have met."""
+    if not history:
+        return -gradient / max(1.0, float(np.linalg.norm(gradient)))
+    direction, shares = -gradient, []
+    for step, change in reversed(history):
+        shares.append(step @ direction / (step @ change))
+        direction = direction - shares[-1] * change
+    step, change = history[-1]
+    direction = direction * (step @ change) / (change @ change)
+    for (step, change), share in zip(history, reversed(shares)):
+        direction = direction + (share - change @ direction / (step @ change)) * step
+    return direction

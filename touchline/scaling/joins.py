@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+# What a row costs in a broadcast hash table beside its values.
+_ROW_OVERHEAD_BYTES = 48
+
 
 def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key. Null keys match each other.
@@ -25,3 +29,9 @@ def pair_up(rows: DataFrame, others: DataFrame, key: str = "match_id", how: str
     smaller than they are.
     """
     return rows.hint("merge").join(others, key, how)
+
+
+def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure ``table`` and mark it for a broadcast if it fits. A larger one is left to a shuffled join."""
+    size = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES)).first()[0]
+    return F.broadcast(table) if (size or 0) <= max_bytes else table

@@ -1,5 +1,8 @@
 """Looking at folders on whatever file system the cluster uses."""
 
+import os
+
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -9,6 +12,15 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def arrow_path(path: str) -> tuple[fs.FileSystem, str]:
+    """Return the Arrow file system behind a Spark path, and the path within it. Unlike Hadoop's, it works in tasks."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+    if "://" not in path:
+        return fs.LocalFileSystem(), os.path.abspath(path)
+    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether there is a file or folder at ``path``."""
     file_system, location = hadoop_path(spark, path)
