@@ -3,32 +3,76 @@
 Each applies one operator to its whole table and reports long outputs, such as token ids, by their digests.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, packing, quality
+from touchline.llm import bpe, licenses, main_text, packing, quality, simhash, toxicity, url_filter, warc
+from touchline.llm.url_examples import example_urls
 from touchline.scaling.groups import spread
+from touchline.scaling.scratch import scratch_path
 from touchline.sources.tables import table_path
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
+URL_RULES = (
+    url_filter.Rule("block", "net", "/"),
+    url_filter.Rule("allow", "example.net", "/en/"),
+    url_filter.Rule("block", "example.com", "/de/"),
+    url_filter.Rule("allow", "org", "/fr/"),
+)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a whole table."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def _documents(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
-    return spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", *more_columns))
-
-
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens, with a checksum of its ids."""
     pieces = packing.cut_into_pieces(_documents(spark, data_dir), PACKING_TOKENIZER)
     return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash in hex digits, and the smallest id in its group of near duplicates."""
+    groups = simhash.near_duplicate_groups(_documents(spark, data_dir))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the fifth that is ``held_out``.
+
+    ``predicted`` tells whether the score reaches 0.5, and ``rejected`` whether it reaches its language's threshold.
+    """
+    docs = _documents(spark, data_dir, "lang")
+    model = toxicity.fit_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~_is_held_out()))
+    predicted = (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int").alias("predicted")
+    judged = toxicity.judge_toxicity(docs, model)
+    return judged.select("doc_id", _is_held_out().alias("held_out"), "score", predicted, "threshold", "rejected")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, and the page that it was compared with."""
+    return main_text.extract_main_text(spread(read_corpus_table(spark, data_dir, "pages")))
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to new web archives, and report for each the record and the payload that are read back."""
+    folder = scratch_path(spark, "archives")
+    warc.write_pages(spread(read_corpus_table(spark, data_dir, "pages")), folder)
+    size, digest = F.length("payload").cast("bigint"), F.sha1("payload")
+    pages = warc.read_pages(spark, folder, payload_bytes=size, payload_digest=digest)
+    return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's url is allowed or blocked, and by which rule if it isn't by the model."""
+    urls = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    judged = url_filter.judge_urls(urls, url_filter.train_url_model(example_urls(spark)), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts of repetition, its compression ratio, and whether and why it is rejected."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -41,3 +85,16 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = bpe.encode_texts(_documents(spark, data_dir), WORD_TOKENIZER, with_decoded=True)
     digests = [F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded")]
     return encoded.select("doc_id", "n_tokens", *digests)
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes."""
+    return licenses.scan_licenses(read_corpus_table(spark, data_dir, "documents")).drop("detections")
+
+
+def _documents(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
+    return spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", *more_columns))
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
