@@ -4,6 +4,7 @@ Merging (:mod:`touchline.llm.rank_array`) and decoding are done here. Only the f
 are run by the ``tokenizers`` library, since ids depend on the very Unicode tables that it was built with.
 """
 
+import functools
 import json
 import re
 from collections.abc import Callable
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from touchline.llm.batches import Measure, append_measures, as_lists, packed_ids, text_of
-from touchline.llm.chunks import ByChunk, cut_before_spaces, tokenizer_definition
+from touchline.llm.chunks import ByChunk, cut_after_words, tokenizer_definition
 from touchline.llm.rank_array import MergeTable, merge_words
 
 
@@ -54,11 +55,11 @@ class Vocabulary:
 
         no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": [], "post_processor": None}
         self._splitter_definition = json.dumps(settings | no_model)
-        _require_cuts_at_spaces(self._word_splitter())
+        _require_separate_chunks(self._word_splitter())
 
     def encoder(self) -> Callable[[pa.Array], pa.LargeListArray]:
         """A function from texts to their lists of ids. Special tokens in a text get their own ids."""
-        split = self._word_splitter()
+        split = _with_shortcut(self._word_splitter())
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         special = re.compile("(" + ("|".join(map(re.escape, longest_first)) or "(?!)") + ")")
 
@@ -134,6 +135,22 @@ def decode_ids(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     return append_measures(rows, F.coalesce("ids", F.lit(b"")), lambda: measure, "decoded string")
 
 
+def _with_shortcut(split: Callable[[str], list[str]]) -> Callable[[str], list[str]]:
+    """Most chunks are a space and one Latin word. If ``split`` at most trims and lower-cases those, do that here."""
+    alphabet = "".join(chr(code) for code in (*range(0x80), *range(0xC0, 0x100)) if chr(code).isalpha())
+    small, capitals = ("".join(filter(case, alphabet)) for case in (str.islower, str.isupper))
+    is_one_word, letters = re.compile(f" [{capitals}{small}][{small}]*").fullmatch, _byte_letters()
+
+    def quick(change: Callable[[str], str], text: str) -> list[str]:
+        return [change(text).encode().decode("latin-1").translate(letters)] if is_one_word(text) else split(text)
+
+    samples = [f" {first}{small}" for first in alphabet]
+    for change in (str, str.lower, str.lstrip, lambda text: text.lstrip().lower()):
+        if all(quick(change, sample) == split(sample) for sample in samples):
+            return functools.partial(quick, change)
+    return split
+
+
 def _require_supported(settings: dict, letters: list[str]) -> None:
     model = settings["model"]
     options = ("single_word", "lstrip", "rstrip", "normalized")
@@ -150,8 +167,8 @@ def _require_supported(settings: dict, letters: list[str]) -> None:
         raise ValueError(f"This tokenizer isn't supported, as it has {', '.join(found)}")
 
 
-def _require_cuts_at_spaces(split: Callable[[str], list[str]]) -> None:
+def _require_separate_chunks(split: Callable[[str], list[str]]) -> None:
     sample = "One word, it's 12 more... \n and  so on "
-    chunks = cut_before_spaces(pa.array([sample]))[0].to_pylist()
+    chunks = cut_after_words(pa.array([sample]))[0].to_pylist()
     if split(sample) != [word for chunk in chunks for word in split(chunk)]:
-        raise ValueError("This tokenizer isn't supported, as its words reach across spaces")
+        raise ValueError("This tokenizer isn't supported, as its words reach across spaces or sentence marks")

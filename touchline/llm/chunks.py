@@ -3,16 +3,20 @@
 import os
 from collections.abc import Callable
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 # Common words come early, so the memory keeps the first chunks that it sees, up to this size.
-REMEMBERED_BYTES = 4 * 2**20
+REMEMBERED_BYTES = 8 * 2**20
 
+_BYTES = np.arange(256)
+_IS_LETTER = np.isin(_BYTES, list(ascii_letters.encode()))
+_MAY_BEGIN_CHUNK = np.isin(_BYTES, list(b" .,;:!?")).tobytes()
 # In UTF-8, every white space character beyond ASCII has one of these as its last byte but one.
-_WHITE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
+_MAY_BE_WHITE_SPACE = np.isin(_BYTES, [0x80, 0x81, 0x9A, 0xA0, 0xC2])
 
 
 def tokenizer_definition(file: str, folder: str | None = None) -> str:
@@ -23,10 +27,11 @@ def tokenizer_definition(file: str, folder: str | None = None) -> str:
     return Path(folder or os.environ.get("TOKENIZER_DIR", ""), file).read_text(encoding="utf-8")
 
 
-def cut_before_spaces(texts: pa.Array) -> tuple[pa.LargeStringArray, np.ndarray]:
-    """Cut texts where a space follows a visible character. Return the chunks, and where each text's chunks begin.
+def cut_after_words(texts: pa.Array) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """Return the chunks of texts, as views of their bytes, and where each text's chunks begin.
 
-    No word and no match of the usual pre-tokenizer patterns reaches across such a place. No bytes are copied.
+    A chunk ends where a space follows a visible character, and where a sentence mark follows an ASCII letter. No
+    word and no match of the usual pre-tokenizer patterns reaches across such a place.
     """
     texts = texts.cast(pa.large_string())
     _, offset_buffer, data_buffer = texts.buffers()
@@ -34,11 +39,12 @@ def cut_before_spaces(texts: pa.Array) -> tuple[pa.LargeStringArray, np.ndarray]
     data = np.frombuffer(data_buffer or b"", np.uint8)[offsets[0] : offsets[-1]]
     offsets = offsets - offsets[0]
 
-    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
-    last = data[spaces - 1]
-    visible = np.where(last < 0x80, last > ord(" "), ~np.isin(data[spaces - 2], _WHITE_SPACE_BYTES))
+    places = np.flatnonzero(np.frombuffer(data.tobytes().translate(_MAY_BEGIN_CHUNK), bool)[2:]) + 2
+    last = data.take(places - 1)
+    after_visible = np.where(last < 0x80, last > ord(" "), ~_MAY_BE_WHITE_SPACE.take(data.take(places - 2)))
     is_cut = np.zeros(len(data) + 1, dtype=bool)
-    is_cut[spaces[visible]] = is_cut[offsets] = True
+    is_cut[places] = np.where(data.take(places) == ord(" "), after_visible, _IS_LETTER.take(last))
+    is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return chunks, np.searchsorted(cuts, offsets)
@@ -53,7 +59,7 @@ class ByChunk:
         self._lists = convert([])
 
     def __call__(self, texts: pa.Array) -> pa.LargeListArray:
-        chunks, first_chunks = cut_before_spaces(texts)
+        chunks, first_chunks = cut_after_words(texts)
         coded = chunks.dictionary_encode()
         lists = self._look_up(coded.dictionary).take(coded.indices)
         return pa.LargeListArray.from_arrays(lists.offsets.take(first_chunks), lists.values)

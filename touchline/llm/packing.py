@@ -7,17 +7,17 @@ Documents are cut into pieces. One plan for the whole corpus is made from the hi
 import math
 from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate, batched
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from touchline.functions.columns import constant
-from touchline.llm.batches import as_lists, named, packed_ids, slices, text_of
-from touchline.llm.chunks import ByChunk, tokenizer_definition
+from touchline.llm.batches import named, packed_ids, slices, text_of
+from touchline.llm.bpe import Vocabulary
+from touchline.llm.chunks import tokenizer_definition
 from touchline.llm.packing_plan import Pattern, plan_sequences
 from touchline.scaling.scratch import materialize
 
@@ -29,22 +29,20 @@ MIN_GROUP_PIECES = 64
 # A plan with more slots than this, which takes a very large capacity, is joined without a broadcast.
 MAX_BROADCAST_SLOTS = 1_000_000
 
-_CHUNKS_PER_CALL = 1_000
-
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """Tokenize each whole ``text``, append ``end_id``, and cut only what is longer than ``capacity``.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` (little-endian unsigned 32-bit). All
-    pieces but a document's first are full. A null or empty text is the one token ``end_id``. The tokenizer must
-    split words at spaces, as byte-level ones do. Other columns of ``docs`` are ignored.
+    pieces but a document's first are full. A null or empty text is the one token ``end_id``. The ids are those
+    that the ``tokenizers`` library gives for the byte-level BPE file. Other columns of ``docs`` are ignored.
     """
-    definition = tokenizer_definition(tokenizer_file)
+    vocabulary = Vocabulary(tokenizer_definition(tokenizer_file))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenize = None
         for batch in slices(batches, "text"):
-            tokenize = tokenize or _tokenizer(definition)
+            tokenize = tokenize or vocabulary.encoder()
             yield _pieces(batch["doc_id"], tokenize(batch["text"]), capacity, end_id)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
@@ -88,22 +86,6 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def _tokenizer(definition: str) -> ByChunk:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode_chunks(chunks: list[str]) -> pa.LargeListArray:
-        ids, counts = [], []
-        for some in batched(chunks, _CHUNKS_PER_CALL):
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            counts += np.bincount(np.array(encoding.word_ids, dtype=np.int64), minlength=len(some)).tolist()
-        return as_lists(np.array(counts), np.array(ids, dtype=np.int32))
-
-    return ByChunk(encode_chunks)
-
-
 def _pieces(doc_ids: pa.Array, id_lists: pa.LargeListArray, capacity: int, end_id: int) -> pa.RecordBatch:
     ids = np.insert(id_lists.values.to_numpy(), id_lists.offsets.to_numpy()[1:], end_id)
     totals = id_lists.value_lengths().to_numpy() + 1

@@ -15,22 +15,40 @@ SHORT_WORD_PARTS = 96
 
 NO_MERGE = np.iinfo(np.int32).max
 
+_EMPTY = -1
+# The multiplier of Fibonacci hashing.
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
 
 class MergeTable:
-    """The merges of a vocabulary, given as (left id, right id, merged id) from the lowest rank on."""
+    """The merges of a vocabulary, given as (left id, right id, merged id) from the lowest rank on.
+
+    Pairs are kept in a hash table with linear probing, so that whole arrays of them can be looked up at once.
+    """
 
     def __init__(self, merges: Iterable[tuple[int, int, int]]):
         left, right, self.merged = np.array(list(merges), dtype=np.int64).reshape(-1, 3).T
-        rank_by_pair = dict(zip((left << 32 | right).tolist(), range(len(left))))
-        # A last key above all pairs lets every search end on an entry.
-        self._pairs = np.array([*sorted(rank_by_pair), np.iinfo(np.int64).max])
-        self._ranks = np.array([rank_by_pair.get(pair, NO_MERGE) for pair in self._pairs.tolist()], dtype=np.int32)
+        self._slot_bits = (4 * len(left) + 1).bit_length()
+        pairs, ranks = [_EMPTY] * 2**self._slot_bits, [NO_MERGE] * 2**self._slot_bits
+        keys = left << 32 | right
+        for rank, (pair, slot) in enumerate(zip(keys.tolist(), self._first_slots(keys).tolist())):
+            while pairs[slot] not in (_EMPTY, pair):
+                slot -= 1
+            pairs[slot], ranks[slot] = pair, rank
+        self._pairs, self._ranks = np.array(pairs), np.array(ranks, dtype=np.int32)
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair of ids, or ``NO_MERGE``."""
-        pairs = np.asarray(left, dtype=np.int64) << 32 | right
-        places = np.searchsorted(self._pairs, pairs)
-        return np.where(self._pairs[places] == pairs, self._ranks[places], NO_MERGE)
+        pairs = np.ravel(np.asarray(left, dtype=np.int64) << 32 | right)
+        slots, searching = self._first_slots(pairs), np.arange(len(pairs))
+        while len(searching):
+            found = self._pairs.take(slots.take(searching))
+            searching = searching[(found != pairs.take(searching)) & (found != _EMPTY)]
+            slots[searching] -= 1
+        return self._ranks.take(slots).reshape(np.shape(left))
+
+    def _first_slots(self, pairs: np.ndarray) -> np.ndarray:
+        return (pairs.view(np.uint64) * _GOLDEN_RATIO >> np.uint64(64 - self._slot_bits)).view(np.int64)
 
 
 def merge_words(symbols: np.ndarray, lengths: np.ndarray, table: MergeTable) -> tuple[np.ndarray, np.ndarray]:
