@@ -1,54 +1,55 @@
 """A small labelled table of made-up urls, to start a url filter from until a team has labelled its own."""
 
-from itertools import cycle
+import random
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import constant
 
-# Typical site names of gambling, adult content, drug sales, advertising, spam and piracy.
-UNWANTED_SITES = """
-    casino-royal onlinecasino livecasino-bonus casino777 poker-room texaspoker slots-jackpot megaslots jackpot-city
-    sportbets betting-odds bets-today bestbets roulette-spin freespins lotto-winner bingo-cash gambling-bonus
-    adult-videos adultchat hot-adult adult-dating xxx-tube bestxxx porn-movies freeporn sexcams sexy-singles
-    escort-girls nude-pics camgirls hentai-zone erotic-cams hookup-tonight
-    viagra-online buy-viagra cialis-deals diet-pills pills-discount magicpills cheap-meds no-prescription steroids-shop
-    adserver ads-network popup-ads banner-ads adclick click-tracker pixel-track tracking-offers affiliate-clicks
-    spam-mailer bulk-spam spambot link-farm clickfarm buy-backlinks buy-followers get-rich-quick payday-loans
-    fast-cash-now claim-prize crypto-doubler cheap-replica replica-watches
-    warez-downloads keygen-crack crack-serials torrent-pirate free-torrents
+# Words in the names of sites for gambling, adult content, drug sales, advertising, spam and piracy.
+UNWANTED_TOPICS = """
+    casino poker slots jackpot betting bets roulette gambling freespins lotto
+    adult xxx porn sexcams escort nudes camgirls hentai erotic hookup
+    viagra cialis pills steroids
+    ads adserver adclick popunder tracker affiliate
+    spam backlinks linkfarm payday getrich replica
+    warez keygen crack torrent
 """.split()
 
-# Typical site names of news, learning, government, health, software, trade and pastimes. Several contain letters
-# of the names above, so that these alone aren't taken for evidence.
-WANTED_SITES = """
-    daily-news the-morning-herald northern-times weather-report city-council national-archives open-library
-    university-press science-journal history-museum mathematics-notes encyclopedia dictionary-online teacher-resources
-    health-service childrens-hospital nursing-school medical-research nutrition-advice mother-and-child
-    python-docs developer-guide open-source-hub linux-kernel free-software database-manual cloud-status
-    home-and-garden kitchen-recipes travel-journal railway-timetable mountain-hiking photo-gallery theatre-review
-    football-results athletics-club chess-openings music-theory bookshop poetry-corner film-institute astronomy-today
-    essex-county sussex-heritage alphabet-games diabetes-care better-writing caterpillar-facts roads-authority
-    soundtrack-archive farmers-market winter-sports window-repair threads-and-yarn cascade-trails sunday-brunch
-    stadt-bibliothek tageszeitung wissenschaft le-quotidien bibliotheque el-periodico ayuntamiento universidade
-    engineering-forum law-review economics-blog small-business wildlife-trust community-centre ocean-institute
+# Words in the names of other sites. The last row has letters of the words above, so that those alone aren't evidence.
+WANTED_TOPICS = """
+    herald weather council archives library university science museum mathematics encyclopedia dictionary teachers
+    hospital nursing nutrition python developer linux database kitchen recipes railway hiking theatre football chess
+    bookshop poetry astronomy bibliothek zeitung wissenschaft quotidien periodico ayuntamiento engineering wildlife
+    essex alphabets diabetes caterpillar roads threads soundtrack specialist cracker spanish stream current
 """.split()
 
 # The parts of a url that say nothing. Both classes get them alike.
+_COMMON_WORDS = """
+    the my best top free new daily online live world city home club hub zone shop guide today news media central plus
+    north green first real 24 365 web net info direct forum review group
+""".split()
 _PREFIXES = ("www.", "", "m.", "blog.", "en.")
 _DOMAINS = (".example.com", ".example.net", ".example.org", ".example")
-_PATHS = ("/", "/en/1024", "/de/387.html", "/fr/5961/", "/index.php", "/es/page/72", "/2024/05/post")
-_SHARED_HOST = "pages"
+_PATHS = ("/", "/en/{number}", "/de/{number}.html", "/fr/{word}/", "/{word}.php", "/es/{word}", "/{word}/{number}")
+_SHAPES = (
+    "{topic}{domain}",
+    "{topic}-{word}{domain}",
+    "{word}-{topic}{domain}",
+    "{topic}{word}{domain}",
+    "{word}{topic}{domain}",
+    "{word}{domain}/{topic}",
+)
 
 
 def example_urls(spark: SparkSession) -> DataFrame:
-    """``url`` and ``unwanted``: each name three times as a site of its own, and once as a path on a shared host."""
-    rows = []
-    for unwanted, names in ((True, UNWANTED_SITES), (False, WANTED_SITES)):
-        settings = zip(cycle(_PREFIXES), cycle(_DOMAINS), cycle(_PATHS))
-        sites = [(name, "") for name in names * 3] + [(_SHARED_HOST, f"/{name}") for name in names]
-        for (site, folder), (prefix, domain, path) in zip(sites, settings):
-            rows.append({"url": f"https://{prefix}{site}{domain}{folder}{path}", "unwanted": unwanted})
+    """``url`` and ``unwanted``: each topic word alone in a host, joined to common words, and in a path."""
+    dice, rows = random.Random(0), []
+    for topic, shape in product(UNWANTED_TOPICS + WANTED_TOPICS, _SHAPES):
+        site = shape.format(topic=topic, word=dice.choice(_COMMON_WORDS), domain=dice.choice(_DOMAINS))
+        path = dice.choice(_PATHS).format(word=dice.choice(_COMMON_WORDS), number=dice.randrange(10_000))
+        rows.append({"url": f"https://{dice.choice(_PREFIXES)}{site}{path}", "unwanted": topic in UNWANTED_TOPICS})
     table = constant(rows, "array<struct<url string, unwanted boolean>>")
     return spark.range(1, numPartitions=1).select(F.inline_outer(table))

@@ -22,9 +22,13 @@ from touchline.scaling.scratch import materialize
 
 BUCKETS = 2**17
 GRAM_SIZES = (3, 4, 5)
+# An n-gram counts the same in any part that has up to this many. In a longer part, each counts for less.
+USUAL_GRAMS = 100
+# A path says less about a site than its host.
+PART_WEIGHTS = {"host": 1.0, "path": 0.6}
 # Training sees at most this many labelled urls, drawn by their hash.
 MAX_EXAMPLES = 100_000
-PENALTY = 1e-4
+PENALTY = 5e-5
 TOLERANCE = 1e-3
 UNWANTED_SHARE = 0.25
 BLOCK_FROM = 0.5
@@ -52,7 +56,7 @@ class UrlModel:
 
 
 def url_features(url: Column) -> Column:
-    """An array of ``bucket`` and ``value``. Host and path each have length 1, so a long path can't drown the host."""
+    """An array of ``bucket`` and ``value``. Host and path are scaled apart, so a long path can't drown the host."""
     intercept = F.struct(F.lit(_INTERCEPT).alias("bucket"), F.lit(1.0).alias("value"))
     return F.concat(F.array(intercept), _grams(host_of(url), "host"), _grams(F.lower(path_of(url)), "path"))
 
@@ -141,10 +145,11 @@ def _grams(text: Column, part: str) -> Column:
         return F.array_distinct(F.concat(*map(of_size, GRAM_SIZES)))
 
     def normalized(found: Column) -> Column:
-        return F.transform(found, lambda one: F.struct(one.alias("bucket"), (1 / F.sqrt(F.size(found))).alias("value")))
+        value = PART_WEIGHTS[part] / F.sqrt(F.greatest(F.size(found), F.lit(USUAL_GRAMS)))
+        return F.transform(found, lambda one: F.struct(one.alias("bucket"), value.alias("value")))
 
-    # All punctuation reads as one mark, so that a word looks the same between dots, hyphens or slashes.
-    marked = F.concat(F.lit("."), F.regexp_replace(text, r"\p{Punct}", "."), F.lit("."))
+    # Punctuation and digits read as one mark, so that a word looks the same between dots, hyphens or numbers.
+    marked = F.regexp_replace(F.concat(F.lit("."), text, F.lit(".")), r"[\p{Punct}\d]+", ".")
     return computed_once(computed_once(F.split(marked, ""), buckets), normalized)
 
 
