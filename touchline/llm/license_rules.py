@@ -313,7 +313,7 @@ class Signature(NamedTuple):
     @property
     def keywords(self) -> list[str]:
         """Words that every match has."""
-        outline, replaced = self.pattern, 1
+        outline, replaced = self.pattern.replace(" ?", "*"), 1
         while replaced:
             outline, replaced = re.subn(r"\(([^()]*)\)(\?|\{[\d,]+\})?", _group_outline, outline)
         words = [] if "|" in outline else [word for word in outline.split(" ") if word.isalnum()]
