@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from touchline.functions.dates import iso_text
 from touchline.functions.urls import round_url
-from touchline.operators.pages import attach_details, explode_cards, latest_details
-from touchline.scaling.joins import look_up
-from touchline.schemas import RAW_RECORD
+from touchline.operators.pages import attach_details, explode_cards, latest_details, parse_round_pages
+from touchline.scaling.groups import spread
+from touchline.scaling.joins import broadcast_if_small, look_up
+from touchline.schemas import FETCH_SUMMARY, RAW_RECORD
 
 
 def crawl_plan(seasons: DataFrame) -> DataFrame:
@@ -35,12 +36,25 @@ def newest_rounds(seasons: DataFrame) -> DataFrame:
     return planned_rounds(seasons).join(_with_url(newest), "url", "left_semi")
 
 
-def round_status(rounds: DataFrame, parsed_pages: DataFrame) -> DataFrame:
+def fetch_summaries(parsed_pages: DataFrame) -> DataFrame:
+    """What :func:`round_status` needs to know of each parsed fetch."""
+    return parsed_pages.withColumn("n_cards", F.array_size("cards")).select(*FETCH_SUMMARY.names)
+
+
+def summarize_fetches(rounds: DataFrame, round_pages: DataFrame) -> DataFrame:
+    """:func:`fetch_summaries` of the urls in ``rounds``. Only a url's latest fetch is parsed and has ``n_cards``."""
+    fetch = F.struct("fetched_at", "page_id")
+    latest = round_pages.groupBy("url").agg(F.max(fetch).alias("latest")).join(rounds, "url", "left_semi")
+    planned = spread(look_up(round_pages, broadcast_if_small(latest), ["url"], "inner"))
+    return fetch_summaries(parse_round_pages(planned, only=fetch == F.col("latest")))
+
+
+def round_status(rounds: DataFrame, summaries: DataFrame) -> DataFrame:
     """For each url in ``rounds``: how often it was fetched, and the ``state`` its latest fetch left it in."""
-    fetches = parsed_pages.groupBy("url").agg(
+    fetches = summaries.groupBy("url").agg(
         F.count("*").alias("fetches"),
         F.count_if("accepted").alias("accepted_fetches"),
-        F.expr("max(struct(fetched_at, page_id, status, accepted, array_size(cards) AS cards)) AS latest"),
+        F.expr("max(struct(fetched_at, page_id, status, accepted, n_cards AS cards)) AS latest"),
     )
     return rounds.join(fetches, "url", "left").selectExpr(
         "url",

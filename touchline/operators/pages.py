@@ -16,11 +16,14 @@ from touchline.schemas import CARD, DETAILS
 ACCEPTED = "status = 200 AND html IS NOT NULL AND html != ''"
 
 
-def parse_round_pages(pages: DataFrame) -> DataFrame:
-    """One row per fetch, with ``round`` and ``cards`` instead of ``html``. Both are null unless it is ``accepted``."""
+def parse_round_pages(pages: DataFrame, only: Column | bool = True) -> DataFrame:
+    """One row per fetch, with ``round`` and ``cards`` instead of ``html``.
+
+    Both are null unless the fetch is ``accepted`` and meets the condition ``only``.
+    """
     return (
         pages.withColumn("accepted", F.expr(ACCEPTED))
-        .withColumn("content", round_content(F.expr("IF(accepted, html, NULL)")))
+        .withColumn("content", round_content(F.when(F.col("accepted") & only, F.col("html"))))
         .select("*", "content.*")
         .drop("html", "content")
         .dropDuplicates(["page_id"])

@@ -4,12 +4,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators.crawl import crawled_records, planned_rounds, round_status
+from touchline.operators.crawl import crawled_records, fetch_summaries, planned_rounds, round_status
 from touchline.operators.pages import parse_round_pages
 from touchline.reporting import report_rows
 from touchline.scaling.joins import look_up
 from touchline.scaling.scratch import materialize
-from touchline.sources.match_store import append_records, read_store
+from touchline.sources.match_store import append_records, ingested_fetches, note_ingested, read_store
 from touchline.sources.tables import overwrite_table, read_for_parsing, read_table
 
 
@@ -22,17 +22,20 @@ def ingest_rounds(rounds: DataFrame, crawl_dir: str, store_path: str) -> DataFra
     """Append the cards of all accepted fetches of ``rounds`` to the store, and return what it then holds.
 
     ``rounds`` has one row per ``url``, with its ``competition``. Stored records are never rewritten and no
-    fetch is stored twice. Rounds whose latest fetch brought no matches are listed in the table at
+    fetch is stored or parsed twice. Rounds whose latest fetch brought no matches are listed in the table at
     :func:`failed_rounds_path` and don't stop the job.
     """
     spark = rounds.sparkSession
     rounds = materialize(rounds.select("url", "competition"))
     wanted = look_up(read_for_parsing(spark, crawl_dir, "round_pages"), rounds, ["url"], "inner")
-    pages = materialize(parse_round_pages(wanted))
+    known = ingested_fetches(spark, store_path)
+    pages = materialize(parse_round_pages(wanted.join(known, ["url", "fetched_at", "page_id"], "left_anti")))
+    fetches = fetch_summaries(pages)
     report_path = failed_rounds_path(store_path)
-    failed = overwrite_table(round_status(rounds, pages).where("state != 'ok'"), report_path)
+    failed = overwrite_table(round_status(rounds, fetches.union(known)).where("state != 'ok'"), report_path)
     report_rows(f"Rounds without matches, all listed in {report_path}", failed, logging.WARNING)
     append_records(crawled_records(pages, read_for_parsing(spark, crawl_dir, "detail_pages")), store_path)
+    note_ingested(fetches, store_path)
     return read_store(spark, store_path)
 
 

@@ -20,7 +20,7 @@ def crawl_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def round_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the latest fetch of each planned round brought matches, and if not, why."""
     rounds = crawl.planned_rounds(read_table(spark, data_dir, "crawl_seasons"))
-    return crawl.round_status(rounds, pages.parse_round_pages(read_for_parsing(spark, data_dir, "round_pages")))
+    return crawl.round_status(rounds, crawl.summarize_fetches(rounds, read_table(spark, data_dir, "round_pages")))
 
 
 def match_cards(spark: SparkSession, data_dir: str) -> DataFrame:

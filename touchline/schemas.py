@@ -59,6 +59,7 @@ CRAWL_SEASONS = _struct(
     plan_id=_LONG, competition=_TEXT, base_url=_TEXT, season_year=_INT, first_round=_INT, last_round=_INT
 )
 FETCH_LOG = _struct(page_id=_LONG, url=_TEXT, status=_INT, html=_TEXT, fetched_at=_TIME)
+FETCH_SUMMARY = _struct(page_id=_LONG, url=_TEXT, status=_INT, fetched_at=_TIME, accepted=_FLAG, n_cards=_INT)
 PREDICTION_REQUESTS = _struct(request_id=_LONG, home_team=_TEXT, guest_team=_TEXT, match_date=_TIME)
 OUTCOME_ANSWERS = _struct(
     request_id=_LONG, home_matches=_INT, guest_matches=_INT, home_win=_REAL, away_win=_REAL, draw=_REAL

@@ -2,18 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchline.functions.dates import iso_text
-from touchline.schemas import MATCH_STORE, RAW_MATCHES
+from touchline.schemas import FETCH_SUMMARY, MATCH_STORE, RAW_MATCHES
 from touchline.sources.files import exists
 from touchline.sources.tables import empty_table
 
 CARD_KEY = ("page_id", "card_index")
+# Every crawl folder numbers its pages from 1, so in a store it also takes the url and the time to tell fetches apart.
+STORED_CARD_KEY = ("data_source", "scraped_at", *CARD_KEY)
+
+# Readers of the store pass over a folder whose name begins with an underscore.
+_LEDGER = "_ingested/fetches"
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """All stored records; none if the store doesn't exist yet."""
-    return spark.read.schema(MATCH_STORE).parquet(path) if exists(spark, path) else empty_table(spark, MATCH_STORE)
+    return _read_if_there(spark, path, MATCH_STORE)
 
 
 def create_store(records: DataFrame, path: str) -> None:
@@ -30,10 +36,24 @@ def append_records(records: DataFrame, path: str) -> None:
     stored = read_store(records.sparkSession, path)
     last_id = stored.select(F.max("record_id")).first()[0] or 0
     (
-        records.join(stored, list(CARD_KEY), "left_anti")
+        records.join(stored, list(STORED_CARD_KEY), "left_anti")
         .withColumn("record_id", last_id + 1 + F.monotonically_increasing_id())
         .withColumn("date_added", iso_text(F.localtimestamp()))
         .select(*MATCH_STORE.names)
         .write.mode("append")
         .parquet(path)
     )
+
+
+def ingested_fetches(spark: SparkSession, path: str) -> DataFrame:
+    """The fetches that have all their cards in the store, and so never have to be parsed again."""
+    return _read_if_there(spark, f"{path}/{_LEDGER}", FETCH_SUMMARY)
+
+
+def note_ingested(fetches: DataFrame, path: str) -> None:
+    """Add to :func:`ingested_fetches`, once the cards of these fetches have been appended."""
+    fetches.select(*FETCH_SUMMARY.names).write.mode("append").parquet(f"{path}/{_LEDGER}")
+
+
+def _read_if_there(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else empty_table(spark, schema)
