@@ -1,11 +1,13 @@
 """Fetching, ingesting and the staged run, against a site that is made up for these tests."""
 
 import io
+import threading
 import urllib.error
 import urllib.request
 import urllib.response
 from email.message import Message
 
+import pyarrow as pa
 import pytest
 
 from tests.support import build
@@ -18,7 +20,7 @@ from touchline.plans.staged import StageFailed, StagePaths, run_stages
 from touchline.queries import crawl
 from touchline.queries.standings_sql import FEATURE_TABLE
 from touchline.schemas import MATCH_HISTORY
-from touchline.sources.match_store import append_records, create_store, read_store
+from touchline.sources.match_store import append_records, create_store, ingested_fetches, read_store
 from touchline.sources.tables import read_table
 from touchline.sources.web import Fetcher, http_get
 
@@ -64,6 +66,20 @@ def test_an_interrupted_ingest_is_completed_without_doubles(spark, messy_dir, tm
     assert build.round_url(1) in caplog.text
 
 
+def test_crawls_with_the_same_page_ids_are_all_stored_and_only_once(spark, tmp_path):
+    store = str(tmp_path / "store")
+    for year in (2023, 2024):
+        page = build.round_page(build.card(f"Team {year}", "1 x 0", "B"))
+        build.add_file(tmp_path / str(year), "crawl_seasons", [build.season(1, 1, 1, year)])
+        build.add_file(tmp_path / str(year), "round_pages", [build.fetch(1, build.round_url(1, year), page)])
+        build.add_file(tmp_path / str(year), "detail_pages", [])
+    for year in (2023, 2024, 2023):
+        stored = ingest_crawl(spark, str(tmp_path / str(year)), store)
+    assert sorted(stored.select("page_id", "home_team").collect()) == [(1, "Team 2023"), (1, "Team 2024")]
+    assert ingested_fetches(spark, store).count() == 2
+    assert spark.read.parquet(failed_rounds_path(store)).isEmpty()
+
+
 def test_staged_run_orders_by_fetch_and_card_and_can_be_resumed(spark, messy_dir, tmp_path):
     features = crawl.staged_run_job(spark, messy_dir)
     assert features.where("date_added IS NOT NULL").count() == len(by_hand.ingested(messy_dir))
@@ -124,16 +140,26 @@ def test_fetching_waits_logs_every_answer_and_feeds_the_ingest(spark, tmp_path):
     assert dict(stored.groupBy("home_formation").count().collect()) == {"4-4-2": 4, None: 4}
 
 
+def test_hosts_that_share_a_task_do_not_wait_for_each_other():
+    both_pausing = threading.Barrier(2, timeout=20)
+    fetcher = Fetcher(get=lambda url, timeout: (200, url), sleep=lambda seconds: both_pausing.wait())
+    queue = pa.record_batch({"host": ["a", "a", "b", "b"], "url": ["a/1", "a/2", "b/1", "b/2"]})
+    assert next(fetcher.fetch_in_turn([queue]))["html"] == queue["url"]
+
+
 def test_http_failures_become_statuses(monkeypatch):
     def answer(request, timeout):
         if request.full_url.endswith("/s%C3%A3o?a=%41"):
             return urllib.response.addinfourl(io.BytesIO("Olá".encode()), Message(), request.full_url, 200)
         if request.full_url.endswith("/gone"):
             raise urllib.error.HTTPError(request.full_url, 410, "Gone", Message(), None)
+        if request.full_url.endswith("/busy"):
+            raise urllib.error.HTTPError(request.full_url, 503, "Busy", Message(), io.BytesIO(b"Try again later"))
         raise TimeoutError
 
     monkeypatch.setattr(urllib.request, "urlopen", answer)
     assert http_get(f"{build.SITE}/são?a=%41", 10) == (200, "Olá")
     assert http_get(f"{build.SITE}/gone", 10) == (410, None)
+    assert http_get(f"{build.SITE}/busy", 10) == (503, "Try again later")
     assert http_get(f"{build.SITE}/slow", 10) == (500, None)
     assert http_get("file:///são?a=%41", 10) == (500, None)

@@ -6,7 +6,10 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -23,21 +26,29 @@ NO_ANSWER = 500
 HEADERS = {"User-Agent": "touchline", "Accept": "text/html"}
 PAGES_PER_BATCH = 100
 
+_FAILURES = (OSError, ValueError, LookupError, http.client.HTTPException)
+
 
 def http_get(url: str, timeout: float) -> tuple[int, str | None]:
-    """Fetch one page, following redirects. A failure gives its status and no body, never an exception."""
+    """Fetch one page, following redirects. An error gives its status and its body, and never an exception."""
     if not url.lower().startswith(("http://", "https://")):
         return NO_ANSWER, None
     try:
         request = urllib.request.Request(urllib.parse.quote(url, safe="%:/?#[]@!$&'()*+,;="), headers=HEADERS)
-        with urllib.request.urlopen(request, timeout=timeout) as answer:
-            return answer.status, answer.read().decode(answer.headers.get_content_charset("utf-8"), "replace")
+        return _read(urllib.request.urlopen(request, timeout=timeout))
     except urllib.error.HTTPError as refusal:
+        with suppress(*_FAILURES):
+            return refusal.code, _read(refusal)[1] or None
         return refusal.code, None
-    except (OSError, ValueError, LookupError, http.client.HTTPException):
+    except _FAILURES:
         return NO_ANSWER, None
 
 
+def _read(answer: http.client.HTTPResponse | urllib.error.HTTPError) -> tuple[int, str]:
+    with answer:
+        return answer.status, answer.read().decode(answer.headers.get_content_charset("utf-8"), "replace")
+
+
 @dataclass(frozen=True)
 class Fetcher:
     """How pages are fetched.
@@ -61,17 +72,21 @@ class Fetcher:
         connection = F.pmod(F.xxhash64("url"), F.lit(self.connections_per_host))
         # A fixed number of partitions, because by size alone Spark would merge hours of waiting into one task.
         tasks = urls.sparkSession.sparkContext.defaultParallelism
-        queues = urls.repartition(tasks, authority(F.col("url")), connection)
+        queues = urls.withColumn("host", authority(F.col("url"))).repartition(tasks, "host", connection)
         log = queues.mapInArrow(self.fetch_in_turn, FETCH_LOG)
         return log.withColumn("page_id", F.monotonically_increasing_id() + first_page_id)
 
     def fetch_in_turn(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Work off one task's queue, one request after another."""
+        """Work off one task's queue: a host's requests one after another, different hosts side by side."""
         schema = to_arrow_schema(FETCH_LOG)
         for batch in batches:
             for start in range(0, len(batch), PAGES_PER_BATCH):
-                urls = batch["url"].slice(start, PAGES_PER_BATCH).to_pylist()
-                yield pa.RecordBatch.from_pylist(list(map(self._fetch_one, urls)), schema)
+                by_host = defaultdict(list)
+                for row in batch.select(["host", "url"]).slice(start, PAGES_PER_BATCH).to_pylist():
+                    by_host[row["host"]].append(row["url"])
+                with ThreadPoolExecutor(len(by_host)) as hosts:
+                    logs = hosts.map(lambda urls: list(map(self._fetch_one, urls)), by_host.values())
+                yield pa.RecordBatch.from_pylist([row for log in logs for row in log], schema)
 
     def _fetch_one(self, url: str) -> dict:
         self.sleep(random.uniform(*self.wait))
