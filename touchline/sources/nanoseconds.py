@@ -1,30 +1,58 @@
-"""Importing Parquet files with nanosecond timestamps, as pandas writes them and Spark refuses to read."""
+"""Reading Parquet files with nanosecond timestamps, as pandas writes them and Spark by itself refuses to read."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from touchline.session import session_settings
-from touchline.sources.tables import overwrite_table
 
-TIME_COLUMNS = ("match_date", "date_added")
+# Parquet's names for nanosecond times without and with a zone.
+_LOCAL, _ZONED = "TIMESTAMP(NANOS,false)", "TIMESTAMP(NANOS,true)"
 
 
-def import_nanosecond_table(
-    spark: SparkSession, source: str, target: str, time_columns: Sequence[str] = TIME_COLUMNS
-) -> DataFrame:
-    """Rewrite a table with its ``time_columns`` cut to microseconds, without any shift of zone, and return it.
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read any Parquet table. Nanosecond timestamps, wherever they stand, are cut to microseconds without a shift.
 
-    Columns that already hold coarser timestamps pass unchanged, like all other columns.
+    As always in Spark, one file's schema stands for all. Other columns pass unchanged, and so does the session.
     """
     with session_settings(spark, {"spark.sql.legacy.parquet.nanosAsLong": "true"}):
-        table = spark.read.parquet(source)
-        in_nanoseconds = [name for name, kind in table.dtypes if name in time_columns and kind == "bigint"]
-        return overwrite_table(table.withColumns({name: _to_timestamp(name) for name in in_nanoseconds}), target)
-
-
-def _to_timestamp(name: str) -> Column:
+        table = spark.read.parquet(path)
+    kinds = _leaf_kinds(spark, min(table.inputFiles()))
+    if _LOCAL not in kinds and _ZONED not in kinds:
+        return table
+    leaves, names = iter(kinds), table.columns
+    table = table.toDF(*(f"column_{place}" for place in range(len(names))))
+    columns = (_converted(table[place], field.dataType, leaves) for place, field in enumerate(table.schema))
+    return table.select(*columns).toDF(*names)
+
+
+def _leaf_kinds(spark: SparkSession, file: str) -> list[str]:
+    """The logical types of a file's primitive columns, depth first, from its footer."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    location = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(file))
+    source = parquet.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(source)) as reader:
+        columns = reader.getFileMetaData().getSchema().getColumns()
+    return [str(column.getPrimitiveType().getLogicalTypeAnnotation()) for column in columns]
+
+
+def _converted(value: Column, data_type: DataType, leaves: Iterator[str]) -> Column:
+    """Rebuild a value with times in place of its nanosecond counts, taking one of ``leaves`` for each primitive."""
+    if isinstance(data_type, StructType):
+        fields = [_converted(value[field.name], field.dataType, leaves).alias(field.name) for field in data_type]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(data_type, ArrayType):
+        return F.transform(value, lambda item: _converted(item, data_type.elementType, leaves))
+    if isinstance(data_type, MapType):
+        entry = StructType().add("key", data_type.keyType).add("value", data_type.valueType)
+        return F.map_from_entries(_converted(F.map_entries(value), ArrayType(entry), leaves))
+    if (kind := next(leaves)) not in (_LOCAL, _ZONED):
+        return value
     # Cutting digits moves a time into the past, whereas DIV would move one before 1970 forward.
-    microseconds = f"`{name}` DIV 1000 - IF(`{name}` % 1000 < 0, 1, 0)"
-    return F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + ({microseconds}) * INTERVAL '0.000001' SECOND")
+    microseconds = F.call_function("div", value, F.lit(1000)) - (value % 1000 < 0).cast("int")
+    if kind == _ZONED:
+        return F.timestamp_micros(microseconds)
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + microseconds * F.expr("INTERVAL '0.000001' SECOND")

@@ -9,6 +9,7 @@ from touchline.scaling.scratch import materialize
 from touchline.schemas import TABLES
 from touchline.session import write_parquet
 from touchline.sources.files import is_file
+from touchline.sources.nanoseconds import read_parquet
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,7 +24,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_matches(spark: SparkSession, path: str) -> DataFrame:
     """Read any clean match table. One without ``competition`` is a single one; one without ``match_id`` is numbered."""
-    matches = spark.read.parquet(path)
+    matches = read_parquet(spark, path)
     if "competition" not in matches.columns:
         matches = matches.withColumn("competition", F.lit(""))
     if "match_id" not in matches.columns:
@@ -53,6 +54,11 @@ def overwrite_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def import_nanosecond_table(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Rewrite a table with its nanosecond timestamps cut to microseconds, so that any Spark job can read it."""
+    return overwrite_table(read_parquet(spark, source), target)
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table that the optimizer knows to have no rows, so that it drops the joins with it."""
     return spark.createDataFrame([], schema).limit(0)
