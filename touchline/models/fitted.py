@@ -1,6 +1,6 @@
 """What every training job hands back, and the evaluation they all share."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Transformer
@@ -62,9 +62,11 @@ def tally_by(scored: DataFrame, group: str) -> DataFrame:
     return tally(judge(scored.withColumnRenamed(group, "run_id")))
 
 
-def evaluate(model: object, scored: DataFrame, classes: int = 3, **more_reports: DataFrame) -> Fitted:
+def evaluate(
+    model: object, scored: DataFrame, classes: int = 3, key: Sequence[str] = ("match_id",), **more_reports: DataFrame
+) -> Fitted:
     """Store samples with their ``split``, ``label`` and ``probability``, and derive predictions and reports."""
-    scored = materialize(scored.select("match_id", "split", "label", "probability"))
+    scored = materialize(scored.select(*key, "split", "label", "probability"))
     actual, predicted = F.col("label"), likeliest_class(F.col("probability"))
     if classes == 3:
         actual, predicted = outcome_name(actual), outcome_name(predicted)
@@ -77,6 +79,6 @@ def evaluate(model: object, scored: DataFrame, classes: int = 3, **more_reports:
         "test_classification_report": classification_report(held_out).drop("run_id", "n_classes"),
     }
     predictions = scored.select(
-        "match_id", "split", actual.alias("actual"), *probability_columns(classes), predicted.alias("predicted")
+        *key, "split", actual.alias("actual"), *probability_columns(classes), predicted.alias("predicted")
     )
     return Fitted(model, predictions, reports | more_reports)

@@ -82,7 +82,13 @@ def tree_outcome_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model features, ranked by how much that forest relies on them."""
-    return tabular.feature_importance(spark, tabular.fit_forest(tabular.split_samples(_history(spark, data_dir))))
+    forest = tabular.fit_forest(tabular.split_samples(_history(spark, data_dir)))
+    return tabular.feature_importance(spark, forest.featureImportances.toArray())
+
+
+def boosted_outcome_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome probabilities from gradient-boosted trees on the balanced model table, which also rank the features."""
+    return tabular.train_boosted_trees(_history(spark, data_dir)).report().predictions
 
 
 def dense_outcome_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +96,11 @@ def dense_outcome_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tabular.train_dense_network(_history(spark, data_dir)).report().predictions
 
 
+def resampled_training_job(spark: SparkSession, data_dir: str, outcome: str = "guest", count: int = 150) -> DataFrame:
+    """That network after one outcome is also cut to a count, with the part that each real or synthetic row played."""
+    return tabular.train_on_resampled(_history(spark, data_dir), (outcome, count)).report().predictions
+
+
 def home_win_sequence_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of a home win, learned from both teams' last ten matches."""
     return sequence.train(sequence.HOME_WIN, _history(spark, data_dir)).report().predictions

@@ -1,23 +1,44 @@
 """Dealing rows out to tasks, and running array code over many small groups at once."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def spread(rows: DataFrame, per_core: int = 1) -> DataFrame:
-    """Deal a scan out evenly over all cores, unless it already has ``per_core`` partitions for each.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a scan out evenly over all cores, unless it already has a partition for each.
 
     This is for work that is heavy beside its input's size. Markup, for one, compresses so well that a single
     file split can hold minutes of parsing.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= per_core * cores else rows.repartition(cores)
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+
+
+def deal_by(rows: DataFrame, *key: str | Column) -> DataFrame:
+    """Shuffle by a key into the session's number of partitions, which adaptive execution then leaves as they are."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
+@contextmanager
+def kept_by(rows: DataFrame, key: Sequence[str]) -> Iterator[DataFrame]:
+    """Hold rows partitioned and sorted by ``key``, so that a loop can join with them and shuffle only its own side.
+
+    ``rows`` should be stored, since what a lost executor held is computed from them again.
+    """
+    held = deal_by(rows, *key).sortWithinPartitions(*key).persist()
+    try:
+        # Spark knows the partitioning of a cached table only once it is filled.
+        held.count()
+        yield held
+    finally:
+        held.unpersist()
 
 
 def map_whole_groups(
