@@ -35,6 +35,8 @@ STATEMENTS = {
     records.lineup_preview: records_sql.LINEUP_PREVIEW,
     records.lineup_goal_audit: records_sql.LINEUP_GOAL_AUDIT,
     records.player_season_totals: records_sql.PLAYER_SEASON_TOTALS,
+    records.lineup_features_job: records_sql.LINEUP_FEATURES,
+    records.unify_team_names_job: records_sql.UNIFIED_TEAM_NAMES,
     records.recrawl_backlog: records_sql.RECRAWL_BACKLOG,
     records.score_revisions: records_sql.SCORE_REVISIONS,
     records.fixture_upsert: records_sql.MERGED_FIXTURES,
@@ -82,6 +84,7 @@ STATEMENTS = {
 # The queries that take another route when a key is too large for one task.
 SEGMENTED = [
     records.score_revisions,
+    records.lineup_features_job,
     standings.recent_form_played,
     standings.league_table_monthly,
     standings.engineer_features_job,

@@ -18,12 +18,13 @@ from touchline.plans.features import build_feature_table, refresh_features
 from touchline.plans.fetch import fetch_rounds, plan_season
 from touchline.plans.fixtures import FixtureTable
 from touchline.plans.ingest import ingest_rounds
+from touchline.plans.names import unify_team_names
 from touchline.plans.staged import StagePaths, run_stages
 from touchline.queries import crawl, evaluation, histories, models, records, standings, streams
 from touchline.schemas import PREDICTION_REQUESTS
 from touchline.session import build_session
-from touchline.sources.nanoseconds import import_nanosecond_table
-from touchline.sources.tables import overwrite_table, read_matches, read_table, stream_table
+from touchline.sources.nanoseconds import read_parquet
+from touchline.sources.tables import import_nanosecond_table, overwrite_table, read_matches, read_table, stream_table
 from touchline.sources.web import Fetcher
 from touchline.streaming.crawl import ingest_arriving_pages, track_crawl_health
 from touchline.streaming.job import StreamJob
@@ -95,10 +96,15 @@ def export(spark: SparkSession, store: str, documents: str) -> None:
 
 
 def import_nanoseconds(spark: SparkSession, source: str, output: str) -> None:
-    """Rewrite a clean table with nanosecond timestamps so that Spark can read it."""
+    """Rewrite a clean table with nanosecond timestamps so that other Spark jobs can read it."""
     import_nanosecond_table(spark, source, output)
 
 
+def unify_names(spark: SparkSession, matches: str, output: str) -> None:
+    """Rewrite a clean table with one spelling for each team, and list the replaced ones."""
+    unify_team_names(read_parquet(spark, matches), output)
+
+
 def features(spark: SparkSession, matches: str, *, output: str | None, season: str | None, **columns: str) -> None:
     """Add form, standings and season record to a clean table."""
     build_feature_table(spark, matches, output, MatchColumns(**columns), season_column=season)
@@ -106,7 +112,7 @@ def features(spark: SparkSession, matches: str, *, output: str | None, season: s
 
 def refresh(spark: SparkSession, matches: str, table: str) -> None:
     """Add clean matches to a stored feature table and correct the rows they affect."""
-    refresh_features(spark.read.parquet(matches), table)
+    refresh_features(read_parquet(spark, matches), table)
 
 
 def merge(spark: SparkSession, store: str, table: str, *, start_from: str | None) -> None:
@@ -174,6 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     add(clean).add_argument("--table", default=MATCH_TABLE)
     add(export)
     add(import_nanoseconds)
+    add(unify_names)
     engineering = add(features)
     engineering.add_argument("--output", help="by default beside the input")
     engineering.add_argument("--season", metavar="COLUMN", help="by default the calendar year of the kickoff")

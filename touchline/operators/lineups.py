@@ -1,12 +1,23 @@
-"""Reports on the crawled lineups."""
+"""Reports on the crawled lineups, and features from them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.fixtures import FIXTURE
+from touchline.scaling.joins import look_up
+from touchline.scaling.look_back import LookBack
+from touchline.scaling.scratch import materialize
 
 HAS_LINEUP = "size(home_lineup.goals) > 0 OR size(away_lineup.goals) > 0"
 
+# What a player brings along from earlier lineups of the team, with what one entry adds to it.
+PLAYER_HISTORY = {
+    "earlier_listings": "1",
+    "earlier_goals": "goals",
+    "earlier_yellow_cards": "int(yellow_card)",
+    "earlier_red_cards": "int(red_card)",
+}
+
 
 def lineup_preview(records: DataFrame, players: int = 3) -> DataFrame:
     """The length and the first names of every non-empty lineup, for checking a crawl by eye."""
@@ -56,3 +67,41 @@ def player_season_totals(matches: DataFrame) -> DataFrame:
             F.expr("count_if(substitution_status = 'substituted_out') AS substituted_out"),
         )
     )
+
+
+def lineup_features(matches: DataFrame) -> DataFrame:
+    """Per dated, named side with named players: how its lineup differs from the team's strictly earlier ones.
+
+    ``players`` counts distinct names, ``newcomers`` those in no earlier lineup, and ``kept_players`` those in the
+    latest one, or is null without any. The columns of ``PLAYER_HISTORY`` sum these players' earlier entries.
+    """
+    both = "stack(2, 'home', home_team, home_lineup, 'guest', guest_team, away_lineup) AS (side, team, lineup)"
+    sides = materialize(
+        matches.where(f"match_date IS NOT NULL AND ({HAS_LINEUP})")
+        .selectExpr("match_id", "match_date", both)
+        .withColumn("lineup", F.expr("filter(lineup, player -> player.name IS NOT NULL)"))
+        .where("team IS NOT NULL AND size(lineup) > 0")
+        .withColumn("names", F.array_distinct("lineup.name"))
+    )
+    kickoff, listing = ["team", "match_date"], ["team", "name", "match_date"]
+
+    # Both histories are first reduced to one row per kickoff, so that the rows before are the strictly earlier ones.
+    closing = sides.groupBy(*kickoff).agg(F.expr("max_by(names, struct(match_id, side = 'guest')) AS closing"))
+    latest = LookBack(["team"], ["match_date"], 1, previous={"latest": F.last("closing")}).over(materialize(closing))
+    sums = [F.expr(f"sum({value}) AS own_{name}") for name, value in PLAYER_HISTORY.items()]
+    listings = materialize(sides.select(*kickoff, F.inline("lineup")).groupBy(*listing).agg(*sums))
+    careers = LookBack(["team", "name"], ["match_date"], totals={name: F.col(f"own_{name}") for name in PLAYER_HISTORY})
+
+    players = look_up(sides, latest, kickoff, "inner").selectExpr(
+        "match_id", "side", *kickoff, "bigint(array_size(array_intersect(names, latest))) AS kept_players", "names"
+    )
+    return (
+        look_up(players.withColumn("name", F.explode("names")), careers.over(listings), listing, "inner")
+        .groupBy("match_id", "side", "team")
+        .agg(
+            F.count("*").alias("players"),
+            F.expr("count_if(earlier_listings = 0) AS newcomers"),
+            F.max("kept_players").alias("kept_players"),
+            *(F.sum(name).alias(name) for name in PLAYER_HISTORY),
+        )
+    )

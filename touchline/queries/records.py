@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.operators import cleaning, documents, fixtures, lineups, quality
 from touchline.plans.documents import export_document_store
 from touchline.plans.fixtures import FixtureTable
+from touchline.plans.names import unify_team_names
 from touchline.reporting import warn
 from touchline.scaling.scratch import scratch_path
 from touchline.schemas import RAW_RECORD
@@ -87,6 +88,16 @@ def player_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineups.player_season_totals(read_table(spark, data_dir, "match_history"))
 
 
+def lineup_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each lineup changed, and its players' earlier listings, goals and cards, as known before kickoff."""
+    return lineups.lineup_features(read_table(spark, data_dir, "match_history"))
+
+
+def unify_team_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written match table in which every team has only its usual spelling."""
+    return unify_team_names(read_table(spark, data_dir, "match_history"), scratch_path(spark, "unified"))
+
+
 def recrawl_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The round pages whose results or formations are still missing."""
     return fixtures.recrawl_backlog(read_table(spark, data_dir, "match_history"))

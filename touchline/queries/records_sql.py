@@ -145,3 +145,32 @@ FROM (SELECT *, false AS is_raw FROM match_history UNION ALL SELECT *, true FROM
 WHERE data_source || home_team || guest_team IS NOT NULL
 WINDOW fixture AS (PARTITION BY data_source, home_team, guest_team)
 QUALIFY row_number() OVER (fixture ORDER BY scraped_at DESC NULLS LAST, is_raw DESC, match_id DESC) = 1"""
+
+UNIFIED_TEAM_NAMES = r"""
+WITH spellings AS (
+    SELECT spelling, count(*) AS mentions,
+           trim(regexp_replace(lower(nfc_normalize(spelling)), '[\p{Z}\x09-\x0D\x{85}]+', ' ', 'g')) AS team
+    FROM (SELECT unnest([home_team, guest_team]) AS spelling FROM match_history) GROUP BY spelling),
+usual AS (
+    SELECT spelling, first(spelling) OVER (PARTITION BY team ORDER BY mentions DESC, spelling) AS name FROM spellings)
+SELECT m.* REPLACE (h.name AS home_team, g.name AS guest_team),
+       h.name IS DISTINCT FROM m.home_team OR g.name IS DISTINCT FROM m.guest_team AS renamed
+FROM match_history m LEFT JOIN usual h ON h.spelling = m.home_team LEFT JOIN usual g ON g.spelling = m.guest_team"""
+
+LINEUP_FEATURES = """
+WITH entries AS (
+    FROM (SELECT match_id, match_date, 'home' AS side, home_team AS team, unnest(home_lineup) AS p FROM match_history
+          UNION ALL SELECT match_id, match_date, 'guest', guest_team, unnest(away_lineup) FROM match_history)
+    WHERE match_date IS NOT NULL AND team IS NOT NULL AND p.name IS NOT NULL),
+ranked AS (
+    SELECT *, dense_rank() OVER (PARTITION BY team ORDER BY match_date, match_id, side DESC) AS nth FROM entries),
+listed AS (
+    SELECT DISTINCT match_id, side, team, match_date, p.name AS name,
+           min(nth) OVER (PARTITION BY team, match_date) - 1 AS latest
+    FROM ranked)
+SELECT l.match_id, l.side, l.team, count(DISTINCT l.name) AS players, count(*) FILTER (e.nth IS NULL) AS newcomers,
+       if(l.latest = 0, NULL, count(DISTINCT l.name) FILTER (e.nth = l.latest)) AS kept_players,
+       count(e.nth) AS earlier_listings, coalesce(sum(e.p.goals), 0)::BIGINT AS earlier_goals,
+       count(*) FILTER (e.p.yellow_card) AS earlier_yellow_cards, count(*) FILTER (e.p.red_card) AS earlier_red_cards
+FROM listed l LEFT JOIN ranked e ON e.team = l.team AND e.p.name = l.name AND e.match_date < l.match_date
+GROUP BY l.match_id, l.side, l.team, l.latest"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import moment_literal
-from touchline.operators import baselines, elo, form, league, season, strength
+from touchline.operators import baselines, elo, form, league, outlook, season, strength
 from touchline.plans.features import build_feature_table, refresh_features
 from touchline.scaling.scratch import scratch_path
 from touchline.sources.tables import read_table, table_path
@@ -54,6 +54,11 @@ def league_table_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return league.monthly_league_tables(_history(spark, data_dir))
 
 
+def season_simulation_job(spark: SparkSession, data_dir: str, moment: datetime = MID_SEASON) -> DataFrame:
+    """Each team's expected final points and position, and its chance of the title, as seen from one moment."""
+    return outlook.season_outlook(_history(spark, data_dir), moment)
+
+
 def engineer_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written feature table: every match with form, standings and season record before kickoff."""
     return build_feature_table(spark, table_path(data_dir, "match_history"), scratch_path(spark, "features"))
