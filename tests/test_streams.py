@@ -81,7 +81,7 @@ def test_requests_are_answered_once_by_one_model(spark, messy_dir, tmp_path, in_
     saved = load_or_fit(OUTCOME, matches.limit(0), str(tmp_path / "job" / "model"))
     expected = score_requests(OUTCOME, saved, requests, OUTCOME.history(matches))
     assert_same_rows(answers.read(), expected, tolerance=0)
-    assert spark.read.parquet(f"{answers.path}/*").count() == expected.count()
+    assert spark.read.parquet(answers.path, recursiveFileLookup=True).count() == expected.count()
 
 
 def test_a_running_job_picks_up_new_files(spark, tmp_path):

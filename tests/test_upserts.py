@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tests.support import build
 from tests.support.compare import assert_same_rows, rows_of
 from touchline.plans.fixtures import FixtureTable
-from touchline.sources.keyed_table import KeyedTable
+from touchline.session import session_settings
+from touchline.sources.keyed_table import BUCKETS_SETTING, KeyedTable
 
 
 def values(spark, first, last, value):
@@ -14,12 +15,12 @@ def values(spark, first, last, value):
 
 
 def test_latest_version_wins_across_snapshots(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), ["id"], max_changes=2), {}
+    table, expected = KeyedTable(spark, str(tmp_path), ["id"], bucket_by=["0"], max_changes=2), {}
     for version in range(5):
         table.upsert(values(spark, version, version + 2, version))
         expected |= dict.fromkeys(range(version, version + 3), version)
         assert sorted(table.read().collect()) == sorted(expected.items())
-    assert len(list(tmp_path.glob("*-snapshot"))) == 2
+    assert len(list(tmp_path.glob("*-snapshot-*"))) == 1
     assert dict(table.read(before=2).collect()) == {0: 0, 1: 1, 2: 1, 3: 1}
 
 
@@ -29,12 +30,27 @@ def test_an_unfinished_write_is_invisible_and_is_replaced(spark, tmp_path):
         table.read()
     table.upsert(values(spark, 1, 2, "old"))
     table.upsert(values(spark, 2, 9, "half written"))
-    next(tmp_path.glob("*-changes/_SUCCESS")).unlink()
+    (tmp_path / "_index" / "v1.json").unlink()
     assert dict(table.read().collect()) == {1: "old", 2: "old"}
     table.upsert(values(spark, 2, 3, "new"))
     assert dict(table.read().collect()) == {1: "old", 2: "new", 3: "new"}
 
 
+def test_a_one_row_batch_reads_and_rewrites_only_its_own_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], max_changes=1)
+    with session_settings(spark, {BUCKETS_SETTING: "20"}):
+        table.upsert(values(spark, 1, 1000, "first"))
+    old_files = set(tmp_path.rglob("*.parquet"))
+    for value in ("second", "third"):
+        table.upsert(values(spark, 7, 7, value))
+    around = table.read(around=values(spark, 7, 7, None))
+    assert 20 < around.count() < 100
+    assert len(list(tmp_path.glob("*-snapshot-*"))) == 1
+    written = {path.parent.name for path in set(tmp_path.rglob("*.parquet")) - old_files}
+    assert len(written) == 1 and written == {file.split("/")[-2] for file in around.inputFiles()}
+    assert dict(table.read().collect()) == dict.fromkeys(range(1, 1001), "first") | {7: "third"}
+
+
 def test_merge_rules_quarantine_and_repeat(spark, tmp_path):
     def stored(match_id, home, scraped_at):
         return build.match(match_id, build.day(1), home, "B", 1, 0, scraped_at=scraped_at)

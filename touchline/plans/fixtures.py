@@ -47,7 +47,7 @@ class FixtureTable:
     def merge(self, records: DataFrame) -> None:
         """Clean raw records and store those that beat their fixture's stored version. Safe to repeat."""
         crawled = self._latest_versions(clean_matches(records).withColumnRenamed("record_id", "source_id"), "crawl")
-        stored = self.fixtures.read().selectExpr(
+        stored = self.fixtures.read(around=records).selectExpr(
             *FIXTURE, "struct(scraped_at, action != 'kept' AS merged, source_id) AS stored_version"
         )
         winners = (

@@ -1,6 +1,6 @@
 """Creating a Spark session and changing its settings for a while."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +44,8 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
-def write_parquet(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_parquet(rows: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> None:
     """Write a Parquet table under ``COMPILED_CODE`` and with its ``_SUCCESS`` marker, whoever made the session."""
     with session_settings(rows.sparkSession, COMPILED_CODE):
-        rows.write.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        writer = rows.write.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(path, partitionBy=list(partition_by) or None)

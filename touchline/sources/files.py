@@ -1,6 +1,8 @@
 """Looking at folders on whatever file system the cluster uses."""
 
 import os
+import uuid
+from contextlib import closing
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -44,3 +46,27 @@ def finished_folders(spark: SparkSession, path: str, marker: str = "_SUCCESS") -
     file_system, pattern = hadoop_path(spark, f"{path}/*/{marker}")
     found = (status.getPath().toString() for status in file_system.globStatus(pattern) or [])
     return sorted(file.removesuffix(f"/{marker}").rpartition("/")[2] for file in found)
+
+
+def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """Name what lies directly in a folder and begins with ``prefix``; nothing if there is no such folder."""
+    file_system, location = hadoop_path(spark, folder)
+    found = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(name for status in found if (name := status.getPath().getName()).startswith(prefix))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file."""
+    file_system, location = hadoop_path(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears under its name only once it is whole."""
+    file_system, location = hadoop_path(spark, path)
+    _, draft = hadoop_path(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(draft, location):
+        raise OSError(f"Could not write {path}")

@@ -1,79 +1,112 @@
-"""Upserts on plain Parquet."""
+"""Upserts on plain Parquet, at a cost that follows the keys they touch."""
 
-from collections.abc import Sequence
+import json
+import uuid
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.session import write_parquet
-from touchline.sources.files import finished_folders
+from touchline.sources.files import list_names, publish_text, read_text
 from touchline.sources.tables import empty_table
 
+BUCKETS_SETTING = "spark.touchline.tableBuckets"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per non-null ``key``, stored as a snapshot followed by numbered folders of changes.
+    """A table with one row per non-null ``key``, stored in hash buckets that are read and compacted one by one.
+
+    An upsert writes only its own rows, into a new folder, and then a small index that lists each bucket's folders.
+    Readers go by the index, so a job that stops halfway leaves the table as it was, and repeating a version changes
+    nothing. A bucket with more than ``max_changes`` folders of changes is rewritten as one. Folders that the latest
+    index doesn't name may be expired. The table takes one writer at a time.
 
-    An upsert writes only its own rows, into a new folder that readers ignore until the write has finished.
-    So a job that stops halfway leaves the table readable, and repeating a version changes nothing. After
-    ``max_changes`` upserts the next one writes a full snapshot; older folders may then be expired.
-    The table takes one writer at a time.
+    Buckets go by the key, or by the SQL expressions ``bucket_by``, which must never change for a key. Their number is
+    fixed by the first write: ``spark.touchline.tableBuckets``, or else the number of shuffle partitions.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str]
     schema: StructType | None = None
+    bucket_by: Sequence[str] = ()
     max_changes: int = 16
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those the table held ``before`` a version."""
-        folders = self._live_folders(before)
-        if folders:
-            snapshot, *changes = map(self._load, folders)
-            return self._replace(snapshot, self._latest(changes)) if changes else snapshot
-        if self.schema is None:
-            raise FileNotFoundError(f"There is no table at {self.path}")
-        return empty_table(self.spark, self.schema)
+    def read(self, before: int | None = None, around: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those the table held ``before`` a version.
+
+        With ``around``, only the buckets that its rows would fall into are read.
+        """
+        index = self._index(before)
+        if index is None:
+            if self.schema is None:
+                raise FileNotFoundError(f"There is no table at {self.path}")
+            return empty_table(self.spark, self.schema)
+        if around is None:
+            return self._read_buckets(index, index["folders"])
+        touched = around.select(self._bucket(index)).distinct().collect()
+        return self._read_buckets(index, (f"_bucket={number}" for (number,) in touched))
 
     def is_new(self) -> bool:
         """Whether nothing has been stored yet."""
-        return not self._live_folders()
+        return not self._versions()
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace ``rows``, which must have distinct keys, as the given or else the next version."""
-        folders = self._live_folders(version)
-        if version is None:
-            version = _version(folders[-1]) + 1 if folders else 0
-        if len(folders) > self.max_changes:
-            rows, folders = self._replace(self.read(version), rows), []
-        write_parquet(rows, f"{self.path}/{version:012d}-{'changes' if folders else 'snapshot'}", "overwrite")
-
-    def _latest(self, changes: Sequence[DataFrame]) -> DataFrame:
-        if len(changes) == 1:
-            return changes[0]
-        numbered = (rows.withColumn("_order", F.lit(order)) for order, rows in enumerate(changes))
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_order")))
-        return reduce(DataFrame.unionByName, numbered).withColumn("_order", age).where("_order = 1").drop("_order")
-
-    def _replace(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return changed.unionByName(stored.join(changed, list(self.key), "left_anti"))
-
-    def _load(self, folder: str) -> DataFrame:
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(f"{self.path}/{folder}")
-
-    def _live_folders(self, before: int | None = None) -> list[str]:
-        """The latest snapshot and the changes after it, oldest first."""
-        live = []
-        for folder in finished_folders(self.spark, self.path):
-            if before is None or _version(folder) < before:
-                live = [folder] if folder.endswith("snapshot") else [*live, folder]
-        return live
-
-
-def _version(folder: str) -> int:
-    return int(folder.partition("-")[0])
+        versions = self._versions()
+        if version in versions:
+            # A stream's state moves on only if its batch is computed.
+            rows.write.format("noop").mode("append").save()
+            return
+        version = max(versions, default=-1) + 1 if version is None else version
+        index = self._index(version) or self._first_index(rows.schema)
+        for bucket, folder in self._write(rows, index, f"{version:012d}-changes").items():
+            index["folders"].setdefault(bucket, []).append(folder)
+        if crowded := [bucket for bucket, folders in index["folders"].items() if len(folders) > 1 + self.max_changes]:
+            merged = self._write(self._read_buckets(index, crowded), index, f"{version:012d}-snapshot")
+            index["folders"] |= {bucket: [folder] for bucket, folder in merged.items()}
+        publish_text(self.spark, self._index_path(version), json.dumps(index))
+
+    def _write(self, rows: DataFrame, index: dict, name: str) -> dict[str, str]:
+        """Store rows in a new folder, and return its name for each bucket that got any."""
+        folder = f"{name}-{uuid.uuid4().hex[:8]}"
+        bucketed = rows.withColumn("_bucket", self._bucket(index)).hint("rebalance", "_bucket")
+        write_parquet(bucketed, f"{self.path}/{folder}", partition_by=["_bucket"])
+        return dict.fromkeys(list_names(self.spark, f"{self.path}/{folder}", prefix="_bucket="), folder)
+
+    def _read_buckets(self, index: dict, buckets: Iterable[str]) -> DataFrame:
+        schema = self.schema or StructType.fromJson(index["schema"])
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        oldest, newer = [], []
+        for bucket in buckets:
+            paths = [f"{self.path}/{folder}/{bucket}" for folder in index["folders"].get(bucket, [])]
+            oldest += paths[:1]
+            newer += paths[1:]
+        if not newer:
+            return reader.parquet(*oldest) if oldest else empty_table(self.spark, schema)
+        # Folder names begin with their version, so the greatest path holds a key's latest row.
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_file")))
+        changes = reader.parquet(*newer).withColumn("_file", F.col("_metadata.file_path")).withColumn("_age", age)
+        latest = changes.where("_age = 1").drop("_file", "_age")
+        return latest.unionByName(reader.parquet(*oldest).join(latest, list(self.key), "left_anti"))
+
+    def _bucket(self, index: dict) -> Column:
+        return F.pmod(F.xxhash64(*map(F.expr, self.bucket_by or self.key)), index["buckets"])
+
+    def _first_index(self, schema: StructType) -> dict:
+        buckets = self.spark.conf.get(BUCKETS_SETTING, None) or self.spark.conf.get("spark.sql.shuffle.partitions")
+        return {"buckets": int(buckets), "schema": schema.jsonValue(), "folders": {}}
+
+    def _index(self, before: int | None) -> dict | None:
+        versions = [version for version in self._versions() if before is None or version < before]
+        return json.loads(read_text(self.spark, self._index_path(max(versions)))) if versions else None
+
+    def _versions(self) -> list[int]:
+        return [int(name[1:].removesuffix(".json")) for name in list_names(self.spark, f"{self.path}/_index", "v")]
+
+    def _index_path(self, version: int) -> str:
+        return f"{self.path}/_index/v{version}.json"

@@ -23,5 +23,5 @@ def raised_counts(table: KeyedTable, increments: DataFrame, version: int) -> Dat
     key = list(table.key)
     sums = [F.sum(name).alias(name) for name in increments.columns if name not in key]
     gained = materialize(increments.groupBy(*key).agg(*sums))
-    stored = table.read(before=version).join(gained, key, "left_semi").select(*gained.columns)
+    stored = table.read(before=version, around=gained).join(gained, key, "left_semi").select(*gained.columns)
     return gained.union(stored).groupBy(*key).agg(*sums)

@@ -20,21 +20,22 @@ def ingest_arriving_pages(job: StreamJob, round_pages: DataFrame, detail_pages:
     """
     pages = _both_logs(round_pages, detail_pages).where(ACCEPTED)
     details = job.table("details", ["detail_url"], latest_details(pages).schema)
-    records = job.table("records", CARD_KEY, attach_details(_cards(pages), details.read()).schema)
+    # Records lie by their link, so that both a repeated card and a late detail page lead to the right bucket.
+    by_link = ["coalesce(detail_url, string(page_id))"]
+    records = job.table("records", CARD_KEY, attach_details(_cards(pages), details.read(before=0)).schema, by_link)
 
     def add_batch(batch: DataFrame, number: int) -> None:
-        known = details.read(before=number).selectExpr("detail_url", "fetch AS known_fetch")
-        newer = materialize(
-            latest_details(spread(batch.where("page_kind = 'detail'")))
-            .join(known, "detail_url", "left")
-            .where("known_fetch IS NULL OR fetch > known_fetch")
-            .drop("known_fetch")
-        )
-        details.upsert(newer, number)
-        stored = records.read(before=number).drop(*DETAILS.names)
-        arrived = _cards(spread(batch.where("page_kind = 'round'"))).join(stored, list(CARD_KEY), "left_anti")
+        parsed = materialize(latest_details(spread(batch.where("page_kind = 'detail'"))))
+        known = details.read(before=number, around=parsed).selectExpr("detail_url", "fetch AS known_fetch")
+        newer = parsed.join(known, "detail_url", "left").where("known_fetch IS NULL OR fetch > known_fetch")
+        details.upsert(newer.drop("known_fetch"), number)
+
+        cards = materialize(_cards(spread(batch.where("page_kind = 'round'"))))
+        links = cards.select("detail_url", "page_id").union(newer.selectExpr("detail_url", "NULL"))
+        stored = records.read(before=number, around=links).drop(*DETAILS.names)
+        arrived = cards.join(stored, list(CARD_KEY), "left_anti")
         due = materialize(arrived.unionByName(stored.join(newer, "detail_url", "left_semi")))
-        records.upsert(attach_details(due, details.read()), number)
+        records.upsert(attach_details(due, details.read(around=due)), number)
 
     job.for_each_batch(pages, "records", add_batch)
     return records

@@ -15,7 +15,7 @@ class StreamJob:
 
     With an ``interval`` such as ``"1 minute"`` the queries run until stopped. Without one they work off
     what has arrived and end. Every batch is stored under its own number, so a batch that is repeated after
-    a failure replaces itself and no row is lost or doubled.
+    a failure is stored once, and no row is lost or doubled.
 
     The jobs set no watermarks, because results may be stored months late and none may be dropped.
     """
@@ -29,9 +29,16 @@ class StreamJob:
         """Where the job keeps one of its tables or models."""
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, key: Sequence[str], schema: StructType) -> KeyedTable:
+    def table(self, name: str, key: Sequence[str], schema: StructType, bucket_by: Sequence[str] = ()) -> KeyedTable:
         """One of the job's keyed tables."""
-        return KeyedTable(self.spark, self.path(name), key, schema)
+        return KeyedTable(self.spark, self.path(name), key, schema, bucket_by)
+
+    def fixed_table(self, rows: DataFrame, name: str, key: Sequence[str], bucket_by: Sequence[str] = ()) -> KeyedTable:
+        """A copy of ``rows`` in buckets, made when the job first starts, so that a batch reads only what it needs."""
+        table = self.table(name, key, rows.schema, bucket_by)
+        if table.is_new():
+            table.upsert(rows)
+        return table
 
     def append(self, rows: DataFrame, name: str) -> str:
         """Start appending a stream to a Parquet table, and return the table's path."""

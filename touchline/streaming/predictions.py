@@ -1,7 +1,7 @@
 """Answering prediction requests as they arrive, and watching how logged predictions fare.
 
-Both jobs meet a small batch with the whole match history. They do so in batch queries on a stored copy of the
-batch, where Spark knows its size and can send it to the history instead of shuffling the history each time.
+Both jobs meet a small batch with the whole match history. They store that history once, in buckets by what they
+look up in it, and each batch reads only the buckets of its own teams or matches.
 """
 
 from pyspark.sql import DataFrame
@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from touchline.models.sequence import OUTCOME, load_or_fit, score_requests
 from touchline.operators.evaluation import with_decisions
+from touchline.operators.features import complete_results
+from touchline.operators.sides import SIDES
+from touchline.scaling.joins import look_up
 from touchline.scaling.scratch import materialize
 from touchline.schemas import MONTHLY_ACCURACY, OUTCOME_ANSWERS
 from touchline.sources.keyed_table import KeyedTable
@@ -21,13 +24,17 @@ def answer_requests(job: StreamJob, requests: DataFrame, matches: DataFrame) ->
 
     The model is trained when the job first starts and loaded on every restart, so answers never drift.
     """
-    history = OUTCOME.history(matches)
-    model = load_or_fit(OUTCOME, history, job.path("model"))
+    by_team = complete_results(matches).withColumn("team", F.explode(F.array_distinct(F.array(*SIDES))))
+    history = job.fixed_table(by_team, "history", ["team", "match_id"], bucket_by=["team"])
+    model = load_or_fit(OUTCOME, history.read().where("team = home_team").drop("team"), job.path("model"))
     answers = job.table("answers", ["request_id"], OUTCOME_ANSWERS)
 
     def answer_batch(batch: DataFrame, number: int) -> None:
-        unanswered = materialize(batch.distinct().join(answers.read(before=number), "request_id", "left_anti"))
-        answers.upsert(score_requests(OUTCOME, model, unanswered, history), number)
+        answered = answers.read(before=number, around=batch)
+        unanswered = materialize(batch.distinct().join(answered, "request_id", "left_anti"))
+        teams = unanswered.select(F.explode(F.array(*SIDES)).alias("team")).distinct()
+        their_matches = look_up(history.read(around=teams), teams, ["team"], "left_semi").drop("team").distinct()
+        answers.upsert(score_requests(OUTCOME, model, unanswered, materialize(their_matches)), number)
 
     job.for_each_batch(requests, "answers", answer_batch)
     return answers
@@ -37,12 +44,13 @@ def track_model_accuracy(job: StreamJob, scores: DataFrame, matches: DataFrame)
     """Keep each run's accuracy per month of scoring, judged by the results in the fixed table ``matches``."""
     key = ["run_id", "month_start"]
     monthly = job.table("monthly_accuracy", key, MONTHLY_ACCURACY)
-    results = matches.where("winning_team IS NOT NULL").select("match_id", "winning_team")
+    played = matches.where("winning_team IS NOT NULL").select("match_id", "winning_team")
+    results = job.fixed_table(played, "results", ["match_id"])
     is_correct = "IF(outcome = 'not_home', winning_team != 'home', outcome = winning_team)"
 
     def add_batch(batch: DataFrame, number: int) -> None:
         arrived = materialize(batch)
-        judged = arrived.where("outcome IS NOT NULL").join(results, "match_id")
+        judged = arrived.where("outcome IS NOT NULL").join(results.read(around=arrived), "match_id")
         increments = arrived.selectExpr(*key, "1 AS scores", "0 AS judged", "0 AS correct").union(
             judged.selectExpr(*key, "0 AS scores", "1 AS judged", f"int({is_correct}) AS correct")
         )

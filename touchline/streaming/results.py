@@ -48,11 +48,12 @@ def track_league_tables(job: StreamJob, matches: DataFrame) -> KeyedTable:
     """
     key = [*SEASON, "team"]
     schema = StructType(list(team_totals(matches).schema)).add("position", "long").add("goal_difference", "long")
-    standings = job.table("standings", key, schema)
+    standings = job.table("standings", key, schema, bucket_by=SEASON)
 
     def add_batch(batch: DataFrame, number: int) -> None:
         arrived = team_totals(batch)
-        stored = look_up(standings.read(before=number), arrived.select(*SEASON).distinct(), SEASON, "left_semi")
+        seasons = arrived.select(*SEASON).distinct()
+        stored = look_up(standings.read(before=number, around=seasons), seasons, SEASON, "left_semi")
         totals = (
             arrived.unionByName(stored.select(*arrived.columns))
             .groupBy(*key)
@@ -75,7 +76,7 @@ def track_team_form(job: StreamJob, matches: DataFrame, n: int = FORM_MATCHES) -
     form = job.table("form", ["team"], _current_form(sides, n).schema)
 
     def add_batch(batch: DataFrame, number: int) -> None:
-        stored = form.read(before=number).join(batch.select("team").distinct(), "team", "left_semi")
+        stored = form.read(before=number, around=batch).join(batch.select("team").distinct(), "team", "left_semi")
         form.upsert(_current_form(batch.unionByName(stored.select("team", F.inline("recent"))), n), number)
 
     job.for_each_batch(sides, "form", add_batch)
