@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows, by_key, rows_of
 from touchline.models import resampling, samples, splits
 from touchline.queries import models
+from touchline.scaling import neighbors
+from touchline.scaling.scratch import materialize
+from touchline.scaling.segments import TASK_ROWS_SETTING
+from touchline.session import session_settings
 
 
 def outcomes(spark, count):
@@ -24,6 +28,11 @@ def table(spark, small_dir):
     return by_key(models.model_table(spark, small_dir))
 
 
+@pytest.fixture(scope="module")
+def larger_table(spark, medium_dir):
+    return materialize(models.model_table(spark, medium_dir))
+
+
 def distances_among_draws(table):
     ids = [key for key, row in table.items() if row["winning_team"] == "draw"]
     points = np.array([table[key]["features"] for key in ids])
@@ -88,6 +97,30 @@ def test_minority_neighbors_are_the_five_nearest(spark, small_dir, table):
         assert distance == pytest.approx(sorted(distances[key].values())[rank - 1])
 
 
+@pytest.mark.parametrize("cell_points", [1000, 100])
+def test_neighbors_keep_their_recall_and_fan_out_as_cells_multiply(spark, larger_table, monkeypatch, cell_points):
+    stored = []
+    monkeypatch.setattr(neighbors, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    with session_settings(spark, {TASK_ROWS_SETTING: str(cell_points)}):
+        found = resampling.minority_neighbors(larger_table).collect()
+    draws = by_key(larger_table.where("winning_team = 'draw'"))
+    points = np.array([row["features"] for row in draws.values()])
+    fifth = {key: np.partition(np.linalg.norm(points - point, axis=1), 5)[5] for key, point in zip(draws, points)}
+    assert len(found) == 5 * len(draws)
+    assert np.mean([row.distance <= fifth[row.match_id] + 1e-9 for row in found]) >= 0.9
+    assert stored[0].select(F.max(F.size("visits"))).first()[0] <= neighbors.MAX_VISITS
+
+
+def test_synthetic_rows_do_not_depend_on_the_cluster(spark, larger_table, monkeypatch):
+    results = []
+    for cores, batch_rows in ((1, 10_000), (13, 97)):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        sizes = {"spark.sql.shuffle.partitions": cores, "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}
+        with session_settings(spark, sizes | {TASK_ROWS_SETTING: "500"}):
+            results.append(rows_of(resampling.oversample_minority(larger_table.repartition(cores))))
+    assert_same_rows(*results, tolerance=0)
+
+
 def test_synthetic_rows_lie_between_near_draws(spark, small_dir, table):
     sizes, distances = Counter(row["winning_team"] for row in table.values()), distances_among_draws(table)
     rows = models.oversample_minority(spark, small_dir).collect()
@@ -116,10 +149,11 @@ def test_scaling_comes_from_training_rows_alone(spark, small_dir):
     np.testing.assert_allclose(scaled, (features - training.mean(axis=0)) / training.std(axis=0), atol=1e-9)
 
 
-def test_a_constant_feature_is_only_centred(spark):
-    rows = spark.range(1001, numPartitions=7).selectExpr("id", "array(IF(id < 1000, -0.1D, 2.9D)) AS features")
-    scaled = samples.standardized(rows.where("id < 1000"), width=1)
-    assert rows.where("id >= 999").select(scaled[0]).collect() == [(pytest.approx(0),), (pytest.approx(3),)]
+@pytest.mark.parametrize(("value", "count", "partitions"), [(-0.1, 1000, 7), (1 / 1.1, 196, 4), (1 / 1.1, 5000, 3)])
+def test_a_constant_feature_is_only_centred(spark, value, count, partitions):
+    training = spark.range(count, numPartitions=partitions).select(F.array(F.lit(value)).alias("features"))
+    rows = spark.range(2).select(F.array(value + 3 * F.col("id")).alias("features"))
+    assert rows.select(samples.standardized(training, width=1)[0]).collect() == [(0.0,), (pytest.approx(3),)]
 
 
 def test_quantiles_are_values_near_their_rank(spark, small_dir, table):
