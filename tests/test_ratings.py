@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tests.support.compare import assert_same_rows, stored_rows
+from touchline.operators import elo
 from touchline.queries import standings
 from touchline.scaling.segments import TASK_ROWS_SETTING
 from touchline.session import session_settings
@@ -38,6 +39,12 @@ def test_elo_equals_playing_the_matches_in_order(spark, request, data, settings)
         assert_same_rows(standings.elo_ratings(spark, data_dir), expected, tolerance=1e-11)
 
 
+def test_elo_passes_are_bounded(spark, messy_dir, tiny_tasks, monkeypatch):
+    monkeypatch.setattr(elo, "MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        standings.elo_ratings(spark, messy_dir)
+
+
 @pytest.mark.parametrize(("data", "settings"), ROUTES)
 def test_strength_equals_the_least_squares_solution(spark, request, data, settings):
     data_dir = request.getfixturevalue(data)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.sides import MATCH_ORDER, SIDES
-from touchline.scaling.groups import dense_ranks, map_whole_groups, sort_codes
+from touchline.scaling.groups import dense_ranks, kept_by, map_whole_groups, sort_codes
 from touchline.scaling.scratch import ScratchTable, materialize
 from touchline.scaling.segments import Segments, measure_skew
 from touchline.sources.tables import empty_table
@@ -23,7 +23,9 @@ STEP = 20.0
 SCALE = 400.0
 # Opening ratings count as settled when a pass moves none of them further than this.
 TOLERANCE = 1e-9
+MAX_PASSES = 500
 
+_SEGMENT = ("competition", "segment")
 _RATINGS = "match_id bigint, home_rating double, guest_rating double, home_expected double"
 _OPENINGS = "competition string, segment int, team string, opening double, moved double"
 _CLOSINGS = "competition string, segment int, team string, opening double, closing double, retained double"
@@ -50,17 +52,20 @@ def _rate_whole(games: DataFrame) -> DataFrame:
 
 
 def _rate_in_segments(games: DataFrame) -> DataFrame:
-    key = ["competition", "segment"]
-    segments = materialize(games).groupBy(*key)
     openings = ScratchTable(empty_table(games.sparkSession, _OPENINGS))
-    settled = False
-    while not settled:
-        closings = segments.cogroup(openings.rows.groupBy(*key)).applyInArrow(_close_segment, _CLOSINGS)
-        openings = openings.advance(map_whole_groups(closings, ["competition", "team"], _chain_segments, _OPENINGS))
-        settled = openings.rows.where(F.col("moved") > TOLERANCE).isEmpty()
-    return segments.cogroup(openings.rows.groupBy(*key)).applyInArrow(
-        lambda table, opened: _play(table, _as_ratings(opened)), _RATINGS
-    )
+    with kept_by(materialize(games), _SEGMENT) as games:
+        for _ in range(MAX_PASSES):
+            openings = openings.advance(_corrected_openings(games, openings.rows))
+            if openings.rows.where(F.col("moved") > TOLERANCE).isEmpty():
+                segments = games.groupBy(*_SEGMENT).cogroup(openings.rows.groupBy(*_SEGMENT))
+                return materialize(segments.applyInArrow(lambda own, opened: _play(own, _as_ratings(opened)), _RATINGS))
+    raise ArithmeticError(f"Elo ratings did not settle in {MAX_PASSES} passes")
+
+
+def _corrected_openings(games: DataFrame, openings: DataFrame) -> DataFrame:
+    """One pass: play every segment from its opening ratings, and hand the closing ones on. Only ratings move."""
+    closings = games.groupBy(*_SEGMENT).cogroup(openings.groupBy(*_SEGMENT)).applyInArrow(_close_segment, _CLOSINGS)
+    return map_whole_groups(closings, ["competition", "team"], _chain_segments, _OPENINGS)
 
 
 def _in_order(games: pa.Table) -> pa.Table:

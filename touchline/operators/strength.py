@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from touchline.functions.columns import translate
 from touchline.operators.league import COUNTS_FOR_TABLE
 from touchline.operators.sides import to_sides
+from touchline.scaling.groups import kept_by
+from touchline.scaling.joins import look_up
 from touchline.scaling.scratch import ScratchTable, materialize
 from touchline.scaling.segments import task_rows
 
@@ -25,6 +27,7 @@ MAX_STEPS = 5_000
 # Pairs are small and the way around one task takes about 80 passes, so a task takes more of them than of other rows.
 TASK_PAIRS = 4_000_000
 
+_PAIR_PARTITION = ("year", "opponent", "part")
 _RATINGS = "year int, team string, played bigint, rating double"
 
 
@@ -63,12 +66,28 @@ def _solve_in_task(pairs: pa.Table, tolerance: float) -> pa.Table:
 
 
 def _solve_with_joins(pairs: DataFrame, tolerance: float) -> DataFrame:
-    """The variant of Chronopoulos and Gear, which needs one reduction and so one stored table per step."""
-    start = (
-        pairs.groupBy("year", "team")
-        .agg(F.expr("sum(meetings) + 1 AS diagonal"), F.sum("margin").alias("residual"))
-        .withColumns(dict.fromkeys(["offset", "direction", "image"], F.lit(0.0)))
+    """Partition the pairs by opponent once; each step then shuffles only a number for each team.
+
+    The pairs of a team with very many opponents are divided into ``parts``, each of which gets a copy of its number.
+    """
+    teams = materialize(
+        pairs.groupBy("year", "team").agg(
+            F.expr("sum(meetings) + 1 AS diagonal"),
+            F.sum("margin").alias("residual"),
+            F.ceil(F.count("*") / task_rows(pairs)).alias("parts"),
+        )
+    )
+    divided = teams.where("parts > 1").selectExpr("year", "team AS opponent", "parts")
+    placed = look_up(pairs, divided, ["year", "opponent"]).selectExpr(
+        "year", "opponent", "pmod(xxhash64(team), coalesce(parts, 1)) AS part", "team", "meetings"
     )
+    start = teams.withColumns(dict.fromkeys(["offset", "direction", "image"], F.lit(0.0)))
+    with kept_by(placed, _PAIR_PARTITION) as held:
+        return _iterate(start, held, tolerance)
+
+
+def _iterate(start: DataFrame, pairs: DataFrame, tolerance: float) -> DataFrame:
+    """The variant of Chronopoulos and Gear, which needs one reduction and so one stored table per step."""
     state, errors, steps = ScratchTable(_with_product(start, pairs)), {}, {}
     for _ in range(MAX_STEPS):
         per_year = state.rows.groupBy("year").agg(
@@ -96,8 +115,10 @@ def _moved(state: DataFrame, move: Column) -> DataFrame:
 
 def _with_product(state: DataFrame, pairs: DataFrame) -> DataFrame:
     """Set ``product`` to the system's matrix times the scaled residuals."""
-    scaled = state.selectExpr("year", "team AS opponent", "residual / diagonal AS scaled")
-    pulls = pairs.join(scaled, ["year", "opponent"]).selectExpr("year", "team", "-meetings * scaled AS product")
+    scaled = state.selectExpr(
+        "year", "team AS opponent", "explode(sequence(0, parts - 1)) AS part", "residual / diagonal AS scaled"
+    )
+    pulls = pairs.join(scaled, list(_PAIR_PARTITION)).selectExpr("year", "team", "-meetings * scaled AS product")
     own = state.withColumn("product", F.col("residual"))
     values = [name for name in own.columns if name not in ("year", "team")]
     terms = own.unionByName(pulls, allowMissingColumns=True)
