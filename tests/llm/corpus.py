@@ -23,7 +23,7 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "one",
     "Two  Words",
-    "ÉCOLE école école ΟΔΟΣ İstanbul K 😀 漢字 no break   em\x1c \x85 \x00 end.",
+    "ÉCOLE école e\u0301cole ΟΔΟΣ İstanbul K 😀 漢字 no\u00a0break \u2003 em\x1c \x85 \x00 end.",
     "It's 12,345.6 we'll   pay!!  \n\n  (maybe?) a.b,c;d:e <|endoftext|>x<|startoftext|> <|endoftext ",
     "a" * 3_000,
     "same line\n" * 40 + "\n \n",

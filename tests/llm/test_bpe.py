@@ -17,7 +17,7 @@ from touchline.llm.bpe import Vocabulary, decode_ids, encode_texts
 from touchline.llm.chunks import tokenizer_definition
 from touchline.llm.rank_array import MergeTable, merge_words
 
-PIECES = st.sampled_from([" ", "  ", "\n", "a", "Zé", "ß", ".", ",", "'s", "7", "́", " ", "　", "Σ"])
+PIECES = st.sampled_from([" ", "  ", "\n", "a", "Zé", "ß", ".", ",", "'s", "7", "\u0301", "\u00a0", "\u3000", "Σ"])
 
 
 @pytest.fixture(scope="module", params=[queries.WORD_TOKENIZER, queries.PACKING_TOKENIZER])

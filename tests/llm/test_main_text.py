@@ -69,7 +69,8 @@ def test_differencing_removes_templates_that_markup_does_not_label(spark):
     assert_same_rows(*results)
     for row in results[0]:
         assert row["text"] == "\n\n".join(article(row["page_id"]))
-        assert (row["partner_id"] % 6, row["n_shared_lines"], row["n_chars"]) == (row["page_id"] % 6, 4, len(row["text"]))
+        assert (row["partner_id"] % 6, row["n_shared_lines"]) == (row["page_id"] % 6, 4)
+        assert row["n_chars"] == len(row["text"])
 
 
 def test_copies_shared_paragraphs_and_odd_rows(spark):

@@ -90,7 +90,8 @@ def test_one_row_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted((tuple(row[:2]) for row in kept.collect()), key=str) == sorted(stay, key=str)
     groups = simhash.near_duplicate_groups(docs).select("doc_id", "component_id").collect()
-    assert len(groups) == 10 and set(groups) == {(1, 1), (7, 1), (None, 1), (2, 2), (8, 2), (3, 3), (9, 3), (None, None)}
+    assert len(groups) == 10
+    assert set(groups) == {(1, 1), (7, 1), (None, 1), (2, 2), (8, 2), (3, 3), (9, 3), (None, None)}
 
 
 def test_an_empty_table(spark):

@@ -27,13 +27,14 @@ def register(spark: SparkSession) -> None:
 def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """The records of an archive, or of a folder of them, in partitions of the session's size for files.
 
-    Call this anew for each filter: Spark 4.1 keeps the filters last pushed into a Python source with the loaded
-    table, and would apply them to a later query of the same DataFrame that has none.
+    Spark 4.1 keeps only the filters last pushed into a loaded Python source. So a query that reads the archives
+    twice under different filters, as in a join or a union, has to call this twice.
     """
     register(spark)
     partition_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     reader = spark.read.format("warc").options(payloads=payloads, partitionBytes=partition_bytes)
-    return reader.load(qualified_path(spark, path))
+    # This filter always holds. It makes every query push its own filters, instead of inheriting an earlier query's.
+    return reader.load(qualified_path(spark, path)).where(F.col("file").isNotNull())
 
 
 def page_records(pages: DataFrame, fetched_at: datetime, min_revisit_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
