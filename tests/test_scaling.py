@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows, rows_of
 from touchline.queries import histories, standings
 from touchline.scaling.dominance import dominance_sums
-from touchline.scaling.joins import look_up
+from touchline.scaling.groups import kept_by
+from touchline.scaling.joins import broadcast_if_small, look_up
 from touchline.scaling.look_back import LookBack
 from touchline.scaling.neighbors import nearest_neighbors
 from touchline.scaling.scratch import materialize, scratch_path, scratch_scope
@@ -104,14 +105,14 @@ def test_spark_can_split_a_hot_key_of_a_look_up(spark, capsys):
 
 
 @pytest.mark.parametrize("cell_points", [25, 400, 5000])
-def test_neighbors_are_the_true_nearest(spark, cell_points):
+def test_neighbors_are_the_true_nearest_if_every_cell_in_reach_is_visited(spark, cell_points):
     dice = np.random.default_rng(cell_points)
     points = np.vstack([dice.normal(size=(900, 6)) * [30, 10, 3, 1, 1, 0], np.ones((450, 6)), np.full((2, 6), 1e9)])
     ids = dice.permutation(len(points)) * 7 - 50
     table = frame(spark, [{"id": int(number), "features": list(point)} for number, point in zip(ids, points)])
     settings = {TASK_ROWS_SETTING: str(cell_points), "spark.sql.execution.arrow.maxRecordsPerBatch": "100"}
     with session_settings(spark, settings):
-        found = {row["id"]: row["neighbors"] for row in rows_of(nearest_neighbors(table, 5))}
+        found = {row["id"]: row["neighbors"] for row in rows_of(nearest_neighbors(table, 5, max_visits=1000))}
     assert len(found) == len(points)
     for number, point in zip(ids, points):
         distances = dict(zip(ids, np.linalg.norm(points - point, axis=1)))
@@ -131,6 +132,27 @@ def test_few_points_get_all_others_as_neighbors(spark):
     ]
 
 
+def test_rows_kept_by_a_key_are_not_shuffled_again(spark):
+    def shuffles(rows):
+        rows.collect()
+        final_plan = rows._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+        return [line for line in final_plan.splitlines() if "ENSURE_REQUIREMENTS" in line]
+
+    state = spark.range(10).selectExpr("id AS other_key")
+    no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, no_broadcast), kept_by(spark.range(99).selectExpr("id % 10 AS key"), ["key"]) as fixed:
+        joined = state.join(fixed, F.expr("key = other_key"))
+        grouped = state.groupBy("other_key").cogroup(fixed.groupBy("key")).applyInArrow(lambda _, own: own, "key long")
+        for step in (joined, grouped):
+            assert ["hashpartitioning(other_key" in line for line in shuffles(step)] == [True]
+
+
+def test_only_a_table_that_is_measured_as_small_is_broadcast(spark):
+    table = spark.range(100).selectExpr("repeat('x', 1000) AS long_text")
+    assert broadcast_if_small(table, max_bytes=100_000) is table
+    assert broadcast_if_small(table, max_bytes=200_000) is not table
+
+
 def test_form_reads_few_columns_and_shuffles_twice(spark, small_dir, capsys):
     plan = plan_of(standings.recent_form(spark, small_dir), capsys)
     assert plan.count(") Exchange") == 2

@@ -113,16 +113,19 @@ def _with_past(sides: DataFrame, values: Sequence[str], n: int, counted: str | N
     """Add ``past``: one array of ``values`` for each of the team's last ``n`` matches, newest first."""
     order = ("match_date", counted, "match_id") if counted else MATCH_ORDER
     history = LookBack(["team"], order, n, earlier={"past": F.collect_list(F.expr(_numbers(values)))}, counted=counted)
-    return history.over(sides).withColumn("past", F.expr("coalesce(reverse(past), array())"))
+    with_past = history.over(sides, is_costly=counted is not None)
+    return with_past.withColumn("past", F.expr("coalesce(reverse(past), array())"))
 
 
 def _with_past_as_of(asked: DataFrame, played: DataFrame, values: Sequence[str], n: int) -> DataFrame:
     """An as-of join: requests are sorted into the timelines of their teams, where they take no place."""
+    names = [f"value_{place}" for place in range(len(values))]
+    played = played.selectExpr("team", *MATCH_ORDER, *(f"{value} AS {name}" for value, name in zip(values, names)))
     relevant = look_up(played, asked.select("team").distinct(), ["team"], "left_semi")
     timelines = relevant.withColumn("is_match", F.lit(True)).unionByName(
         asked.withColumn("is_match", F.lit(False)), allowMissingColumns=True
     )
-    return _with_past(timelines, values, n, counted="is_match").where("NOT is_match").select(*asked.columns, "past")
+    return _with_past(timelines, names, n, counted="is_match").where("NOT is_match").select(*asked.columns, "past")
 
 
 def _plain_sequence(n: int) -> str:

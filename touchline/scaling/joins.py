@@ -31,7 +31,12 @@ def pair_up(rows: DataFrame, others: DataFrame, key: str = "match_id", how: str
     return rows.hint("merge").join(others, key, how)
 
 
-def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure ``table`` and mark it for a broadcast if it fits. A larger one is left to a shuffled join."""
+def fits_broadcast(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Measure whether ``table``, uncompressed, is small enough to send to every executor."""
     size = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES)).first()[0]
-    return F.broadcast(table) if (size or 0) <= max_bytes else table
+    return (size or 0) <= max_bytes
+
+
+def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``table`` for a broadcast if it :func:`fits_broadcast`. A larger one is left to a shuffled join."""
+    return F.broadcast(table) if fits_broadcast(table, max_bytes) else table

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.scaling.joins import look_up
-from touchline.scaling.segments import SPILLABLE_INPUT_BYTES, Segments, measure_skew
+from touchline.scaling.scratch import materialize
+from touchline.scaling.segments import SPILLABLE_INPUT_BYTES, Segments, fits_one_task, measure_skew
 
 
 @dataclass(frozen=True)
@@ -45,8 +46,10 @@ class LookBack:
         if self.counted and (self.previous or self.order[1] != self.counted):
             raise ValueError("A counted column must come second in the order, and goes with earlier aggregates only")
 
-    def over(self, rows: DataFrame) -> DataFrame:
-        """Add the columns to ``rows``, which is scanned more than once and should be cheap to scan."""
+    def over(self, rows: DataFrame, is_costly: bool = False) -> DataFrame:
+        """Add the columns to ``rows``. Large input is scanned more than once, and stored first if it ``is_costly``."""
+        if is_costly and not fits_one_task(rows, SPILLABLE_INPUT_BYTES):
+            rows = materialize(rows)
         skew = measure_skew(rows, self.key, SPILLABLE_INPUT_BYTES)
         if skew is None:
             return self._in_windows(rows)
@@ -91,7 +94,8 @@ class LookBack:
             placed = placed.unionByName(self._carried_rows(oversized, segments))
         result = within_segment._in_windows(placed).where("_own")
         if self.totals or self.least:
-            result = look_up(result, F.broadcast(self._openings(oversized)), within_segment.key).withColumns(
+            openings = segments.to_all_tasks(self._openings(oversized))
+            result = look_up(result, openings, within_segment.key).withColumns(
                 {name: F.expr(f"{name} + coalesce(_opening.{name}, 0)") for name in self.totals}
                 | {name: F.least(name, f"_opening.{name}") for name in self.least}
             )

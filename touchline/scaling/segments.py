@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.scaling.joins import look_up
+from touchline.scaling.joins import fits_broadcast, look_up
 from touchline.scaling.scratch import materialize
 
 TASK_ROWS_SETTING = "spark.touchline.taskRows"
@@ -40,11 +40,16 @@ class Skew:
     largest_key_rows: int
 
 
+def fits_one_task(rows: DataFrame, task_bytes: int) -> bool:
+    """Tell whether the input of ``rows`` is so small that no key of it has to be looked at."""
+    return task_rows(rows) >= TASK_ROWS and _input_bytes(rows) <= task_bytes
+
+
 def measure_skew(rows: DataFrame, key: Sequence[str], task_bytes: int = IN_MEMORY_INPUT_BYTES) -> Skew | None:
     """Estimate key sizes and return ``None`` if every key can stay in one task."""
-    limit = task_rows(rows)
-    if limit >= TASK_ROWS and _input_bytes(rows) <= task_bytes:
+    if fits_one_task(rows, task_bytes):
         return None
+    limit = task_rows(rows)
     # Sampled segments vary in length, so they aim at half the limit.
     target = math.ceil(limit / 2)
     rate = min(1.0, SAMPLES_PER_SEGMENT / target)
@@ -80,10 +85,15 @@ class Segments:
             .selectExpr(*key, "cut", f"int(place DIV {stride}) AS number")
             .where(F.col("number") < 2**self._bits)
         )
+        self._are_few = fits_broadcast(self._cuts)
+
+    def to_all_tasks(self, per_segment: DataFrame) -> DataFrame:
+        """Broadcast a table with a key and a few values for each segment, unless the cut points measure too large."""
+        return F.broadcast(per_segment) if self._are_few else per_segment
 
     def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of keys without cut points, and those of keys with some."""
-        oversized = F.broadcast(self._cuts.where("number = 1").select(*self.key))
+        oversized = self.to_all_tasks(self._cuts.where("number = 1").select(*self.key))
         return look_up(rows, oversized, self.key, "left_anti"), look_up(rows, oversized, self.key, "left_semi")
 
     def with_segment(self, rows: DataFrame, name: str) -> DataFrame:
@@ -97,7 +107,7 @@ class Segments:
     def with_last_segment(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the last segment of each row's key."""
         counts = self._cuts.groupBy(*self.key).agg(F.max("number").alias(name))
-        return look_up(rows, F.broadcast(counts), self.key).fillna(0, [name])
+        return look_up(rows, self.to_all_tasks(counts), self.key).fillna(0, [name])
 
     def _count_cuts(self, rows: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
         """Count the cuts at or before each row in ``columns``, by descending a search tree over the cuts.
@@ -109,7 +119,7 @@ class Segments:
             bits = range(low_bit, min(low_bit + BITS_PER_LEVEL, self._bits))
             spacing, span = 2**bits.start, 2**bits.stop
             nodes = self._tree_level(spacing, span, columns).withColumnRenamed("start", name)
-            rows = look_up(rows, F.broadcast(nodes), [*self.key, name])
+            rows = look_up(rows, self.to_all_tasks(nodes), [*self.key, name])
             for step in (2**bit for bit in reversed(bits)):
                 candidate = f"get(_cuts, int(({name} % {span} + {step}) DIV {spacing}) - 1)"
                 rows = rows.withColumn(name, F.expr(f"{name} + IF({candidate} <= _sought, {step}, 0)"))
