@@ -25,15 +25,15 @@ def form_aggregates() -> list[Column]:
 def side_form(sides: DataFrame, n: int = FORM_MATCHES, skip_unplayed: bool = False) -> DataFrame:
     """Add the form figures to side rows, which have to hold the whole history of their teams."""
     names = form_columns(n)
-    # Undated matches join the timeline of the unnamed team, whose figures are thrown away.
-    sides = sides.withColumn("dated_team", F.expr("IF(match_date IS NULL, NULL, team)"))
+    # A side without a date or a name has no past and is nobody's past, so its match is a timeline of its own.
+    sides = sides.withColumn("stray", F.expr("IF(match_date IS NULL OR team IS NULL, xxhash64(match_id), NULL)"))
     order, counted = MATCH_ORDER, None
     if skip_unplayed:
         sides = sides.withColumn("is_played", F.expr("points IS NOT NULL"))
         order, counted = ("match_date", "is_played", "match_id"), "is_played"
-    form = LookBack(["dated_team"], order, n, earlier=dict(zip(names, form_aggregates())), counted=counted)
-    zero_filled = {name: F.expr(f"IF(dated_team IS NULL, 0, coalesce({name}, 0))") for name in names}
-    return form.over(sides).withColumns(zero_filled).drop("dated_team", "is_played")
+    form = LookBack(["team", "stray"], order, n, earlier=dict(zip(names, form_aggregates())), counted=counted)
+    zero_filled = {name: F.expr(f"coalesce({name}, 0)") for name in names}
+    return form.over(sides).withColumns(zero_filled).drop("stray", "is_played")
 
 
 def recent_form(matches: DataFrame, n: int = FORM_MATCHES, skip_unplayed: bool = False) -> DataFrame:
