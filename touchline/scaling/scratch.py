@@ -3,11 +3,13 @@
 Each table gets a new folder with a random name. Only such folders are ever removed, by the run that made them.
 """
 
+import functools
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,11 +27,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if not root:
         if context.master.partition("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-"))
-        root = context.getCheckpointDir()
+        root = _folder_on_this_machine()
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+@functools.cache
+def _folder_on_this_machine() -> str:
+    return f"file:{Path(tempfile.mkdtemp(prefix='touchline-')).as_posix()}"
+
+
 class ScratchTable:
     """Rows computed once into a table that outlives any executor, and is removed when the application ends."""
 
