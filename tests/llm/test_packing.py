@@ -44,6 +44,8 @@ def test_the_index_finds_a_complement_exactly_when_there_is_one():
         index = ComplementIndex(Counter(lengths), 30)
         gone = index.consume(Counter(lengths[:1])).lengths[0]
         left = [length for length in lengths if length != gone]
+        rebuilt = ComplementIndex(Counter(left), 30)
+        assert np.array_equal(index.pairs, rebuilt.pairs) and np.array_equal(index.triples, rebuilt.triples)
         taken, left, gap = Counter(left[:1]), left[1:], dice.randint(1, 30)
         ways = [way for n in (1, 2, 3) for way in combinations(sorted(left, reverse=True), n) if sum(way) == gap]
         found = index.complement(gap, taken)

@@ -22,8 +22,9 @@ class Pattern(NamedTuple):
 class ComplementIndex:
     """The pieces still available, indexed by the sums that one, two or three of them make.
 
-    ``singles[s]`` counts the pieces of length s, and ``pairs[s]`` the ordered pairs of available lengths with sum s.
-    A triple with sum s is a single a beside a pair with sum s - a, so that all are found by one pass over both.
+    The sum itself is the hash key. ``singles[s]`` counts the pieces of length s, and ``pairs[s]`` and ``triples[s]``
+    the ordered ways to make s from available lengths. Only when a look-up succeeds are the lengths spelled out: a
+    triple is a single a beside a pair with sum s - a.
     """
 
     def __init__(self, counts: Mapping[int, int], capacity: int):
@@ -31,6 +32,7 @@ class ComplementIndex:
         self.singles[list(counts)] = list(counts.values())
         available = (self.singles > 0).astype(np.int64)
         self.pairs = np.convolve(available, available)
+        self.triples = np.convolve(self.pairs, available)
 
     def complement(self, gap: int, taken: Counter) -> tuple[int, ...] | None:
         """The fewest pieces, up to three, that fill ``gap`` exactly without those already ``taken``.
@@ -45,6 +47,8 @@ class ComplementIndex:
             return (gap,)
         if self.pairs[gap] and (pair := _pair(left, gap, 1)):
             return pair
+        if not self.triples[gap]:
+            return None
         thirds = np.arange(gap // 3, 0, -1)
         for shortest in thirds[(left[thirds] > 0) & (self.pairs[gap - thirds] > 0)].tolist():
             left[shortest] -= 1
@@ -64,10 +68,18 @@ class ComplementIndex:
         for length, count in taken.items():
             self.singles[length] -= copies * count
             if not self.singles[length]:
-                self.pairs[length : length + len(self.singles)] -= 2 * (self.singles > 0)
-                self.pairs[2 * length] -= 1
+                self._forget(length)
         return Pattern(tuple(sorted(taken.elements(), reverse=True)), copies)
 
+    def _forget(self, length: int) -> None:
+        """Take out the sums in which a length that has run out stands once, twice or three times."""
+        others = self.singles > 0
+        self.pairs[length : length + len(others)] -= 2 * others
+        self.pairs[2 * length] -= 1
+        self.triples[length : length + len(self.pairs)] -= 3 * self.pairs
+        self.triples[2 * length : 2 * length + len(others)] -= 3 * others
+        self.triples[3 * length] -= 1
+
 
 def _pair(left: np.ndarray, total: int, least: int) -> tuple[int, int] | None:
     """The most even two of the pieces ``left`` that sum to ``total``, neither shorter than ``least``."""
