@@ -47,7 +47,8 @@ def fit_toxicity(
     classes all texts get the same score, which is under the threshold unless all labels are toxic.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
-    labelled = docs.select("doc_id", text_of().alias("text"), "lang").join(broadcast_if_small(known), "doc_id")
+    texts = docs.select("doc_id", text_of().alias("text"), F.col("lang").cast("string"))
+    labelled = texts.join(broadcast_if_small(known), "doc_id")
     network = _train(_sample(labelled, max_class_documents, max_class_bytes))
     return ToxicityModel(network, materialize(calibrate_thresholds(score_texts(labelled, network))))
 
