@@ -10,6 +10,7 @@ whatever these are called, and every stage turns an empty table into an empty on
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.llm import packing, quality, simhash, toxicity
 from touchline.llm.queries import PACKING_TOKENIZER, read_corpus_table
@@ -38,8 +39,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row its token ids and its place in sequences of 2,048 tokens."""
-    return packing.pack_documents(spread(docs), PACKING_TOKENIZER)
+    """Give each piece of each row its token ids, their checksum, and its place in sequences of 2,048 tokens."""
+    return packing.pack_documents(spread(docs), PACKING_TOKENIZER).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
