@@ -52,6 +52,8 @@ def test_alignment_is_a_longest_common_subsequence():
         ("<div class=has-sidebar><p>yes</p><ul><li><a href=/>Home</a><li>item</ul></div>", ["yes", "item"]),
         ("out<article><header><h1>T</h1>by X</header>in<div id=userComments><p>no</div></article>out", ["T", "in"]),
         ("<form><main><table><tr><td class=ad>no<td>1<tr><td>2</table></main></form>", ["1", "2"]),
+        ("<div class=sidebar-left><nav>m</nav><article><h1>T</h1><p>in</article></div>", ["T", "in"]),
+        ("<div id=site-header><h1>Site</h1></div><div class=post-header><h1>T</h1></div>", ["T"]),
         ("<div><p>cut off</p><p>in the mid", ["cut off", "in the mid"]),
         ("<div>" * 5_000 + "deep" + "</span>" * 5_000, ["deep"]),
     ],

@@ -22,13 +22,15 @@ _FURNITURE_ROLES = set("alert alertdialog banner complementary contentinfo dialo
 # Words of class names and ids by which sites label what surrounds an article.
 _FURNITURE_NAMES = set(
     """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies
-    footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply
-    share sharing sidebar signup social sponsor sponsored subscribe toolbar""".split()
+    copyright footer gdpr login masthead menu modal nav navbar navigation newsletter notice pagination paywall popup
+    promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar
+    topbar""".split()
 )
 # Names that begin with one of these, like "has-sidebar", describe the content instead.
 _DESCRIBING_NAMES = set("category has no tag with without".split())
 
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_SITE_HEADER = re.compile("((site|page|top|main|global)[-_]?)?header", re.IGNORECASE)
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -109,11 +111,13 @@ def _marks(tag: str, attributes: dict[str, str | None], around: int) -> int:
     marks = around & ~(PLAIN_PROSE | HEADLINE) if tag in _BLOCKS else around
     if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or any(map(_names_furniture, names)):
         marks |= FURNITURE
+    if tag == "header" or any(map(_SITE_HEADER.fullmatch, names)):
+        marks |= IN_HEADER
     if tag == "article" or attributes.get("itemprop") == "articleBody":
         marks |= IN_ARTICLE
     if tag in _PROSE and not names:
         marks |= PLAIN_PROSE
-    return marks | {"a": LINKS * ("href" in attributes), "h1": HEADLINE, "header": IN_HEADER}.get(tag, 0)
+    return marks | {"a": LINKS * ("href" in attributes), "h1": HEADLINE}.get(tag, 0)
 
 
 def _names_furniture(name: str) -> bool:

@@ -78,9 +78,12 @@ def main_lines(page: Page, is_shared: Iterable[bool]) -> list[str]:
     own = [
         (line, marks)
         for line, marks, shared in zip(page.lines, page.marks, is_shared, strict=True)
-        if not shared or marks & markup.IN_ARTICLE and marks & (markup.PLAIN_PROSE | markup.HEADLINE)
+        if not shared or _is_article_prose(marks)
     ]
     remaining = [(line, marks) for line, marks in own if not _is_furniture(marks)]
+    if not remaining and any(marks & markup.HEADLINE and marks & markup.IN_ARTICLE for _, marks in own):
+        # The whole page lies in one form, or in a wrapper that is named after its sidebar.
+        return [line for line, marks in own if _is_article_prose(marks)]
     for region in (markup.IN_MAIN, markup.IN_ARTICLE):
         inside = [(line, marks) for line, marks in remaining if marks & region]
         has_headline = any(marks & markup.HEADLINE for _, marks in inside)
@@ -95,6 +98,11 @@ def _size(lines: list[tuple[str, int]]) -> int:
     return sum(len(line) for line, _ in lines)
 
 
+def _is_article_prose(marks: int) -> bool:
+    is_prose = marks & markup.HEADLINE or marks & markup.PLAIN_PROSE and not marks & markup.LINKS
+    return bool(marks & markup.IN_ARTICLE and is_prose)
+
+
 def _is_furniture(marks: int) -> bool:
     if marks & markup.FURNITURE:
         return True
