@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.dates import iso_text
 from touchline.functions.urls import round_url
-from touchline.operators.pages import attach_details, explode_cards, latest_details, parse_round_pages
+from touchline.operators.pages import ACCEPTED, attach_details, explode_cards, latest_details, parse_round_pages
 from touchline.scaling.groups import spread
 from touchline.scaling.joins import broadcast_if_small, look_up
 from touchline.schemas import FETCH_SUMMARY, RAW_RECORD
@@ -70,11 +70,13 @@ def round_status(rounds: DataFrame, summaries: DataFrame) -> DataFrame:
 def crawled_records(parsed_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
     """One raw record per card of parsed round pages that carry their ``competition``, completed by its details.
 
-    Only detail pages that some card links to are parsed.
+    Of the detail pages, only the latest accepted fetch of each that some card links to is parsed.
     """
     cards = explode_cards(parsed_pages)
     linked = cards.where("details_link IS NOT NULL").select(F.col("detail_url").alias("url")).distinct()
-    details = latest_details(look_up(detail_pages, linked, ["url"], "left_semi"))
+    latest = detail_pages.where(ACCEPTED).groupBy("url").agg(F.expr("max(struct(fetched_at, page_id)) AS fetch"))
+    wanted = latest.join(linked, "url", "left_semi").select("fetch.page_id")
+    details = latest_details(look_up(detail_pages, wanted, ["page_id"], "left_semi"))
     return (
         attach_details(cards, details)
         .withColumns({"scraped_at": iso_text(F.col("fetched_at")), "data_source": F.col("url")})

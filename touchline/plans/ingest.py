@@ -34,7 +34,8 @@ def ingest_rounds(rounds: DataFrame, crawl_dir: str, store_path: str) -> DataFra
     report_path = failed_rounds_path(store_path)
     failed = overwrite_table(round_status(rounds, fetches.union(known)).where("state != 'ok'"), report_path)
     report_rows(f"Rounds without matches, all listed in {report_path}", failed, logging.WARNING)
-    append_records(crawled_records(pages, read_for_parsing(spark, crawl_dir, "detail_pages")), store_path)
+    first_day = fetches.selectExpr("string(date(min(fetched_at)))").first()[0] or ""
+    append_records(crawled_records(pages, read_for_parsing(spark, crawl_dir, "detail_pages")), store_path, first_day)
     note_ingested(fetches, store_path)
     return read_store(spark, store_path)
 

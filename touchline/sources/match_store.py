@@ -27,16 +27,17 @@ def create_store(records: DataFrame, path: str) -> None:
     records.select(*RAW_MATCHES.names).write.parquet(path)
 
 
-def append_records(records: DataFrame, path: str) -> None:
+def append_records(records: DataFrame, path: str, scraped_since: str = "") -> None:
     """Append crawled records, with ids above all stored ones and the local time of storing as ``date_added``.
 
     A card of a fetch that is stored already is left out, so an interrupted append can simply be repeated.
-    The same match from another fetch is a new record.
+    The same match from another fetch is a new record. If no record is older than ``scraped_since``, the files of
+    earlier crawls are passed over in that comparison.
     """
     stored = read_store(records.sparkSession, path)
     last_id = stored.select(F.max("record_id")).first()[0] or 0
     (
-        records.join(stored, list(STORED_CARD_KEY), "left_anti")
+        records.join(stored.where(F.col("scraped_at") >= scraped_since), list(STORED_CARD_KEY), "left_anti")
         .withColumn("record_id", last_id + 1 + F.monotonically_increasing_id())
         .withColumn("date_added", iso_text(F.localtimestamp()))
         .select(*MATCH_STORE.names)
