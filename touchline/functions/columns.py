@@ -18,5 +18,5 @@ def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def constant(value: list | dict, data_type: str) -> Column:
-    """A long array or map as one literal. ``lit`` would make an expression, and a call to the JVM, of each element."""
+    """An array, map or struct as one literal. ``lit`` would make a call to the JVM for each element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import computed_once, translate
+from touchline.functions.columns import translate
 
 # Values of winning_team in the order of their class codes, and the names of their probabilities.
 OUTCOMES = ("home", "guest", "draw")
@@ -38,16 +38,9 @@ def likeliest_class(probability: Column) -> Column:
     return F.when(F.array_size(probability) == 1, single).otherwise(several)
 
 
-def softmax(scores: Column) -> Column:
-    """Probabilities in proportion to the exponentials of an array of scores."""
-
-    def powers(values: Column) -> Column:
-        return F.transform(values, lambda value: F.exp(value - F.array_max(values)))
-
-    def shares(values: Column) -> Column:
-        return F.transform(values, lambda value: value / F.aggregate(values, F.lit(0.0), lambda a, b: a + b))
-
-    return computed_once(computed_once(scores, powers), shares)
+def softmax(scores: str) -> Column:
+    """Probabilities in proportion to the exponentials of the array in the column ``scores``."""
+    return F.expr(f"transform({scores}, own -> 1 / aggregate({scores}, 0D, (sum, other) -> sum + exp(other - own)))")
 
 
 def cross_entropy(probability: Column, label: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import constant
-from touchline.functions.outcomes import likeliest_class, softmax
+from touchline.functions.outcomes import softmax
 from touchline.scaling.scratch import ScratchTable
 
 ROUNDS = 1_000
@@ -29,6 +29,8 @@ PATIENCE = 50
 ROUNDS_PER_CHECKPOINT = 10
 
 _HELD_BACK = -1
+_REACHED = "struct<leaf int, scores array<double>>"
+_TREES = "array<struct<feature int, threshold double, leaves array<array<double>>>>"
 
 
 class Tree(NamedTuple):
@@ -49,9 +51,10 @@ class BoostedTrees:
     trees: Sequence[Tree]
     held_back_f1: Sequence[float]
 
-    def probability(self, features: Column) -> Column:
-        """The class probabilities for an array of features."""
-        return softmax(_through_trees(_no_scores(self.classes), self.trees, features)["scores"])
+    def with_probability(self, rows: DataFrame) -> DataFrame:
+        """Add each class's ``probability`` for the rows' ``features``."""
+        scored = _advanced(_unscored(rows, self.classes), self.trees)
+        return scored.withColumn("probability", softmax("reached.scores")).drop("reached")
 
     def importances(self) -> np.ndarray:
         """Each feature's share of all gains; zeros if nothing was gained."""
@@ -63,7 +66,7 @@ def boost(rows: DataFrame, classes: int, rounds: int = ROUNDS, patience: int = P
     """Fit stored rows with ``features``, ``label``, ``weight`` and the flag ``held_back``."""
     edges = _bin_edges(rows)
     bins = F.zip_with("features", constant(edges.tolist(), "array<array<double>>"), _bin)
-    state = ScratchTable(rows.select("*", bins.alias("bins"), _no_scores(classes).alias("reached")))
+    state = ScratchTable(_unscored(rows.withColumn("bins", bins), classes))
     trees, f1 = [], []
     while len(trees) < rounds:
         unstored = trees[len(trees) - len(trees) % ROUNDS_PER_CHECKPOINT :]
@@ -90,38 +93,30 @@ def _bin(value: Column, edges: Column) -> Column:
     return F.size(F.filter(edges, lambda edge: value > edge))
 
 
-def _no_scores(classes: int) -> Column:
-    return F.struct(F.lit(0).alias("leaf"), constant([0.0] * classes, "array<double>").alias("scores"))
-
-
-def _through_trees(reached: Column, trees: Sequence[Tree], features: Column) -> Column:
-    """Apply trees in turn. A ``leaf`` is numbered by the last ``DEPTH`` answers, and ``scores`` sum the leaves."""
-
-    def apply(so_far: Column, tree: Column) -> Column:
-        leaf = (2 * so_far["leaf"] + (features[tree["feature"]] > tree["threshold"]).cast("int")) % 2**DEPTH
-        scores = F.zip_with(so_far["scores"], tree["leaves"][leaf], lambda score, value: score + value)
-        return F.struct(leaf.alias("leaf"), scores.alias("scores"))
-
-    layout = "array<struct<feature int, threshold double, leaves array<array<double>>>>"
-    start = reached.cast("struct<leaf int, scores array<double>>")
-    return F.aggregate(constant([tree._asdict() for tree in trees], layout), start, apply)
+def _unscored(rows: DataFrame, classes: int) -> DataFrame:
+    return rows.withColumn("reached", constant({"leaf": 0, "scores": [0.0] * classes}, _REACHED))
 
 
 def _advanced(rows: DataFrame, trees: Sequence[Tree]) -> DataFrame:
-    return rows.withColumn("reached", _through_trees(F.col("reached"), trees, F.col("features")))
+    """Apply trees in turn to ``reached``: its ``leaf`` is the last ``DEPTH`` answers, its ``scores`` sum the leaves."""
+    leaf = f"(2 * so_far.leaf + int(features[tree.feature] > tree.threshold)) % {2**DEPTH}"
+    scores = f"zip_with(so_far.scores, tree.leaves[{leaf}], (score, value) -> score + value)"
+    reached = F.expr(f"aggregate(trees, reached, (so_far, tree) -> struct({leaf} AS leaf, {scores} AS scores))")
+    with_trees = rows.withColumn("trees", constant([tree._asdict() for tree in trees], _TREES))
+    return with_trees.withColumn("reached", reached).drop("trees")
 
 
 def _aggregate(rows: DataFrame, classes: int, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Gradients and curvatures by old leaf, feature and bin, and the confusion matrix of the held-back rows."""
-    probability, label, weight = F.col("probability"), F.col("label"), F.col("weight")
-    gradients = [weight * (probability[one] - (label == one).cast("int")) for one in range(classes)]
-    curvatures = [weight * probability[one] * (1 - probability[one]) for one in range(classes)]
+    terms = {f"gradient_{k}": f"weight * (p[{k}] - int(label = {k}))" for k in range(classes)}
+    terms |= {f"curvature_{k}": f"weight * p[{k}] * (1 - p[{k}])" for k in range(classes)}
     # A held-back row counts in a leaf of its own, where the bin is its cell of the confusion matrix.
-    leaf = F.when(F.col("held_back"), _HELD_BACK).otherwise(F.col("reached.leaf") % 2 ** (DEPTH - 1))
-    bins = F.when(F.col("held_back"), F.array(classes * label + likeliest_class(probability))).otherwise(F.col("bins"))
-    terms = {f"term_{place}": term for place, term in enumerate(gradients + curvatures)}
-    scored = rows.withColumn("probability", softmax(F.col("reached.scores"))).withColumns(terms)
-    entries = scored.select(leaf.alias("leaf"), *terms, F.posexplode_outer(bins).alias("feature", "bin"))
+    cell = f"{classes} * label + int(array_position(p, array_max(p))) - 1"
+    entries = rows.withColumn("p", softmax("reached.scores")).selectExpr(
+        f"IF(held_back, {_HELD_BACK}, reached.leaf % {2 ** (DEPTH - 1)}) AS leaf",
+        *(f"{term} AS {name}" for name, term in terms.items()),
+        f"posexplode_outer(IF(held_back, array({cell}), bins)) AS (feature, bin)",
+    )
     cells = entries.groupBy("leaf", "feature", "bin").agg(F.count("*"), *map(F.sum, terms))
 
     leaves, features, bin_numbers, counts, *sums = (column.to_numpy() for column in cells.toArrow().columns)
