@@ -152,7 +152,7 @@ def test_refresh_writes_only_affected_rows_and_can_be_repeated(spark, small_dir,
     for _ in range(2):
         table = refresh_features(matches.where(F.col("match_id") == late), path)
         assert_same_rows(table.drop("change"), sql_rows(small_dir, FEATURE_TABLE))
-    (changes,) = tmp_path.glob("*-changes")
-    assert_same_rows(spark.read.parquet(str(changes)), table.where("change != 'unchanged'"))
+    _, changes = sorted(tmp_path.glob("*-changes-*"))
+    assert_same_rows(spark.read.parquet(str(changes)).drop("_bucket"), table.where("change != 'unchanged'"))
     assert table.where("change = 'inserted'").select("match_id").collect() == [(late,)]
     assert 0 < table.where("change = 'updated'").count() < 100
