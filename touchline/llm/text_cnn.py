@@ -137,13 +137,20 @@ def train(texts: list[np.ndarray], is_positive: np.ndarray, seed: int = 0) -> Te
 
 def _text_counts(texts: list[np.ndarray], is_positive: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The buckets that get a vector, and in how many positive and negative texts each is. The last is for the rest."""
-    distinct = [np.unique(hashes) for hashes in texts]
-    buckets, totals = np.unique(np.concatenate(distinct), return_counts=True)
-    buckets, totals = np.append(buckets[totals >= MIN_TEXTS], BUCKETS), np.append(totals[totals >= MIN_TEXTS], 0)
-    of_positives = np.concatenate([hashes for hashes, label in zip(distinct, is_positive) if label])
-    positives = np.bincount(_rows_of(buckets, of_positives), minlength=len(buckets))
-    positives[-1] = 0
-    return buckets, positives, totals - positives
+
+    def counted(label: bool) -> tuple[np.ndarray, np.ndarray]:
+        seen = np.concatenate([np.unique(hashes) for hashes, own in zip(texts, is_positive) if own == label])
+        seen.sort()
+        ends = np.flatnonzero(np.append(seen[1:] != seen[:-1], len(seen) > 0))
+        return seen[ends], np.diff(ends, prepend=-1)
+
+    by_class = [counted(True), counted(False)]
+    buckets = np.union1d(*(found for found, _ in by_class))
+    counts = np.zeros((2, len(buckets)), dtype=np.int32)
+    for of_class, (found, n_texts) in zip(counts, by_class):
+        of_class[np.searchsorted(buckets, found)] = n_texts
+    is_common = counts.sum(axis=0) >= MIN_TEXTS
+    return np.append(buckets[is_common], np.int32(BUCKETS)), *np.pad(counts[:, is_common], [(0, 0), (0, 1)])
 
 
 def _evidence(positives: np.ndarray, negatives: np.ndarray, prior: float, z: float = 2.0) -> np.ndarray:

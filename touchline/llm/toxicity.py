@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm import text_cnn
-from touchline.llm.batches import Measure, append_measures, keep_where, slices, text_of
+from touchline.llm.batches import Measure, append_measures, keep_where, text_of
 from touchline.llm.chunks import ByChunk
 from touchline.scaling.joins import broadcast_if_small, look_up
 from touchline.scaling.scratch import materialize
@@ -116,7 +116,11 @@ def _sample(labelled: DataFrame, max_documents: int, max_bytes: int) -> DataFram
 
 
 def _train(sample: DataFrame) -> text_cnn.TextCnn:
-    table = sample.toArrow().sort_by("ticket")
-    hash_words = ByChunk(text_cnn.word_hashes)
-    texts = [one.values.to_numpy() for some in slices(table.to_batches(), "text") for one in hash_words(some["text"])]
-    return text_cnn.train(texts, table["toxic"].to_numpy().astype(bool))
+    def prepare() -> Measure:
+        hash_words = ByChunk(text_cnn.word_hashes)
+        return lambda texts: [[hashes.values.to_numpy().tobytes() for hashes in hash_words(texts)]]
+
+    table = append_measures(sample, F.col("text"), prepare, "hashes binary").drop("text").toArrow()
+    order = np.argsort(table["ticket"].to_numpy())
+    texts = [np.frombuffer(table["hashes"][place].as_buffer(), np.int32) for place in order]
+    return text_cnn.train(texts, table["toxic"].to_numpy().astype(bool)[order])
