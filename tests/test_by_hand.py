@@ -225,7 +225,7 @@ def test_lineups(spark, folder):
 
 
 def test_team_names_are_unified_once_and_for_all(spark, tmp_path):
-    pairings = [("São Rio", "São Rio"), ("SÃO  rio ", "Sao Rio"), ("São Rio", None), ("fc", "FC"), (" ", "")]
+    pairings = [("São Rio", "São Rio"), ("SÃO\u00a0 rio ", "Sao Rio"), ("Sa\u0303o Rio", None), ("fc", "FC"), (" ", "")]
     matches = build.table(spark, "match_history", [match(n, day(n), *teams) for n, teams in enumerate(pairings)])
     unified = unify_team_names(matches, str(tmp_path / "once"))
     assert_rows(
