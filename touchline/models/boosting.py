@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from touchline.functions.columns import constant
 from touchline.functions.outcomes import softmax
 from touchline.scaling.scratch import ScratchTable
+from touchline.session import session_settings
 
 ROUNDS = 1_000
 LEARNING_RATE = 0.02
@@ -27,6 +28,8 @@ LEAF_PENALTY = 10.0
 PATIENCE = 50
 # After this many rounds the rows' scores are stored, so that no pass has to apply more trees than that.
 ROUNDS_PER_CHECKPOINT = 10
+# The histogram has a fixed size, so one task adds up what this many cores have counted.
+CORES_PER_SUM = 4
 
 _HELD_BACK = -1
 _REACHED = "struct<leaf int, scores array<double>>"
@@ -119,7 +122,9 @@ def _aggregate(rows: DataFrame, classes: int, width: int) -> tuple[np.ndarray, n
     )
     cells = entries.groupBy("leaf", "feature", "bin").agg(F.count("*"), *map(F.sum, terms))
 
-    leaves, features, bin_numbers, counts, *sums = (column.to_numpy() for column in cells.toArrow().columns)
+    summing_tasks = 1 + rows.sparkSession.sparkContext.defaultParallelism // CORES_PER_SUM
+    with session_settings(rows.sparkSession, {"spark.sql.shuffle.partitions": str(summing_tasks)}):
+        leaves, features, bin_numbers, counts, *sums = (column.to_numpy() for column in cells.toArrow().columns)
     trains, sums = leaves != _HELD_BACK, np.transpose(sums).reshape(-1, 2, classes)
     histogram = np.zeros((2 ** (DEPTH - 1), width, BINS, 2, classes))
     histogram[leaves[trains], features[trains], bin_numbers[trains]] = sums[trains]
