@@ -63,13 +63,21 @@ def test_pages_come_back_whole_and_filters_reach_the_source(spark, tmp_path, cap
     assert sum(gzip.decompress(file.read_bytes()).count(BIG.encode()) for file in tmp_path.iterdir()) == 2
 
     wanted = (F.col("record_type") == "revisit") & F.col("target_uri").endswith("/1") & (F.col("http_status") == 200)
-    records = warc.read_records(spark, str(tmp_path))
-    revisit = records.where(wanted)
+    revisit = warc.read_records(spark, str(tmp_path), where=wanted)
     assert [row.payload_digest for row in revisit.collect()] == [hashlib.sha1(BIG.encode()).hexdigest()]
     revisit.explain()
-    (left_to_spark,) = (line for line in capsys.readouterr().out.splitlines() if " Filter " in line)
+    left_to_spark = "".join(line for line in capsys.readouterr().out.splitlines() if " Filter " in line)
     assert "http_status" in left_to_spark and "record_type" not in left_to_spark and "target_uri" not in left_to_spark
-    assert records.count() == len(rows)
+    assert warc.read_records(spark, str(tmp_path)).count() == len(rows)
+
+
+def test_records_can_be_scanned_twice_under_different_filters(spark, tmp_path):
+    (tmp_path / "a.warc").write_bytes(b"".join(FOREIGN))
+    records = warc.read_records(spark, str(tmp_path), where="content_length > 0")
+    requests, responses = (records.where(F.col("record_type") == kind) for kind in ("request", "response"))
+    assert sorted(row.record_type for row in requests.union(responses).collect()) == ["request", "response", "response"]
+    assert requests.select("target_uri").join(responses, "target_uri").count() == 1
+    assert records.count() == len(FOREIGN)
 
 
 def test_no_pages_give_no_files(spark, tmp_path):

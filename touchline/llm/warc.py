@@ -24,17 +24,18 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(WarcDataSource)
 
 
-def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
+def read_records(spark: SparkSession, path: str, payloads: bool = True, where: Column | str = "true") -> DataFrame:
     """The records of an archive, or of a folder of them, in partitions of the session's size for files.
 
-    Spark 4.1 keeps only the filters last pushed into a loaded Python source. So a query that reads the archives
-    twice under different filters, as in a join or a union, has to call this twice.
+    What ``where`` asks of header columns is pushed into the source, which decodes no block of another record. Filters
+    put on the result later are left to Spark: version 4.1 gives all scans of a loaded Python source the filters that
+    were pushed last, so a join or a union of the result with itself would otherwise lose rows.
     """
     register(spark)
     partition_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     reader = spark.read.format("warc").options(payloads=payloads, partitionBytes=partition_bytes)
-    # This filter always holds. It makes every query push its own filters, instead of inheriting an earlier query's.
-    return reader.load(qualified_path(spark, path)).where(F.col("file").isNotNull())
+    # The second condition always holds, but Spark takes it for random and so moves no later filter below it.
+    return reader.load(qualified_path(spark, path)).where(where).where(F.spark_partition_id() >= 0)
 
 
 def page_records(pages: DataFrame, fetched_at: datetime, min_revisit_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
@@ -93,7 +94,7 @@ def read_pages(spark: SparkSession, folder: str, **of_payload: Column) -> DataFr
     page = [F.col("headers")[PAGE_ID_HEADER.lower()].cast("bigint").alias("page_id"), F.col("target_uri").alias("url")]
 
     def records(record_type: str, payloads: bool) -> DataFrame:
-        return read_records(spark, folder, payloads).where(F.col("record_type") == record_type)
+        return read_records(spark, folder, payloads, where=F.col("record_type") == record_type)
 
     values = [value.alias(name) for name, value in of_payload.items()]
     responses = materialize(records("response", payloads=True).select(*page, "record_type", "record_id", *values))
