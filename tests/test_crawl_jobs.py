@@ -2,7 +2,6 @@
 
 import io
 import threading
-import urllib.error
 import urllib.request
 import urllib.response
 from email.message import Message
@@ -147,19 +146,54 @@ def test_hosts_that_share_a_task_do_not_wait_for_each_other():
     assert next(fetcher.fetch_in_turn([queue]))["html"] == queue["url"]
 
 
-def test_http_failures_become_statuses(monkeypatch):
-    def answer(request, timeout):
-        if request.full_url.endswith("/s%C3%A3o?a=%41"):
-            return urllib.response.addinfourl(io.BytesIO("Olá".encode()), Message(), request.full_url, 200)
-        if request.full_url.endswith("/gone"):
-            raise urllib.error.HTTPError(request.full_url, 410, "Gone", Message(), None)
-        if request.full_url.endswith("/busy"):
-            raise urllib.error.HTTPError(request.full_url, 503, "Busy", Message(), io.BytesIO(b"Try again later"))
-        raise TimeoutError
+@pytest.fixture
+def web(monkeypatch):
+    """Made-up answers by path, each a status, a body and headers, in place of the network. Other paths time out."""
+    answers = {}
 
-    monkeypatch.setattr(urllib.request, "urlopen", answer)
+    def send(handler, connection, request, **settings):
+        if (path := request.full_url.removeprefix(build.SITE)) not in answers:
+            raise TimeoutError
+        status, body, fields = answers[path]
+        headers = Message()
+        for name, value in fields.items():
+            headers[name] = value
+        return urllib.response.addinfourl(io.BytesIO(body), headers, request.full_url, status)
+
+    monkeypatch.setattr(urllib.request.AbstractHTTPHandler, "do_open", send)
+    return answers
+
+
+def test_http_failures_become_statuses(web):
+    web["/s%C3%A3o?a=%41"] = 200, "Olá".encode(), {}
+    web["/gone"] = 410, b"", {}
+    web["/busy"] = 503, b"Try again later", {}
     assert http_get(f"{build.SITE}/são?a=%41", 10) == (200, "Olá")
     assert http_get(f"{build.SITE}/gone", 10) == (410, None)
     assert http_get(f"{build.SITE}/busy", 10) == (503, "Try again later")
     assert http_get(f"{build.SITE}/slow", 10) == (500, None)
     assert http_get("file:///são?a=%41", 10) == (500, None)
+
+
+def test_thirty_redirects_are_followed_and_no_more(web):
+    web |= {f"/{hops}": ((301, 302, 303, 307, 308)[hops % 5], b"", {"Location": f"{hops - 1}"}) for hops in range(32)}
+    web["/0"] = 200, b"arrived", {"Location": "31"}
+    assert http_get(f"{build.SITE}/30", 10) == (200, "arrived")
+    assert http_get(f"{build.SITE}/31", 10) == (500, None)
+
+
+def test_redirects_that_lead_nowhere(web, tmp_path):
+    (tmp_path / "local").write_text("not on the web")
+    web["/circle"] = 302, b"", {"Location": f"{build.SITE}/circle"}
+    web["/to-file"] = 302, b"", {"Location": (tmp_path / "local").as_uri()}
+    web["/no-location"] = 301, b"Moved", {}
+    assert http_get(f"{build.SITE}/circle", 10) == http_get(f"{build.SITE}/to-file", 10) == (500, None)
+    assert http_get(f"{build.SITE}/no-location", 10) == (301, "Moved")
+
+
+def test_locations_and_bodies_beyond_ascii(web):
+    web["/old"] = 301, b"", {"Location": "são".encode().decode("latin-1")}
+    web["/s%C3%A3o"] = 203, "Olá".encode("latin-1"), {"Content-Type": "text/html; charset=iso-8859-1"}
+    web["/unknown"] = 200, "Olá".encode(), {"Content-Type": "text/html; charset=none-such"}
+    assert http_get(f"{build.SITE}/old", 10) == (203, "Olá")
+    assert http_get(f"{build.SITE}/unknown", 10) == (200, "Olá")

@@ -3,7 +3,6 @@
 import http.client
 import random
 import time
-import urllib.error
 import urllib.parse
 import urllib.request
 from collections import defaultdict
@@ -25,28 +24,56 @@ from touchline.schemas import FETCH_LOG
 NO_ANSWER = 500
 HEADERS = {"User-Agent": "touchline", "Accept": "text/html"}
 PAGES_PER_BATCH = 100
+MAX_REDIRECTS = 30
 
-_FAILURES = (OSError, ValueError, LookupError, http.client.HTTPException)
+_REDIRECT_STATUSES = (301, 302, 303, 307, 308)
+_URL_PUNCTUATION = "%:/?#[]@!$&'()*+,;="
+_FAILURES = (OSError, ValueError, http.client.HTTPException)
 
 
 def http_get(url: str, timeout: float) -> tuple[int, str | None]:
-    """Fetch one page, following redirects. An error gives its status and its body, and never an exception."""
-    if not url.lower().startswith(("http://", "https://")):
-        return NO_ANSWER, None
-    try:
-        request = urllib.request.Request(urllib.parse.quote(url, safe="%:/?#[]@!$&'()*+,;="), headers=HEADERS)
-        return _read(urllib.request.urlopen(request, timeout=timeout))
-    except urllib.error.HTTPError as refusal:
-        with suppress(*_FAILURES):
-            return refusal.code, _read(refusal)[1] or None
-        return refusal.code, None
-    except _FAILURES:
-        return NO_ANSWER, None
-
-
-def _read(answer: http.client.HTTPResponse | urllib.error.HTTPError) -> tuple[int, str]:
-    with answer:
-        return answer.status, answer.read().decode(answer.headers.get_content_charset("utf-8"), "replace")
+    """Fetch one page. An error gives its status and its body, and never an exception.
+
+    Up to ``MAX_REDIRECTS`` redirects are followed, with the cookies set on the way. A longer chain, a circle and an
+    address outside the web count as no answer. A redirect that names no location is itself the answer.
+    """
+    opener = urllib.request.build_opener(_EveryAnswer, urllib.request.HTTPCookieProcessor)
+    with suppress(*_FAILURES):
+        url = urllib.parse.quote(url, _URL_PUNCTUATION)
+        for _ in range(1 + MAX_REDIRECTS):
+            if not url.lower().startswith(("http://", "https://")):
+                break
+            with opener.open(urllib.request.Request(url, headers=HEADERS), timeout=timeout) as answer:
+                location = answer.headers["Location"]
+                if answer.status not in _REDIRECT_STATUSES or not location:
+                    return answer.status, _text(answer) if answer.status < 300 else _error_text(answer)
+            # Headers are read as Latin-1, so that encoding gives back the bytes that the site sent.
+            url = urllib.parse.urljoin(url, urllib.parse.quote(location, _URL_PUNCTUATION, "latin-1"))
+    return NO_ANSWER, None
+
+
+class _EveryAnswer(urllib.request.HTTPErrorProcessor):
+    """Hands errors and redirects to the caller like any other answer."""
+
+    def http_response(self, request: urllib.request.Request, response: http.client.HTTPResponse):
+        return response
+
+    https_response = http_response
+
+
+def _text(answer: http.client.HTTPResponse) -> str:
+    """The body in its declared character set, or in UTF-8 if that is missing or unknown."""
+    content = answer.read()
+    with suppress(LookupError):
+        return content.decode(answer.headers.get_content_charset("utf-8"), "replace")
+    return content.decode(errors="replace")
+
+
+def _error_text(answer: http.client.HTTPResponse) -> str | None:
+    """The body of an error, if it has one that can be read. Its status is worth logging either way."""
+    with suppress(*_FAILURES):
+        return _text(answer) or None
+    return None
 
 
 @dataclass(frozen=True)
