@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import io
+import random
 
 import pyarrow as pa
 import pytest
@@ -42,10 +43,24 @@ FOREIGN = [
 ]
 
 
-def read(path, *filters):
-    reader = WarcReader(str(path), RECORDS.names, True, 2**20)
+def read_partitions(path, *filters, partition_bytes=2**20):
+    reader = WarcReader(str(path), RECORDS.names, True, partition_bytes)
     assert list(reader.pushFilters(list(filters))) == []
-    return [row for part in reader.partitions() for batch in reader.read(part) for row in batch.to_pylist()]
+    return [[row for batch in reader.read(part) for row in batch.to_pylist()] for part in reader.partitions()]
+
+
+def read(path, *filters):
+    return sum(read_partitions(path, *filters), [])
+
+
+def archive_of(payloads, layout):
+    records = [f"WARC/1.0\r\nContent-Length: {len(one)}\r\n\r\n".encode() + one + b"\r\n\r\n" for one in payloads]
+    return {
+        "own": b"".join(encode_record({}, payload) for payload in payloads),
+        "a member each": b"".join(gzip.compress(record, compresslevel=0) for record in records),
+        "one member": gzip.compress(b"".join(records)),
+        "plain": b"".join(records),
+    }[layout]
 
 
 def test_the_query_equals_its_sql(spark, small_dir, tmp_path):
@@ -120,6 +135,51 @@ def test_filters_treat_nulls_as_sql_does_and_spare_other_blocks(tmp_path, monkey
     assert len(decoded) == len(statuses)
 
 
+@pytest.mark.parametrize("layout", ["own", "a member each", "one member", "plain"])
+@pytest.mark.parametrize("partition_bytes", [4_099, 100_000])
+def test_a_large_archive_is_divided_between_records(tmp_path, layout, partition_bytes):
+    dice = random.Random(0)
+    payloads = [dice.randbytes(dice.randrange(3_000)) for _ in range(100)]
+    # Crawled archives, short and long, whose own records must not be taken for those of the outer one.
+    inner = [archive_of(payloads[:count], "own") for count in (100, 5)]
+    payloads = [*payloads[:50], *inner, *payloads[50:], *inner]
+    (tmp_path / "a.warc.gz").write_bytes(archive_of(payloads, layout))
+    partitions = read_partitions(tmp_path, partition_bytes=partition_bytes)
+    assert [row["payload"] for rows in partitions for row in rows] == payloads
+    assert (sum(map(bool, partitions)) > 2) == (layout in ("own", "a member each"))
+
+
+def test_no_place_of_a_cut_loses_or_repeats_a_record(tmp_path):
+    payloads = [b"first", b"", b"third"]
+    size = (tmp_path / "a.warc.gz").write_bytes(archive_of(payloads, "own"))
+    for partition_bytes in range(1, size + 2):
+        partitions = read_partitions(tmp_path, partition_bytes=partition_bytes)
+        assert [row["payload"] for rows in partitions for row in rows] == payloads
+
+
+@pytest.mark.parametrize("layout", ["own", "a member each"])
+def test_damage_at_a_cut_is_reported(tmp_path, layout):
+    content = bytearray(archive_of([random.Random(number).randbytes(900) for number in range(200)], layout))
+    # Damaged on purpose, on both sides of the end of the first partition.
+    content[49_000:52_000] = bytes([7]) * 3_000
+    (tmp_path / "a.warc.gz").write_bytes(content)
+    with pytest.raises(ValueError, match="can't be read"):
+        read_partitions(tmp_path, partition_bytes=50_000)
+
+
+def test_files_that_a_filter_rules_out_are_not_opened(tmp_path):
+    (tmp_path / "a.warc").write_bytes(b"".join(FOREIGN))
+    (tmp_path / "b.warc").write_bytes(b"no archive")
+    assert len(read(tmp_path, api.Not(api.StringEndsWith(("file",), "b.warc")))) == len(FOREIGN)
+
+
+def test_a_malformed_digest_is_passed_on(tmp_path):
+    digests = ["sha1:" + "0" * 32, "md5:" + "z" * 36]
+    writer = WarcWriter(str(tmp_path), file_bytes=2**20)
+    writer.commit([writer.write(iter(pa.table({"payload_digest": digests}).to_batches()))])
+    assert [row["payload_digest"] for row in read(tmp_path)] == ["0" * 32, digests[1]]
+
+
 def test_an_unwanted_block_is_not_even_inflated():
     # The end of the first block is damaged on purpose.
     damaged = bytearray(encode_record({"WARC-Type": "resource"}, prose(1, 20_000).encode()))

@@ -2,6 +2,7 @@
 
 import gzip
 import io
+import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator, Mapping
@@ -13,9 +14,14 @@ _GZIP_MAGIC = b"\x1f\x8b"
 # A gzip header with one extra field, "sl", that gives the member's stored and plain lengths. Other readers ignore it.
 _MEMBER_HEADER = "<4sIBBH2sHII"
 _MEMBER_HEADER_BYTES = struct.calcsize(_MEMBER_HEADER)
-_WITH_EXTRA_FIELD = _GZIP_MAGIC + b"\x08\x04"
+_MEMBER_OPENING = _GZIP_MAGIC + b"\x08"
+_WITH_EXTRA_FIELD = _MEMBER_OPENING + b"\x04"
 _HEADER_READ_BYTES = 512
 _MAX_HEADER_LINE_BYTES = 2**24
+_VERSION_PREFIX = b"WARC/"
+_SEARCH_BYTES = 2**20
+# Deflate keeps at most this many bytes in a row as they are, so an archive inside a payload is never intact for longer.
+_STORED_BLOCK_BYTES = 2**16
 
 
 class Record(NamedTuple):
@@ -46,15 +52,27 @@ def scan_records(file: BinaryIO) -> Iterator[Record]:
         size = _stated_size(file, start, end)
         file.seek(start)
         if size is None:
-            is_gzipped = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
-            file.seek(start)
-            yield from _consecutive_records(gzip.GzipFile(fileobj=file, mode="rb") if is_gzipped else file)
+            yield from _consecutive_records(gzip.GzipFile(fileobj=file, mode="rb") if _is_gzipped(file) else file)
             return
         if record := _next_record(io.BufferedReader(_Member(file), _HEADER_READ_BYTES)):
             yield record
         start += size
 
 
+def section(file: BinaryIO, start: int, stop: int) -> io.RawIOBase:
+    """The records of an archive that begin from byte ``start`` up to ``stop``, as an archive of their own.
+
+    Adjoining sections hold every record once, wherever they are cut. Only an archive with a gzip member for each
+    record can be divided; any other lies whole in its first section.
+    """
+    end = file.seek(0, io.SEEK_END)
+    file.seek(0)
+    if not _is_gzipped(file):
+        return _Window(file, 0, 0 if start else end)
+    first = _next_member(file, start, stop, end) if start else 0
+    return _Window(file, first, first if first == stop else _next_member(file, stop, end, end))
+
+
 def split_http(block: bytes) -> tuple[int | None, bytes]:
     """The status of an HTTP message, null for a request, and its body with any chunking undone."""
     head, _, body = block.partition(b"\r\n\r\n")
@@ -77,6 +95,39 @@ def _unchunked(body: bytes) -> bytes:
     return b"".join(chunks)
 
 
+def _is_gzipped(file: BinaryIO) -> bool:
+    """Tell whether a gzip member begins at the file's position, which stays as it is."""
+    opening = file.read(len(_GZIP_MAGIC))
+    file.seek(-len(opening), io.SEEK_CUR)
+    return opening == _GZIP_MAGIC
+
+
+def _next_member(file: BinaryIO, start: int, stop: int, end: int) -> int:
+    """The first place from ``start`` on where a record's gzip member begins, or ``stop`` if there is none before it."""
+    for offset in range(start, stop, _SEARCH_BYTES):
+        file.seek(offset)
+        stretch = file.read(min(_SEARCH_BYTES, stop - offset) + len(_MEMBER_OPENING) - 1)
+        for opening in re.finditer(_MEMBER_OPENING, stretch):
+            if _records_follow(file, offset + opening.start(), end):
+                return offset + opening.start()
+    return stop
+
+
+def _records_follow(file: BinaryIO, start: int, end: int) -> bool:
+    """Tell whether intact members, each opening a record, reach from ``start`` to the end or past a stored block."""
+    position = start
+    while position < min(start + _STORED_BLOCK_BYTES, end):
+        file.seek(position)
+        plain = io.BufferedReader(_Member(file), _HEADER_READ_BYTES)
+        try:
+            if plain.read(len(_VERSION_PREFIX)) != _VERSION_PREFIX:
+                return False
+            position = plain.raw.find_end()
+        except (EOFError, zlib.error):
+            return False
+    return True
+
+
 def _stated_size(file: BinaryIO, start: int, end: int) -> int | None:
     """The length that the gzip member at ``start`` states, provided that the file or another member ends there."""
     file.seek(start)
@@ -104,7 +155,7 @@ def _next_record(stream: BinaryIO) -> Record | None:
     version = next((line for line in lines if line.strip()), None)
     if version is None:
         return None
-    if not version.startswith(b"WARC/"):
+    if not version.startswith(_VERSION_PREFIX):
         raise ValueError(f"A record begins with {version[:20]!r}")
     headers, name = {}, ""
     for line in lines:
@@ -146,3 +197,35 @@ class _Member(io.RawIOBase):
                 raise EOFError("The archive ends within a record")
         buffer[: len(plain)] = plain
         return len(plain)
+
+    def find_end(self) -> int:
+        """Inflate what is left without keeping it, and return the place in the file where the member ends."""
+        while self.read(_STORED_BLOCK_BYTES):
+            pass
+        return self._file.tell() - len(self._inflater.unused_data)
+
+
+class _Window(io.RawIOBase):
+    """The bytes of a file from ``start`` up to ``stop``, as a file of their own."""
+
+    def __init__(self, file: BinaryIO, start: int, stop: int):
+        self._file, self._start, self._size, self._position = file, start, stop - start, 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._position = offset + {io.SEEK_SET: 0, io.SEEK_CUR: self._position, io.SEEK_END: self._size}[whence]
+        return self._position
+
+    def readinto(self, buffer: memoryview) -> int:
+        if self._position >= self._size:
+            return 0
+        self._file.seek(self._start + self._position)
+        content = self._file.read(min(len(buffer), self._size - self._position))
+        buffer[: len(content)] = content
+        self._position += len(content)
+        return len(content)

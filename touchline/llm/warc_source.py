@@ -1,8 +1,9 @@
 """The Spark data source ``warc``, which reads and writes web archives.
 
-Reading plans partitions of whole files, takes over the filters on header columns, and tests them on each record's
-headers before touching its block. Options: ``payloads`` (true; false leaves ``payload`` and ``http_status`` null
-and decodes no block at all) and ``partitionBytes`` (128 MiB; smaller files share a partition).
+Reading plans partitions of files, takes over the filters on header columns, and tests them on each record's headers
+before touching its block. Files that a filter on ``file`` rules out are never opened. Options: ``payloads`` (true;
+false leaves ``payload`` and ``http_status`` null and decodes no block at all) and ``partitionBytes`` (128 MiB; smaller
+files share a partition, and larger gzipped ones are divided between records).
 
 Writing adds gzipped files to a folder. Option: ``fileBytes`` (1 GiB; a task then begins another file).
 """
@@ -10,11 +11,13 @@ Writing adds gzipped files to a folder. Option: ``fileBytes`` (1 GiB; a task the
 import base64
 import io
 import operator
+import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -22,7 +25,7 @@ from pyspark.sql import datasource as api
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from touchline.llm.warc_format import Record, encode_record, scan_records, split_http
+from touchline.llm.warc_format import Record, encode_record, scan_records, section, split_http
 from touchline.sources.files import arrow_path
 
 PARTITION_BYTES = 128 * 2**20
@@ -46,7 +49,7 @@ RECORDS = pa.schema(
     | {"http_status": pa.int32(), "payload": pa.binary()}
 )
 
-_FILTERABLE = {(name,) for name in ("file", "content_length", *HEADER_NAMES)}
+_FILTERABLE = {"file", "content_length", *HEADER_NAMES}
 _COMPARISONS = {
     api.EqualTo: operator.eq,
     api.GreaterThan: operator.gt,
@@ -62,6 +65,19 @@ _NULL_TESTS = (api.IsNull, api.IsNotNull, api.EqualNullSafe)
 _BATCH_BYTES = 4 * 2**20
 _BYTES_PER_ROW = 1_024
 _BUFFER_BYTES = 2**20
+_BASE32_SHA1, _HEX_SHA1 = (re.compile(digits, re.IGNORECASE | re.ASCII) for digits in ("[a-z2-7]{32}", "[0-9a-f]{40}"))
+
+
+class Stretch(NamedTuple):
+    """The records of a file that begin from byte ``start`` up to ``stop``."""
+
+    path: str
+    start: int
+    stop: int
+
+    @property
+    def size(self) -> int:
+        return self.stop - self.start
 
 
 class WarcDataSource(api.DataSource):
@@ -95,19 +111,19 @@ class WarcReader(api.DataSourceReader):
         self._filters = []
 
     def pushFilters(self, filters: list[api.Filter]) -> Iterable[api.Filter]:
-        self._filters = [one for one in filters if _is_on_headers(one)]
-        return [one for one in filters if not _is_on_headers(one)]
+        self._filters = [one for one in filters if _column_of(one) in _FILTERABLE]
+        return [one for one in filters if _column_of(one) not in _FILTERABLE]
 
     def partitions(self) -> list[api.InputPartition]:
-        """Fill partitions with whole files, the largest first. An empty folder gives one partition without files."""
+        """Fill partitions with stretches of files, the largest first. No files give one empty partition."""
         groups, room = [], 0
-        for file in sorted(self._files(), key=lambda file: (-file.size, file.path)):
-            if not groups or file.size > room:
+        for stretch in sorted(self._stretches(), key=lambda stretch: (-stretch.size, stretch)):
+            if not groups or stretch.size > room:
                 groups.append([])
                 room = self._partition_bytes
-            groups[-1].append(file.path)
-            room -= file.size
-        return [api.InputPartition(files) for files in groups or [[]]]
+            groups[-1].append(stretch)
+            room -= stretch.size
+        return [api.InputPartition(stretches) for stretches in groups or [[]]]
 
     def read(self, partition: api.InputPartition) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(map(self._rows, partition.value))
@@ -121,10 +137,19 @@ class WarcReader(api.DataSourceReader):
         below = file_system.get_file_info(fs.FileSelector(path, recursive=True))
         return [file for file in below if file.is_file and file.base_name.endswith((".warc", ".warc.gz"))]
 
-    def _rows(self, path: str) -> Iterator[dict]:
-        with io.BufferedReader(arrow_path(self._path)[0].open_input_file(path), _BUFFER_BYTES) as file:
+    def _stretches(self) -> Iterator[Stretch]:
+        on_file = [one for one in self._filters if _column_of(one) == "file"]
+        for file in self._files():
+            if all(_holds(one, {"file": file.path}) for one in on_file):
+                step = self._partition_bytes if file.path.endswith(".gz") else max(file.size, 1)
+                yield from (Stretch(file.path, at, min(at + step, file.size)) for at in range(0, file.size, step))
+
+    def _rows(self, stretch: Stretch) -> Iterator[dict]:
+        path, start, stop = stretch
+        with arrow_path(self._path)[0].open_input_file(path) as raw:
             try:
-                for record in scan_records(file):
+                archive = section(io.BufferedReader(raw, _BUFFER_BYTES), start, stop)
+                for record in scan_records(io.BufferedReader(archive, _BUFFER_BYTES)):
                     row = _header_columns(record) | {"file": path}
                     if all(_holds(one, row) for one in self._filters):
                         yield row | _block_columns(record) if self._with_payloads else row
@@ -188,10 +213,11 @@ def _up_to(limit: int, items: Iterator, size: Callable[[object], int]) -> Iterat
     return map(run, items)
 
 
-def _is_on_headers(condition: api.Filter) -> bool:
+def _column_of(condition: api.Filter) -> str | None:
+    """The column that a filter tests, if it is of a kind that :func:`_holds` knows."""
     if isinstance(condition, api.Not):
-        return _is_on_headers(condition.child)
-    return isinstance(condition, (*_COMPARISONS, *_NULL_TESTS)) and condition.attribute in _FILTERABLE
+        return _column_of(condition.child)
+    return ".".join(condition.attribute) if isinstance(condition, (*_COMPARISONS, *_NULL_TESTS)) else None
 
 
 def _holds(condition: api.Filter, row: dict) -> bool | None:
@@ -211,7 +237,8 @@ def _header_columns(record: Record) -> dict:
     row = {column: record.headers.get(name.lower()) for column, name in HEADER_NAMES.items()}
     algorithm, _, digest = (row["payload_digest"] or "").partition(":")
     if algorithm.lower() == "sha1":
-        row["payload_digest"] = base64.b32decode(digest, casefold=True).hex() if len(digest) == 32 else digest.lower()
+        is_base32 = _BASE32_SHA1.fullmatch(digest)
+        row["payload_digest"] = base64.b32decode(digest, casefold=True).hex() if is_base32 else digest.lower()
     return row | {"content_length": int(record.headers["content-length"]), "headers": record.headers}
 
 
@@ -223,7 +250,7 @@ def _block_columns(record: Record) -> dict:
 
 def _encoded(row: dict) -> bytes:
     payload, status = row.get("payload") or b"", row.get("http_status")
-    if len(digest := row.get("payload_digest") or "") == 40:
+    if _HEX_SHA1.fullmatch(digest := row.get("payload_digest") or ""):
         row["payload_digest"] = "sha1:" + base64.b32encode(bytes.fromhex(digest)).decode()
     if status is not None:
         row["content_type"] = "application/http; msgtype=response"
