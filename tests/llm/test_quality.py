@@ -8,7 +8,7 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, document_table, documents, folder_with, prose, with_clashing_columns
 from tests.support.compare import assert_same_rows, by_key, sql_rows, stored_rows
 from touchline.llm import queries
-from touchline.llm.quality import CompressionBands, drop_low_quality, judge_quality
+from touchline.llm.quality import CompressionBands, drop_low_quality, fit_bands, judge_quality
 from touchline.llm.queries_sql import REPETITION_COUNTS
 
 
@@ -48,6 +48,16 @@ def test_limits_follow_length_and_script():
     assert highs[0] > highs[1] > highs[2] < highs[3]
 
 
+def test_fitted_bands_catch_junk_that_the_general_ones_pass(spark):
+    trusted = documents(spark, [None, *(prose(seed, 400 + 3 * seed) for seed in range(400))])
+    bands = fit_bands(with_clashing_columns(trusted, "size", "ratio"))
+    clean = [prose(seed, 800) for seed in range(1_000, 1_020)] + [prose(1, 12), prose(2, 30_000)]
+    unseen = documents(spark, [*clean, *(text.replace(" ", " | ") for text in clean[:20])])
+    assert drop_low_quality(unseen).count() == len(clean) + 20
+    assert [row.text for row in drop_low_quality(unseen, bands).collect()] == clean
+    assert fit_bands(trusted.limit(0)) == CompressionBands()
+
+
 def test_the_bands_leave_clean_documents_alone(spark, medium_dir):
     verdicts = by_key(queries.quality_verdicts(spark, medium_dir), "doc_id")
     clean = [verdicts[label["doc_id"]] for label in stored_rows(medium_dir, "labels") if label["quality"]]

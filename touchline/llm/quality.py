@@ -7,7 +7,7 @@ fixed-size chunk by the band for chunks, which finds a bad stretch that good tex
 
 import functools
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,13 @@ MIN_WORDS = 10
 WINDOW_WORDS = 5
 MAX_REPEAT_PERCENT = 20
 
+# Fitted limits lie this factor beyond the ratios that cut off this share of trusted texts at either end.
+FITTED_MARGIN = 1.02
+TAIL_SHARE = 0.002
+# They are found for this many lengths in each doubling, if a length has enough texts.
+LENGTHS_PER_DOUBLING = 2
+MIN_LENGTH_TEXTS = 50
+
 _WHITE_SPACE = b" \t\n\x0b\x0c\r"
 _SYMBOLS = b"#*$%&|<>"
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
@@ -107,6 +114,24 @@ def drop_low_quality(docs: DataFrame, bands: CompressionBands = CompressionBands
     return keep_where(docs, lambda rows: judge_quality(rows, bands), F.col("kept"), reads=["text"])
 
 
+def fit_bands(trusted: DataFrame, bands: CompressionBands = CompressionBands()) -> CompressionBands:
+    """Replace the limits of ``bands``, which suit any prose, by those that the ``trusted`` texts of a corpus keep to.
+
+    Every row counts, repeated ones too, unless it fails the base rules as a null text does. Only a histogram of
+    lengths and ratios is shuffled. Beyond the lengths with enough texts, and for an empty table, the limits stay.
+    """
+    judged = judge_quality(trusted.select("text"), bands).where(~F.col("base_failed"))
+    step = F.round(LENGTHS_PER_DOUBLING * F.log2(F.octet_length(text_of())))
+    size = F.round(F.pow(F.lit(2), step / LENGTHS_PER_DOUBLING)).cast("bigint").alias("size")
+    histogram = judged.groupBy(size, F.round("ratio", 3).alias("ratio")).count()
+    ends = F.percentile("ratio", [TAIL_SHARE, 1 - TAIL_SHARE], F.col("count"))
+    by_size = histogram.groupBy("size").agg(ends, F.sum("count").alias("texts"))
+    known = by_size.where(F.col("texts") >= MIN_LENGTH_TEXTS).collect()
+    fitted = sorted((size, low / FITTED_MARGIN, high * FITTED_MARGIN) for size, (low, high), _ in known)
+    beyond = [limit for limit in bands.limits if not fitted or not fitted[0][0] <= limit[0] <= fitted[-1][0]]
+    return replace(bands, limits=tuple(sorted(fitted + beyond)))
+
+
 def _measurer(bands: CompressionBands) -> Measure:
     compress = zstandard.ZstdCompressor(level=bands.level).compress
 
