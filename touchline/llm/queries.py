@@ -6,7 +6,7 @@ Each applies one operator to its whole table and reports long outputs, such as t
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, licenses, main_text, packing, quality, simhash, toxicity, url_filter, warc
+from touchline.llm import bpe, fingerprints, licenses, main_text, packing, quality, simhash, toxicity, url_filter, warc
 from touchline.llm.url_examples import example_urls
 from touchline.scaling.groups import spread
 from touchline.scaling.scratch import scratch_path
@@ -52,6 +52,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", _is_held_out().alias("held_out"), "score", predicted, "threshold", "rejected")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's samples of its weighted words, in hex digits."""
+    return fingerprints.fingerprint_texts(read_corpus_table(spark, data_dir, "documents"))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page, and the page that it was compared with."""
     return main_text.extract_main_text(spread(read_corpus_table(spark, data_dir, "pages")))
