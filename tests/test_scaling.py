@@ -84,6 +84,19 @@ def test_a_key_with_a_third_of_the_rows_at_one_instant_is_cut_evenly(spark):
     assert measure_skew(rows.where("key >= 0"), ["key"]) is None
 
 
+def test_a_key_is_sampled_again_only_when_its_table_has_changed(spark, tmp_path, tiny_tasks):
+    def finding(key, *others):
+        return measure_skew(spark.read.parquet(str(tmp_path)).selectExpr(f"{key} AS key", *others), ["key"])
+
+    spark.range(100).write.mode("append").parquet(str(tmp_path))
+    first = finding("id % 2")
+    assert first.largest_key_rows == 50
+    assert finding("id % 2", "id + 1 AS other") is first
+    assert finding("id % 10") is None
+    spark.range(100).write.mode("append").parquet(str(tmp_path))
+    assert finding("id % 2").largest_key_rows == 100
+
+
 def test_rows_find_their_segment_through_a_deep_tree_of_cuts(spark):
     rows = spark.range(40_000).selectExpr("'hot' AS key", "id")
     every_row_a_cut = Segments(rows, ["key"], ["id"], Skew(segment_rows=1, largest_key_rows=500_000))

@@ -4,9 +4,10 @@ A thin sample shows whether any key is too large. If so, a second sample supplie
 Samples only decide where the work is divided: results are the same for any cut points.
 """
 
+import functools
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ MAX_SEGMENTS = 1_000_000
 SAMPLES_PER_SEGMENT = 32
 # Each level of the search tree over cut points settles this many bits of a segment's number.
 BITS_PER_LEVEL = 5
+REMEMBERED_FINDINGS = 64
 
 
 def task_rows(rows: DataFrame, default: int = TASK_ROWS) -> int:
@@ -46,14 +48,32 @@ def fits_one_task(rows: DataFrame, task_bytes: int) -> bool:
 
 
 def measure_skew(rows: DataFrame, key: Sequence[str], task_bytes: int = IN_MEMORY_INPUT_BYTES) -> Skew | None:
-    """Estimate key sizes and return ``None`` if every key can stay in one task."""
+    """Estimate key sizes and return ``None`` if every key can stay in one task.
+
+    The same key of the same table is sampled once, however the other columns of ``rows`` differ between calls.
+    """
     if fits_one_task(rows, task_bytes):
         return None
-    limit = task_rows(rows)
+    keys = rows.select(*key)
+    plan_hash = keys._jdf.queryExecution().optimizedPlan().semanticHash()
+    return _sampled_skew(_Keys(keys, plan_hash, _input_bytes(keys)), task_rows(rows))
+
+
+@dataclass(frozen=True)
+class _Keys:
+    """A table's key columns. They equal others that have the same plan over input of the same size."""
+
+    rows: DataFrame = field(compare=False)
+    plan_hash: int
+    input_bytes: int
+
+
+@functools.lru_cache(REMEMBERED_FINDINGS)
+def _sampled_skew(keys: _Keys, limit: int) -> Skew | None:
     # Sampled segments vary in length, so they aim at half the limit.
     target = math.ceil(limit / 2)
     rate = min(1.0, SAMPLES_PER_SEGMENT / target)
-    sizes = rows.select(*key).sample(rate, seed=0).groupBy(*key).agg((F.count("*") / rate).alias("size"))
+    sizes = keys.rows.sample(rate, seed=0).groupBy(*keys.rows.columns).agg((F.count("*") / rate).alias("size"))
     to_cut, largest = sizes.where(F.col("size") >= target).selectExpr("sum(size)", "max(size)").first()
     if largest is None or largest <= limit:
         return None
