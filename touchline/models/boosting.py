@@ -73,13 +73,16 @@ def boost(rows: DataFrame, classes: int, rounds: int = ROUNDS, patience: int = P
     trees, f1 = [], []
     while len(trees) < rounds:
         unstored = trees[len(trees) - len(trees) % ROUNDS_PER_CHECKPOINT :]
+        if not unstored:
+            state.rows.persist()
         histogram, confusion = _aggregate(_advanced(state.rows, unstored), classes, len(edges))
         f1.append(_macro_f1(confusion))
         if len(trees) - np.argmax(f1) >= patience:
             break
         trees.append(_best_tree(histogram, edges))
         if len(trees) % ROUNDS_PER_CHECKPOINT == 0:
-            state = state.advance(_advanced(state.rows, trees[-ROUNDS_PER_CHECKPOINT:]))
+            state = state.advance(_advanced(state.rows.unpersist(), trees[-ROUNDS_PER_CHECKPOINT:]))
+    state.rows.unpersist()
     state.discard()
     return BoostedTrees(classes, len(edges), trees, f1)
 
@@ -123,7 +126,8 @@ def _aggregate(rows: DataFrame, classes: int, width: int) -> tuple[np.ndarray, n
     cells = entries.groupBy("leaf", "feature", "bin").agg(F.count("*"), *map(F.sum, terms))
 
     summing_tasks = 1 + rows.sparkSession.sparkContext.defaultParallelism // CORES_PER_SUM
-    with session_settings(rows.sparkSession, {"spark.sql.shuffle.partitions": str(summing_tasks)}):
+    fixed_plan = {"spark.sql.shuffle.partitions": str(summing_tasks), "spark.sql.adaptive.enabled": "false"}
+    with session_settings(rows.sparkSession, fixed_plan):
         leaves, features, bin_numbers, counts, *sums = (column.to_numpy() for column in cells.toArrow().columns)
     trains, sums = leaves != _HELD_BACK, np.transpose(sums).reshape(-1, 2, classes)
     histogram = np.zeros((2 ** (DEPTH - 1), width, BINS, 2, classes))
