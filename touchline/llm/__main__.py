@@ -19,6 +19,9 @@ QUERIES = {
         queries.near_duplicates,
         queries.token_round_trip,
         queries.packed_pieces,
+        queries.source_mix,
+        queries.repaired_conversations,
+        queries.whitened_embeddings,
     )
 }
 
@@ -26,7 +29,7 @@ QUERIES = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the query that the command line names. An output folder that exists already is an error."""
     parser = argparse.ArgumentParser("python -m touchline.llm", description="Apply a corpus operator to a whole table.")
-    parser.add_argument("data_folder", help="holds documents.parquet, labels.parquet or pages.parquet")
+    parser.add_argument("data_folder", help="holds the query's tables, such as documents.parquet")
     parser.add_argument("query", choices=QUERIES, metavar="query", help=", ".join(QUERIES))
     parser.add_argument("output_folder", help="a new folder for the result, as Parquet")
     arguments = parser.parse_args(argv)

@@ -1,4 +1,4 @@
-"""Ready-made queries over a data folder with the tables ``documents``, ``labels`` and ``pages``.
+"""Ready-made queries over the tables ``documents``, ``labels``, ``pages``, ``conversations`` and ``embeddings``.
 
 Each applies one operator to its whole table and reports long outputs, such as token ids, by their digests.
 """
@@ -6,10 +6,25 @@ Each applies one operator to its whole table and reports long outputs, such as t
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, fingerprints, licenses, main_text, packing, quality, simhash, toxicity, url_filter, warc
+from touchline.functions.columns import constant
+from touchline.llm import (
+    bpe,
+    conversations,
+    fingerprints,
+    licenses,
+    main_text,
+    mixing,
+    packing,
+    quality,
+    simhash,
+    toxicity,
+    url_filter,
+    warc,
+    whitening,
+)
 from touchline.llm.url_examples import example_urls
 from touchline.scaling.groups import spread
-from touchline.scaling.scratch import scratch_path
+from touchline.scaling.scratch import materialize, scratch_path
 from touchline.sources.tables import table_path
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -22,6 +37,13 @@ URL_RULES = (
     url_filter.Rule("allow", "org", "/fr/"),
 )
 
+SOURCE_WEIGHTS = (3, 1, 2)
+MIX_BUDGET = 1.5
+
+# Embeddings are put on a grid of this many steps per unit, where copies are found and sums are exact.
+GRID_STEPS = 256
+WHITENED_COMPONENTS = 4
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a whole table."""
@@ -97,6 +119,51 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.scan_licenses(read_corpus_table(spark, data_dir, "documents")).drop("detections")
 
 
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation with alternating roles, its faults, and the cheapest edits that led there."""
+    return conversations.repair_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of one and a half times the corpus takes from each document, none more than twice."""
+    sized = materialize(mixing.sized_documents(_documents(spark, data_dir, "source")))
+    plan = mixing.plan_mix(sized, mixing.repeating_weights(sized, SOURCE_WEIGHTS), [MIX_BUDGET])
+    return mixing.words_taken(sized, plan).select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding's coordinates on the first four components of the ``n`` distinct vectors on a grid.
+
+    ``deviation`` is n squared times the squared distance from their mean: exact, or null if 64 bits can't hold it.
+    ``identity_error`` is measured on those vectors after whitening.
+    """
+    usable = read_corpus_table(spark, data_dir, "embeddings").where(whitening.is_usable(F.col("embedding")))
+    rows = usable.selectExpr("vec_id", f"transform(embedding, entry -> floor({GRID_STEPS} * double(entry))) AS x")
+    distinct = materialize(rows.select("x").distinct())
+    fit = whitening.fit_whitening(distinct, WHITENED_COMPONENTS, "x")
+    sums = distinct.select(F.posexplode("x")).groupBy("pos").agg(F.try_sum("col")).collect()
+    n = F.lit(fit.count).cast("bigint")
+    offsets = F.zip_with(
+        "x",
+        constant([total for _, total in sorted(sums)], "array<bigint>"),
+        lambda entry, total: F.try_subtract(F.try_multiply(n, F.coalesce(entry, F.lit(0))), total),
+    )
+    deviation = F.aggregate(offsets, 0 * n, lambda so_far, offset: F.try_add(so_far, F.try_multiply(offset, offset)))
+    return (
+        whitening.whiten(rows.withColumn("deviation", deviation), fit, "x")
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            n.alias("n"),
+            "deviation",
+            "whitened",
+            constant(fit.explained.tolist(), "array<double>")[F.col("place")].alias("explained"),
+            F.lit(whitening.identity_error(distinct, fit, "x")).alias("identity_error"),
+        )
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", *more_columns))
 

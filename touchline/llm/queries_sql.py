@@ -55,3 +55,44 @@ found AS (SELECT doc_id, place, label FROM onward JOIN phrases ON starts_with(fo
 SELECT doc_id, max(len(words)) AS n_words, count(place) AS n_base, min(place) AS first_word, max(place) AS last_word,
        coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
 FROM texts LEFT JOIN found USING (doc_id) GROUP BY doc_id"""
+
+CONVERSATION_FAULTS = r"""
+WITH turns AS (SELECT conv_id, turn, coalesce(role, ' ') AS role, coalesce(text, ' ') AS text FROM conversations),
+judged AS (
+    SELECT conv_id, turn,
+           lag(role[1]) OVER (PARTITION BY conv_id ORDER BY turn NULLS FIRST, role, text) || role[1] AS neighbors,
+           CASE WHEN NOT regexp_matches(text, '[^\x20\x09-\x0D]') THEN 'blank'
+                WHEN row_number() OVER (PARTITION BY conv_id, role, text) > 1 THEN 'duplicate'
+                WHEN NOT regexp_matches(text, '[.!?][\x20\x09-\x0D]*$') THEN 'truncated' END AS fault
+    FROM turns)
+SELECT conv_id, coalesce(max(turn) - min(turn) + 1 - count(DISTINCT turn), 0) AS gaps,
+       count(*) FILTER (fault = 'blank') AS blank, count(*) FILTER (fault = 'duplicate') AS duplicate,
+       count(*) FILTER (fault = 'truncated') AS truncated,
+       count(*) FILTER (neighbors NOT IN ('su', 'ua', 'au')) AS illegal
+FROM judged GROUP BY conv_id"""
+
+# Sources fill up in the order of size per weight. Each guess at the first one that doesn't gives a number of words per
+# unit of weight, and the right guess gives the greatest.
+SOURCE_TARGETS = r"""
+WITH sized AS (
+    SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS size FROM documents),
+sources AS (
+    SELECT source, sum(size)::BIGINT AS source_size,
+           [3, 1, 2][(row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1] AS weight
+    FROM sized GROUP BY source),
+guesses AS (
+    SELECT (2 * sum(source_size) OVER rest - 0.5 * sum(source_size) OVER ()) / sum(weight) OVER rest AS level
+    FROM sources WINDOW rest AS (ORDER BY source_size / weight DESC))
+SELECT doc_id, size, source_size, least(2 * source_size, weight * (SELECT max(level) FROM guesses))::DOUBLE AS target
+FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source"""
+
+GRID_DEVIATIONS = """
+WITH grid AS (
+    SELECT vec_id, [floor(256 * entry::DOUBLE)::BIGINT FOR entry IN embedding] AS x FROM embeddings
+    WHERE len([entry FOR entry IN embedding IF isfinite(entry)]) = len(embedding)),
+sums AS (
+    SELECT place, sum(entry) AS total, count(*) AS n
+    FROM (SELECT unnest(x) AS entry, generate_subscripts(x, 1) AS place FROM (SELECT DISTINCT x FROM grid))
+    GROUP BY place)
+SELECT vec_id, n, sum((n * x[place] - total) * (n * x[place] - total))::BIGINT AS deviation
+FROM grid JOIN sums ON place <= len(x) GROUP BY vec_id, n"""
