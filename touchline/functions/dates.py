@@ -39,6 +39,11 @@ def iso_text(moment: Column) -> Column:
     return F.to_csv(F.struct(moment), {"timestampNTZFormat": ISO_FORMAT})
 
 
+def from_microseconds(count: Column) -> Column:
+    """The timestamp without zone that lies so many microseconds after the start of 1970."""
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + count * F.expr("INTERVAL '0.000001' SECOND")
+
+
 def moment_literal(moment: datetime) -> Column:
     """A timestamp without zone. ``lit`` would read the moment in the machine's zone instead."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

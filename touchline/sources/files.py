@@ -2,10 +2,14 @@
 
 import os
 import uuid
-from contextlib import closing
+from contextlib import AbstractContextManager, closing
 
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from touchline.session import session_settings
+
+_ARROW_SCHEMES = ("file:", "s3:", "s3a:", "gs:", "hdfs:")
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -23,6 +27,23 @@ def arrow_path(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
 
 
+def opens_in_tasks(qualified: str) -> bool:
+    """Tell whether :func:`arrow_path` knows the file system of a path with a scheme."""
+    return qualified.startswith(_ARROW_SCHEMES)
+
+
+def listing_by_core(spark: SparkSession) -> AbstractContextManager:
+    """Within this block, Spark lists many paths by one task per core instead of one task each."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The non-empty files at or below ``path``, with ``path``, ``length`` and, read only if it is used, ``content``."""
+    with listing_by_core(spark):
+        return spark.read.load(path, "binaryFile", recursiveFileLookup=True, ignoreMissingFiles=True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether there is a file or folder at ``path``."""
     file_system, location = hadoop_path(spark, path)
@@ -62,11 +83,25 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def read_tail(spark: SparkSession, path: str, count: int) -> bytes:
+    """Read up to ``count`` bytes from the end of a file."""
+    file_system, location = hadoop_path(spark, path)
+    with closing(file_system.open(location)) as stream:
+        stream.seek(max(file_system.getFileStatus(location).getLen() - count, 0))
+        return bytes(stream.readAllBytes())
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that nothing has yet."""
+    file_system, location = hadoop_path(spark, source)
+    if not file_system.rename(location, hadoop_path(spark, target)[1]):
+        raise OSError(f"Could not write {target}")
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file, which appears under its name only once it is whole."""
-    file_system, location = hadoop_path(spark, path)
-    _, draft = hadoop_path(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
-    with closing(file_system.create(draft)) as stream:
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    file_system, location = hadoop_path(spark, draft)
+    with closing(file_system.create(location)) as stream:
         stream.write(text.encode())
-    if not file_system.rename(draft, location):
-        raise OSError(f"Could not write {path}")
+    rename(spark, draft, path)

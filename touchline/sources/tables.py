@@ -8,8 +8,8 @@ from touchline.scaling.groups import spread
 from touchline.scaling.scratch import materialize
 from touchline.schemas import TABLES
 from touchline.session import write_parquet
-from touchline.sources.files import is_file
-from touchline.sources.nanoseconds import read_parquet
+from touchline.sources.files import is_file, qualified_path
+from touchline.sources.parquet import read_parquet
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -54,8 +54,14 @@ def overwrite_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def import_nanosecond_table(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Rewrite a table with its nanosecond timestamps cut to microseconds, so that any Spark job can read it."""
+def import_table(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Rewrite whatever ``read_parquet`` can read as one uniform table that any Spark job can, and return that.
+
+    The source stays untouched, so neither folder may lie in the other.
+    """
+    one, other = (qualified_path(spark, path) + "/" for path in (source, target))
+    if one.startswith(other) or other.startswith(one):
+        raise ValueError(f"The imported table needs a place apart from {source}")
     return overwrite_table(read_parquet(spark, source), target)
 
 
