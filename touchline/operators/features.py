@@ -32,9 +32,9 @@ DEFAULT_COLUMNS = MatchColumns()
 DEFAULT_ID = ("match_id",)
 
 
-def match_features(matches: DataFrame, year: str = CALENDAR_YEAR) -> DataFrame:
+def match_features(matches: DataFrame, year: str = CALENDAR_YEAR, known_at_kickoff: bool = False) -> DataFrame:
     """``match_id`` and the 39 features. None of them depends on the match's own result or on a later match."""
-    return pair_up(recent_form(matches), season_features(matches, year))
+    return pair_up(recent_form(matches), season_features(matches, year, known_at_kickoff))
 
 
 def complete_results(matches: DataFrame) -> DataFrame:
@@ -56,12 +56,14 @@ def engineer_features(
     columns: MatchColumns = DEFAULT_COLUMNS,
     id_columns: tuple[str, ...] = DEFAULT_ID,
     season_column: str | None = None,
+    known_at_kickoff: bool = False,
 ) -> DataFrame:
     """Append the 39 features to a table of matches, leaving its own columns and rows as they are.
 
     ``id_columns`` identify a match and order matches with the same kickoff. A table without ``match_id``
     is numbered in the order it is read, and one without ``competition`` counts as a single competition.
-    A ``season_column`` takes the place of the calendar year.
+    A ``season_column`` takes the place of the calendar year. With ``known_at_kickoff``, standings and season record
+    leave out the other matches of the same kickoff, as form always does.
     """
     names = asdict(columns)
     require_columns(matches, names.values())
@@ -76,7 +78,7 @@ def engineer_features(
         (F.col(season_column) if season_column else F.year(columns.match_date)).alias("season"),
         *(F.col(given).alias(usual) for usual, given in names.items()),
     )
-    features = match_features(usual_names, year="season").withColumnRenamed("match_id", "_match")
+    features = match_features(usual_names, "season", known_at_kickoff).withColumnRenamed("match_id", "_match")
     return pair_up(keyed.drop(*features.columns[1:]), features, "_match").drop("_match")
 
 

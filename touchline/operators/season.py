@@ -3,6 +3,9 @@
 No table is built per match. Instead each counted match makes a team leave its old standing (weight -1) and
 enter a new one (+1). A position is then the net weight of all earlier moves above the team's own standing,
 which costs the same however many teams a season has. Seasons are those of :mod:`touchline.operators.league`.
+
+Matches with the same kickoff happen in the order of their ids, so by default one sees the results of those before
+it, which nobody knew at the time. With ``known_at_kickoff``, a match sees only strictly earlier kickoffs.
 """
 
 from collections.abc import Sequence
@@ -14,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.league import CALENDAR_YEAR, COUNTS_FOR_TABLE, DEBUT, SEASON, TABLE_ORDER, table_order
-from touchline.operators.sides import DRAW, LOSS, MATCH_ORDER, SIDES, WIN, to_matches, to_sides
+from touchline.operators.sides import DRAW, LOSS, MATCH_ORDER, SIDES, WIN, own_feature, to_matches, to_sides
 from touchline.scaling.dominance import dominance_sums, earlier_and_lower
 from touchline.scaling.groups import dense_ranks, map_whole_groups, sort_codes
+from touchline.scaling.joins import pair_up
 from touchline.scaling.look_back import LookBack
 from touchline.scaling.segments import Segments, measure_skew
 
@@ -39,26 +43,48 @@ RECORD_GAPS = {f"{result}_difference": f"{result}_so_far" for result in RESULTS}
 _TABLE_TOTALS = ("played", "earned", "scored", "conceded")
 
 
-def season_positions(matches: DataFrame, year: str = CALENDAR_YEAR) -> DataFrame:
+def season_positions(matches: DataFrame, year: str = CALENDAR_YEAR, known_at_kickoff: bool = False) -> DataFrame:
     """Both teams' league position and goals in the table of all earlier matches of the season.
 
     A team without a counted match, and both teams of an undated match, have no position and zero goals.
     """
-    return _ranked_totals(_with_season(matches, year), _TABLE_TOTALS).selectExpr("match_id", *_standing_features())
+    totals = _ranked_totals(_with_season(matches, year), _TABLE_TOTALS, _clock(known_at_kickoff))
+    return totals.selectExpr("match_id", *_standing_features())
 
 
-def season_record(matches: DataFrame, year: str = CALENDAR_YEAR) -> DataFrame:
+def season_record(matches: DataFrame, year: str = CALENDAR_YEAR, known_at_kickoff: bool = False) -> DataFrame:
     """Both teams' wins, draws and losses earlier in the season, as counts, shares and differences."""
-    sides = _totals_so_far(_with_season(matches, year), RECORD_FIGURES)
+    sides = _totals_so_far(_with_season(matches, year), RECORD_FIGURES, _clock(known_at_kickoff))
     return to_matches(sides, RECORD_FIGURES).selectExpr("match_id", *_record_features())
 
 
-def season_features(matches: DataFrame, year: str = CALENDAR_YEAR) -> DataFrame:
+def season_features(matches: DataFrame, year: str = CALENDAR_YEAR, known_at_kickoff: bool = False) -> DataFrame:
     """The columns of :func:`season_positions` and :func:`season_record` from one pass."""
-    totals = _ranked_totals(_with_season(matches, year), (*_TABLE_TOTALS, *RECORD_FIGURES))
+    totals = _ranked_totals(_with_season(matches, year), (*_TABLE_TOTALS, *RECORD_FIGURES), _clock(known_at_kickoff))
     return totals.selectExpr("match_id", *_standing_features(), *_record_features())
 
 
+def kickoff_leaks(matches: DataFrame, year: str = CALENDAR_YEAR) -> DataFrame:
+    """The sides whose position or record was shaped by a match with the same kickoff, beside what was ``known``."""
+    figures = {"position": "current_position", **dict(zip(RESULTS, RECORD_FIGURES))}
+    paired = matches.select("match_id", *SIDES)
+    for prefix, known_at_kickoff in (("", False), ("known_", True)):
+        columns = (f"{side}_{figure} AS {side}_{prefix}{name}" for side in SIDES for name, figure in figures.items())
+        paired = pair_up(paired, season_features(matches, year, known_at_kickoff).selectExpr("match_id", *columns))
+    values = [f"{own_feature(prefix + name)} AS {prefix}{name}" for name in figures for prefix in ("", "known_")]
+    return (
+        paired.selectExpr("*", "stack(2, true, 'home', home_team, false, 'guest', guest_team) AS (is_home, side, team)")
+        .where("team IS NOT NULL")
+        .selectExpr("match_id", "side", "team", *values)
+        .where(" OR ".join(f"NOT {name} <=> known_{name}" for name in figures))
+    )
+
+
+def _clock(known_at_kickoff: bool) -> Sequence[str]:
+    """The columns by which another match has to be earlier to be seen."""
+    return MATCH_ORDER[:1] if known_at_kickoff else MATCH_ORDER
+
+
 def _with_season(matches: DataFrame, year: str) -> DataFrame:
     return matches.withColumns({"year": F.expr(year), "counts": F.expr(COUNTS_FOR_TABLE)})
 
@@ -108,71 +134,95 @@ def _gaps(figures: dict[str, str]) -> list[str]:
     return [f"home_team_{figure} - guest_team_{figure} AS {name}" for name, figure in figures.items()]
 
 
-def _totals_so_far(matches: DataFrame, totals: Sequence[str]) -> DataFrame:
-    """Side rows with the team's season totals before the match, and its ``debut`` in the table."""
+def _totals_so_far(matches: DataFrame, totals: Sequence[str], clock: Sequence[str]) -> DataFrame:
+    """Side rows with the team's ``debut`` in the table, and its season totals before the match by the ``clock``.
+
+    The struct ``running`` holds the totals before it in the order of matches.
+    """
     home, guest = _GAINS.values()
     # A team's match against itself is one row that gains for both sides.
     gains = {name: F.expr(f"IF(is_home, {home[name]}, 0) + IF(is_guest, {guest[name]}, 0)") for name in totals}
     debut = F.expr(f"IF(counts, {DEBUT}, NULL)")
     season = LookBack([*SEASON, "team"], MATCH_ORDER, totals=gains, least={"debut": debut})
-    return season.over(to_sides(matches, merge_self_matches=True))
+    sides = season.over(to_sides(matches, merge_self_matches=True)).withColumn("running", F.struct(*totals))
+    if clock == MATCH_ORDER:
+        return sides
+    unseen = {f"unseen_{name}": gain for name, gain in gains.items()}
+    sides = LookBack([*SEASON, "team", *clock], MATCH_ORDER[1:], totals=unseen).over(sides, is_costly=True)
+    return sides.withColumns({name: F.expr(f"{name} - unseen_{name}") for name in totals})
 
 
-def _ranked_totals(matches: DataFrame, totals: Sequence[str]) -> DataFrame:
+def _ranked_totals(matches: DataFrame, totals: Sequence[str], clock: Sequence[str]) -> DataFrame:
     """One row per match with its ``year`` and both teams' ``totals`` and ``place`` before it."""
     skew = measure_skew(matches, SEASON)
     if skew is None:
-        return _rank_whole_seasons(matches, totals)
+        return _rank_whole_seasons(matches, totals, clock)
     usual, oversized = Segments(matches, SEASON, MATCH_ORDER, skew).separate(matches)
-    return _rank_whole_seasons(usual, totals).unionByName(_rank_oversized_seasons(oversized, totals))
+    return _rank_whole_seasons(usual, totals, clock).unionByName(_rank_oversized_seasons(oversized, totals, clock))
 
 
-def _rank_oversized_seasons(matches: DataFrame, totals: Sequence[str]) -> DataFrame:
+def _rank_oversized_seasons(matches: DataFrame, totals: Sequence[str], clock: Sequence[str]) -> DataFrame:
     """Totals from windows by team, places from dominance sums across tasks."""
-    old = ", ".join(table_order("earned", "scored", "conceded"))
-    new = ", ".join(table_order("earned + coalesce(points, 0)", "scored + goals_scored", "conceded + goals_conceded"))
-    leaves = f"struct({old}, -int(counts AND played > 0) AS weight, true AS is_before)"
-    enters = f"struct({new}, 1 AS weight, false AS is_before)"
-    keep = ["match_id", "year", "is_home", "is_guest", "is_before", *totals]
+
+    def point(standing: Sequence[str], weight: str, asks: bool) -> str:
+        return f"struct({', '.join(table_order(*standing))}, {weight} AS weight, {asks} AS asks)"
+
+    seen = _TABLE_TOTALS[1:]
+    old = [f"running.{name}" for name in seen]
+    new = [f"{total} + {gain}" for total, gain in zip(old, ("coalesce(points, 0)", "goals_scored", "goals_conceded"))]
+    # A team asks for its place at the standing that it sees. Usually that is the one it leaves.
+    points = [point(old, "-int(counts AND running.played > 0)", clock == MATCH_ORDER), point(new, "1", False)]
+    points += [] if clock == MATCH_ORDER else [point(seen, "0", True)]
+    keep = ["match_id", "year", "is_home", "is_guest", "asks", *totals]
     moves = (
-        _totals_so_far(matches, totals)
-        .selectExpr("*", f"inline(array({leaves}, {enters}))")
-        .where("is_before OR counts")
-        .select("competition", "match_date", *TABLE_ORDER, "weight", *keep)
+        _totals_so_far(matches, totals, clock)
+        .selectExpr("*", f"inline(array({', '.join(points)}))")
+        .where("asks OR counts")
+        .selectExpr("competition", "match_date", *TABLE_ORDER, "weight", "NOT asks AS moves", *keep)
     )
+    # To hide a kickoff's moves, all its questions come first. Ties in time would keep it from being divided.
+    time = MATCH_ORDER if clock == MATCH_ORDER else ("match_date", "moves", "match_id")
     # With the time as last tie-break, a team's own entry counts as above it, so the top place is 1.
-    sides = dominance_sums(moves, SEASON, MATCH_ORDER, [*TABLE_ORDER, *MATCH_ORDER], keep).where("is_before")
+    sides = dominance_sums(moves, SEASON, time, [*TABLE_ORDER, *time], keep).where("asks")
     return to_matches(sides.withColumnRenamed("dominated", "place"), [*totals, "place"], shared=["year"])
 
 
-def _rank_whole_seasons(matches: DataFrame, totals: Sequence[str]) -> DataFrame:
+def _rank_whole_seasons(matches: DataFrame, totals: Sequence[str], clock: Sequence[str]) -> DataFrame:
     """Seasons that fit a task need a single shuffle: the task that ranks the teams also adds up their totals."""
     gains = [f"bigint({_GAINS[side][name]}) AS {side}_{name}" for name in totals for side in SIDES]
     figures = [f"0L AS {side}_{name}" for name in (*totals, "place") for side in SIDES]
     schema = matches.selectExpr("match_id", "year", *figures).schema
     rows = matches.selectExpr(*SEASON, *MATCH_ORDER, *SIDES, *gains)
-    return map_whole_groups(rows, SEASON, partial(_rank_in_task, totals), schema)
+    return map_whole_groups(rows, SEASON, partial(_rank_in_task, totals, clock), schema)
 
 
-def _rank_in_task(totals: Sequence[str], matches: pa.Table) -> pa.Table:
+def _rank_in_task(totals: Sequence[str], clock: Sequence[str], matches: pa.Table) -> pa.Table:
     """Arrays run over all home sides, then all guest sides."""
     season = dense_ranks(*sort_codes(matches.select(SEASON)))
-    turn = dense_ranks(season, *sort_codes(matches.select(MATCH_ORDER)))
-    season, turn, entry_order = np.tile(season, 2), np.tile(turn, 2), np.concatenate([2 * turn, 2 * turn + 1])
+    codes = sort_codes(matches.select(MATCH_ORDER))
+    turn = dense_ranks(season, *codes)
+    time = turn if clock == MATCH_ORDER else dense_ranks(season, codes[0])
+    entry_order = np.concatenate([2 * turn, 2 * turn + 1])
+    season, turn, time = (np.tile(values, 2) for values in (season, turn, time))
     team = dense_ranks(season, *sort_codes(pa.concat_tables(pa.table({"team": matches[side]}) for side in SIDES)))
     gains = np.array([np.concatenate([matches[f"{side}_{name}"] for side in SIDES]) for name in totals])
-    before = _sums_before(gains, team, turn)
+    seen = running = _sums_before(gains, team, turn)
 
+    # Each side leaves a standing and enters one. The first points are those at which the sides ask for their places.
     counts = gains[0]
+    points = [(running[:4], -counts * (running[0] > 0)), (running[:4] + gains[:4], counts)]
+    if clock != MATCH_ORDER:
+        seen = _sums_before(gains, team, time)
+        points.insert(0, (seen[:4], 0 * counts))
+    (_, earned, scored, conceded), weights = map(np.hstack, zip(*points))
     debut = np.full(len(team), len(team))
     np.minimum.at(debut, team[counts > 0], entry_order[counts > 0])
-    _, earned, scored, conceded = np.hstack([before[:4], before[:4] + gains[:4]])
+    seasons, debuts, times = (np.tile(values, len(points)) for values in (season, debut[team], time))
     # Seasons ascend in time and descend in level, so no move counts in another season.
-    level = dense_ranks(np.tile(-season, 2), -earned, conceded - scored, -scored, np.tile(debut[team], 2))
-    above = earlier_and_lower(np.tile(turn, 2), level, np.concatenate([-counts * (before[0] > 0), counts]))
+    above = earlier_and_lower(times, dense_ranks(-seasons, -earned, conceded - scored, -scored, debuts), weights)
 
     columns = {name: matches[name] for name in ("match_id", "year")}
-    for name, values in zip((*totals, "place"), (*before, 1 + above[: len(team)])):
+    for name, values in zip((*totals, "place"), (*seen, 1 + above[: len(team)])):
         columns |= {f"{side}_{name}": half for side, half in zip(SIDES, np.split(values, 2))}
     return pa.table(columns)
 

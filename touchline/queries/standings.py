@@ -39,6 +39,16 @@ def season_record(spark: SparkSession, data_dir: str) -> DataFrame:
     return season.season_record(_history(spark, data_dir))
 
 
+def standings_at_kickoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions, goals and season record as known at each kickoff, so that simultaneous matches see the same table."""
+    return season.season_features(_history(spark, data_dir), known_at_kickoff=True)
+
+
+def kickoff_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions and season records that matches with the same kickoff have shaped, and the values known before it."""
+    return season.kickoff_leaks(_history(spark, data_dir))
+
+
 def league_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of every competition and year."""
     return league.league_table(_history(spark, data_dir))

@@ -51,7 +51,7 @@ form AS (
 SELECT h.match_id, {_for_both(*(f"{figure}_last_5" for figure in figures))} FROM {both_sides("form")}"""
 
 
-def _season_positions(matches: str) -> str:
+def _season_positions(matches: str, sees_same_kickoff: bool = True) -> str:
     return f"""
 WITH a AS ({appearances(matches)}),
 table_before AS (
@@ -60,7 +60,8 @@ table_before AS (
                               sum(p.scored - p.conceded) DESC, sum(p.scored) DESC, min(p.turn)) AS place
     FROM {matches} m JOIN (FROM a WHERE {_COUNTED}) p
          ON p.competition = m.competition AND year(p.match_date) = year(m.match_date)
-        AND (p.match_date < m.match_date OR p.match_date = m.match_date AND p.match_id < m.match_id)
+        AND (p.match_date < m.match_date
+             OR {sees_same_kickoff} AND p.match_date = m.match_date AND p.match_id < m.match_id)
     GROUP BY m.match_id, p.team),
 standing AS (
     SELECT a.match_id, side, match_date, place AS current_position, coalesce(t.scored, 0) AS goals_scored,
@@ -74,7 +75,7 @@ SELECT h.match_id, year(h.match_date)::INT AS year,
 FROM {both_sides("standing")}"""
 
 
-def _season_record(matches: str) -> str:
+def _season_record(matches: str, sees_same_kickoff: bool = True) -> str:
     return f"""
 WITH a AS ({appearances(matches)}),
 so_far AS (
@@ -85,6 +86,7 @@ so_far AS (
            coalesce(losses_so_far / nullif(count(p.result), 0), 0) AS losses_pct_so_far
     FROM a LEFT JOIN a p ON p.team = a.team AND p.competition = a.competition
                         AND year(p.match_date) = year(a.match_date) AND p.turn < a.turn AND p.match_id != a.match_id
+                        AND ({sees_same_kickoff} OR p.match_date < a.match_date)
     GROUP BY a.match_id, a.side)
 SELECT h.match_id, {_for_both("wins_so_far", "draws_so_far", "losses_so_far")},
        {_for_both("wins_pct_so_far", "draws_pct_so_far", "losses_pct_so_far")},
@@ -117,6 +119,24 @@ SEASON_POSITIONS = _season_positions("match_history")
 SEASON_RECORD = _season_record("match_history")
 FEATURE_TABLE = f"SELECT * FROM match_history JOIN ({_features('match_history')}) USING (match_id)"
 
+STANDINGS_AT_KICKOFF = f"""
+SELECT * FROM ({_season_positions("match_history", False)})
+JOIN ({_season_record("match_history", False)}) USING (match_id)"""
+
+KICKOFF_LEAKS = "\nUNION ALL".join(
+    f"""
+SELECT match_id, '{side}' AS side, {side}_team AS team,
+       s.{side}_team_current_position AS position, k.{side}_team_current_position AS known_position,
+       s.{side}_team_wins_so_far AS wins, k.{side}_team_wins_so_far AS known_wins,
+       s.{side}_team_draws_so_far AS draws, k.{side}_team_draws_so_far AS known_draws,
+       s.{side}_team_losses_so_far AS losses, k.{side}_team_losses_so_far AS known_losses
+FROM match_history JOIN (FROM ({SEASON_POSITIONS}) JOIN ({SEASON_RECORD}) USING (match_id)) s USING (match_id)
+JOIN ({STANDINGS_AT_KICKOFF}) k USING (match_id)
+WHERE team IS NOT NULL AND (position IS DISTINCT FROM known_position
+                            OR [wins, draws, losses] != [known_wins, known_draws, known_losses])"""
+    for side in ("home", "guest")
+)
+
 REFRESHED_FEATURES = f"""
 SELECT n.match_id, CASE WHEN o.match_id IS NULL THEN 'inserted'
                         WHEN o IS DISTINCT FROM n THEN 'updated' ELSE 'unchanged' END AS change,
