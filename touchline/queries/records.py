@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators import cleaning, documents, fixtures, lineups, quality
-from touchline.plans.documents import export_document_store
+from touchline.operators import cleaning, documents, fixtures, key_union, lineups, quality
+from touchline.plans.documents import export_document_store, load_all_keys
 from touchline.plans.fixtures import FixtureTable
 from touchline.plans.names import unify_team_names
 from touchline.reporting import warn
@@ -23,6 +23,12 @@ def document_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.key_census(read_for_parsing(spark, data_dir, "match_files"))
 
 
+def key_union_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value of the stored match records, read back from a written table with a typed column for each key."""
+    records = documents.table_members(read_for_parsing(spark, data_dir, "match_files").select("file_id", "content"))
+    return key_union.scalar_values(load_all_keys(records, scratch_path(spark, "all-keys")))
+
+
 def document_store_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw matches, read back after they have been written as files of the document store."""
     return export_document_store(read_table(spark, data_dir, "raw_matches"), scratch_path(spark, "document-store"))
