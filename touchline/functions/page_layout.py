@@ -1,4 +1,7 @@
-"""Where the results site puts things on its pages, and column functions that read them from ``html``."""
+"""Where the results site puts things on its pages, and column functions that read them from ``html``.
+
+A page may be text, or the bytes that were fetched, whose encoding is then found page by page.
+"""
 
 from collections.abc import Callable, Iterable
 from itertools import islice
@@ -9,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from touchline.functions.charsets import decode_page
 from touchline.functions.markup import Page
 from touchline.schemas import DETAILS, FORMATIONS, ROUND_CONTENT
 
@@ -53,13 +57,17 @@ def _page_function(read: Callable[[Page], dict], result: StructType) -> Callable
     arrow_type = to_arrow_type(result)
 
     def read_pages(pages: pa.Array) -> pa.Array:
-        texts = (str(page.as_buffer(), "utf-8", "replace") if page.is_valid else None for page in pages)
-        return pa.array([None if text is None else read(Page(text)) for text in texts], arrow_type)
+        return pa.array([read(Page(_page_text(page))) if page.is_valid else None for page in pages], arrow_type)
 
     # Declared non-deterministic only so that the optimizer doesn't parse a page again for each field or filter.
     return F.arrow_udf(read_pages, result).asNondeterministic()
 
 
+def _page_text(page: pa.Scalar) -> str:
+    is_fetched_bytes = page.type in (pa.binary(), pa.large_binary())
+    return decode_page(page.as_py())[1] if is_fetched_bytes else str(page.as_buffer(), "utf-8", "replace")
+
+
 def _texts(page: Page, elements: Iterable[int], *names: str) -> dict[str, str]:
     return dict(zip(names, map(page.text, elements)))
 

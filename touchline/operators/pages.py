@@ -1,21 +1,35 @@
 """From fetch logs to match cards, formations and lineups.
 
 Pages are parsed where they are read. Repeated deliveries are removed afterwards, from the small parsed
-rows, so that no markup has to be shuffled for it.
+rows, so that no markup has to be shuffled for it. A log's ``html`` may be text or the fetched bytes.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.charsets import decoded
 from touchline.functions.page_layout import formations, match_details, round_content
 from touchline.functions.urls import base_of_round_url, resolve_link
-from touchline.scaling.joins import look_up
+from touchline.scaling.joins import broadcast_if_small, look_up
+from touchline.scaling.scratch import materialize
 from touchline.schemas import CARD, DETAILS
 
 # A fetch is accepted if the server answered 200 with a body.
 ACCEPTED = "status = 200 AND html IS NOT NULL AND html != ''"
 
 
+def decode_pages(pages: DataFrame) -> DataFrame:
+    """Each fetch of a log with ``html`` as bytes once, with the ``encoding`` found and ``html`` as text.
+
+    Only the fetches that were delivered more than once are shuffled.
+    """
+    repeated = materialize(pages.groupBy("page_id").count().where("count > 1").select("page_id"))
+    repeated = broadcast_if_small(repeated)
+    single, copies = (look_up(pages, repeated, ["page_id"], how) for how in ("left_anti", "left_semi"))
+    fetches = single.union(copies.dropDuplicates(["page_id"]))
+    return fetches.withColumn("page", decoded(F.col("html"))).drop("html").select("*", "page.*").drop("page")
+
+
 def parse_round_pages(pages: DataFrame, only: Column | bool = True) -> DataFrame:
     """One row per fetch, with ``round`` and ``cards`` instead of ``html``.
 

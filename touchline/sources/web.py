@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from touchline.functions.charsets import decode_page
 from touchline.functions.urls import authority
 from touchline.schemas import FETCH_LOG
 
@@ -62,11 +63,8 @@ class _EveryAnswer(urllib.request.HTTPErrorProcessor):
 
 
 def _text(answer: http.client.HTTPResponse) -> str:
-    """The body in its declared character set, or in UTF-8 if that is missing or unknown."""
-    content = answer.read()
-    with suppress(LookupError):
-        return content.decode(answer.headers.get_content_charset("utf-8"), "replace")
-    return content.decode(errors="replace")
+    """The body in the character set that its bytes or its headers show."""
+    return decode_page(answer.read(), answer.headers.get_content_charset())[1]
 
 
 def _error_text(answer: http.client.HTTPResponse) -> str | None:
