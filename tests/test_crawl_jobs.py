@@ -55,11 +55,11 @@ def test_an_interrupted_ingest_is_completed_without_doubles(spark, messy_dir, tm
     whole = ingest_crawl(spark, messy_dir, str(tmp_path / "whole"))
     store = tmp_path / "store"
     append_records(whole.where("card_index = 1"), str(store))
-    old_files = {path: path.read_bytes() for path in store.glob("part-*")}
+    old_files = {path: path.read_bytes() for path in store.glob("*/part-*")}
     resumed = ingest_crawl(spark, messy_dir, str(store))
     assert_same_rows(resumed.drop("record_id", "date_added"), whole.drop("record_id", "date_added"))
     assert resumed.select("record_id").distinct().count() == whole.count()
-    assert all(path.read_bytes() == content for path, content in old_files.items())
+    assert old_files and all(path.read_bytes() == content for path, content in old_files.items())
     failed = spark.read.parquet(failed_rounds_path(str(store)))
     assert_same_rows(failed, crawl.round_status(spark, messy_dir).where("state != 'ok'"))
     assert build.round_url(1) in caplog.text
@@ -197,3 +197,5 @@ def test_locations_and_bodies_beyond_ascii(web):
     web["/unknown"] = 200, "Olá".encode(), {"Content-Type": "text/html; charset=none-such"}
     assert http_get(f"{build.SITE}/old", 10) == (203, "Olá")
     assert http_get(f"{build.SITE}/unknown", 10) == (200, "Olá")
+    web["/silent"] = 200, "Olá".encode("latin-1"), {"Content-Type": "text/html"}
+    assert http_get(f"{build.SITE}/silent", 10) == (200, "Olá")

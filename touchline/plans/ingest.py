@@ -18,12 +18,12 @@ def ingest_crawl(spark: SparkSession, crawl_dir: str, store_path: str) -> DataFr
     return ingest_rounds(planned_rounds(read_table(spark, crawl_dir, "crawl_seasons")), crawl_dir, store_path)
 
 
-def ingest_rounds(rounds: DataFrame, crawl_dir: str, store_path: str) -> DataFrame:
+def ingest_rounds(rounds: DataFrame, crawl_dir: str, store_path: str, report_path: str | None = None) -> DataFrame:
     """Append the cards of all accepted fetches of ``rounds`` to the store, and return what it then holds.
 
     ``rounds`` has one row per ``url``, with its ``competition``. Stored records are never rewritten and no
     fetch is stored or parsed twice. Rounds whose latest fetch brought no matches are listed in the table at
-    :func:`failed_rounds_path` and don't stop the job.
+    ``report_path`` and don't stop the job. Different crawls may ingest at once, each with a report of its own.
     """
     spark = rounds.sparkSession
     rounds = materialize(rounds.select("url", "competition"))
@@ -31,7 +31,7 @@ def ingest_rounds(rounds: DataFrame, crawl_dir: str, store_path: str) -> DataFra
     known = ingested_fetches(spark, store_path)
     pages = materialize(parse_round_pages(wanted.join(known, ["url", "fetched_at", "page_id"], "left_anti")))
     fetches = fetch_summaries(pages)
-    report_path = failed_rounds_path(store_path)
+    report_path = report_path or failed_rounds_path(store_path)
     failed = overwrite_table(round_status(rounds, fetches.union(known)).where("state != 'ok'"), report_path)
     report_rows(f"Rounds without matches, all listed in {report_path}", failed, logging.WARNING)
     first_day = fetches.selectExpr("string(date(min(fetched_at)))").first()[0] or ""
@@ -41,5 +41,5 @@ def ingest_rounds(rounds: DataFrame, crawl_dir: str, store_path: str) -> DataFra
 
 
 def failed_rounds_path(store_path: str) -> str:
-    """Where the last ingest into a store lists its failed rounds."""
+    """Where an ingest into a store lists its failed rounds by default."""
     return f"{store_path.rstrip('/')}_failed_rounds"

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each changed setting of a session: its own value under None, then the value of each open block.
+_wanted_values: dict[tuple[SparkSession, str], dict] = {}
+_settings_lock = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings. Results are the same in any other session."""
@@ -30,18 +35,33 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply runtime settings inside a ``with`` block and restore the old values afterwards."""
-    before = {name: spark.conf.get(name, None) for name in settings}
+    """Apply runtime settings inside a ``with`` block. Each returns to its old value when no block wants it any more.
+
+    Blocks of different threads may end in any order.
+    """
+    block = object()
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        with _settings_lock:
+            for name, value in settings.items():
+                _wanted_values.setdefault((spark, name), {None: spark.conf.get(name, None)})[block] = value
+                spark.conf.set(name, value)
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _settings_lock:
+            for name in settings:
+                if block in _wanted_values.get((spark, name), ()):
+                    _release(spark, name, block)
+
+
+def _release(spark: SparkSession, name: str, block: object) -> None:
+    del _wanted_values[spark, name][block]
+    *_, (newest_block, value) = _wanted_values[spark, name].items()
+    if newest_block is None:
+        del _wanted_values[spark, name]
+    if value is None:
+        spark.conf.unset(name)
+    else:
+        spark.conf.set(name, value)
 
 
 def write_parquet(rows: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> None:

@@ -1,13 +1,12 @@
-"""The match store: a Parquet folder of raw records that only ever grows."""
+"""The match store: raw records in a Parquet folder that only ever grows, also by several crawls at once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from touchline.functions.dates import iso_text
 from touchline.schemas import FETCH_SUMMARY, MATCH_STORE, RAW_MATCHES
+from touchline.sources.append_table import AppendTable
 from touchline.sources.files import exists
-from touchline.sources.tables import empty_table
 
 CARD_KEY = ("page_id", "card_index")
 # Every crawl folder numbers its pages from 1, so in a store it also takes the url and the time to tell fetches apart.
@@ -19,42 +18,41 @@ _LEDGER = "_ingested/fetches"
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """All stored records; none if the store doesn't exist yet."""
-    return _read_if_there(spark, path, MATCH_STORE)
+    return AppendTable(spark, path).read(MATCH_STORE)
 
 
 def create_store(records: DataFrame, path: str) -> None:
     """Start a store from raw records that already have their ids. Fails if there is one at ``path``."""
-    records.select(*RAW_MATCHES.names).write.parquet(path)
+    if exists(records.sparkSession, path):
+        raise FileExistsError(f"{path} already exists")
+    AppendTable(records.sparkSession, path).append(records.select(*RAW_MATCHES.names))
+
+
+def store_records(records: DataFrame, path: str, id_column: str = "record_id") -> range:
+    """Append records with any columns, all or none, under new ids and with the local time as ``date_added``.
+
+    Nothing is compared or merged. Other writers may append to the store meanwhile. Returns the ids.
+    """
+    stamped = records.withColumn("date_added", iso_text(F.localtimestamp()))
+    return AppendTable(records.sparkSession, path).append_numbered(stamped, id_column)
 
 
 def append_records(records: DataFrame, path: str, scraped_since: str = "") -> None:
-    """Append crawled records, with ids above all stored ones and the local time of storing as ``date_added``.
+    """:func:`store_records` for crawled cards, leaving out those that were stored before this call began.
 
-    A card of a fetch that is stored already is left out, so an interrupted append can simply be repeated.
-    The same match from another fetch is a new record. If no record is older than ``scraped_since``, the files of
-    earlier crawls are passed over in that comparison.
+    So an interrupted ingest can simply be repeated. The same match from another fetch is a new record. If no record is
+    older than ``scraped_since``, the files of earlier crawls are passed over in that comparison.
     """
-    stored = read_store(records.sparkSession, path)
-    last_id = stored.select(F.max("record_id")).first()[0] or 0
-    (
-        records.join(stored.where(F.col("scraped_at") >= scraped_since), list(STORED_CARD_KEY), "left_anti")
-        .withColumn("record_id", last_id + 1 + F.monotonically_increasing_id())
-        .withColumn("date_added", iso_text(F.localtimestamp()))
-        .select(*MATCH_STORE.names)
-        .write.mode("append")
-        .parquet(path)
-    )
+    recent = read_store(records.sparkSession, path).where(F.col("scraped_at") >= scraped_since)
+    new = records.join(recent, list(STORED_CARD_KEY), "left_anti")
+    store_records(new.select(*(name for name in MATCH_STORE.names if name not in ("record_id", "date_added"))), path)
 
 
 def ingested_fetches(spark: SparkSession, path: str) -> DataFrame:
     """The fetches that have all their cards in the store, and so never have to be parsed again."""
-    return _read_if_there(spark, f"{path}/{_LEDGER}", FETCH_SUMMARY)
+    return AppendTable(spark, f"{path}/{_LEDGER}").read(FETCH_SUMMARY)
 
 
 def note_ingested(fetches: DataFrame, path: str) -> None:
     """Add to :func:`ingested_fetches`, once the cards of these fetches have been appended."""
-    fetches.select(*FETCH_SUMMARY.names).write.mode("append").parquet(f"{path}/{_LEDGER}")
-
-
-def _read_if_there(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path) if exists(spark, path) else empty_table(spark, schema)
+    AppendTable(fetches.sparkSession, f"{path}/{_LEDGER}").append(fetches.select(*FETCH_SUMMARY.names))
