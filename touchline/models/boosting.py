@@ -1,23 +1,28 @@
-"""Gradient-boosted trees for several classes, at one aggregation per round. Spark ML boosts two classes only.
+"""Gradient-boosted trees for several classes, at one pass over the rows for ten rounds. Spark ML boosts two only.
 
-The trees are oblivious: all nodes of a level ask the same question, and a leaf has a value for each class. Each
-tree keeps the newest ``DEPTH - 1`` questions of the one before it and adds the best new one, as in the cyclic
-backfitting of decision tables (Lou and Obukhov 2017). So one histogram of the current gradients, by old leaf,
-feature and bin, gives both that question and the exact Newton values of all leaves.
+The trees are oblivious: all nodes of a level ask the same question, and a leaf has a value for each class. Boosting
+goes in stages, whose trees choose among the same few questions. A pass sums gradients and Hessians by the answers to
+these, and the stage's trees are grown from that table: each moves the gradients on, while the Hessians stay as they
+were when the stage began. The same pass fills the histogram that picks the next stage's questions, and judges each
+tree of the last stage on the held-back rows.
+
+Rows are stored once, as a byte per feature, and never change: a pass works their scores out from the stages so far.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import prod
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import constant
-from touchline.functions.outcomes import softmax
+from touchline.models.networks import softmax
+from touchline.scaling.groups import as_lists, as_matrix
 from touchline.scaling.scratch import ScratchTable
-from touchline.session import session_settings
+from touchline.scaling.sums import sum_over_batches
 
 ROUNDS = 1_000
 LEARNING_RATE = 0.02
@@ -26,68 +31,99 @@ BINS = 32
 LEAF_PENALTY = 10.0
 # Boosting ends after this many rounds without a better macro F1 on the held-back rows.
 PATIENCE = 50
-# After this many rounds the rows' scores are stored, so that no pass has to apply more trees than that.
-ROUNDS_PER_CHECKPOINT = 10
-# The histogram has a fixed size, so one task adds up what this many cores have counted.
-CORES_PER_SUM = 4
 
-_HELD_BACK = -1
-_REACHED = "struct<leaf int, scores array<double>>"
-_TREES = "array<struct<feature int, threshold double, leaves array<array<double>>>>"
+STAGE_ROUNDS = 10
+STAGE_QUESTIONS = 12
+# Questions are picked by what they add to this many top levels of the newest tree.
+CONTEXT_LEVELS = 2
 
 
 class Tree(NamedTuple):
-    """A round's new question, whether a feature exceeds a threshold; what that gained; and each leaf's values."""
+    """Which of its stage's questions each level asks, what that gained, and each leaf's values."""
+
+    questions: list[int]
+    gains: list[float]
+    leaves: np.ndarray
+
+    def values(self, answers: np.ndarray) -> np.ndarray:
+        """The values for rows of answers to the stage's questions."""
+        return self.leaves[_as_number(answers[:, self.questions])]
+
+
+class Stage(NamedTuple):
+    """Questions, each whether a feature's bin is above an edge, and the trees that ask them."""
+
+    features: np.ndarray
+    edges: np.ndarray
+    trees: Sequence[Tree] = ()
+
+    def answers(self, bins: np.ndarray) -> np.ndarray:
+        """Each row's answers."""
+        return bins[:, self.features] > self.edges
+
+
+class _Sums(NamedTuple):
+    """What a pass finds: a gradient above a Hessian per cell, both in short per bin, a confusion matrix per tree."""
 
-    feature: int
-    threshold: float
-    gain: float
-    leaves: list[list[float]]
+    cells: np.ndarray
+    histogram: np.ndarray
+    confusions: np.ndarray
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """The trees in the order they were grown, and the F1 on the held-back rows before each."""
+    """Each feature's ``thresholds`` between bins, the stages, and the held-back F1 at first and after each tree."""
 
     classes: int
-    width: int
-    trees: Sequence[Tree]
+    thresholds: np.ndarray
+    stages: Sequence[Stage]
     held_back_f1: Sequence[float]
 
+    @property
+    def trees(self) -> list[Tree]:
+        """All trees in the order they were grown."""
+        return [tree for stage in self.stages for tree in stage.trees]
+
     def with_probability(self, rows: DataFrame) -> DataFrame:
         """Add each class's ``probability`` for the rows' ``features``."""
-        scored = _advanced(_unscored(rows, self.classes), self.trees)
-        return scored.withColumn("probability", softmax("reached.scores")).drop("reached")
+
+        @F.arrow_udf("array<double>")
+        def probability(features: pa.Array) -> pa.Array:
+            return as_lists(softmax(_scores(self.stages, _bins(features, self.thresholds), self.classes)))
+
+        return rows.withColumn("probability", probability("features"))
 
     def importances(self) -> np.ndarray:
         """Each feature's share of all gains; zeros if nothing was gained."""
-        gains = np.bincount([tree.feature for tree in self.trees], [tree.gain for tree in self.trees], self.width)
+        gains = np.zeros(len(self.thresholds))
+        for stage in self.stages:
+            for tree in stage.trees:
+                np.add.at(gains, stage.features[tree.questions], tree.gains)
         return gains / (gains.sum() or 1.0)
 
 
 def boost(rows: DataFrame, classes: int, rounds: int = ROUNDS, patience: int = PATIENCE) -> BoostedTrees:
     """Fit stored rows with ``features``, ``label``, ``weight`` and the flag ``held_back``."""
-    edges = _bin_edges(rows)
-    bins = F.zip_with("features", constant(edges.tolist(), "array<array<double>>"), _bin)
-    state = ScratchTable(_unscored(rows.withColumn("bins", bins), classes))
-    trees, f1 = [], []
-    while len(trees) < rounds:
-        unstored = trees[len(trees) - len(trees) % ROUNDS_PER_CHECKPOINT :]
-        if not unstored:
-            state.rows.persist()
-        histogram, confusion = _aggregate(_advanced(state.rows, unstored), classes, len(edges))
-        f1.append(_macro_f1(confusion))
-        if len(trees) - np.argmax(f1) >= patience:
-            break
-        trees.append(_best_tree(histogram, edges))
-        if len(trees) % ROUNDS_PER_CHECKPOINT == 0:
-            state = state.advance(_advanced(state.rows.unpersist(), trees[-ROUNDS_PER_CHECKPOINT:]))
-    state.rows.unpersist()
-    state.discard()
-    return BoostedTrees(classes, len(edges), trees, f1)
-
-
-def _bin_edges(rows: DataFrame) -> np.ndarray:
+    thresholds = _thresholds(rows)
+    bins = F.arrow_udf(lambda features: as_lists(_bins(features, thresholds)), "array<tinyint>")("features")
+    binned = ScratchTable(rows.select(bins.alias("bins"), "label", "weight", "held_back"))
+    stages, f1, planned = [], [], Stage(np.zeros(0, int), np.zeros(0, int))
+    try:
+        while True:
+            sums = _one_pass(binned.rows, stages, planned, classes, len(thresholds))
+            # The first matrix is that before the last stage, which is known from the second pass on.
+            for confusion in sums.confusions[bool(f1) :]:
+                f1.append(_macro_f1(confusion))
+                if len(f1) > rounds or len(f1) > np.argmax(f1) + patience:
+                    return BoostedTrees(classes, thresholds, _first_trees(stages, len(f1) - 1), f1)
+            if len(planned.features):
+                stages.append(planned._replace(trees=_grow_trees(sums.cells)))
+            planned = _best_questions(sums.histogram)
+    finally:
+        binned.discard()
+
+
+def _thresholds(rows: DataFrame) -> np.ndarray:
     """For each feature, the approximate quantiles between its bins."""
     shares = F.lit([edge / BINS for edge in range(1, BINS)])
     values = rows.select(F.posexplode("features").alias("feature", "value"))
@@ -95,60 +131,105 @@ def _bin_edges(rows: DataFrame) -> np.ndarray:
     return np.array([edges for _, edges in sorted(quantiles)])
 
 
-def _bin(value: Column, edges: Column) -> Column:
-    return F.size(F.filter(edges, lambda edge: value > edge))
+def _bins(features: pa.Array, thresholds: np.ndarray) -> np.ndarray:
+    return np.column_stack(list(map(np.searchsorted, thresholds, as_matrix(features).T))).astype(np.int8)
+
 
+def _scores(stages: Sequence[Stage], bins: np.ndarray, classes: int) -> np.ndarray:
+    scores = np.zeros((len(bins), classes))
+    for stage in stages:
+        answers = stage.answers(bins)
+        _, firsts, cells = np.unique(_as_number(answers), return_index=True, return_inverse=True)
+        scores += sum(tree.values(answers[firsts]) for tree in stage.trees)[cells]
+    return scores
 
-def _unscored(rows: DataFrame, classes: int) -> DataFrame:
-    return rows.withColumn("reached", constant({"leaf": 0, "scores": [0.0] * classes}, _REACHED))
 
+def _one_pass(rows: DataFrame, stages: Sequence[Stage], planned: Stage, classes: int, width: int) -> _Sums:
+    *earlier, last = stages or [planned]
+    context = last.trees[-1].questions[:CONTEXT_LEVELS] if stages else []
+    shapes = _Sums(
+        (2 ** len(planned.features), 1 + classes, classes),
+        (width, BINS, 2 ** len(context), 2, classes),
+        (1 + len(last.trees), classes, classes),
+    )
 
-def _advanced(rows: DataFrame, trees: Sequence[Tree]) -> DataFrame:
-    """Apply trees in turn to ``reached``: its ``leaf`` is the last ``DEPTH`` answers, its ``scores`` sum the leaves."""
-    leaf = f"(2 * so_far.leaf + int(features[tree.feature] > tree.threshold)) % {2**DEPTH}"
-    scores = f"zip_with(so_far.scores, tree.leaves[{leaf}], (score, value) -> score + value)"
-    reached = F.expr(f"aggregate(trees, reached, (so_far, tree) -> struct({leaf} AS leaf, {scores} AS scores))")
-    with_trees = rows.withColumn("trees", constant([tree._asdict() for tree in trees], _TREES))
-    return with_trees.withColumn("reached", reached).drop("trees")
+    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+        bins = as_matrix(batch["bins"])
+        labels, weights, held_back = (np.asarray(batch[name]) for name in ("label", "weight", "held_back"))
+        scores, answers, confusions = _scores(earlier, bins, classes), last.answers(bins), []
+        for step in (0, *(tree.values(answers) for tree in last.trees)):
+            scores += step
+            confusions.append(np.bincount(classes * labels + scores.argmax(axis=1), held_back, classes**2))
 
+        shares, weights = softmax(scores), (weights * ~held_back)[:, None]
+        gradients = weights * (shares - np.eye(classes)[labels])
+        hessians = (weights * shares)[:, :, None] * (np.eye(classes) - shares[:, None])
+        in_full = np.hstack([gradients, hessians.reshape(len(bins), -1)]).T
+        in_short = np.vstack([gradients.T, hessians.diagonal(axis1=1, axis2=2).T])
+        leaves, leaf = 2 ** len(context), _as_number(answers[:, context])
+        cells = _sums_by(_as_number(planned.answers(bins)), in_full, shapes.cells[0])
+        histogram = [_sums_by(leaves * own.astype(int) + leaf, in_short, BINS * leaves) for own in bins.T]
+        return np.concatenate([cells, histogram, confusions], axis=None)
 
-def _aggregate(rows: DataFrame, classes: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Gradients and curvatures by old leaf, feature and bin, and the confusion matrix of the held-back rows."""
-    terms = {f"gradient_{k}": f"weight * (p[{k}] - int(label = {k}))" for k in range(classes)}
-    terms |= {f"curvature_{k}": f"weight * p[{k}] * (1 - p[{k}])" for k in range(classes)}
-    # A held-back row counts in a leaf of its own, where the bin is its cell of the confusion matrix.
-    cell = f"{classes} * label + int(array_position(p, array_max(p))) - 1"
-    entries = rows.withColumn("p", softmax("reached.scores")).selectExpr(
-        f"IF(held_back, {_HELD_BACK}, reached.leaf % {2 ** (DEPTH - 1)}) AS leaf",
-        *(f"{term} AS {name}" for name, term in terms.items()),
-        f"posexplode_outer(IF(held_back, array({cell}), bins)) AS (feature, bin)",
-    )
-    cells = entries.groupBy("leaf", "feature", "bin").agg(F.count("*"), *map(F.sum, terms))
-
-    summing_tasks = 1 + rows.sparkSession.sparkContext.defaultParallelism // CORES_PER_SUM
-    fixed_plan = {"spark.sql.shuffle.partitions": str(summing_tasks), "spark.sql.adaptive.enabled": "false"}
-    with session_settings(rows.sparkSession, fixed_plan):
-        leaves, features, bin_numbers, counts, *sums = (column.to_numpy() for column in cells.toArrow().columns)
-    trains, sums = leaves != _HELD_BACK, np.transpose(sums).reshape(-1, 2, classes)
-    histogram = np.zeros((2 ** (DEPTH - 1), width, BINS, 2, classes))
-    histogram[leaves[trains], features[trains], bin_numbers[trains]] = sums[trains]
-    return histogram, np.bincount(bin_numbers[~trains], counts[~trains], classes**2).reshape(classes, classes)
-
-
-def _best_tree(histogram: np.ndarray, edges: np.ndarray) -> Tree:
-    def steps(sums: np.ndarray) -> np.ndarray:
-        return -sums[..., 0, :] / (sums[..., 1, :] + LEAF_PENALTY)
-
-    def gains(sums: np.ndarray) -> np.ndarray:
-        return -(steps(sums) * sums[..., 0, :]).sum(axis=(0, -1))
-
-    running = histogram.cumsum(axis=2)
-    below, whole = running[:, :, :-1], running[:, :, -1:]
-    gain = gains(below) + gains(whole - below) - gains(whole)
-    feature, edge = np.unravel_index(gain.argmax(), gain.shape)
-    halves = np.stack([below[:, feature, edge], (whole - below)[:, feature, edge]], axis=1)
-    leaves = LEARNING_RATE * steps(halves).reshape(2**DEPTH, -1)
-    return Tree(int(feature), float(edges[feature, edge]), max(float(gain[feature, edge]), 0.0), leaves.tolist())
+    ends = np.cumsum(list(map(prod, shapes)))
+    return _Sums(*map(np.reshape, np.split(sum_over_batches(rows, of_batch, ends[-1]), ends[:-1]), shapes))
+
+
+def _best_questions(histogram: np.ndarray) -> Stage:
+    """The best edge of each of the best features; further edges only if there are too few features."""
+    running = histogram.cumsum(axis=1)
+    gains = _gains(running[:, :-1], running[:, -1:])
+    rank_in_feature = np.argsort(np.argsort(-gains, kind="stable"))
+    best = np.lexsort((-gains.ravel(), rank_in_feature.ravel()))[:STAGE_QUESTIONS]
+    return Stage(*np.unravel_index(best, gains.shape))
+
+
+def _grow_trees(cells: np.ndarray) -> list[Tree]:
+    filled = np.flatnonzero(cells.any(axis=(1, 2)))
+    answers = filled[:, None] >> np.arange(STAGE_QUESTIONS) & 1
+    gradients, hessians, trees = cells[filled, 0], cells[filled, 1:], []
+    for _ in range(STAGE_ROUNDS):
+        trees.append(_grow_tree(answers, np.stack([gradients, hessians.diagonal(axis1=1, axis2=2)], axis=1)))
+        gradients += np.einsum("cij,cj->ci", hessians, trees[-1].values(answers))
+    return trees
+
+
+def _grow_tree(answers: np.ndarray, terms: np.ndarray) -> Tree:
+    """Level by level, ask the question that gains most over all leaves."""
+    questions, gains = [], []
+    while True:
+        members = _as_number(answers[:, questions]) == np.arange(2 ** len(questions))[:, None]
+        wholes = np.array([terms[own].sum(axis=0) for own in members])
+        if len(questions) == DEPTH:
+            return Tree(questions, gains, LEARNING_RATE * _newton_steps(wholes))
+        gain = _gains(np.stack([np.tensordot(answers[own].T, terms[own], 1) for own in members], axis=1), wholes)
+        questions.append(int(gain.argmax()))
+        gains.append(max(float(gain.max()), 0.0))
+
+
+def _gains(parts: np.ndarray, wholes: np.ndarray) -> np.ndarray:
+    """What it gains to split ``parts`` off. The last three axes are leaf, gradient or curvature, and class."""
+
+    def worth(sums: np.ndarray) -> np.ndarray:
+        return -(_newton_steps(sums) * sums[..., 0, :]).sum(axis=(-2, -1))
+
+    return worth(parts) + worth(wholes - parts) - worth(wholes)
+
+
+def _newton_steps(sums: np.ndarray) -> np.ndarray:
+    return -sums[..., 0, :] / (sums[..., 1, :] + LEAF_PENALTY)
+
+
+def _sums_by(keys: np.ndarray, columns: np.ndarray, size: int) -> np.ndarray:
+    return np.column_stack([np.bincount(keys, column, size) for column in columns])
+
+
+def _as_number(answers: np.ndarray) -> np.ndarray:
+    return answers @ 2 ** np.arange(answers.shape[1])
+
+
+def _first_trees(stages: Sequence[Stage], count: int) -> list[Stage]:
+    return [stage._replace(trees=stage.trees[:left]) for stage, left in zip(stages, range(count, 0, -STAGE_ROUNDS))]
 
 
 def _macro_f1(confusion: np.ndarray) -> float:
