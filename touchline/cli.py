@@ -12,19 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.models import sequence
 from touchline.operators.crawl import newest_rounds, planned_rounds
 from touchline.operators.documents import MATCH_TABLE
-from touchline.operators.features import DEFAULT_COLUMNS, MatchColumns
-from touchline.plans.documents import clean_document_store, export_document_store
+from touchline.operators.features import DEFAULT_COLUMNS, DEFAULT_ID, MatchColumns
+from touchline.plans.documents import (
+    clean_document_store,
+    clean_store_file,
+    export_document_store,
+    load_all_keys,
+    stored_records,
+)
 from touchline.plans.features import build_feature_table, refresh_features
 from touchline.plans.fetch import fetch_rounds, plan_season
 from touchline.plans.fixtures import FixtureTable
 from touchline.plans.ingest import ingest_rounds
 from touchline.plans.names import unify_team_names
+from touchline.plans.networks import score_with_stored, train_and_store
 from touchline.plans.staged import StagePaths, run_stages
 from touchline.queries import crawl, evaluation, histories, models, records, standings, streams
+from touchline.reporting import report
 from touchline.schemas import PREDICTION_REQUESTS
 from touchline.session import build_session
-from touchline.sources.nanoseconds import read_parquet
-from touchline.sources.tables import import_nanosecond_table, overwrite_table, read_matches, read_table, stream_table
+from touchline.sources.append_table import AppendTable
+from touchline.sources.match_store import store_records
+from touchline.sources.parquet import read_parquet
+from touchline.sources.tables import import_table, overwrite_table, read_matches, read_table, stream_table
 from touchline.sources.web import Fetcher
 from touchline.streaming.crawl import ingest_arriving_pages, track_crawl_health
 from touchline.streaming.job import StreamJob
@@ -75,9 +85,15 @@ def fetch(spark: SparkSession, crawl_dir: str, *, newest: bool, connections_per_
     fetch_rounds(_rounds(spark, crawl_dir, newest), crawl_dir, Fetcher(connections_per_host=connections_per_host))
 
 
-def ingest(spark: SparkSession, crawl_dir: str, store: str, *, newest: bool) -> None:
+def ingest(spark: SparkSession, crawl_dir: str, store: str, *, newest: bool, failed_rounds: str | None) -> None:
     """Append the matches on fetched pages to a match store."""
-    ingest_rounds(_rounds(spark, crawl_dir, newest), crawl_dir, store)
+    ingest_rounds(_rounds(spark, crawl_dir, newest), crawl_dir, store, failed_rounds)
+
+
+def append(spark: SparkSession, records: str, store: str) -> None:
+    """Append a table of raw records to a match store under new ids, also while others are appending."""
+    ids = store_records(read_parquet(spark, records), store)
+    report(f"Stored {len(ids)} records" + (f" under the ids {ids[0]} to {ids[-1]}" if ids else ""))
 
 
 def run(spark: SparkSession, crawl_dir: str, output_dir: str, **skipped: bool) -> None:
@@ -90,14 +106,24 @@ def clean(spark: SparkSession, documents: str, output: str, *, table: str) -> No
     clean_document_store(spark, documents, output, table)
 
 
+def clean_file(spark: SparkSession, file: str, output: str, *, table: str) -> None:
+    """Clean a document store that is one JSON file of any size, keyed by record id."""
+    clean_store_file(spark, file, output, table)
+
+
+def load_keys(spark: SparkSession, documents: str, output: str, *, table: str) -> None:
+    """Load a table of a JSON document store with a typed column for every key that any record has."""
+    load_all_keys(stored_records(spark, documents, table), output)
+
+
 def export(spark: SparkSession, store: str, documents: str) -> None:
     """Write the raw records of a match store as JSON document files."""
-    export_document_store(spark.read.parquet(store), documents)
+    export_document_store(AppendTable(spark, store).read(), documents)
 
 
-def import_nanoseconds(spark: SparkSession, source: str, output: str) -> None:
-    """Rewrite a clean table with nanosecond timestamps so that other Spark jobs can read it."""
-    import_nanosecond_table(spark, source, output)
+def import_parquet(spark: SparkSession, source: str, output: str) -> None:
+    """Rewrite a table with nanosecond timestamps, partitions or differing files as one uniform table."""
+    import_table(spark, source, output)
 
 
 def unify_names(spark: SparkSession, matches: str, output: str) -> None:
@@ -105,9 +131,11 @@ def unify_names(spark: SparkSession, matches: str, output: str) -> None:
     unify_team_names(read_parquet(spark, matches), output)
 
 
-def features(spark: SparkSession, matches: str, *, output: str | None, season: str | None, **columns: str) -> None:
+def features(
+    spark: SparkSession, matches: str, *, output: str | None, season: str | None, known_at_kickoff: bool, **columns: str
+) -> None:
     """Add form, standings and season record to a clean table."""
-    build_feature_table(spark, matches, output, MatchColumns(**columns), season_column=season)
+    build_feature_table(spark, matches, output, MatchColumns(**columns), DEFAULT_ID, season, known_at_kickoff)
 
 
 def refresh(spark: SparkSession, matches: str, table: str) -> None:
@@ -120,7 +148,7 @@ def merge(spark: SparkSession, store: str, table: str, *, start_from: str | None
     fixtures = FixtureTable(spark, table)
     if start_from:
         fixtures.load(read_matches(spark, start_from))
-    fixtures.merge(spark.read.parquet(store))
+    fixtures.merge(AppendTable(spark, store).read())
 
 
 def predict(
@@ -134,6 +162,19 @@ def predict(
     sequence.score_requests(task, fitted, request, history).drop("request_id").show()
 
 
+def train_network(spark: SparkSession, matches: str, model_dir: str, *, model: str) -> None:
+    """Train the recurrent network and store it as a folder's next version."""
+    train_and_store(read_matches(spark, matches), model_dir, MODELS[model])
+
+
+def score(
+    spark: SparkSession, model_dir: str, matches: str, requests: str, output: str, *, version: int | None
+) -> None:
+    """Write the probabilities that a stored network gives a table of requests."""
+    answers = score_with_stored(model_dir, read_parquet(spark, requests), read_matches(spark, matches), version)
+    overwrite_table(answers, output)
+
+
 def stream(spark: SparkSession, data_dir: str, folder: str, *, name: str, interval: str | None) -> None:
     """Start or resume a streaming job that keeps its tables in a folder."""
     start, followed, fixed = STREAMS[name]
@@ -158,10 +199,10 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or else all local cores")
     subparsers = parser.add_subparsers(required=True, metavar="command")
 
-    def add(command: Callable) -> argparse.ArgumentParser:
+    def add(command: Callable, *aliases: str) -> argparse.ArgumentParser:
         """A subcommand whose positional arguments are those of the function, after the session."""
         about = command.__doc__
-        sub = subparsers.add_parser(command.__name__.replace("_", "-"), help=about, description=about)
+        sub = subparsers.add_parser(command.__name__.replace("_", "-"), aliases=aliases, help=about, description=about)
         sub.set_defaults(command=command)
         for name in inspect.getfullargspec(command).args[1:]:
             sub.add_argument(name)
@@ -172,25 +213,32 @@ def _parser() -> argparse.ArgumentParser:
     planning.add_argument("--rounds", type=int, nargs=2, default=[1, 38], metavar=("FIRST", "LAST"))
     fetching = add(fetch)
     fetching.add_argument("--connections-per-host", type=int, default=1)
-    for sub in (fetching, add(ingest)):
+    ingesting = add(ingest)
+    ingesting.add_argument("--failed-rounds", metavar="TABLE", help="where to list them; by default beside the store")
+    for sub in (fetching, ingesting):
         sub.add_argument("--newest", action="store_true", help="only the newest planned round under each base url")
+    add(append)
     staged = add(run)
     for stage in ("ingest", "cleaning", "features"):
         staged.add_argument(f"--skip-{stage}", action="store_true")
-    add(clean).add_argument("--table", default=MATCH_TABLE)
+    for command in (clean, clean_file, load_keys):
+        add(command).add_argument("--table", default=MATCH_TABLE)
     add(export)
-    add(import_nanoseconds)
+    add(import_parquet, "import-nanoseconds")
     add(unify_names)
     engineering = add(features)
     engineering.add_argument("--output", help="by default beside the input")
     engineering.add_argument("--season", metavar="COLUMN", help="by default the calendar year of the kickoff")
+    engineering.add_argument("--known-at-kickoff", action="store_true", help="hide results of simultaneous matches")
     for name, default in asdict(DEFAULT_COLUMNS).items():
         engineering.add_argument(f"--{name.replace('_', '-')}", default=default, metavar="COLUMN")
     add(refresh)
     add(merge).add_argument("--start-from", metavar="MATCHES", help="clean matches to start a new table from")
     predicting = add(predict)
     predicting.add_argument("--at", type=datetime.fromisoformat, default=datetime.now(), help="ISO date, or else now")
-    predicting.add_argument("--model", choices=MODELS, default="outcome")
+    for sub in (predicting, add(train_network)):
+        sub.add_argument("--model", choices=MODELS, default="outcome")
+    add(score).add_argument("--version", type=int, help="by default the newest")
     streaming = add(stream)
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--interval", help='such as "1 minute"; without it the job catches up and ends')

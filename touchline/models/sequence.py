@@ -6,7 +6,7 @@ The models are logistic regressions, which Spark fits across the cluster and whi
 
 import uuid
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -119,16 +119,23 @@ def load_or_fit(task: SequenceTask, history: DataFrame, path: str) -> LogisticRe
 def score_requests(
     task: SequenceTask, model: LogisticRegressionModel, requests: DataFrame, history: DataFrame
 ) -> DataFrame:
-    """Probabilities for every requested pairing, each from its own sequence alone.
+    """:func:`request_probabilities` with a regression."""
+    inputs = F.coalesce(task.inputs(), F.array_repeat(F.lit(0.0), model.numFeatures))
+    return request_probabilities(task, requests, history, lambda rows: with_probability(model, rows, inputs))
+
+
+def request_probabilities(
+    task: SequenceTask, requests: DataFrame, history: DataFrame, score: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Probabilities for every requested pairing. ``score`` adds each row's ``probability`` from its ``x`` alone.
 
     Plain sequences score unknown teams on their padding. Enriched ones leave them without probabilities.
     """
     probabilities = probability_columns(task.classes)
     if not task.enriched:
-        scored = with_probability(model, sequences.request_sequences(requests, history), task.inputs())
+        scored = score(sequences.request_sequences(requests, history))
         return scored.select("request_id", "home_matches", "guest_matches", *probabilities)
-    inputs = F.coalesce(task.inputs(), F.array_repeat(F.lit(0.0), model.numFeatures))
-    scored = with_probability(model, sequences.enriched_request_sequences(requests, history), inputs)
+    scored = score(sequences.enriched_request_sequences(requests, history))
     return scored.withColumn("probability", F.expr("IF(scorable, probability, NULL)")).select(
         "request_id", "scorable", *probabilities
     )
