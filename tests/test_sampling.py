@@ -11,6 +11,7 @@ from tests.support.compare import assert_same_rows, by_key, rows_of
 from touchline.models import resampling, samples, splits
 from touchline.queries import models
 from touchline.scaling import neighbors
+from touchline.scaling.hashed_neighbors import hashed_neighbors
 from touchline.scaling.scratch import materialize
 from touchline.scaling.segments import TASK_ROWS_SETTING
 from touchline.session import session_settings
@@ -88,9 +89,10 @@ def test_undersampling(spark, small_dir):
         resampling.undersample_class(rows, "draw", 11)
 
 
-def test_minority_neighbors_are_the_five_nearest(spark, small_dir, table):
+@pytest.mark.parametrize("query", [models.minority_neighbors, models.minority_neighbors_hashed])
+def test_minority_neighbors_are_the_five_nearest(spark, small_dir, table, query):
     distances = distances_among_draws(table)
-    rows = models.minority_neighbors(spark, small_dir).collect()
+    rows = query(spark, small_dir).collect()
     assert sorted(row[:2] for row in rows) == [(key, rank) for key in sorted(distances) for rank in range(1, 6)]
     for key, rank, neighbor, distance in rows:
         assert distance == pytest.approx(distances[key][neighbor])
@@ -111,6 +113,24 @@ def test_neighbors_keep_their_recall_and_fan_out_as_cells_multiply(spark, larger
     assert stored[0].select(F.max(F.size("visits"))).first()[0] <= neighbors.MAX_VISITS
 
 
+@pytest.mark.parametrize("share", [8, 1])
+def test_hash_tables_keep_their_recall_as_the_points_multiply(larger_table, share):
+    points = larger_table.where(f"match_id % {share} = 0").selectExpr("match_id AS id", "features")
+    found = dict(hashed_neighbors(points, 5, bucket_points=500).collect())
+    ids, features = map(np.array, zip(*points.collect()))
+    assert found.keys() == set(ids) and all(len({one.id for one in near} - {key}) == 5 for key, near in found.items())
+    fifth = {key: np.sort(np.linalg.norm(features - own, axis=1))[5] for key, own in zip(ids[::5], features[::5])}
+    assert np.mean([one.distance <= limit + 1e-9 for key, limit in fifth.items() for one in found[key]]) >= 0.93
+
+
+def test_hash_tables_take_crowds_and_few_points_under_any_partitioning(spark):
+    points = spark.range(900).selectExpr("id", "IF(id % 3 = 0, array(1D, 1D), array(sin(id), tan(id))) AS features")
+    results = [dict(hashed_neighbors(points.repartition(n), 3, bucket_points=100).collect()) for n in (1, 5)]
+    assert results[0] == results[1] and all(results[0][key][-1].distance == 0 for key in range(0, 900, 3))
+    assert [len(near) for _, near in hashed_neighbors(points.where("id < 3"), 5).collect()] == [2, 2, 2]
+    assert hashed_neighbors(points.where("id < 0"), 5).collect() == []
+
+
 def test_synthetic_rows_do_not_depend_on_the_cluster(spark, larger_table, monkeypatch):
     results = []
     for cores, batch_rows in ((1, 10_000), (13, 97)):

@@ -40,6 +40,18 @@ def stratified_split(
     return rows.withColumn("split", F.when(is_test, "test").when(is_train, "train").otherwise("validation"))
 
 
+def with_folds(rows: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
+    """Add a random ``fold`` from 1 to ``folds``. Their sizes differ by one at most, and the larger ones come first."""
+
+    def rows_in_first(count: int, sizes: Mapping[object, int]) -> dict[object, int]:
+        return {name: count * (size // folds) + min(count, size % folds) for name, size in sizes.items()}
+
+    tickets, fold = ticket("match_id", seed, "fold"), F.lit(folds)
+    for count in range(1, folds):
+        fold -= draw_rows(rows, tickets, F.lit("all"), partial(rows_in_first, count)).cast("int")
+    return rows.withColumn("fold", fold)
+
+
 def _apportion(share: Fraction, sizes: Mapping[object, int]) -> dict[object, int]:
     """Divide ``share`` of all rows, rounded up, among the classes by the method of largest remainders."""
     total = sum(sizes.values())

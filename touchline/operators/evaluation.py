@@ -3,11 +3,14 @@
 The metrics are all functions of a tally, which has at most nine rows per run and number of classes.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.outcomes import BINARY_OUTCOMES, class_count, cross_entropy, likeliest_class, outcome_name
 from touchline.scaling.joins import look_up
+from touchline.scaling.look_back import LookBack
 
 RUN = ("run_id", "n_classes")
 
@@ -130,6 +133,15 @@ def loss_metrics(cells: DataFrame) -> DataFrame:
     )
 
 
+def area_under_roc(rows: DataFrame, key: Sequence[str], score: Column, is_positive: Column) -> DataFrame:
+    """Per key, exactly: how often a positive row outscores a negative one, ties counting half. Null without both."""
+    counts = F.count_if(is_positive).alias("positives"), F.count_if(~is_positive).alias("negatives")
+    ties = rows.groupBy(*key, score.alias("score")).agg(*counts)
+    ranked = LookBack(key, ["score"], totals={"below": F.col("negatives")}).over(ties, is_costly=True)
+    area = "try_divide(sum(positives * (below + negatives / 2)), double(sum(positives)) * sum(negatives)) AS auc"
+    return ranked.groupBy(*key).agg(F.expr(area))
+
+
 def accuracy_by_competition(scores: DataFrame, matches: DataFrame) -> DataFrame:
     """Accuracy of all three-class scores per competition and year, beside that of always picking the home side."""
     picks = (

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.models import recurrent, resampling, samples, sequence, splits, tabular
+from touchline.models import recurrent, resampling, samples, sequence, splits, tabular, tuning
 from touchline.operators import labels
+from touchline.plans.networks import score_with_stored, train_and_store
 from touchline.queries.records import complete_matches
-from touchline.scaling.scratch import materialize
+from touchline.scaling.hashed_neighbors import hashed_neighbors
+from touchline.scaling.scratch import materialize, scratch_path
 from touchline.sources.tables import read_table
 
 
@@ -63,6 +65,11 @@ def minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return resampling.minority_neighbors(materialize(model_table(spark, data_dir)))
 
 
+def minority_neighbors_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same from random hash tables, as many as it takes to reach a measured recall of 0.95."""
+    return resampling.minority_neighbors(materialize(model_table(spark, data_dir)), search=hashed_neighbors)
+
+
 def oversample_minority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Synthetic feature rows that fill up the rarest outcome."""
     return resampling.oversample_minority(materialize(model_table(spark, data_dir)))
@@ -86,6 +93,11 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return tabular.feature_importance(spark, forest.featureImportances.toArray())
 
 
+def tune_trees_job(spark: SparkSession, data_dir: str, depths: tuple[int, ...] = tuning.DEPTHS) -> DataFrame:
+    """How forests of several depths do in cross-validation. The best is then fitted, and reported on the test rows."""
+    return tuning.tune_forest(_history(spark, data_dir), depths).report().reports["cross_validation"]
+
+
 def boosted_outcome_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome probabilities from gradient-boosted trees on the balanced model table, which also rank the features."""
     return tabular.train_boosted_trees(_history(spark, data_dir)).report().predictions
@@ -121,6 +133,13 @@ def recurrent_attention_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return recurrent.train_recurrent_network(_history(spark, data_dir)).report().predictions
 
 
+def stored_network_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome probabilities for every requested pairing, from that network after it was stored and loaded again."""
+    path = scratch_path(spark, "networks")
+    train_and_store(_history(spark, data_dir), path)
+    return score_with_stored(path, read_table(spark, data_dir, "prediction_requests"), _history(spark, data_dir))
+
+
 def training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss and accuracy of the enriched sequence model over 50 epochs."""
     return recurrent.training_curve(_history(spark, data_dir))
