@@ -44,6 +44,8 @@ STATEMENTS = {
     standings.recent_form_played: standings_sql.RECENT_FORM_PLAYED,
     standings.season_positions: standings_sql.SEASON_POSITIONS,
     standings.season_record: standings_sql.SEASON_RECORD,
+    standings.standings_at_kickoff: standings_sql.STANDINGS_AT_KICKOFF,
+    standings.kickoff_leak_audit: standings_sql.KICKOFF_LEAKS,
     standings.league_table: standings_sql.LEAGUE_TABLE,
     standings.league_table_as_of: standings_sql.LEAGUE_TABLE_AS_OF,
     standings.league_table_monthly: standings_sql.MONTHLY_LEAGUE_TABLES,
@@ -72,6 +74,7 @@ STATEMENTS = {
     evaluation.confusion_matrix: evaluation_sql.CONFUSION_MATRIX,
     evaluation.classification_report: evaluation_sql.CLASSIFICATION_REPORT,
     evaluation.loss_metrics: evaluation_sql.LOSS_METRICS,
+    evaluation.calibrate_scores_job: evaluation_sql.CALIBRATED_SCORES,
     evaluation.accuracy_by_competition: evaluation_sql.ACCURACY_BY_COMPETITION,
     streams.stream_clean_matches: records_sql.CLEAN_RECORDS,
     streams.stream_latest_fixtures: streams_sql.LATEST_FIXTURES,
@@ -92,6 +95,7 @@ SEGMENTED = [
     histories.extended_features_job,
     histories.match_sequences,
     histories.request_sequences,
+    evaluation.calibrate_scores_job,
 ]
 
 

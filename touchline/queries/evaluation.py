@@ -1,14 +1,17 @@
 """Queries that judge the probabilities logged by model runs."""
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators import evaluation
+from touchline.operators import calibration, evaluation
 from touchline.reporting import report_rows
 from touchline.scaling.scratch import scratch_path
 from touchline.sources.tables import overwrite_table, read_table
 
+CALIBRATION_CUTOFF = datetime(2024, 7, 1)
+
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_scores")
@@ -46,6 +49,11 @@ def loss_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.loss_metrics(_tally(spark, data_dir))
 
 
+def calibrate_scores_job(spark: SparkSession, data_dir: str, cutoff: datetime = CALIBRATION_CUTOFF) -> DataFrame:
+    """Every logged probability, corrected to how often its run's like predictions came true before ``cutoff``."""
+    return calibration.calibrate_scores(_scores(spark, data_dir), cutoff)
+
+
 def accuracy_by_competition(spark: SparkSession, data_dir: str) -> DataFrame:
     """In which competitions and years the models beat always picking the home side."""
     return evaluation.accuracy_by_competition(_scores(spark, data_dir), read_table(spark, data_dir, "match_history"))

@@ -62,3 +62,26 @@ SELECT competition, year(match_date)::INT AS year, count(*) AS scores, count(DIS
 FROM {SCORES} JOIN ({DECIDED_OUTCOMES}) USING (score_id, run_id) JOIN match_history USING (match_id)
 WHERE n_classes = 3 AND winning_team IS NOT NULL
 GROUP BY ALL"""
+
+# The fit at a point is the greatest, over all starts up to it, of the least mean from there to an end at or after it.
+CALIBRATED_SCORES = f"""
+WITH entries AS (
+    SELECT score_id, if(n_classes = 2, 1, generate_subscripts(probability, 1) - 1)::INT AS class_index, run_id, label,
+           n_classes, coalesce(scored_at < '2024-07-01' AND label < n_classes, false) AS fitted,
+           unnest(probability) AS p
+    FROM ({NORMALIZED_LABELS}) JOIN ({DECIDED_OUTCOMES}) USING (score_id, run_id) JOIN {SCORES} USING (score_id, run_id)
+    WHERE n_classes IS NOT NULL),
+keyed AS (SELECT *, [run_id, n_classes, class_index] AS curve FROM entries),
+points AS (
+    SELECT curve, p, count(*) AS n, count(*) FILTER (label = class_index) AS hits FROM keyed WHERE fitted GROUP BY ALL),
+means AS (
+    SELECT curve, a.p AS start, b.p, sum(b.hits) OVER onward / sum(b.n) OVER onward AS mean
+    FROM points a JOIN points b USING (curve) WHERE a.p <= b.p WINDOW onward AS (PARTITION BY curve, a.p ORDER BY b.p)),
+fit AS (
+    SELECT curve, p, max(least_mean) AS value
+    FROM (SELECT *, min(mean) OVER (PARTITION BY curve, start ORDER BY p DESC) AS least_mean FROM means) GROUP BY ALL)
+SELECT score_id, class_index, run_id, n_classes, fitted, e.p AS probability,
+       CASE WHEN lo.p < hi.p THEN lo.value + (hi.value - lo.value) * (e.p - lo.p) / (hi.p - lo.p)
+            ELSE coalesce(lo.value, hi.value) END AS calibrated
+FROM keyed e ASOF LEFT JOIN fit lo ON lo.curve = e.curve AND lo.p <= e.p
+             ASOF LEFT JOIN fit hi ON hi.curve = e.curve AND hi.p >= e.p"""
