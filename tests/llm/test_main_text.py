@@ -1,6 +1,7 @@
 """Main texts of pages from sites that are made up for these tests."""
 
 import html
+import os
 import random
 import re
 from functools import cache
@@ -9,7 +10,7 @@ import pytest
 
 from tests.llm.corpus import pages, prose, with_clashing_columns
 from tests.support.compare import assert_same_rows, by_key, rows_of, stored_rows
-from touchline.llm import queries
+from touchline.llm import alignment, queries
 from touchline.llm.alignment import aligned
 from touchline.llm.html_lines import text_lines
 from touchline.llm.main_text import Page, extract_main_text, main_lines
@@ -26,7 +27,10 @@ def unlabelled_page(number, section):
     return "".join(f"<div>{line}</div>" for line in lines)
 
 
-def test_alignment_is_a_longest_common_subsequence():
+@pytest.mark.parametrize("table_bits", [alignment.TABLE_BITS, 12])
+def test_alignment_is_a_longest_common_subsequence(monkeypatch, table_bits):
+    monkeypatch.setattr(alignment, "TABLE_BITS", table_bits)
+
     @cache
     def longest(first, second):
         if not first or not second:
@@ -55,6 +59,20 @@ def test_alignment_is_a_longest_common_subsequence():
         ("<div class=sidebar-left><nav>m</nav><article><h1>T</h1><p>in</article></div>", ["T", "in"]),
         ("<div id=site-header><h1>Site</h1></div><div class=post-header><h1>T</h1></div>", ["T"]),
         ("<div><p>cut off</p><p>in the mid", ["cut off", "in the mid"]),
+        (f"<p>a&#{'9' * 5_000};b&#{'0' * 5_000}66;</p><p>the rest</p>", ["a\ufffdbB", "the rest"]),
+        (f"<div><h1>T</h1><p>story</p></div><article><p>{'teaser' * 99}</p></article>", ["T", "story", "teaser" * 99]),
+        ("<div><p>story</p></div><article><p>a much longer teaser</p></article>", ["story", "a much longer teaser"]),
+        ("<h1>T</h1><p>the story</p><div class=related-posts><article><h1>no</h1></article></div>", ["T", "the story"]),
+        ("<h1>T</h1><div>no</div><main>in</main>", ["T", "in"]),
+        ("<div class=content-sidebar-wrap><p>story</p><div class=sidebar>no</div></div>", ["story"]),
+        ("<form><h1>T</h1><div>story</div><div class=ad>no</div></form>", ["T", "story"]),
+        ("<form><nav>m</nav><p>one</p><p>two</p></form>", ["one", "two"]),
+        ("<form><p>Search</p></form><div class=ad><p>no<p>no</div>", []),
+        ("<p>Skip</p><div class=content-sidebar-wrap><article><h1>T</h1><p>in</article></div>", ["T", "in"]),
+        ("<p>Skip</p><div class=sidebar-left><form><article><h1>T</h1><p>in</article></form></div>", ["T", "in"]),
+        ("<article><section id=market-share><p>a</section><h2 id=related-work>b</h2><h2 id=cookies>c", ["a", "b", "c"]),
+        ("<pre>x <span class=hljs-comment># y</span> <span class='token comment'># z</span></pre>", ["x # y # z"]),
+        ("<article><header><h1>T</h1><p class=lead>lead</p></header><p>in</article>", ["T", "lead", "in"]),
         ("<div>" * 5_000 + "deep" + "</span>" * 5_000, ["deep"]),
     ],
     ids=lambda value: value[:20] if isinstance(value, str) else "",
@@ -75,6 +93,30 @@ def test_differencing_removes_templates_that_markup_does_not_label(spark):
         assert row["n_chars"] == len(row["text"])
 
 
+def test_pairing_and_deletion_equal_a_search_through_all_pages(spark):
+    dice = random.Random(0)
+    stories = [story for story in range(25) for _ in range(dice.choice([1, 1, 1, 2, 3, 15]))]
+    urls = sorted(f"https://{dice.choice('aab')}.example/{''.join(dice.choices('xyz', k=9))}" for _ in stories)
+    rows = [(n, url, unlabelled_page(story, story // 3)) for n, (url, story) in enumerate(zip(urls, stories))]
+    expected = {}
+    for n, url, page in rows:
+        others = [row for row in rows if row[1].split("/")[2] == url.split("/")[2] and row[2] != page]
+        nearest = [row for row in others if row[0] < n][-1:] + [row for row in others if row[0] > n][:1]
+        partner = max(nearest, key=lambda row: len(os.path.commonprefix([url, row[1]])))
+        lines, theirs = (re.findall("<div>(.*?)</div>", one) for one in (page, partner[2]))
+        expected[n] = (partner[0], "\n\n".join(line for line in lines if line not in theirs))
+    for range_rows in (2, 1_000):
+        found = extract_main_text(pages(spark, rows), range_rows).collect()
+        assert {row.page_id: (row.partner_id, row.text) for row in found} == expected
+
+
+def test_long_pages_of_repeated_lines_are_aligned_whole():
+    dice = random.Random(1)
+    other = dice.choices(range(50), k=40_000)
+    own = [line for line in other if dice.random() < 0.8]
+    assert aligned(own, other).all() and aligned(other, own).sum() == len(own)
+
+
 def test_copies_shared_paragraphs_and_odd_rows(spark):
     quoting = "<article><h1>{}</h1><p>The same quote.</p><div>Pass it on</div></article>".format
     long = "".join(f"<p>line {n % 50}</p>" for n in range(20_000))
@@ -94,7 +136,7 @@ def test_copies_shared_paragraphs_and_odd_rows(spark):
     extracted = rows_of(extract_main_text(table))
     texts = {row["page_id"]: row["text"] for row in extracted}
     assert len(extracted) == len(rows)
-    assert texts[2] == "\n\n".join(article(1)) in texts[1] and texts[3] == "\n\n".join(article(3))
+    assert texts[2] == "\n\n".join(article(1)) == texts[1] and texts[3] == "\n\n".join(article(3))
     assert (texts[4], texts[None]) == ("Four\n\nThe same quote.", "Five\n\nThe same quote.")
     assert (texts[6], texts[7], texts[8], texts[9].count("line")) == ("Shared\n\nsix", "Shared\n\nseven", "", 20_000)
     assert extract_main_text(table.limit(0)).collect() == []

@@ -1,15 +1,24 @@
-"""The longest common subsequence of two lists of lines, in memory that grows only with their length."""
+"""The longest common subsequence of two lists of lines, in memory that grows only with their length.
 
-from collections.abc import Hashable, Sequence
+A row of the usual table of lengths is one long integer, with a zero bit wherever the length rises (Hyyrö 2004).
+"""
+
+from collections import deque
+from collections.abc import Hashable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 
+# A table of up to this many bits is kept whole and traced back.
+TABLE_BITS = 2**25
+REMEMBERED_MASKS = 256
+
 
 def aligned(own: Sequence[Hashable], other: Sequence[Hashable]) -> np.ndarray:
     """Tell for each item of ``own`` whether it is in one longest common subsequence with ``other``.
 
-    This is Hirschberg's halving. Items that only one side has, and equal beginnings and ends, are settled first,
-    which leaves little or nothing of two pages from one template.
+    Items that only one side has, and equal beginnings and ends, are settled first, which leaves little or nothing of
+    two pages from one template. What is too large for one table is halved as by Hirschberg.
     """
     codes = {item: code for code, item in enumerate(set(own).intersection(other))}
     is_aligned = np.zeros(len(own), dtype=bool)
@@ -23,9 +32,9 @@ def aligned(own: Sequence[Hashable], other: Sequence[Hashable]) -> np.ndarray:
             equal = _equal_start(own_codes[places], theirs)
             is_aligned[places[:equal]] = True
             places, theirs = places[equal:][::-1], theirs[equal:][::-1]
-        if len(places) == 1:
-            is_aligned[places] = own_codes[places[0]] in theirs
-        elif len(places) and len(theirs):
+        if len(places) == 1 or len(places) * len(theirs) <= TABLE_BITS:
+            is_aligned[places[_traced_back(own_codes[places], theirs)]] = True
+        else:
             front, back = np.array_split(places, 2)
             lengths = _lengths(own_codes[front], theirs) + _lengths(own_codes[back][::-1], theirs[::-1])[::-1]
             middle = int(lengths.argmax())
@@ -38,9 +47,34 @@ def _equal_start(first: np.ndarray, second: np.ndarray) -> int:
     return int(np.append(first[:size] != second[:size], True).argmax())
 
 
+def _rows(first: np.ndarray, second: np.ndarray) -> Iterator[int]:
+    """The table's row for each prefix of ``first``, the empty one included."""
+
+    @lru_cache(REMEMBERED_MASKS)
+    def places_of(item: int) -> int:
+        return int.from_bytes(np.packbits(second == item, bitorder="little").tobytes(), "little")
+
+    row = full = (1 << len(second)) - 1
+    yield row
+    for item in first.tolist():
+        matches = row & places_of(item)
+        row = (row + matches | row ^ matches) & full
+        yield row
+
+
 def _lengths(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """The length of the longest common subsequence of ``first`` with each prefix of ``second``."""
-    lengths = np.zeros(len(second) + 1, dtype=np.int32)
-    for item in first:
-        lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], lengths[:-1] + (second == item)))
-    return lengths
+    (row,) = deque(_rows(first, second), maxlen=1)
+    packed = np.frombuffer(row.to_bytes(len(second) // 8 + 1, "little"), np.uint8)
+    return np.append(0, np.cumsum(np.unpackbits(packed, count=len(second), bitorder="little") == 0))
+
+
+def _traced_back(first: np.ndarray, second: np.ndarray) -> list[int]:
+    """The places in ``first`` of one longest common subsequence."""
+    rows, end, places = list(_rows(first, second)), len(second), []
+    for place in reversed(range(len(first))):
+        end = (~rows[place + 1] & (1 << end) - 1).bit_length()
+        if end and rows[place] >> end - 1 & 1:
+            places.append(place)
+            end -= 1
+    return places

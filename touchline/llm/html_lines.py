@@ -1,87 +1,129 @@
-"""Reading a page as lines of text, one for each block, with what the markup says about each line."""
+"""Reading a page as lines of text, one for each block, with what the markup says about each line.
+
+Tags such as ``<nav>`` mark furniture for certain. Class names and forms only label it, and sites also put such labels
+on a wrapper around the whole page. So the labels around the story are lifted once the page has been read.
+"""
 
 import re
 from collections import Counter
-from contextlib import suppress
 from html.parser import HTMLParser
+from typing import NamedTuple
 
-# What the markup says about a line, as bits of its marks.
-IN_ARTICLE, IN_MAIN, IN_HEADER, FURNITURE, LINKS, PLAIN_PROSE, HEADLINE, _HIDDEN = (2**bit for bit in range(8))
+# What the markup says about a line, as bits of its marks. The last two never leave this module.
+IN_ARTICLE, IN_MAIN, IN_HEADER, FURNITURE, LINKS, PLAIN_PROSE, HEADLINE, _HIDDEN, _CODE = (2**bit for bit in range(9))
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INVISIBLE = set("audio button canvas iframe noscript object script select style svg template textarea title".split())
-_FURNITURE_TAGS = set("aside dialog footer form menu nav".split())
-_PROSE = set("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
-_CONTAINERS = "address article body center details div dl fieldset figure header hgroup hr legend main ol section"
+_FURNITURE_TAGS = set("aside dialog footer menu nav".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | set("blockquote caption dd dt figcaption li p pre td th".split())
+_CONTAINERS = "address article body center details div dl fieldset figure form header hgroup hr legend main ol section"
 _BLOCKS = _PROSE | _FURNITURE_TAGS | set(f"{_CONTAINERS} summary table tbody tfoot thead tr ul".split())
 # Opening one of these ends an open one of the given kinds, since their end tags are optional.
 _ENDS_SIBLING = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS_SIBLING["tr"] = {"td", "th", "tr"}
 
 _FURNITURE_ROLES = set("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-# Words of class names and ids by which sites label what surrounds an article.
-_FURNITURE_NAMES = set(
-    """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies
-    copyright footer gdpr login masthead menu modal nav navbar navigation newsletter notice pagination paywall popup
-    promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar
-    topbar""".split()
+# Words of class names and ids that label what surrounds an article, whatever else the name says.
+_LAYOUT_WORDS = set(
+    """advert adverts advertisement breadcrumb breadcrumbs footer masthead nav navbar pagination paywall popup sidebar
+    signup toolbar topbar""".split()
+)
+# Words that an article may also be about. They label only a name that has nothing but qualifiers beside them.
+_EVERYDAY_WORDS = set(
+    """ad ads banner comment comments consent cookie cookies copyright gdpr login menu modal navigation newsletter
+    notice promo related replies reply share sharing social sponsor sponsored subscribe""".split()
+)
+_QUALIFIERS = set(
+    """area article articles bar block body bottom box button buttons container form header icons inline inner item
+    left link links list main media mobile page panel post posts primary reader right section site slot stories text
+    thread top unit user widget wrap wrapper""".split()
 )
 # Names that begin with one of these, like "has-sidebar", describe the content instead.
-_DESCRIBING_NAMES = set("category has no tag with without".split())
+_DESCRIBING_WORDS = set("category content has layout no tag with without".split())
 
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_SITE_HEADER = re.compile("((site|page|top|main|global)[-_]?)?header", re.IGNORECASE)
+_SITE_HEADER = re.compile("((site|page|top|main|global)[-_]?)?header|masthead", re.IGNORECASE)
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read a number of thousands of digits. Eight after any zeros already lie beyond all characters.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 def text_lines(html: str) -> tuple[list[str], bytes]:
     """The visible text of each block, with references decoded and white space as single spaces, and their marks."""
     reader = _LineReader()
     # The parser rejects unknown marked sections; browsers, and it, read "<?...>" as a comment instead.
-    with suppress(ValueError):
-        reader.feed(html.replace("<![", "<?["))
-        reader.close()
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<?[")))
+    reader.close()
     reader.end_line()
-    return reader.lines, bytes(reader.marks)
+    lifted = reader.labels_around_story()
+    marks = bytes(line.marks | FURNITURE * (line.label not in lifted) for line in reader.lines)
+    return [line.text for line in reader.lines], marks
+
+
+class _Line(NamedTuple):
+    text: str
+    marks: int
+    label: int
+
+
+class _Element(NamedTuple):
+    """An open element, with the marks of text directly inside it and the number of the innermost label around that."""
+
+    tag: str
+    marks: int
+    label: int
 
 
 class _LineReader(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.lines, self.marks = [], []
+        self.lines: list[_Line] = []
         self._pieces, self._link_characters = [], 0
-        # Each open element as its tag, the marks of text directly inside it, and the nearest block's tag and marks.
-        self._open = [("", 0, "", 0)]
-        self._open_tags = Counter()
+        # Label 0 stands for none. Each other has the number of the label around it.
+        self._outer_labels, self._form_labels = [0], set()
+        self._open = [_Element("", 0, 0)]
+        self._open_blocks, self._open_tags = self._open.copy(), Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
-            self.end_line()
             self.handle_endtag("p")
-            while self._open[-1][2] in _ENDS_SIBLING.get(tag, ()):
-                self.handle_endtag(self._open[-1][2])
+            while self._open_blocks[-1].tag in _ENDS_SIBLING.get(tag, ()):
+                self.handle_endtag(self._open_blocks[-1].tag)
         if tag == "br":
             self.handle_data(" ")
-        if tag not in _VOID:
-            _, around, *block = self._open[-1]
-            marks = _marks(tag, dict(attrs), around)
-            self._open.append((tag, marks, *((tag, marks) if tag in _BLOCKS else block)))
-            self._open_tags[tag] += 1
+        if tag in _VOID:
+            return
+        attributes, (_, around, label) = dict(attrs), self._open[-1]
+        # A heading's id is made from its own words.
+        names = f"{attributes.get('class') or ''} {tag not in _HEADINGS and attributes.get('id') or ''}".split()
+        marks = _marks(tag, attributes, names, around)
+        if tag in ("html", "body") or marks & ~around & IN_MAIN:
+            label = 0
+        elif tag == "form" or not marks & _CODE and any(map(_labels_furniture, names)):
+            self._outer_labels.append(label)
+            label = len(self._outer_labels) - 1
+            self._form_labels |= {label} if tag == "form" and not self._outer_labels[label] else set()
+        self._open.append(_Element(tag, marks, label))
+        self._open_tags[tag] += 1
+        if tag in _BLOCKS:
+            self._open_blocks.append(self._open[-1])
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.end_line()
         while self._open_tags[tag]:
-            if self._open[-1][0] in _BLOCKS:
-                self.end_line()
-            closed = self._open.pop()[0]
+            closed = self._open.pop().tag
             self._open_tags[closed] -= 1
+            if closed in _BLOCKS:
+                self.end_line()
+                self._open_blocks.pop()
             if closed == tag:
                 break
 
     def handle_data(self, data: str) -> None:
-        _, marks, _, block_marks = self._open[-1]
-        is_inline_furniture = marks & ~block_marks & FURNITURE
+        (_, marks, label), block = self._open[-1], self._open_blocks[-1]
+        is_inline_furniture = label != block.label or marks & ~block.marks & FURNITURE
         if not marks & _HIDDEN and not is_inline_furniture:
             self._pieces.append(data)
             self._link_characters += len(data.strip()) if marks & LINKS else 0
@@ -90,17 +132,29 @@ class _LineReader(HTMLParser):
         """Finish the line of the block that is open, if it has any text."""
         if not self._pieces:
             return
-        if line := " ".join("".join(self._pieces).split()):
-            mostly_links = LINKS if 2 * self._link_characters > len(line) else 0
-            self.lines.append(line)
-            self.marks.append(self._open[-1][3] & ~LINKS | mostly_links)
+        if text := " ".join("".join(self._pieces).split()):
+            _, marks, label = self._open_blocks[-1]
+            mostly_links = LINKS if 2 * self._link_characters > len(text) else 0
+            self.lines.append(_Line(text, marks & ~(LINKS | _HIDDEN | _CODE) | mostly_links, label))
         self._pieces, self._link_characters = [], 0
 
-
-def _marks(tag: str, attributes: dict[str, str | None], around: int) -> int:
+    def labels_around_story(self) -> set[int]:
+        """The story is the most text that shares a label with a headline, or else lies unlabelled or in a form."""
+        lines = [line for line in self.lines if not line.marks & (FURNITURE | IN_HEADER)]
+        sizes, paragraphs = Counter(), Counter(line.label for line in lines if line.marks & PLAIN_PROSE)
+        for line in lines:
+            sizes[line.label] += 0 if line.marks & LINKS else len(line.text)
+        with_headline = sorted({line.label for line in lines if line.marks & HEADLINE})
+        forms = sorted(label for label in self._form_labels if paragraphs[label] > 1)
+        labels = [max(with_headline or [0, *forms], key=sizes.__getitem__)]
+        while labels[-1]:
+            labels.append(self._outer_labels[labels[-1]])
+        return set(labels)
+
+
+def _marks(tag: str, attributes: dict[str, str | None], names: list[str], around: int) -> int:
     """The marks of text inside an element, given those around it."""
     role = attributes.get("role")
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()
     if tag in _INVISIBLE or "hidden" in attributes or _NOT_SHOWN.search(attributes.get("style") or ""):
         return around | _HIDDEN
     if tag in ("html", "body"):
@@ -109,17 +163,22 @@ def _marks(tag: str, attributes: dict[str, str | None], around: int) -> int:
         return around & ~(FURNITURE | IN_HEADER) | IN_MAIN
 
     marks = around & ~(PLAIN_PROSE | HEADLINE) if tag in _BLOCKS else around
-    if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or any(map(_names_furniture, names)):
+    if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES:
         marks |= FURNITURE
     if tag == "header" or any(map(_SITE_HEADER.fullmatch, names)):
         marks |= IN_HEADER
     if tag == "article" or attributes.get("itemprop") == "articleBody":
         marks |= IN_ARTICLE
+    if tag in _PROSE and marks & (IN_ARTICLE | IN_MAIN):
+        marks &= ~IN_HEADER
     if tag in _PROSE and not names:
         marks |= PLAIN_PROSE
-    return marks | {"a": LINKS * ("href" in attributes), "h1": HEADLINE}.get(tag, 0)
+    return marks | {"a": LINKS * ("href" in attributes), "h1": HEADLINE, "pre": _CODE, "code": _CODE}.get(tag, 0)
 
 
-def _names_furniture(name: str) -> bool:
+def _labels_furniture(name: str) -> bool:
     words = [word.lower() for word in _NAME_WORD.findall(name)]
-    return not _FURNITURE_NAMES.isdisjoint(words) and words[0] not in _DESCRIBING_NAMES
+    if not words or words[0] in _DESCRIBING_WORDS:
+        return False
+    telling = set(words) - _QUALIFIERS
+    return not telling.isdisjoint(_LAYOUT_WORDS) or bool(telling) and telling <= _EVERYDAY_WORDS

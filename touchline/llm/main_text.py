@@ -9,8 +9,9 @@ and a plain paragraph inside ``<article>`` stays even if the partner's article h
 import functools
 import os
 from bisect import bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import batched, chain, groupby
+from itertools import batched, chain, groupby, repeat
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,11 +21,9 @@ from pyspark.sql import functions as F
 from touchline.llm import html_lines as markup
 from touchline.llm.alignment import aligned
 from touchline.llm.batches import slices, text_of
-from touchline.llm.ranges import RANGE_ROWS, key_ranges
+from touchline.llm.ranges import RANGE_ROWS, with_range
 from touchline.llm.url_parts import host_of, path_of
-
-# An <article> or <main> without the headline counts only if it holds this share of the page's remaining text.
-MIN_REGION_SHARE = 0.25
+from touchline.scaling.scratch import materialize
 
 _ROUTED = "range int, key string, is_own boolean, page_id bigint, url string, lines string, marks binary"
 _EXTRACTED = pa.schema(
@@ -49,23 +48,32 @@ class Page(NamedTuple):
         return self.key.partition(_SEPARATOR)[0]
 
 
+class _Run(NamedTuple):
+    """Consecutive pages of a host with equal html: the two at its ends, and how often each own one comes."""
+
+    first: Page
+    last: Page
+    members: Counter
+
+
 def extract_main_text(pages: DataFrame, range_rows: int = RANGE_ROWS) -> DataFrame:
     """Per row: ``page_id``, ``url``, ``text``, ``n_chars``, ``partner_id`` and ``n_shared_lines``.
 
     ``text`` has the remaining blocks of the whole ``html`` in page order, with an empty line between them. The partner
-    is the page before or after in the order of paths, whichever has more of the path in common, or else the one
-    before. A copy of the page is passed over. Without a partner, as for a host's only page or a url without a host,
-    markup alone decides. Null html is empty. Repeated rows get repeated results; other columns are ignored.
+    is the nearest page with other html before or after in the order of paths, whichever has more of the path in
+    common, or else the one before. One that shows the same article is no partner. Without a partner, as for a host's
+    only page or a url without a host, markup alone decides. Null html is empty. Repeated rows get repeated results;
+    other columns are ignored, and an empty table stays empty.
 
-    Parsed lines are shuffled once, into ranges of about ``range_rows`` pages. A large host fills many ranges, and the
-    result doesn't depend on where they end.
+    Parsed lines are shuffled once, into ranges of about ``range_rows`` pages. A large host or a long run of copies
+    fills many ranges, and the result doesn't depend on where they end.
     """
     keyed = pages.select(
         _url_order().alias("key"), F.col("page_id").cast("bigint"), F.col("url").cast("string"), text_of("html")
     ).toDF("key", "page_id", "url", "html")
-    ranges = key_ranges(keyed.select("key"), range_rows)
-    routed = keyed.mapInArrow(functools.partial(_parse_and_route, ranges), _ROUTED)
-    in_order = routed.repartitionById(len(ranges) or 1, "range").sortWithinPartitions("key", "lines", "marks")
+    firsts, visits = _plan_ranges(materialize(keyed.select("key")), range_rows)
+    routed = keyed.mapInArrow(functools.partial(_parse_and_route, firsts, visits), _ROUTED)
+    in_order = routed.repartitionById(len(firsts) or 1, "range").sortWithinPartitions("key")
     extracted = in_order.mapInArrow(
         _extract, "page_id bigint, url string, text string, partner_id bigint, n_shared_lines bigint"
     )
@@ -74,28 +82,22 @@ def extract_main_text(pages: DataFrame, range_rows: int = RANGE_ROWS) -> DataFra
 
 
 def main_lines(page: Page, is_shared: Iterable[bool]) -> list[str]:
-    """Delete a page's shared lines, then labelled furniture, then what lies outside the region of its article."""
+    """Delete a page's shared lines and its furniture, then what lies outside ``<main>`` and the headline's article.
+
+    If there is no headline, or one stands outside all articles, these may be teasers and nothing goes for their sake.
+    """
     own = [
         (line, marks)
         for line, marks, shared in zip(page.lines, page.marks, is_shared, strict=True)
-        if not shared or _is_article_prose(marks)
+        if (not shared or _is_article_prose(marks)) and not _is_furniture(marks)
     ]
-    remaining = [(line, marks) for line, marks in own if not _is_furniture(marks)]
-    if not remaining and any(marks & markup.HEADLINE and marks & markup.IN_ARTICLE for _, marks in own):
-        # The whole page lies in one form, or in a wrapper that is named after its sidebar.
-        return [line for line, marks in own if _is_article_prose(marks)]
-    for region in (markup.IN_MAIN, markup.IN_ARTICLE):
-        inside = [(line, marks) for line, marks in remaining if marks & region]
-        has_headline = any(marks & markup.HEADLINE for _, marks in inside)
-        if has_headline:
-            remaining = inside
-        elif _size(inside) >= MIN_REGION_SHARE * _size(remaining):
-            remaining = [(line, marks) for line, marks in remaining if marks & (region | markup.HEADLINE)]
-    return [line for line, _ in remaining]
-
-
-def _size(lines: list[tuple[str, int]]) -> int:
-    return sum(len(line) for line, _ in lines)
+    if in_main := [marks for _, marks in own if marks & markup.IN_MAIN]:
+        has_headline = any(marks & markup.HEADLINE for marks in in_main)
+        wanted = markup.IN_MAIN if has_headline else markup.IN_MAIN | markup.HEADLINE
+        own = [(line, marks) for line, marks in own if marks & wanted]
+    if {marks & markup.IN_ARTICLE for _, marks in own if marks & markup.HEADLINE} == {markup.IN_ARTICLE}:
+        own = [(line, marks) for line, marks in own if marks & markup.IN_ARTICLE]
+    return [line for line, _ in own]
 
 
 def _is_article_prose(marks: int) -> bool:
@@ -104,28 +106,49 @@ def _is_article_prose(marks: int) -> bool:
 
 
 def _is_furniture(marks: int) -> bool:
-    if marks & markup.FURNITURE:
-        return True
-    if marks & markup.IN_HEADER:
-        return not (marks & markup.HEADLINE and marks & (markup.IN_ARTICLE | markup.IN_MAIN))
-    return bool(marks & markup.LINKS and not marks & markup.IN_ARTICLE)
+    is_link_list = marks & markup.LINKS and not marks & markup.IN_ARTICLE
+    return bool(marks & (markup.FURNITURE | markup.IN_HEADER) or is_link_list)
 
 
 def _url_order() -> Column:
-    """A text that sorts pages by host, then path, then id."""
-    page_number = F.lpad(F.col("page_id").cast("string"), 20, "0")
-    return F.concat_ws(_SEPARATOR, host_of(text_of("url")), path_of(text_of("url")), page_number)
-
-
-def _parse_and_route(ranges: list[tuple[str, str]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Address each page's lines to its range, and those at the end of a range to the adjoining one as well."""
-    firsts = [first for first, _ in ranges]
+    """A text that sorts pages by host, then path, then id, and ends with a digest of the host and the html."""
+    host, page_number = host_of(text_of("url")), F.lpad(F.col("page_id").cast("string"), 20, "0")
+    content = F.md5(F.concat_ws(_SEPARATOR, host, text_of("html")))
+    return F.concat_ws(_SEPARATOR, host, path_of(text_of("url")), page_number, content)
+
+
+def _content(key: str) -> str:
+    return key.rpartition(_SEPARATOR)[2]
+
+
+def _plan_ranges(keys: DataFrame, range_rows: int) -> tuple[list[str], dict[str, list[int]]]:
+    """The first key of each range, and the ranges that a page visits as the nearest different one on either side."""
+    content = F.substring_index("key", _SEPARATOR, -1)
+    contents = with_range(keys, range_rows).groupBy("range", content)
+    ends = contents.agg(F.min("key").alias("first"), F.max("key").alias("last")).groupBy("range")
+    # From each end of a range: the outermost page, and the outermost one that differs from it.
+    outermost = (F.slice(F.sort_array(F.collect_list(end), end == "first"), 1, 2) for end in ("first", "last"))
+    ranges = sorted((heads, tails) for _, heads, tails in ends.agg(*outermost).collect())
+    visits = defaultdict(list)
+    for step in (1, -1):
+        passed = []
+        for number in range(len(ranges))[::step]:
+            entered, left = ranges[number][::step]
+            for key in [key for key in passed if _content(key) != _content(entered[0])][:1]:
+                visits[key].append(number)
+            passed = [*left, *(key for key in passed if _content(key) != _content(left[0]))][:2]
+    return [heads[0] for heads, _ in ranges], dict(visits)
+
+
+def _parse_and_route(
+    firsts: list[str], visits: dict[str, list[int]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Address each page's lines to its own range, and to those that it visits."""
     for batch in slices(batches, "html"):
         rows, destinations, is_own = [], [], []
         for row, key in enumerate(batch["key"].to_pylist()):
             home = bisect_right(firsts, key) - 1
-            first, last = ranges[home]
-            for destination in range(max(home - (key == first), 0), min(home + 1 + (key == last), len(ranges))):
+            for destination in (home, *visits.get(key, ())):
                 rows.append(row)
                 destinations.append(destination)
                 is_own.append(destination == home)
@@ -149,25 +172,40 @@ def _pages(batches: Iterator[pa.RecordBatch]) -> Iterator[Page]:
             yield Page(*head, lines.split("\n") if lines else [], marks)
 
 
+def _runs(pages: Iterator[Page]) -> Iterator[_Run]:
+    for _, copies in groupby(pages, key=lambda page: _content(page.key)):
+        first, members = None, Counter()
+        for last in copies:
+            first = first or last
+            members[last.key, last.page_id, last.url] += last.is_own
+        yield _Run(first, last, +members)
+
+
 def _differenced(pages: Iterator[Page]) -> Iterator[tuple]:
-    """Walk through a range's pages in order, holding three at a time. Repeated rows count as one page."""
-    runs = ((page, sum(1 for _ in repeats)) for page, repeats in groupby(pages))
-    before, page, count = None, None, 0
-    for after, next_count in chain(runs, [(None, 0)]):
-        if page and page.is_own:
-            yield from [_difference(page, [before, after])] * count
-        before, page, count = page, after, next_count
+    """Walk through a range's pages in order, holding three runs of copies at a time."""
+    before, run = None, None
+    for after in chain(_runs(pages), [None]):
+        if run:
+            yield from _difference(run, [before and before.last, after and after.first])
+        before, run = run, after
 
 
-def _difference(page: Page, neighbors: list[Page | None]) -> tuple:
-    on_host = [other for other in neighbors if other and page.host and other.host == page.host]
+def _difference(run: _Run, neighbors: list[Page | None]) -> Iterator[tuple]:
+    page = run.first
+    on_host = {other.key: other for other in neighbors if other and page.host and other.host == page.host}
     alone = main_lines(page, [False] * len(page.lines))
-    for partner in sorted(on_host, key=lambda other: -len(os.path.commonprefix([page.key, other.key]))):
+
+    @functools.cache
+    def compared_with(key: str) -> tuple | None:
+        partner = on_host[key]
         is_shared = aligned(page.lines, partner.lines)
         remaining = main_lines(page, is_shared.tolist())
-        if not _is_copy(page, partner, alone, remaining):
-            return page.page_id, page.url, "\n\n".join(remaining), partner.page_id, int(is_shared.sum())
-    return page.page_id, page.url, "\n\n".join(alone), None, 0
+        return None if _is_copy(page, partner, alone, remaining) else (remaining, partner.page_id, int(is_shared.sum()))
+
+    for (key, page_id, url), count in run.members.items():
+        nearest_first = sorted(on_host, key=lambda other: -len(os.path.commonprefix([key, other])))
+        lines, *comparison = next(filter(None, map(compared_with, nearest_first)), (alone, None, 0))
+        yield from repeat((page_id, url, "\n\n".join(lines), *comparison), count)
 
 
 def _is_copy(page: Page, partner: Page, alone: list[str], remaining: list[str]) -> bool:

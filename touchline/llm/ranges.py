@@ -10,13 +10,21 @@ RANGE_ROWS = 2_000
 MAX_RANGES = 100_000
 
 
-def key_ranges(keys: DataFrame, range_rows: int = RANGE_ROWS) -> list[tuple]:
-    """The first and last key of each range, in order, for a table of one column without nulls.
+def with_range(keys: DataFrame, range_rows: int = RANGE_ROWS) -> DataFrame:
+    """A table of one column without nulls as ``key`` and the number of its ``range``. Read it only once.
 
-    Ranges hold about equally many rows however the keys cluster. A task that gets one range, with the last row
-    before it and the first row after it, has both neighbors of all its rows.
+    Ranges hold about equally many rows however the keys cluster.
     """
     cores = keys.sparkSession.sparkContext.defaultParallelism
     count = min(max(math.ceil(keys.count() / range_rows), cores), MAX_RANGES)
-    ranges = keys.toDF("key").repartitionByRange(count, "key").groupBy(F.spark_partition_id())
-    return sorted((first, last) for _, first, last in ranges.agg(F.min("key"), F.max("key")).collect())
+    return keys.toDF("key").repartitionByRange(count, "key").withColumn("range", F.spark_partition_id())
+
+
+def key_ranges(keys: DataFrame, range_rows: int = RANGE_ROWS) -> list[tuple]:
+    """The first and last key of each range, in order.
+
+    A task that gets one range, with the last row before it and the first row after it, has both neighbors of all its
+    rows.
+    """
+    ends = with_range(keys, range_rows).groupBy("range").agg(F.min("key"), F.max("key"))
+    return sorted((first, last) for _, first, last in ends.collect())
