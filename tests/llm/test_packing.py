@@ -80,6 +80,18 @@ def test_exact_complements_beat_best_fit_alone():
     assert (size(plan_sequences(counts, 100)), size(best_fit(counts, 100))) == (900, 1100)
 
 
+def test_no_plan_takes_more_sequences_than_best_fit_alone():
+    dice = np.random.default_rng(0)
+    large = [dice.integers(1, 2049, 3_000), dice.normal(700, 150, 100_000), dice.normal(900, 400, 2_000)]
+    small = [dice.normal(dice.uniform(10, 70), dice.uniform(1, 30), dice.integers(1, 400)) for _ in range(150)]
+    savings = []
+    for capacity, samples in ((2048, large), (100, small)):
+        for lengths in samples:
+            counts = Counter(lengths.astype(int).clip(1, capacity).tolist())
+            savings.append(size(best_fit(counts, capacity)) - size(plan_sequences(counts, capacity)))
+    assert min(savings) == 0 and any(savings[: len(large)]) and any(savings[len(large) :])
+
+
 def test_the_query_cuts_and_places_all_documents(spark, small_dir, ids_of):
     expected = []
     for row in stored_rows(small_dir, "documents"):

@@ -11,6 +11,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+# In this many steps, ever fewer of the exact fills are kept.
+FILL_STEPS = 8
+
 
 class Pattern(NamedTuple):
     """``copies`` sequences that each hold pieces of these lengths, in this order."""
@@ -89,13 +92,41 @@ def _pair(left: np.ndarray, total: int, least: int) -> tuple[int, int] | None:
 
 
 def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Place ``counts[length]`` pieces of each length from 1 to ``capacity``: exact fills first, then best fit."""
-    index = ComplementIndex(counts, capacity)
-    full = []
+    """Place ``counts[length]`` pieces of each length from 1 to ``capacity``: exact fills first, then best fit.
+
+    Exact fills can use up the short pieces and strand the long ones. So ever fewer of them are tried, down to none,
+    and the plan with the fewest sequences wins. It is therefore never worse than best fit alone.
+    """
+    fills, best = _exact_fills(counts, capacity), None
+    at_least = -(-sum(length * count for length, count in counts.items()) // capacity)
+    # Two pieces that fill a sequence can't be put to a better use, so such fills are the last to go.
+    choices = [
+        [fill for place, fill in enumerate(fills) if place * FILL_STEPS < step * len(fills) or len(fill.lengths) <= 2]
+        for step in range(FILL_STEPS, -1, -1)
+    ]
+    for kept in (*choices, []):
+        left = Counter(counts)
+        for lengths, copies in kept:
+            for length in lengths:
+                left[length] -= copies
+        plan = kept + best_fit(left, capacity)
+        best = min(best or plan, plan, key=sequence_count)
+        if sequence_count(best) == at_least:
+            break
+    return best
+
+
+def sequence_count(plan: list[Pattern]) -> int:
+    """How many sequences a plan takes."""
+    return sum(pattern.copies for pattern in plan)
+
+
+def _exact_fills(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
+    index, fills = ComplementIndex(counts, capacity), []
     for length in sorted(counts, reverse=True):
         while index.singles[length] and (taken := _exact_fill(index, length, capacity)):
-            full.append(index.consume(taken))
-    return full + best_fit({length: int(index.singles[length]) for length in counts}, capacity)
+            fills.append(index.consume(taken))
+    return fills
 
 
 def _exact_fill(index: ComplementIndex, first: int, capacity: int) -> Counter | None:
