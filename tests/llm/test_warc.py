@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import io
 import random
+import zlib
 
 import pyarrow as pa
 import pytest
@@ -44,7 +45,7 @@ FOREIGN = [
 
 
 def read_partitions(path, *filters, partition_bytes=2**20):
-    reader = WarcReader(str(path), RECORDS.names, True, partition_bytes)
+    reader = WarcReader(str(path), RECORDS.names, True, partition_bytes, takes_filters=True)
     assert list(reader.pushFilters(list(filters))) == []
     return [[row for batch in reader.read(part) for row in batch.to_pylist()] for part in reader.partitions()]
 
@@ -63,10 +64,40 @@ def archive_of(payloads, layout):
     }[layout]
 
 
-def test_the_query_equals_its_sql(spark, small_dir, tmp_path):
+def test_the_query_equals_its_sql_and_plain_python(spark, small_dir, tmp_path):
     stored = [(100 + page["page_id"], page["url"], page["html"]) for page in stored_rows(small_dir, "pages")]
     data = folder_with(tmp_path, pages=page_table(ODD_PAGES + stored))
-    assert_same_rows(queries.archive_round_trip(spark, data), sql_rows(data, ARCHIVED_PAGES))
+    archived = queries.archive_round_trip(spark, data)
+    assert_same_rows(archived, sql_rows(data, ARCHIVED_PAGES))
+    payloads, expected = {key: (html or "").encode() for key, _, html in ODD_PAGES + stored}, []
+    for key, payload in payloads.items():
+        last = max(other for other in payloads if payloads[other] == payload)
+        record = ("revisit", last) if len(payload) >= 1_000 and key != last else ("response", None)
+        expected.append((key, len(payload), hashlib.sha1(payload).hexdigest(), *record))
+    assert sorted(archived.collect()) == sorted(expected)
+
+
+def test_a_bare_load_loses_no_rows_after_a_filter_or_under_a_union(spark, tmp_path):
+    (tmp_path / "a.warc").write_bytes(b"".join(FOREIGN))
+    warc.register(spark)
+    records = spark.read.format("warc").load(str(tmp_path))
+    requests = records.where("record_type = 'request'")
+    assert (requests.count(), records.count(), requests.union(records).count()) == (1, 3, 4)
+
+
+@pytest.mark.parametrize(
+    ("encoding", "body"),
+    [
+        ("GZip", gzip.compress(b"<p>page", mtime=0)),
+        ("deflate", zlib.compress(b"<p>page")),
+        ("deflate", zlib.compress(b"<p>page", wbits=-15)),
+        ("gzip", b"<p>page"),
+    ],
+    ids=["gzip", "deflate", "bare deflate", "inflated by the crawler"],
+)
+def test_compressed_bodies_are_inflated(encoding, body):
+    head = f"HTTP/1.1 200 OK\r\nContent-Encoding: {encoding}\r\nTransfer-Encoding: chunked\r\n\r\n{len(body):x}\r\n"
+    assert split_http(head.encode() + body + b"\r\n0\r\n\r\n") == (200, b"<p>page")
 
 
 def test_pages_come_back_whole_and_filters_reach_the_source(spark, tmp_path, capsys):
@@ -199,4 +230,5 @@ def test_files_roll_over_and_appear_only_when_committed(tmp_path):
     writer.commit([repeated])
     assert len(read(tmp_path)) == 10
     size = next(tmp_path.glob("*.warc.gz")).stat().st_size
-    assert [len(part.value) for part in WarcReader(str(tmp_path), [], False, 2 * size).partitions()] == [2, 2, 1]
+    reader = WarcReader(str(tmp_path), [], False, 2 * size, takes_filters=False)
+    assert [len(part.value) for part in reader.partitions()] == [2, 2, 1]

@@ -33,7 +33,7 @@ def read_records(spark: SparkSession, path: str, payloads: bool = True, where: C
     """
     register(spark)
     partition_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    reader = spark.read.format("warc").options(payloads=payloads, partitionBytes=partition_bytes)
+    reader = spark.read.format("warc").options(payloads=payloads, partitionBytes=partition_bytes, pushFilters=True)
     # The second condition always holds, but Spark takes it for random and so moves no later filter below it.
     return reader.load(qualified_path(spark, path)).where(where).where(F.spark_partition_id() >= 0)
 

@@ -6,9 +6,12 @@ import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import suppress
 from typing import BinaryIO, NamedTuple
 
 COMPRESSION_LEVEL = 4
+# A few kilobytes that a hostile site sent could otherwise fill a task's memory.
+MAX_BODY_BYTES = 2**28
 
 _GZIP_MAGIC = b"\x1f\x8b"
 # A gzip header with one extra field, "sl", that gives the member's stored and plain lengths. Other readers ignore it.
@@ -74,15 +77,29 @@ def section(file: BinaryIO, start: int, stop: int) -> io.RawIOBase:
 
 
 def split_http(block: bytes) -> tuple[int | None, bytes]:
-    """The status of an HTTP message, null for a request, and its body with any chunking undone."""
+    """The status of an HTTP message, null for a request, and its body with any chunking, gzip or deflate undone."""
     head, _, body = block.partition(b"\r\n\r\n")
-    first_line, *fields = head.lower().split(b"\r\n")
+    first_line, *lines = head.lower().split(b"\r\n")
     version, status, *_ = *first_line.split(), b"", b""
-    if b"transfer-encoding:chunked" in (field.replace(b" ", b"") for field in fields):
+    fields = dict(b"".join(line.split()).partition(b":")[::2] for line in lines)
+    if fields.get(b"transfer-encoding") == b"chunked":
         body = _unchunked(body)
+    if fields.get(b"content-encoding") in (b"gzip", b"x-gzip", b"deflate"):
+        body = _inflated(body)
     return int(status) if version.startswith(b"http/") and status.isdigit() and len(status) == 3 else None, body
 
 
+def _inflated(body: bytes) -> bytes:
+    """A body that doesn't inflate whole within ``MAX_BODY_BYTES``, with a header or without, stays as it is."""
+    for framing in (zlib.MAX_WBITS + 32, -zlib.MAX_WBITS):
+        with suppress(zlib.error):
+            inflater = zlib.decompressobj(framing)
+            plain = inflater.decompress(body, MAX_BODY_BYTES)
+            if inflater.eof:
+                return plain
+    return body
+
+
 def _unchunked(body: bytes) -> bytes:
     """Join the chunks of a body. Some crawlers have done so already and kept the header; that body stays as it is."""
     stream, chunks = io.BytesIO(body), []

@@ -1,9 +1,12 @@
 """The Spark data source ``warc``, which reads and writes web archives.
 
-Reading plans partitions of files, takes over the filters on header columns, and tests them on each record's headers
-before touching its block. Files that a filter on ``file`` rules out are never opened. Options: ``payloads`` (true;
-false leaves ``payload`` and ``http_status`` null and decodes no block at all) and ``partitionBytes`` (128 MiB; smaller
-files share a partition, and larger gzipped ones are divided between records).
+Reading plans partitions of files, and can take over the filters on header columns, which it tests on each record's
+headers before touching its block. Files that a filter on ``file`` rules out are never opened. Options:
+
+- ``pushFilters`` (false). Spark 4.1 gives all scans of one loaded Python source the filters that were pushed last, so
+  set this only where every scan has the same ones, as ``read_records`` sees to.
+- ``payloads`` (true; false leaves ``payload`` and ``http_status`` null and decodes no block at all).
+- ``partitionBytes`` (128 MiB; smaller files share a partition, and larger gzipped ones are divided between records).
 
 Writing adds gzipped files to a folder. Option: ``fileBytes`` (1 GiB; a task then begins another file).
 """
@@ -41,8 +44,8 @@ HEADER_NAMES = {
     "payload_digest": "WARC-Payload-Digest",
     "content_type": "Content-Type",
 }
-# ``headers`` has all of a record's headers by lower-case name. ``payload`` is the body of an HTTP message, or else
-# the whole block. A SHA-1 in ``payload_digest`` is bare lower-case hex, as ``sha1`` gives it.
+# ``headers`` has all of a record's headers by lower-case name. ``payload`` is the body of an HTTP message, with
+# chunking and compression undone, or else the whole block. A SHA-1 in ``payload_digest`` is bare lower-case hex.
 RECORDS = pa.schema(
     dict.fromkeys(["file", *HEADER_NAMES], pa.string())
     | {"content_length": pa.int64(), "headers": pa.map_(pa.string(), pa.string())}
@@ -92,8 +95,9 @@ class WarcDataSource(api.DataSource):
 
     def reader(self, schema: StructType) -> "WarcReader":
         with_payloads = self.options.get("payloads", "true").lower() == "true"
+        takes_filters = self.options.get("pushFilters", "false").lower() == "true"
         partition_bytes = int(self.options.get("partitionBytes", PARTITION_BYTES))
-        return WarcReader(self.options["path"], schema.names, with_payloads, partition_bytes)
+        return WarcReader(self.options["path"], schema.names, with_payloads, partition_bytes, takes_filters)
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
@@ -104,15 +108,15 @@ class WarcDataSource(api.DataSource):
 class WarcReader(api.DataSourceReader):
     """Reads the given columns of the records that pass the pushed filters."""
 
-    def __init__(self, path: str, columns: list[str], with_payloads: bool, partition_bytes: int):
+    def __init__(self, path: str, columns: list[str], with_payloads: bool, partition_bytes: int, takes_filters: bool):
         self._path, self._partition_bytes = path, partition_bytes
         self._schema = pa.schema(map(RECORDS.field, columns))
         self._with_payloads = with_payloads and not {"payload", "http_status"}.isdisjoint(columns)
-        self._filters = []
+        self._filterable, self._filters = _FILTERABLE if takes_filters else (), []
 
     def pushFilters(self, filters: list[api.Filter]) -> Iterable[api.Filter]:
-        self._filters = [one for one in filters if _column_of(one) in _FILTERABLE]
-        return [one for one in filters if _column_of(one) not in _FILTERABLE]
+        self._filters = [one for one in filters if _column_of(one) in self._filterable]
+        return [one for one in filters if _column_of(one) not in self._filterable]
 
     def partitions(self) -> list[api.InputPartition]:
         """Fill partitions with stretches of files, the largest first. No files give one empty partition."""
