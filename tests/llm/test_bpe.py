@@ -87,3 +87,8 @@ def test_byte_level_ids_decode_to_the_very_text(spark):
     assert len(rows) == len(ODD_TEXTS) + 2
     assert all(row["decoded"] == (row["text"] or "") and len(row["ids"]) == 4 * row["n_tokens"] for row in rows)
     assert encode_texts(docs.limit(0), queries.PACKING_TOKENIZER).collect() == []
+
+
+def test_null_ids_decode_to_the_empty_text(spark):
+    ids = spark.createDataFrame([(None,), (b"",)], "ids binary")
+    assert [row.decoded for row in decode_ids(ids, queries.WORD_TOKENIZER).collect()] == ["", ""]

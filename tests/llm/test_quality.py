@@ -2,8 +2,11 @@
 
 import base64
 import random
+import re
+from collections import Counter
 
 import pytest
+import zstandard
 
 from tests.llm.corpus import ODD_TEXTS, document_table, documents, folder_with, prose, with_clashing_columns
 from tests.support.compare import assert_same_rows, by_key, sql_rows, stored_rows
@@ -24,6 +27,40 @@ def test_counts_equal_their_sql(spark, small_dir, tmp_path, odd):
     assert_same_rows(verdicts.drop("kept", "reason", "ratio"), sql_rows(data, REPETITION_COUNTS))
 
 
+def test_the_query_equals_counting_and_compressing_by_hand(spark, small_dir, tmp_path):
+    texts = [*ODD_TEXTS, *(row["text"] for row in stored_rows(small_dir, "documents"))]
+    rows = sorted(queries.quality_verdicts(spark, folder_with(tmp_path, documents=document_table(texts))).collect())
+    for row, text in zip(rows, (text or "" for text in texts), strict=True):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+        times = Counter(windows)
+        repeats = len({start + step for start, window in enumerate(windows) if times[window] > 1 for step in range(5)})
+        repeated_lines = sum(line in lines[:place] for place, line in enumerate(lines))
+        counts = (len(words), len("".join(words)), len(re.findall("[#*$%&|<>]", text)), repeated_lines, repeats)
+        assert row[1:7] == (*counts, len(words) < 10 or 100 * repeats > 20 * len(words))
+        assert row.ratio == (len(zstandard.compress(text.encode(), 3)) / len(text.encode()) if text else 1)
+        assert not (row.kept and row.base_failed)
+
+
+def test_a_ratio_exactly_on_a_limit_passes(spark):
+    text = prose(1).encode()
+    ratio, docs = len(zstandard.compress(text, 3)) / len(text), documents(spark, [text.decode()])
+    reasons = {(ratio, ratio): None, (ratio + 1e-9, 9): "repetitive", (0, ratio - 1e-9): "incompressible"}
+    for limits, reason in reasons.items():
+        assert judge_quality(docs, CompressionBands(limits=((1, *limits),))).first().reason == reason
+
+
+def test_bands_fitted_to_the_labels_reject_more_junk_and_few_good_documents(spark, medium_dir):
+    general = by_key(queries.quality_verdicts(spark, medium_dir), "doc_id")
+    fitted = by_key(queries.fitted_quality_verdicts(spark, medium_dir), "doc_id")
+    assert general.keys() == fitted.keys()
+    lost = Counter()
+    for label in stored_rows(medium_dir, "labels"):
+        lost[label["quality"]] += general[label["doc_id"]]["kept"] - fitted[label["doc_id"]]["kept"]
+    assert lost[0] > lost[1] <= 3
+
+
 def test_each_band_rejects_its_kind_of_junk(spark):
     stutter = " ".join(f"{'la' * 40}{number}" for number in range(40))
     cases = {
@@ -68,4 +105,5 @@ def test_filtering_keeps_repeated_rows_and_all_columns(spark):
     docs = with_clashing_columns(documents(spark, [(None, prose(1)), (1, prose(2)), (1, prose(2)), (2, "")]), "Kept")
     assert_same_rows(drop_low_quality(docs), docs.where("text != ''"))
     assert "Kept" not in judge_quality(docs).columns
+    assert drop_low_quality(docs.withColumnRenamed("text", "Text")).select("Text").count() == 3
     assert drop_low_quality(docs.limit(0)).collect() == []

@@ -1,13 +1,19 @@
 """Url rules and the url model. All urls are made up for these tests."""
 
+import math
+import random
+import re
+import string
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import folder_with, page_table, pages, with_clashing_columns
+from tests.llm.corpus import folder_with, page_table, pages, prose, with_clashing_columns
 from tests.support.compare import assert_same_rows, sql_rows, stored_rows
-from touchline.llm import queries
+from touchline.llm import queries, url_filter
 from touchline.llm.queries_sql import URL_RULE_MATCHES
-from touchline.llm.url_examples import example_urls
+from touchline.llm.url_examples import UNWANTED_TOPICS, example_urls
 from touchline.llm.url_filter import Rule, judge_urls, train_url_model
 
 ODD_URLS = [
@@ -57,6 +63,46 @@ def test_the_model_judges_sites_it_has_not_seen(spark, model):
     assert sum(verdicts[url] == verdict for url, verdict in zip(addresses, expected)) >= 0.85 * len(addresses)
 
 
+def test_under_one_in_a_hundred_unseen_neutral_hosts_is_blocked(spark, model):
+    dice = random.Random(5)
+    words = """
+        anchor bakery birch canal cedar choir cobalt cycling dental ferry fjord gallery granite harbour insurance
+        joinery lantern meadow notary orchard physics pottery quarry rowing saddle tailor umbrella valley willow yoga
+    """.split()
+
+    def two_of(parts):
+        return dice.choice(["", "-"]).join(dice.sample(parts, 2))
+
+    names = {*(two_of(words) for _ in range(200)), *words, *re.findall(r"\w{5,}", prose(1, 600))}
+    unwanted = {two_of([topic, word]) for topic in UNWANTED_TOPICS for word in words[:5]}
+
+    def blocked_share(hosts):
+        forms = ["https://www.{}.example.com/en/12", "http://{}.example.org/", "https://m.{}.test/story/3.html"]
+        judged = judge_urls(urls(spark, [dice.choice(forms).format(host) for host in sorted(hosts)]), model)
+        return judged.where("verdict = 'block'").count() / len(hosts)
+
+    assert len(names) > 400 and blocked_share(names) < 0.01 and blocked_share(unwanted) > 0.8
+
+
+def test_a_score_is_the_sigmoid_of_the_weights_of_its_grams(spark, model):
+    url, margin = "https://My-Casino24.example/Free/x.php?q=1", model.weights[-1]
+    for part, text in {"host": "my-casino24.example", "path": "/free/x.php"}.items():
+        marked = re.sub(f"[{re.escape(string.punctuation)}0-9]+", ".", f".{text}.")
+        grams = [(list(marked[at : at + size]),) for size in (3, 4, 5) for at in range(len(marked) - size + 1)]
+        hashes = spark.createDataFrame(grams, "gram array<string>").select(F.hash(F.lit(part), "gram")).collect()
+        buckets = list({row[0] % url_filter.BUCKETS for row in hashes})
+        margin += model.weights[buckets].sum() * url_filter.PART_WEIGHTS[part] / math.sqrt(url_filter.USUAL_GRAMS)
+    assert judge_urls(urls(spark, [url]), model).first().score == pytest.approx(1 / (1 + math.exp(-margin)))
+
+
+def test_the_query_learns_from_the_folders_own_labels(spark, tmp_path):
+    sites = [f"https://{topic}{letter}.test/" for topic in ("casino", "recipes") for letter in string.ascii_lowercase]
+    labels = pa.table({"url": sites, "unwanted": ["recipes" in site for site in sites]})
+    judged = page_table([(1, "https://casino.test/", ""), (2, "https://recipes.test/", "")])
+    verdicts = queries.url_verdicts(spark, folder_with(tmp_path, pages=judged, url_labels=labels))
+    assert dict(verdicts.select("page_id", "verdict").collect()) == {1: "allow", 2: "block"}
+
+
 def test_ties_repeated_rows_and_clashing_columns(spark, model):
     rules = [Rule("allow", "a.org", "/"), Rule("block", "a.org", "/"), Rule("allow", "org", "/xy")]
     table = with_clashing_columns(urls(spark, ["http://a.org/xy", "http://a.org/xy", None]), "host", "rule", "verdict")

@@ -14,6 +14,7 @@ QUERIES = {
         queries.page_texts,
         queries.toxicity_scores,
         queries.quality_verdicts,
+        queries.fitted_quality_verdicts,
         queries.license_labels,
         queries.document_fingerprints,
         queries.near_duplicates,

@@ -11,17 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from touchline.functions.columns import named
+
 # Array code needs some thirty times the size of its texts, so it gets about this many bytes of them at once.
 SLICE_BYTES = 2 * 2**20
 
 Measure = Callable[[pa.Array], Sequence]
 
 
-def named(name: str) -> Column:
-    """The column of exactly this name, even if it has dots or backticks in it."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def text_of(column: str = "text") -> Column:
     """A text column in which null is the empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
@@ -73,7 +70,7 @@ def keep_where(
     docs: DataFrame, operator: Callable[[DataFrame], DataFrame], condition: Column, reads: Sequence[str]
 ) -> DataFrame:
     """Filter ``docs`` by columns that ``operator`` adds, and return their own columns whatever these are called."""
-    stand_ins = [name if name in reads else f"_carried_{place}" for place, name in enumerate(docs.columns)]
+    stand_ins = [name if name.lower() in reads else f"_carried_{place}" for place, name in enumerate(docs.columns)]
     return operator(docs.toDF(*stand_ins)).where(condition).select(*stand_ins).toDF(*docs.columns)
 
 

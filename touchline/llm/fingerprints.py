@@ -15,8 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import computed_once
-from touchline.llm.batches import named, text_of
+from touchline.functions.columns import computed_once, named
+from touchline.llm.batches import text_of
 
 SAMPLES = 64
 # Samples that differ agree in this many hex digits once in 65,536 times, which adds as little to a similarity.

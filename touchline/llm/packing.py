@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import constant
-from touchline.llm.batches import named, packed_ids, slices, text_of
+from touchline.functions.columns import constant, named
+from touchline.llm.batches import packed_ids, slices, text_of
 from touchline.llm.bpe import Vocabulary
 from touchline.llm.chunks import tokenizer_definition
 from touchline.llm.packing_plan import Pattern, plan_sequences

@@ -24,7 +24,9 @@ from touchline.llm import (
 )
 from touchline.llm.url_examples import example_urls
 from touchline.scaling.groups import spread
+from touchline.scaling.joins import broadcast_if_small
 from touchline.scaling.scratch import materialize, scratch_path
+from touchline.sources.files import exists
 from touchline.sources.tables import table_path
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -94,9 +96,14 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's url is allowed or blocked, and by which rule if it isn't by the model."""
+    """Whether each page's url is allowed or blocked, and by which rule if it isn't by the model.
+
+    The model learns from the folder's table ``url_labels`` (url, unwanted), or else from the made-up starter table.
+    """
     urls = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
-    judged = url_filter.judge_urls(urls, url_filter.train_url_model(example_urls(spark)), URL_RULES)
+    has_labels = exists(spark, table_path(data_dir, "url_labels"))
+    labelled = read_corpus_table(spark, data_dir, "url_labels") if has_labels else example_urls(spark)
+    judged = url_filter.judge_urls(urls, url_filter.train_url_model(labelled), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "score")
 
 
@@ -107,6 +114,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "reason", "ratio")
 
 
+def fitted_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether and why each document is rejected, by limits for its length that the documents labelled good keep to."""
+    docs, labels = _documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
+    good = broadcast_if_small(labels.where("quality = 1").select("doc_id"))
+    judged = quality.judge_quality(docs, quality.fit_bands(docs.join(good, "doc_id", "left_semi")))
+    return judged.select("doc_id", "n_words", "ratio", "min_ratio", "max_ratio", "kept", "reason")
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     encoded = bpe.encode_texts(_documents(spark, data_dir), WORD_TOKENIZER, with_decoded=True)

@@ -2,6 +2,7 @@
 
 import random
 from itertools import product
+from string import ascii_lowercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ WANTED_TOPICS = """
     essex alphabets diabetes caterpillar roads threads soundtrack specialist cracker spanish stream current
 """.split()
 
+PLAIN_NAMES = 60
+_LETTERS = ascii_lowercase + 2 * "aeiou"
+
 # The parts of a url that say nothing. Both classes get them alike.
 _COMMON_WORDS = """
     the my best top free new daily online live world city home club hub zone shop guide today news media central plus
@@ -45,9 +49,13 @@ _SHAPES = (
 
 
 def example_urls(spark: SparkSession) -> DataFrame:
-    """``url`` and ``unwanted``: each topic word alone in a host, joined to common words, and in a path."""
+    """``url`` and ``unwanted``: each topic word alone in a host, joined to common words, and in a path.
+
+    Most sites have names that say nothing, so strings of random letters stand among the wanted ones.
+    """
     dice, rows = random.Random(0), []
-    for topic, shape in product(UNWANTED_TOPICS + WANTED_TOPICS, _SHAPES):
+    plain_names = ["".join(dice.choices(_LETTERS, k=dice.randint(4, 10))) for _ in range(PLAIN_NAMES)]
+    for topic, shape in product(UNWANTED_TOPICS + WANTED_TOPICS + plain_names, _SHAPES):
         site = shape.format(topic=topic, word=dice.choice(_COMMON_WORDS), domain=dice.choice(_DOMAINS))
         path = dice.choice(_PATHS).format(word=dice.choice(_COMMON_WORDS), number=dice.randrange(10_000))
         rows.append({"url": f"https://{dice.choice(_PREFIXES)}{site}{path}", "unwanted": topic in UNWANTED_TOPICS})
