@@ -35,3 +35,11 @@ def test_every_stage_takes_an_empty_table(spark, tmp_path, name, stage):
     result = stage(spark, docs, data)
     assert result.collect() == []
     assert (result.dtypes == docs.dtypes) == (name != "best_fit_packing")
+
+
+def test_the_command_writes_whole_sequences(spark, tmp_path, monkeypatch):
+    data = folder_with(tmp_path, documents=document_table([prose(1), prose(2)]), labels=LABELS.empty_table())
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", data, str(tmp_path / "sequences")])
+    corpus_pipeline.main()
+    (sequence,) = spark.read.parquet(str(tmp_path / "sequences")).collect()
+    assert sorted(sequence.doc_ids) == [0, 1] and len(sequence.ids) == 4 * sequence.length

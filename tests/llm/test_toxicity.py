@@ -1,6 +1,7 @@
 """The toxicity classifier, judged on held-out documents. The insults are nonsense words made up for these tests."""
 
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,54 @@ def test_wider_filters_learn_word_order():
     assert (score(pa.array(["ba wump off di", "ba off wump di"])) >= 0.5).tolist() == [True, False]
 
 
+def plain_logit(words, filters, output, bias):
+    padded = np.vstack([words, np.zeros((5, text_cnn.VECTOR_SIZE))])
+    for weights, of_filter in zip(filters, output.T):
+        responses = [weights @ padded[start : start + 3].ravel() for start in range(len(words) + 3)]
+        bias = bias + of_filter @ sorted(responses, reverse=True)[:3]
+    return bias
+
+
+def test_scores_equal_a_plain_forward_pass_and_rest_on_the_learned_embeddings():
+    network = trained(labelled_texts(200), np.arange(200) % 4 == 0)
+    by_bucket, texts = dict(zip(network.buckets, network.vectors)), ["", "You", prose(7, 40), f"{prose(8)} {INSULT}"]
+    for text, score in zip(texts, network.scorer()(pa.array(texts))):
+        hashes = text_cnn.word_hashes([text]).values.to_numpy()
+        vectors = np.array([by_bucket.get(bucket, np.zeros(text_cnn.VECTOR_SIZE)) for bucket in hashes])
+        words = vectors.reshape(-1, text_cnn.HASHES, text_cnn.VECTOR_SIZE).sum(axis=1)
+        logit = plain_logit(words, network.filters, network.output, network.bias)
+        assert score == pytest.approx(1 / (1 + np.exp(-logit)))
+    assert len(set(replace(network, vectors=0 * network.vectors).scorer()(pa.array(texts)))) == 1
+
+
+def test_gradients_equal_finite_differences():
+    dice, n_words, labels = np.random.default_rng(0), np.array([6, 0, 2]), np.array([True, False, False])
+    words, filters, output, bias = (dice.normal(0, 0.5, shape) for shape in ((8, 8), (4, 24), (3, 4), 1))
+
+    def loss():
+        logits = np.hstack([plain_logit(text, filters, output, bias) for text in np.split(words, [6, 6])])
+        return np.mean(np.logaddexp(0, np.where(labels, -logits, logits)))
+
+    def soft_maximum_of_first_text():
+        padded = np.vstack([words[:6], np.zeros((5, 8))])
+        saliences = [output.sum(axis=0) @ filters @ padded[start : start + 3].ravel() for start in range(9)]
+        return np.logaddexp.reduce(saliences)
+
+    def slopes(function, values):
+        found, before = np.zeros(values.shape), function()
+        for place in np.ndindex(values.shape):
+            values[place] += 1e-7
+            found[place] = (function() - before) / 1e-7
+            values[place] -= 1e-7
+        return found
+
+    by_word, *others = text_cnn.gradients(words, n_words, labels, filters, output, bias[0])
+    for gradient, values in zip(others, (filters, output, bias)):
+        assert np.atleast_1d(gradient) == pytest.approx(slopes(loss, values), abs=1e-6)
+    downhill = -slopes(soft_maximum_of_first_text, words)[:6]
+    assert by_word[:6] / np.linalg.norm(by_word[:6]) == pytest.approx(downhill / np.linalg.norm(downhill), abs=1e-5)
+
+
 def test_each_language_gets_the_threshold_that_suits_it(spark):
     scores = {"timid": (0.1, 0.25), "loud": (0.75, 0.9), None: (0.2, 0.8)}
     rows = [(lang, score, bool(toxic)) for lang, pair in scores.items() for toxic, score in enumerate(pair)] * 20
@@ -60,13 +109,16 @@ def test_each_language_gets_the_threshold_that_suits_it(spark):
     assert thresholds == {"timid": 0.25, "loud": pytest.approx(0.751, abs=0.001), None: 0.5}
 
 
-def test_the_sample_is_bounded_and_odd_rows_are_judged(spark, monkeypatch):
-    sizes, train = [], text_cnn.train
+def test_the_sample_is_bounded_the_rest_calibrates_and_odd_rows_are_judged(spark, monkeypatch):
+    sizes, unseen, train, calibrate = [], [], text_cnn.train, toxicity.calibrate_thresholds
     monkeypatch.setattr(text_cnn, "train", lambda texts, toxic: sizes.append(np.bincount(toxic)) or train(texts, toxic))
+    monkeypatch.setattr(toxicity, "calibrate_thresholds", lambda rows: unseen.extend(rows.collect()) or calibrate(rows))
     known = [(n, int(n % 4 == 0)) for n in range(200)] + [(0, 0), (1, None), (None, 1), (10**6, 1)]
     model = toxicity.fit_toxicity(documents(spark, labelled_texts(200)), labels(spark, known), max_class_documents=60)
     monkeypatch.undo()
-    assert sizes[0].tolist() == [60, 50]
+    kept_back = [row.ticket % toxicity.KEEP_UNSEEN for row in unseen if row.toxic]
+    assert set(kept_back) == {0} and sizes[0].tolist() == [60, 50 - len(kept_back)]
+    assert sizes[0].sum() + len(unseen) == 200
 
     texts = [*ODD_TEXTS, (None, "no id"), (3, "one"), (99, INSULT)]
     docs = with_clashing_columns(documents(spark, texts, lang=None), "score", "threshold", "rejected")

@@ -1,8 +1,8 @@
 """A small convolutional text classifier after Kim (2014): hashed embeddings, several filter widths, max pooling.
 
-A word is hashed whole and by its beginnings, so that inflections share what is learned. Its vector has a trained
-channel and a fixed one, which says how surely its hashes have gone with positive texts. Max pooling passes a gradient
-to only a few words of a text, and without that hint would need far more examples to find the ones that matter.
+A word is hashed whole and by its beginnings, so that inflections share what is learned. Max pooling passes a gradient
+to only a few words of a text, which would take very many examples to find the ones that matter. So the embeddings
+get the gradient of a soft maximum instead, which reaches all words at first and narrows as some stand out.
 """
 
 import re
@@ -22,8 +22,7 @@ STEM_LETTERS = (4, 6)
 HASHES = 1 + len(STEM_LETTERS)
 # Bucket b belongs to hash number b % HASHES.
 BUCKETS = HASHES * 2**26
-TRAINED_SIZE = 5
-VECTOR_SIZE = HASHES + TRAINED_SIZE
+VECTOR_SIZE = 8
 FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 6
 # Pooling keeps a filter's maximum and its runners-up, which tell one stray word from several.
@@ -34,9 +33,11 @@ MIN_TEXTS = 3
 EPOCHS = 4
 MIN_STEPS = 300
 BATCH_TEXTS = 32
-LEARNING_RATE = 0.02
-EMBEDDING_RATE = 0.02
+# Filters, output and bias learn by Adam, and embeddings by Adagrad, whose sums of squares begin at the floor.
+LEARNING_RATES = (0.002, 0.002, 0.05)
 WEIGHT_DECAY = 1e-3
+EMBEDDING_RATE = 0.05
+EMBEDDING_FLOOR = 1.0
 
 _WIDEST = max(FILTER_WIDTHS)
 _WORD = re.compile(r"\w+")
@@ -99,67 +100,57 @@ def train(texts: list[np.ndarray], is_positive: np.ndarray, seed: int = 0) -> Te
         no_vector = np.zeros((1, VECTOR_SIZE), dtype=np.float32)
         return TextCnn(np.array([BUCKETS]), no_vector, _grained(filters), 0 * output, float(bias[0]))
 
-    buckets, positives, negatives = _text_counts(texts, is_positive)
+    buckets = _common_buckets(texts)
     examples = [_rows_of(buckets, hashes).reshape(-1, HASHES) for hashes in texts]
-    prior = positives.sum() / max(1, positives.sum() + negatives.sum())
-    # In training, each text sees the evidence of the other texts only, just as a new text will.
-    left_out = [_evidence(positives, negatives - 1, prior), _evidence(positives - 1, negatives, prior)]
-    trained = np.zeros((len(buckets), TRAINED_SIZE), dtype=np.float32)
-    take_step = _adam([filters, output, bias])
+    vectors = np.zeros((len(buckets), VECTOR_SIZE), dtype=np.float32)
+    take_step, move_vectors = _adam([filters, output, bias]), _adagrad(vectors)
 
     epochs = max(EPOCHS, -(-MIN_STEPS * BATCH_TEXTS // len(texts)))
     for batch in batched(np.concatenate([random.permutation(len(texts)) for _ in range(epochs)]), BATCH_TEXTS):
         rows = np.concatenate([examples[text] for text in batch])
-        n_words = np.array([len(examples[text]) for text in batch])
-        fixed = np.concatenate([left_out[int(is_positive[text])][examples[text]] for text in batch])
-        embedded = np.hstack([fixed, sum(trained.take(of_hash, axis=0) for of_hash in rows.T)])
-        windows, starts, stops = _windows(embedded, n_words)
-        responses = filters.astype(np.float32) @ np.ascontiguousarray(windows).T
-        strongest = np.array([_strongest(responses[:, start:stop])[0] for start, stop in zip(starts, stops)])
-        seen = windows[starts[:, None, None] + strongest]
-        pooled = (seen * filters).sum(axis=-1)
-
-        errors = (_sigmoid(np.tensordot(pooled, output) + bias) - is_positive[list(batch)]) / len(batch)
-        by_response = np.multiply.outer(errors, output)[..., None]
-        by_word = (by_response * filters).reshape(len(batch), -1, _WIDEST, VECTOR_SIZE)[..., HASHES:]
-        places = strongest.reshape(len(batch), -1, 1) + np.arange(_WIDEST)
-        is_word = places < n_words[:, None, None]
-        touched = rows[(places + (np.cumsum(n_words) - n_words)[:, None, None])[is_word]]
-        np.subtract.at(trained, touched, EMBEDDING_RATE * by_word[is_word][:, None])
-        trained[-1] = 0
-        filter_gradient = (by_response * seen).sum(axis=(0, 1)) * in_reach + WEIGHT_DECAY * filters
-        take_step([filter_gradient, np.tensordot(errors, pooled, 1) + WEIGHT_DECAY * output, errors.sum()])
-
-    fixed = _evidence(positives, negatives, prior)[:, None] * np.eye(HASHES)[buckets % HASHES]
-    vectors = _grained(np.hstack([fixed, trained]))
-    return TextCnn(buckets, vectors, _grained(filters), _grained(output).astype(np.float64), float(bias[0]))
-
-
-def _text_counts(texts: list[np.ndarray], is_positive: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The buckets that get a vector, and in how many positive and negative texts each is. The last is for the rest."""
-
-    def counted(label: bool) -> tuple[np.ndarray, np.ndarray]:
-        seen = np.concatenate([np.unique(hashes) for hashes, own in zip(texts, is_positive) if own == label])
-        seen.sort()
-        ends = np.flatnonzero(np.append(seen[1:] != seen[:-1], len(seen) > 0))
-        return seen[ends], np.diff(ends, prepend=-1)
-
-    by_class = [counted(True), counted(False)]
-    buckets = np.union1d(*(found for found, _ in by_class))
-    counts = np.zeros((2, len(buckets)), dtype=np.int32)
-    for of_class, (found, n_texts) in zip(counts, by_class):
-        of_class[np.searchsorted(buckets, found)] = n_texts
-    is_common = counts.sum(axis=0) >= MIN_TEXTS
-    return np.append(buckets[is_common], np.int32(BUCKETS)), *np.pad(counts[:, is_common], [(0, 0), (0, 1)])
-
-
-def _evidence(positives: np.ndarray, negatives: np.ndarray, prior: float, z: float = 2.0) -> np.ndarray:
-    """By how much the share of positive texts surely exceeds the prior: Wilson's lower bound, scaled from 0 to 1."""
-    positives, negatives = np.maximum(positives, 0), np.maximum(negatives, 0)
-    total = positives + negatives
-    doubt = z * np.sqrt(positives * negatives / np.maximum(total, 1) + z**2 / 4)
-    at_least = (positives + z**2 / 2 - doubt) / (total + z**2)
-    return (np.maximum(at_least - prior, 0) / max(1 - prior, 1e-9)).astype(np.float32)
+        n_words, labels = np.array([len(examples[text]) for text in batch]), is_positive[list(batch)]
+        words = sum(vectors.take(of_hash, axis=0) for of_hash in rows.T)
+        by_word, by_filter, by_output, by_bias = gradients(words, n_words, labels, filters, output, bias[0])
+        take_step([by_filter * in_reach + WEIGHT_DECAY * filters, by_output + WEIGHT_DECAY * output, by_bias])
+        move_vectors(rows, by_word)
+        vectors[-1] = 0
+    return TextCnn(buckets, _grained(vectors), _grained(filters), _grained(output).astype(np.float64), float(bias[0]))
+
+
+def gradients(
+    words: np.ndarray, n_words: np.ndarray, labels: np.ndarray, filters: np.ndarray, output: np.ndarray, bias: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """For consecutive texts: each word vector's soft gradient, and the mean log loss's in filters, output and bias."""
+    windows, starts, stops = _windows(words, n_words)
+    responses = filters.astype(words.dtype) @ np.ascontiguousarray(windows).T
+    weights = output.sum(axis=0)
+    saliences = weights.astype(words.dtype) @ responses
+    strongest = np.array([_strongest(responses[:, start:stop])[0] for start, stop in zip(starts, stops)])
+    seen = windows[starts[:, None, None] + strongest]
+    pooled = (seen * filters).sum(axis=-1)
+    errors = _sigmoid(np.tensordot(pooled, output) + bias) - labels
+
+    by_word = []
+    for error, start, stop in zip(errors, starts, stops):
+        attention = np.exp(saliences[start:stop] - saliences[start:stop].max())
+        # At unit length, the gradient is no weaker for being spread over a long text.
+        by_window = np.append(np.zeros(_WIDEST - 1), error * attention / np.linalg.norm(attention))
+        by_word.append(sliding_window_view(by_window, _WIDEST)[:-POOLED, ::-1])
+    shares = errors / len(errors)
+    return (
+        np.concatenate(by_word) @ (weights @ filters).reshape(_WIDEST, VECTOR_SIZE),
+        (np.multiply.outer(shares, output)[..., None] * seen).sum(axis=(0, 1)),
+        np.tensordot(shares, pooled, 1),
+        shares.sum(),
+    )
+
+
+def _common_buckets(texts: list[np.ndarray]) -> np.ndarray:
+    """The buckets that get a vector, in order. The last stands for all others."""
+    seen = np.concatenate([np.unique(hashes) for hashes in texts])
+    seen.sort()
+    later = seen[MIN_TEXTS - 1 :]
+    return np.append(np.unique(later[later == seen[: len(later)]]), np.int32(BUCKETS))
 
 
 def _rows_of(buckets: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -203,13 +194,26 @@ def _adam(parameters: list[np.ndarray]) -> Callable[[list[np.ndarray]], None]:
     means, squares = ([np.zeros_like(one) for one in parameters] for _ in range(2))
     steps = 0
 
-    def take_step(gradients: list[np.ndarray]) -> None:
+    def take_step(slopes: list[np.ndarray]) -> None:
         nonlocal steps
         steps += 1
-        for parameter, gradient, mean, square in zip(parameters, gradients, means, squares):
+        for parameter, rate, gradient, mean, square in zip(parameters, LEARNING_RATES, slopes, means, squares):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
-            parameter -= LEARNING_RATE * mean / (1 - 0.9**steps) / (np.sqrt(square / (1 - 0.999**steps)) + 1e-8)
+            parameter -= rate * mean / (1 - 0.9**steps) / (np.sqrt(square / (1 - 0.999**steps)) + 1e-8)
+
+    return take_step
+
+
+def _adagrad(vectors: np.ndarray) -> Callable[[np.ndarray, np.ndarray], None]:
+    """A function that moves the vectors of each word's rows, in place, against that word's gradient."""
+    squares = np.full(len(vectors), EMBEDDING_FLOOR)
+
+    def take_step(rows: np.ndarray, by_word: np.ndarray) -> None:
+        touched, places = np.unique(rows, return_inverse=True)
+        gradient = np.column_stack([np.bincount(places.ravel(), np.repeat(entry, HASHES)) for entry in by_word.T])
+        squares[touched] += np.mean(gradient**2, axis=1)
+        vectors[touched] -= EMBEDDING_RATE * gradient / np.sqrt(squares[touched, None])
 
     return take_step
 

@@ -1,7 +1,7 @@
 """Toxicity: a convolutional classifier of the text alone, with a threshold for each language.
 
 The network (:mod:`touchline.llm.text_cnn`) learns from a bounded sample of the labelled documents. Thresholds come
-from all of them. Scoring a corpus is then one pass without a shuffle.
+from all the others, which it hasn't seen. Scoring a corpus is then one pass without a shuffle.
 """
 
 from dataclasses import dataclass
@@ -19,6 +19,8 @@ from touchline.scaling.scratch import materialize
 # The network sees at most this many documents, and this many bytes of them, from each class.
 MAX_CLASS_DOCUMENTS = 4_000
 MAX_CLASS_BYTES = 16 * 2**20
+# One text in this many is never sampled, so that some are left to calibrate on.
+KEEP_UNSEEN = 5
 
 DEFAULT_THRESHOLD = 0.5
 # A language with fewer labelled documents than this in either class keeps the default threshold.
@@ -48,9 +50,12 @@ def fit_toxicity(
     """
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
     texts = docs.select("doc_id", text_of().alias("text"), F.col("lang").cast("string"))
-    labelled = texts.join(broadcast_if_small(known), "doc_id")
-    network = _train(_sample(labelled, max_class_documents, max_class_bytes))
-    return ToxicityModel(network, materialize(calibrate_thresholds(score_texts(labelled, network))))
+    drawn = {"ticket": F.xxhash64("text", "toxic"), "size": F.octet_length("text")}
+    labelled = materialize(texts.join(broadcast_if_small(known), "doc_id").withColumns(drawn))
+    sample = F.broadcast(_sample(labelled, max_class_documents, max_class_bytes))
+    network = _train(labelled.join(sample, "ticket", "left_semi").dropDuplicates(["ticket"]))
+    unseen = labelled.join(sample, "ticket", "left_anti")
+    return ToxicityModel(network, materialize(calibrate_thresholds(score_texts(unseen, network))))
 
 
 def score_texts(docs: DataFrame, network: text_cnn.TextCnn) -> DataFrame:
@@ -105,14 +110,13 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _sample(labelled: DataFrame, max_documents: int, max_bytes: int) -> DataFrame:
-    """Of each class, the distinct texts with the lowest hashes that stay within both bounds."""
-    drawn = labelled.select("text", "toxic", F.xxhash64("text", "toxic").alias("ticket"))
-    sizes = drawn.select("ticket", "toxic", F.octet_length("text").alias("size")).where(F.col("size") <= max_bytes)
-    tickets = materialize(sizes.distinct())
+    """Of each class, the lowest tickets whose texts stay within both bounds."""
+    eligible = labelled.where((F.col("size") <= max_bytes) & (F.col("ticket") % KEEP_UNSEEN != 0))
+    tickets = eligible.select("ticket", "toxic", "size").distinct()
     toxic, clean = (tickets.where(of_class).orderBy("ticket").limit(max_documents) for of_class in ("toxic", "!toxic"))
     so_far = F.sum("size").over(Window.partitionBy("toxic").orderBy("ticket"))
     winners = toxic.union(clean).withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes)
-    return drawn.join(F.broadcast(winners.select("ticket")), "ticket", "left_semi").dropDuplicates(["ticket"])
+    return materialize(winners.select("ticket"))
 
 
 def _train(sample: DataFrame) -> text_cnn.TextCnn:
