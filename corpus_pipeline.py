@@ -34,12 +34,18 @@ def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group whose SimHashes chain at four bits or fewer."""
+    """Keep one row, that with the smallest id, of each group whose SimHashes chain at four bits or fewer.
+
+    Null texts have the fingerprint of the empty one, and of a repeated row one copy stays.
+    """
     return simhash.drop_near_duplicates(spread(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row its token ids, their checksum, and its place in sequences of 2,048 tokens."""
+    """Give each piece of each row its token ids, their checksum, and its place in sequences of 2,048 tokens.
+
+    A null text is the end token alone, and each copy of a repeated row gets a place of its own.
+    """
     return packing.pack_documents(spread(docs), PACKING_TOKENIZER).withColumn("ids_crc32", F.crc32("ids"))
 
 
