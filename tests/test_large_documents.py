@@ -71,7 +71,7 @@ def test_every_size_of_range_gives_what_the_json_module_reads():
 def test_damage_anywhere_is_judged_as_the_json_module_judges_it():
     whole = TRICKY.encode()
     texts = [*damaged_copies(2_500), *(whole[:cut] for cut in range(len(whole))), b"5", b"[" * 9_000]
-    texts += [b"[%b]" % whole, whole + b"," + whole, whole + whole, b"\xef\xbb\xbf" + whole, whole.replace(b"-1", b"NaN")]
+    texts += [b"[%b]" % whole, whole + b"," + whole, 2 * whole, b"\xef\xbb\xbf" + whole, whole.replace(b"-1", b"NaN")]
     for number, data in enumerate(texts):
         assert read_in_spans(data, 13 + number % 60) == loaded(data), data
     assert 500 < sum(map(bool, map(loaded, texts))) < 2_000

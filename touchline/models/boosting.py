@@ -1,10 +1,10 @@
 """Gradient-boosted trees for several classes, at one pass over the rows for ten rounds. Spark ML boosts two only.
 
 The trees are oblivious: all nodes of a level ask the same question, and a leaf has a value for each class. Boosting
-goes in stages, whose trees choose among the same few questions. A pass sums gradients and Hessians by the answers to
-these, and the stage's trees are grown from that table: each moves the gradients on, while the Hessians stay as they
-were when the stage began. The same pass fills the histogram that picks the next stage's questions, and judges each
-tree of the last stage on the held-back rows.
+goes in stages, whose trees choose among the same few questions. A pass sums the moments of the rows' probabilities by
+the answers to these, and the stage's trees are grown from that table, which tells very nearly how each tree moves the
+gradients for the next. The same pass fills the histogram that picks the next stage's questions, and judges each tree
+of the last stage on the held-back rows.
 
 Rows are stored once, as a byte per feature, and never change: a pass works their scores out from the stages so far.
 """
@@ -63,7 +63,13 @@ class Stage(NamedTuple):
 
 
 class _Sums(NamedTuple):
-    """What a pass finds: a gradient above a Hessian per cell, both in short per bin, a confusion matrix per tree."""
+    """What a pass finds.
+
+    Attributes:
+        cells: For each pattern of answers, the weight of each label, then the weighted products of probabilities.
+        histogram: Gradients and curvatures by feature, bin and leaf.
+        confusions: Of the held-back rows, before the last stage and after each of its trees.
+    """
 
     cells: np.ndarray
     histogram: np.ndarray
@@ -162,13 +168,12 @@ def _one_pass(rows: DataFrame, stages: Sequence[Stage], planned: Stage, classes:
             confusions.append(np.bincount(classes * labels + scores.argmax(axis=1), held_back, classes**2))
 
         shares, weights = softmax(scores), (weights * ~held_back)[:, None]
-        gradients = weights * (shares - np.eye(classes)[labels])
-        hessians = (weights * shares)[:, :, None] * (np.eye(classes) - shares[:, None])
-        in_full = np.hstack([gradients, hessians.reshape(len(bins), -1)]).T
-        in_short = np.vstack([gradients.T, hessians.diagonal(axis1=1, axis2=2).T])
+        given, true = weights * shares, weights * np.eye(classes)[labels]
+        moments = np.hstack([true, (given[:, :, None] * shares[:, None]).reshape(len(bins), -1)]).T
+        terms = np.vstack([(given - true).T, (given * (1 - shares)).T])
         leaves, leaf = 2 ** len(context), _as_number(answers[:, context])
-        cells = _sums_by(_as_number(planned.answers(bins)), in_full, shapes.cells[0])
-        histogram = [_sums_by(leaves * own.astype(int) + leaf, in_short, BINS * leaves) for own in bins.T]
+        cells = _sums_by(_as_number(planned.answers(bins)), moments, shapes.cells[0])
+        histogram = [_sums_by(leaves * own.astype(int) + leaf, terms, BINS * leaves) for own in bins.T]
         return np.concatenate([cells, histogram, confusions], axis=None)
 
     ends = np.cumsum(list(map(prod, shapes)))
@@ -185,12 +190,20 @@ def _best_questions(histogram: np.ndarray) -> Stage:
 
 
 def _grow_trees(cells: np.ndarray) -> list[Tree]:
+    """A cell's rows move as their mean probabilities do, less what their scatter around those takes away."""
     filled = np.flatnonzero(cells.any(axis=(1, 2)))
     answers = filled[:, None] >> np.arange(STAGE_QUESTIONS) & 1
-    gradients, hessians, trees = cells[filled, 0], cells[filled, 1:], []
+    true, products = cells[filled, 0], cells[filled, 1:]
+    weights = true.sum(axis=1, keepdims=True)
+    means = products.sum(axis=2) / weights
+    scatter = products - (weights * means)[:, :, None] * means[:, None]
+    moved, trees = np.zeros(true.shape), []
     for _ in range(STAGE_ROUNDS):
-        trees.append(_grow_tree(answers, np.stack([gradients, hessians.diagonal(axis1=1, axis2=2)], axis=1)))
-        gradients += np.einsum("cij,cj->ci", hessians, trees[-1].values(answers))
+        shares = softmax(np.log(means) + moved)
+        gradients = weights * shares - true - np.einsum("cij,cj->ci", scatter, moved)
+        curvatures = np.maximum(weights * shares * (1 - shares) - scatter.diagonal(axis1=1, axis2=2), 0)
+        trees.append(_grow_tree(answers, np.stack([gradients, curvatures], axis=1)))
+        moved += trees[-1].values(answers)
     return trees
 
 
