@@ -6,6 +6,7 @@ whose Cholesky factor is the next one. The product of the factors is R, and its
 stored, and only square matrices of the vectors' dimension leave the executors.
 """
 
+import operator
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -16,8 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.batches import named
+from touchline.functions.columns import named
 from touchline.scaling.groups import as_lists
+from touchline.scaling.sums import sum_over_batches
 
 # Bounds the matrices that are collected and broadcast, at 128 MB each.
 MAX_DIMENSIONS = 4_096
@@ -46,7 +48,9 @@ class Whitening:
 
 def is_usable(vector: Column) -> Column:
     """Whether a vector is there and holds only finite numbers."""
-    return F.coalesce(F.forall(vector, lambda entry: F.abs(entry.cast("double")) < float("inf")), F.lit(False))
+    # With a null entry, looking for a number that isn't there gives null.
+    found = [F.array_contains(vector.cast("array<double>"), float(name)) for name in ("nan", "inf", "-inf")]
+    return reduce(operator.or_, found).eqNullSafe(False)
 
 
 def fit_whitening(rows: DataFrame, components: int | None = None, column: str = "embedding") -> Whitening:
@@ -56,13 +60,13 @@ def fit_whitening(rows: DataFrame, components: int | None = None, column: str =
     end in zeros. Directions without variance can't be whitened and are left out, so an empty table or a single
     vector gives no component. Each component's largest entry is positive; among equal variances any basis may come.
     """
-    vectors = _usable_vectors(rows, column)
-    count, width = vectors.select(F.count("*"), F.max(F.size("vector"))).first()
+    vectors = rows.select(named(column).cast("array<double>").alias("vector"))
+    count, width = vectors.where(is_usable(F.col("vector"))).select(F.count("*"), F.max(F.size("vector"))).first()
     if not width:
         return Whitening(count, np.zeros(0), np.zeros((0, 0)), np.zeros(0), 0.0)
     if width > MAX_DIMENSIONS:
         raise ValueError(f"A vector has {width} entries, more than the {MAX_DIMENSIONS} that can be whitened")
-    mean = _mean(vectors, width, count)
+    mean = _sum_over_blocks(vectors, width, lambda block: np.asfortranarray(block).sum(axis=0), width) / count
     _, singular_values, directions = np.linalg.svd(_triangular_factor(vectors, mean))
     variances = singular_values**2 / count
     kept = np.flatnonzero(variances > NOISE**2 * (variances.sum() + mean @ mean))[:components]
@@ -81,23 +85,20 @@ def whiten(rows: DataFrame, fit: Whitening, column: str = "embedding") -> DataFr
     @F.arrow_udf("array<double>")
     def project(vectors: pa.Array) -> pa.Array:
         mean, projection = shared.value
-        return as_lists(np.vstack([(block - mean) @ projection for block in _blocks(vectors, len(mean))]))
+        blocks = [((block - mean) @ projection, usable) for block, usable in _blocks(vectors, len(mean))]
+        whitened, usable = map(np.concatenate, zip(*blocks))
+        return as_lists(whitened).take(pa.array(np.cumsum(usable) - 1, mask=~usable))
 
-    vector, usable = named(column).cast("array<double>"), is_usable(named(column))
-    return rows.withColumn("whitened", F.when(usable, project(F.when(usable, F.slice(vector, 1, len(fit.mean))))))
+    return rows.withColumn("whitened", project(named(column).cast("array<double>")))
 
 
 def identity_error(rows: DataFrame, fit: Whitening, column: str = "embedding") -> float:
     """Measure the largest absolute entry of the whitened rows' covariance minus the identity; 0 without any."""
-    whitened = _usable_vectors(whiten(rows, fit, column), "whitened")
-    width, count = len(fit.variances), _usable_vectors(rows, column).count()
+    vectors, width = whiten(rows, fit, column).select(F.col("whitened").alias("vector")), len(fit.variances)
+    *sums, count = _sum_over_blocks(vectors, width, lambda block: np.append(block.sum(axis=0), len(block)), width + 1)
     if not width or not count:
         return 0.0
-    return float(np.abs(_gram(whitened, _mean(whitened, width, count), []) / count - np.eye(width)).max())
-
-
-def _usable_vectors(rows: DataFrame, column: str) -> DataFrame:
-    return rows.where(is_usable(named(column))).select(named(column).cast("array<double>").alias("vector"))
+    return float(np.abs(_gram(vectors, np.array(sums) / count, []) / count - np.eye(width)).max())
 
 
 def _triangular_factor(vectors: DataFrame, mean: np.ndarray) -> np.ndarray:
@@ -117,10 +118,6 @@ def _triangular_factor(vectors: DataFrame, mean: np.ndarray) -> np.ndarray:
     return reduce(np.matmul, reversed(factors))
 
 
-def _mean(vectors: DataFrame, width: int, count: int) -> np.ndarray:
-    return _sum_over_blocks(vectors, width, lambda block: np.asfortranarray(block).sum(axis=0)) / count
-
-
 def _gram(vectors: DataFrame, mean: np.ndarray, factors: list[np.ndarray]) -> np.ndarray:
     """The Gram matrix of the centred vectors after they have been divided by each of ``factors`` in turn."""
     shared = vectors.sparkSession.sparkContext.broadcast(factors)
@@ -129,7 +126,7 @@ def _gram(vectors: DataFrame, mean: np.ndarray, factors: list[np.ndarray]) -> np
         divided = reduce(_solve_triangular, shared.value, block - mean)
         return divided.T @ divided
 
-    gram = _sum_over_blocks(vectors, len(mean), of_block).reshape(len(mean), -1)
+    gram = _sum_over_blocks(vectors, len(mean), of_block, len(mean) ** 2).reshape(len(mean), -1)
     shared.destroy()
     return gram
 
@@ -143,24 +140,26 @@ def _solve_triangular(block: np.ndarray, upper: np.ndarray) -> np.ndarray:
     return np.hstack([left, _solve_triangular(block[:, half:] - left @ upper[:half, half:], upper[half:, half:])])
 
 
-def _sum_over_blocks(vectors: DataFrame, width: int, term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Each task sums ``term`` over its own blocks of rows, and Spark adds the tasks' sums entry by entry."""
+def _sum_over_blocks(vectors: DataFrame, width: int, term: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
+    """The sum of ``term``, which has ``size`` entries, over blocks that hold each usable vector once."""
 
-    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(term(block) for batch in batches for block in _blocks(batch["vector"], width))
-        if isinstance(total, np.ndarray):
-            yield pa.record_batch({"place": np.arange(total.size, dtype=np.int32), "value": total.ravel()})
+    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+        return sum(term(block).ravel() for block, _ in _blocks(batch["vector"], width))
 
-    sums = vectors.mapInArrow(of_task, "place int, value double").groupBy("place").agg(F.sum("value").alias("value"))
-    return sums.toArrow().sort_by("place")["value"].to_numpy()
+    return sum_over_batches(vectors, of_batch, size)
 
 
-def _blocks(vectors: pa.Array, width: int) -> Iterator[np.ndarray]:
-    """Vectors of at most ``width`` entries as matrices of bounded size. Zeros stand for whatever is missing."""
+def _blocks(vectors: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For a bounded number of vectors at a time: the usable ones, cut or filled to ``width``, and which those are."""
     step = VALUES_AT_ONCE // max(width, 1)
     for start in range(0, len(vectors), step):
         some = vectors.slice(start, step)
-        is_there = np.arange(width) < pc.list_value_length(some).fill_null(0).to_numpy()[:, None]
-        block = np.zeros(is_there.shape)
-        block[is_there] = pc.list_flatten(some).to_numpy()
-        yield block
+        lengths = pc.list_value_length(some).fill_null(0).to_numpy()
+        owners = np.repeat(np.arange(len(some)), lengths)
+        entries = pc.list_flatten(some).to_numpy(zero_copy_only=False)
+        usable = np.array(some.is_valid())
+        usable[owners[~np.isfinite(entries)]] = False
+        places = np.arange(len(entries)) - (np.cumsum(lengths) - lengths)[owners]
+        block = np.zeros((len(some), width))
+        block[np.arange(width) < lengths[:, None]] = entries[places < width]
+        yield block[usable], usable
