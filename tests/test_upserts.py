@@ -51,6 +51,35 @@ def test_a_one_row_batch_reads_and_rewrites_only_its_own_bucket(spark, tmp_path)
     assert dict(table.read().collect()) == dict.fromkeys(range(1, 1001), "first") | {7: "third"}
 
 
+def test_buckets_split_so_that_a_batch_reads_no_more_of_a_larger_table(spark, tmp_path):
+    table, batch, read = KeyedTable(spark, str(tmp_path), ["id"], bucket_bytes=12_000), values(spark, 1, 10, None), []
+    for first, last in ((1, 10_000), (5_001, 40_000), (30_001, 200_000)):
+        table.upsert(values(spark, first, last, last))
+        read.append(table.read(around=batch).count())
+    assert max(read) < 30_000 and table.read(around=batch).join(batch, "id").count() == 10
+    assert dict(table.read().groupBy("value").count().collect()) == {10_000: 5_000, 40_000: 25_000, 200_000: 170_000}
+    assert table.read(before=1, around=batch).count() == read[0]
+
+
+def test_a_bucket_that_cannot_be_split_is_not_rewritten_again_and_again(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], bucket_by=["0"], bucket_bytes=2_000)
+    for last in (5_000, 1, 2):
+        table.upsert(values(spark, 1, last, last))
+    assert table.read().count() == 5_000 and len(list(tmp_path.glob("*-snapshot-*"))) == 1
+
+
+def test_a_writer_expires_only_its_own_superseded_files(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), ["id"], bucket_by=["0"]).upsert(values(spark, 0, 0, 0))
+    earlier_run = set(tmp_path.rglob("*"))
+    table = KeyedTable(spark, str(tmp_path), ["id"], bucket_by=["0"], max_changes=1, kept_versions=2)
+    for version in range(1, 7):
+        table.upsert(values(spark, version, version, version))
+    assert [table.read(before=version).count() for version in (6, 7)] == [6, 7]
+    assert sorted(file.name for file in tmp_path.glob("_index/v*")) == ["v0.json", "v5.json", "v6.json"]
+    assert {int(folder.name[:12]) for folder in tmp_path.glob("0*")} == {0, 4, 5, 6}
+    assert earlier_run <= set(tmp_path.rglob("*"))
+
+
 def test_merge_rules_quarantine_and_repeat(spark, tmp_path):
     def stored(match_id, home, scraped_at):
         return build.match(match_id, build.day(1), home, "B", 1, 0, scraped_at=scraped_at)

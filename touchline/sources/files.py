@@ -5,7 +5,7 @@ import uuid
 from contextlib import AbstractContextManager, closing
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from touchline.session import session_settings
 
@@ -38,10 +38,15 @@ def listing_by_core(spark: SparkSession) -> AbstractContextManager:
     return session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
 
 
+def recursive_reader(spark: SparkSession, path: str) -> DataFrameReader:
+    """A reader for all files at or below ``path``, whose brackets and stars are a pattern only if it doesn't exist."""
+    return spark.read.options(recursiveFileLookup=True, __globPaths__=not exists(spark, path))
+
+
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The non-empty files at or below ``path``, with ``path``, ``length`` and, read only if it is used, ``content``."""
     with listing_by_core(spark):
-        return spark.read.load(path, "binaryFile", recursiveFileLookup=True, ignoreMissingFiles=True)
+        return recursive_reader(spark, path).load(path, "binaryFile", ignoreMissingFiles=True)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -76,6 +81,13 @@ def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     return sorted(name for status in found if (name := status.getPath().getName()).startswith(prefix))
 
 
+def subfolder_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """Give the name of each folder directly in ``folder``, and the bytes in it."""
+    file_system, location = hadoop_path(spark, folder)
+    inside = (status.getPath() for status in file_system.listStatus(location) if status.isDirectory())
+    return {path.getName(): file_system.getContentSummary(path).getLength() for path in inside}
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small text file."""
     file_system, location = hadoop_path(spark, path)

@@ -2,15 +2,17 @@
 
 import json
 import uuid
+from collections import deque
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.session import write_parquet
-from touchline.sources.files import list_names, publish_text, read_text
+from touchline.sources.buckets import BUCKET_COLUMN, BucketIndex
+from touchline.sources.files import hadoop_path, list_names, listing_by_core, publish_text, read_text, subfolder_sizes
 from touchline.sources.tables import empty_table
 
 BUCKETS_SETTING = "spark.touchline.tableBuckets"
@@ -22,11 +24,14 @@ class KeyedTable:
 
     An upsert writes only its own rows, into a new folder, and then a small index that lists each bucket's folders.
     Readers go by the index, so a job that stops halfway leaves the table as it was, and repeating a version changes
-    nothing. A bucket with more than ``max_changes`` folders of changes is rewritten as one. Folders that the latest
-    index doesn't name may be expired. The table takes one writer at a time.
+    nothing. A bucket with more than ``max_changes`` folders of changes is rewritten as one.
 
-    Buckets go by the key, or by the SQL expressions ``bucket_by``, which must never change for a key. Their number is
-    fixed by the first write: ``spark.touchline.tableBuckets``, or else the number of shuffle partitions.
+    Buckets go by the key, or by the SQL expressions ``bucket_by``, which must never change for a key. At first there
+    are ``spark.touchline.tableBuckets``, or else as many as shuffle partitions. One that outgrows ``bucket_bytes`` is
+    split, so what a batch reads follows its number of keys and not the table's size.
+
+    The table takes one writer at a time. Of the files that this object wrote, it removes those that none of its last
+    ``kept_versions`` versions needs. What earlier runs left may be expired if the latest index doesn't name it.
     """
 
     spark: SparkSession
@@ -35,6 +40,11 @@ class KeyedTable:
     schema: StructType | None = None
     bucket_by: Sequence[str] = ()
     max_changes: int = 16
+    bucket_bytes: int = 16 * 2**20
+    kept_versions: int = 100
+    # The kept versions, and for each index file and folder that this object made, the last version that needs it.
+    _recent: deque[int] = field(default_factory=deque, init=False, compare=False, repr=False)
+    _made: dict[str, int] = field(default_factory=dict, init=False, compare=False, repr=False)
 
     def read(self, before: int | None = None, around: DataFrame | None = None) -> DataFrame:
         """The current rows, or those the table held ``before`` a version.
@@ -47,9 +57,9 @@ class KeyedTable:
                 raise FileNotFoundError(f"There is no table at {self.path}")
             return empty_table(self.spark, self.schema)
         if around is None:
-            return self._read_buckets(index, index["folders"])
+            return self._read_buckets(index, index.folders)
         touched = around.select(self._bucket(index)).distinct().collect()
-        return self._read_buckets(index, (f"_bucket={number}" for (number,) in touched))
+        return self._read_buckets(index, (f"{BUCKET_COLUMN}={number}" for (number,) in touched))
 
     def is_new(self) -> bool:
         """Whether nothing has been stored yet."""
@@ -64,49 +74,81 @@ class KeyedTable:
             return
         version = max(versions, default=-1) + 1 if version is None else version
         index = self._index(version) or self._first_index(rows.schema)
-        for bucket, folder in self._write(rows, index, f"{version:012d}-changes").items():
-            index["folders"].setdefault(bucket, []).append(folder)
-        if crowded := [bucket for bucket, folders in index["folders"].items() if len(folders) > 1 + self.max_changes]:
-            merged = self._write(self._read_buckets(index, crowded), index, f"{version:012d}-snapshot")
-            index["folders"] |= {bucket: [folder] for bucket, folder in merged.items()}
-        publish_text(self.spark, self._index_path(version), json.dumps(index))
-
-    def _write(self, rows: DataFrame, index: dict, name: str) -> dict[str, str]:
-        """Store rows in a new folder, and return its name for each bucket that got any."""
-        folder = f"{name}-{uuid.uuid4().hex[:8]}"
-        bucketed = rows.withColumn("_bucket", self._bucket(index)).hint("rebalance", "_bucket")
-        write_parquet(bucketed, f"{self.path}/{folder}", partition_by=["_bucket"])
-        return dict.fromkeys(list_names(self.spark, f"{self.path}/{folder}", prefix="_bucket="), folder)
-
-    def _read_buckets(self, index: dict, buckets: Iterable[str]) -> DataFrame:
-        schema = self.schema or StructType.fromJson(index["schema"])
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        self._write(rows, index, version, "changes")
+        self._compact_and_split(index, version)
+        publish_text(self.spark, f"{self.path}/{_index_file(version)}", json.dumps(vars(index)))
+        self._expire(index, version)
+
+    def _write(self, rows: DataFrame, index: BucketIndex, version: int, kind: str) -> None:
+        """Store rows in a new folder, and note it for each bucket that got any."""
+        folder = f"{version:012d}-{kind}-{uuid.uuid4().hex[:8]}"
+        bucketed = rows.withColumn(BUCKET_COLUMN, self._bucket(index)).hint("rebalance", BUCKET_COLUMN)
+        write_parquet(bucketed, f"{self.path}/{folder}", partition_by=[BUCKET_COLUMN])
+        self._made[folder] = version
+        for bucket, size in subfolder_sizes(self.spark, f"{self.path}/{folder}").items():
+            index.add(bucket, folder, size)
+
+    def _compact_and_split(self, index: BucketIndex, version: int) -> None:
+        oversized = index.oversized(self.bucket_bytes)
+        crowded = (bucket for bucket, folders in index.folders.items() if len(folders) > 1 + self.max_changes)
+        if due := sorted({*oversized, *crowded}):
+            current = self._read_buckets(index, due)
+            for bucket, factor in oversized.items():
+                index.divide(bucket, factor)
+            for bucket in due:
+                index.forget(bucket)
+            self._write(current, index, version, "snapshot")
+            # No split parts rows that share their hash.
+            index.settled |= {bucket: index.sizes[bucket] for bucket in index.oversized(self.bucket_bytes)}
+
+    def _expire(self, index: BucketIndex, version: int) -> None:
+        needed = self._made.keys() & {folder for folders in index.folders.values() for folder in folders}
+        self._made.update(dict.fromkeys([_index_file(version), *needed], version))
+        self._recent.append(version)
+        # A batch that is repeated reads the version before its own.
+        if len(self._recent) > max(self.kept_versions, 2):
+            self._recent.popleft()
+        for name in [name for name, last_needed in self._made.items() if last_needed < self._recent[0]]:
+            file_system, own_path = hadoop_path(self.spark, f"{self.path}/{name}")
+            file_system.delete(own_path, True)
+            del self._made[name]
+
+    def _read_buckets(self, index: BucketIndex, buckets: Iterable[str]) -> DataFrame:
+        schema = self.schema or StructType.fromJson(index.schema)
+
+        def scan(paths: list[str]) -> DataFrame:
+            with listing_by_core(self.spark):
+                return self.spark.read.load(paths, "parquet", schema, recursiveFileLookup=True)
+
         oldest, newer = [], []
         for bucket in buckets:
-            paths = [f"{self.path}/{folder}/{bucket}" for folder in index["folders"].get(bucket, [])]
+            paths = [f"{self.path}/{folder}/{bucket}" for folder in index.folders.get(bucket, [])]
             oldest += paths[:1]
             newer += paths[1:]
         if not newer:
-            return reader.parquet(*oldest) if oldest else empty_table(self.spark, schema)
+            return scan(oldest) if oldest else empty_table(self.spark, schema)
         # Folder names begin with their version, so the greatest path holds a key's latest row.
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_file")))
-        changes = reader.parquet(*newer).withColumn("_file", F.col("_metadata.file_path")).withColumn("_age", age)
+        changes = scan(newer).withColumn("_file", F.col("_metadata.file_path")).withColumn("_age", age)
         latest = changes.where("_age = 1").drop("_file", "_age")
-        return latest.unionByName(reader.parquet(*oldest).join(latest, list(self.key), "left_anti"))
+        return latest.unionByName(scan(oldest).join(latest, list(self.key), "left_anti"))
 
-    def _bucket(self, index: dict) -> Column:
-        return F.pmod(F.xxhash64(*map(F.expr, self.bucket_by or self.key)), index["buckets"])
+    def _bucket(self, index: BucketIndex) -> Column:
+        return index.bucket(f"xxhash64({', '.join(self.bucket_by or self.key)})")
 
-    def _first_index(self, schema: StructType) -> dict:
+    def _first_index(self, schema: StructType) -> BucketIndex:
         buckets = self.spark.conf.get(BUCKETS_SETTING, None) or self.spark.conf.get("spark.sql.shuffle.partitions")
-        return {"buckets": int(buckets), "schema": schema.jsonValue(), "folders": {}}
+        return BucketIndex(int(buckets), schema.jsonValue())
 
-    def _index(self, before: int | None) -> dict | None:
+    def _index(self, before: int | None) -> BucketIndex | None:
         versions = [version for version in self._versions() if before is None or version < before]
-        return json.loads(read_text(self.spark, self._index_path(max(versions)))) if versions else None
+        if not versions:
+            return None
+        return BucketIndex(**json.loads(read_text(self.spark, f"{self.path}/{_index_file(max(versions))}")))
 
     def _versions(self) -> list[int]:
         return [int(name[1:].removesuffix(".json")) for name in list_names(self.spark, f"{self.path}/_index", "v")]
 
-    def _index_path(self, version: int) -> str:
-        return f"{self.path}/_index/v{version}.json"
+
+def _index_file(version: int) -> str:
+    return f"_index/v{version}.json"
