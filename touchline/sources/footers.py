@@ -4,6 +4,7 @@ import json
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import islice
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -26,11 +27,11 @@ class Layout:
     """Files that one scan can read.
 
     Attributes:
-        leaf_kinds: The kind of each primitive column, depth first.
+        leaf_kinds: For each column, the kinds of the primitive values in it, depth first.
         partitions: For each folder ``name=value`` above the files, how many levels above.
     """
 
-    leaf_kinds: list[str]
+    leaf_kinds: list[list[str]]
     partitions: dict[str, int]
     rows: int = 0
     files: list[str] = field(default_factory=list)
@@ -55,8 +56,8 @@ def file_layouts(spark: SparkSession, path: str) -> list[Layout]:
     layouts = {}
     for finding in findings.sort_by("layout").to_pylist():
         if finding["layout"] not in layouts:
-            leaves, partitions = json.loads(finding["layout"])
-            layouts[finding["layout"]] = Layout([kind for *_, kind in leaves], partitions)
+            _, leaf_kinds, partitions = json.loads(finding["layout"])
+            layouts[finding["layout"]] = Layout(leaf_kinds, partitions)
         layouts[finding["layout"]].rows += finding["rows"]
         layouts[finding["layout"]].files += finding["files"]
     return sorted(layouts.values(), key=lambda layout: (-len(layout.leaf_kinds), -layout.rows))
@@ -70,14 +71,23 @@ def _census(root: str, files: Iterable[str], read_footer: Callable[[str], pq.Fil
     findings = {}
     for file in files:
         footer = read_footer(file)
-        leaves = [(leaf.path, leaf.max_repetition_level, leaf.physical_type, _kind(leaf)) for leaf in footer.schema]
-        layout = json.dumps([leaves, _partitions(root, file)])
+        leaves = [(leaf.path, leaf.max_repetition_level, leaf.physical_type) for leaf in footer.schema]
+        layout = json.dumps([leaves, _leaf_kinds(footer.schema), _partitions(root, file)])
         finding = findings.setdefault(layout, {"layout": layout, "rows": 0, "files": []})
         finding["rows"] += footer.num_rows
         finding["files"].append(file)
     return pa.Table.from_pylist(list(findings.values()), _FINDINGS)
 
 
+def _leaf_kinds(schema: pq.ParquetSchema) -> list[list[str]]:
+    def leaf_count(data_type: pa.DataType) -> int:
+        stored = getattr(data_type, "storage_type", data_type)
+        return sum(leaf_count(stored.field(place).type) for place in range(stored.num_fields)) or 1
+
+    kinds = map(_kind, schema)
+    return [list(islice(kinds, leaf_count(column.type))) for column in schema.to_arrow_schema()]
+
+
 def _kind(leaf: pq.ColumnSchema) -> str:
     match json.loads(leaf.logical_type.to_json()):
         case {"Type": "Timestamp", "timeUnit": "nanoseconds", "isAdjustedToUTC": is_zoned}:

@@ -15,7 +15,7 @@ from touchline.functions.columns import named
 from touchline.functions.dates import from_microseconds
 from touchline.functions.widening import common_type, widened_fields
 from touchline.session import session_settings
-from touchline.sources.files import listing_by_core
+from touchline.sources.files import listing_by_core, recursive_reader
 from touchline.sources.footers import LOCAL_NANOSECONDS, ONLY_NULLS, ZONED_NANOSECONDS, Layout, file_layouts
 
 # What Spark, Hive and Arrow write into a folder's name for a null.
@@ -36,8 +36,8 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     if not layouts:
         raise FileNotFoundError(f"There are no Parquet files at {path}")
     if len(layouts) == 1:
-        return _scan(spark, layouts[0], whole_table=path)
-    scans = [_scan(spark, layout) for layout in layouts]
+        return _scan(spark, layouts[0], [path])
+    scans = [_scan(spark, layout, layout.files) for layout in layouts]
     schema = reduce(common_type, (scan.schema for scan in scans))
 
     def conformed(scan: DataFrame) -> DataFrame:
@@ -46,19 +46,16 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return reduce(DataFrame.union, map(conformed, scans))
 
 
-def _scan(spark: SparkSession, layout: Layout, whole_table: str | None = None) -> DataFrame:
-    # File names may hold brackets and stars that are no patterns.
-    reader = spark.read.options(recursiveFileLookup=True, __globPaths__=False)
+def _scan(spark: SparkSession, layout: Layout, paths: list[str]) -> DataFrame:
     with session_settings(spark, {"spark.sql.legacy.parquet.nanosAsLong": "true"}):
-        schema = reader.parquet(layout.files[0]).schema
+        schema = recursive_reader(spark, layout.files[0]).parquet(layout.files[0]).schema
     with listing_by_core(spark):
-        reader = reader.schema(schema).option("__globPaths__", bool(whole_table))
-        table = reader.parquet(whole_table) if whole_table else reader.parquet(*layout.files)
+        table = recursive_reader(spark, paths[0]).schema(schema).load(paths, "parquet")
 
-    columns, kinds = {}, iter(layout.leaf_kinds)
-    for field in schema:
-        value, own = named(field.name), [next(kinds) for _ in range(_leaf_count(field.dataType))]
-        columns[field.name] = value if _SPECIAL_KINDS.isdisjoint(own) else _converted(value, field.dataType, iter(own))
+    columns = {name: named(name) for name in schema.names}
+    for field, kinds in zip(schema, layout.leaf_kinds, strict=True):
+        if not _SPECIAL_KINDS.isdisjoint(kinds):
+            columns[field.name] = _converted(named(field.name), field.dataType, iter(kinds))
     for name, levels in layout.partitions.items():
         columns[name] = _folder_value(table.metadataColumn("_metadata")["file_path"], levels)
     return table.select(*columns.values()).toDF(*columns)
@@ -74,17 +71,6 @@ def _folder_value(file_url: Column, levels: int) -> Column:
     return F.nullif(unescaped(unescaped(F.substr(folder, F.instr(folder, "=") + 1))), F.lit(NULL_PARTITION))
 
 
-def _leaf_count(data_type: DataType) -> int:
-    match data_type:
-        case StructType():
-            return sum(_leaf_count(field.dataType) for field in data_type)
-        case ArrayType():
-            return _leaf_count(data_type.elementType)
-        case MapType():
-            return _leaf_count(data_type.keyType) + _leaf_count(data_type.valueType)
-    return 1
-
-
 def _converted(value: Column, data_type: DataType, leaves: Iterator[str]) -> Column:
     """Rebuild a value with times in place of its nanosecond counts, taking one of ``leaves`` for each primitive."""
     if isinstance(data_type, StructType):
