@@ -1,4 +1,4 @@
-"""Gradient-boosted trees for several classes, at one pass over the rows for ten rounds. Spark ML boosts two only.
+"""Gradient-boosted trees for several classes, at one pass over the rows for twenty rounds. Spark ML boosts two only.
 
 The trees are oblivious: all nodes of a level ask the same question, and a leaf has a value for each class. Boosting
 goes in stages, whose trees choose among the same few questions. A pass sums the moments of the rows' probabilities by
@@ -32,7 +32,7 @@ LEAF_PENALTY = 10.0
 # Boosting ends after this many rounds without a better macro F1 on the held-back rows.
 PATIENCE = 50
 
-STAGE_ROUNDS = 10
+STAGE_ROUNDS = 20
 STAGE_QUESTIONS = 12
 # Questions are picked by what they add to this many top levels of the newest tree.
 CONTEXT_LEVELS = 2
