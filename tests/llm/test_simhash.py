@@ -96,3 +96,4 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_an_empty_table(spark):
     assert simhash.drop_near_duplicates(documents(spark, [])).collect() == []
+    assert simhash.near_duplicate_groups(documents(spark, [])).collect() == []

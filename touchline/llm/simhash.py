@@ -22,7 +22,7 @@ from touchline.llm import bk_tree
 from touchline.llm.batches import append_measures, byte_strings, keep_where, text_of
 from touchline.llm.components import component_roots, unite
 from touchline.scaling.groups import dense_ranks, map_whole_groups
-from touchline.scaling.joins import MAX_BROADCAST_BYTES, look_up
+from touchline.scaling.joins import MAX_BROADCAST_BYTES, broadcast_if_small, look_up
 from touchline.scaling.scratch import materialize
 
 SHINGLE_WORDS = 4
@@ -86,8 +86,13 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
     def one_of_each(rows: DataFrame) -> DataFrame:
         rows = rows.withColumns(identity)
         members = _with_roots(rows.select(*identity, "text"), shingle_words, radius)
-        staying = members.groupBy("root").agg(F.min(F.struct(*identity)).alias("first")).select("first.*")
-        return rows.dropDuplicates([*identity]).join(staying, [*identity], "left_semi")
+        counted = members.groupBy("root", *identity).count()
+        staying = materialize(counted.groupBy("root").agg(F.min(F.struct(*identity, "count")).alias("first")))
+        single, repeated = (staying.select("first.*").where(f"count {times}").drop("count") for times in ("= 1", "> 1"))
+        kept = rows.join(broadcast_if_small(single), [*identity], "left_semi")
+        if repeated.isEmpty():
+            return kept
+        return kept.union(rows.join(broadcast_if_small(repeated), [*identity], "left_semi").dropDuplicates([*identity]))
 
     return keep_where(docs, one_of_each, F.lit(True), reads=["doc_id", "text"])
 
