@@ -21,7 +21,7 @@ BYTE_LOG = "page_id bigint, url string, status int, html binary"
         ("", "cp1252", "windows-1252"),
         ('<meta charset="iso-8859-1">', "utf-8-sig", "utf-8"),
         ('<meta charset="utf-8">', "utf-16", "utf-16"),
-        ("", "utf-32", "utf-32"),
+        ("\0", "utf-16", "utf-16"),
         ("<META CharSet = ' ISO-8859-15 '>", "iso-8859-15", "iso-8859-15"),
         ("<meta charset=cp850/>", "cp850", "cp850"),
         ('<meta content="text/html; charset=Macintosh" http-equiv="Content-Type">', "mac-roman", "macintosh"),

@@ -24,6 +24,7 @@ STATEMENTS = {
     crawl.crawl_plan: crawl_sql.CRAWL_PLAN,
     records.document_scan: records_sql.DOCUMENT_SCAN,
     records.document_key_census: records_sql.DOCUMENT_KEY_CENSUS,
+    records.key_union_load_job: records_sql.STORED_SCALARS,
     records.document_store_export: records_sql.EXPORTED_RECORDS,
     records.split_scores: records_sql.SPLIT_SCORES,
     records.parse_match_dates: records_sql.PARSED_DATES,

@@ -9,11 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Byte-order marks with their encodings' names and codecs. One of UTF-32 begins like one of UTF-16.
+# Byte-order marks with their encodings' names and codecs.
 _MARKS = {
     codecs.BOM_UTF8: ("utf-8", "utf-8"),
-    codecs.BOM_UTF32_LE: ("utf-32", "utf-32-le"),
-    codecs.BOM_UTF32_BE: ("utf-32", "utf-32-be"),
     codecs.BOM_UTF16_LE: ("utf-16", "utf-16-le"),
     codecs.BOM_UTF16_BE: ("utf-16", "utf-16-be"),
 }

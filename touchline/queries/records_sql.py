@@ -44,6 +44,26 @@ _RECORD_FIELDS = ", ".join(
 DOCUMENT_SCAN = f"""
 SELECT file_id, doc_id, competition, {_RECORD_FIELDS} FROM ({_STORED_RECORDS}) WHERE table_name = 'matches'"""
 
+# A field is a path without its array positions. One of only objects, or only arrays, has no type of its own.
+STORED_SCALARS = f"""
+WITH RECURSIVE nodes AS (
+    SELECT file_id, doc_id, '' AS path, []::VARCHAR[] AS field, record AS content, 'OBJECT' AS kind
+    FROM ({_STORED_RECORDS}) WHERE table_name = 'matches'
+    UNION ALL
+    SELECT file_id, doc_id, n.path || '/' || replace(replace(m.key, '~', '~0'), '/', '~1'),
+           list_append(field, if(kind = 'OBJECT', '.' || m.key, '[]')), m.value,
+           CASE WHEN m.type NOT LIKE '%INT' THEN m.type
+                WHEN try_cast(m.value AS BIGINT) IS NULL THEN 'DOUBLE' ELSE 'BIGINT' END
+    FROM nodes n, json_each(content) m WHERE kind IN ('OBJECT', 'ARRAY') AND m.type != 'NULL'),
+types AS (
+    SELECT field, CASE WHEN kinds IN ('BOOLEAN', 'BIGINT', 'DOUBLE') THEN lower(kinds)
+                       WHEN kinds = 'BIGINT,DOUBLE' THEN 'double' ELSE 'string' END AS value_type
+    FROM (SELECT field, string_agg(DISTINCT kind ORDER BY kind) AS kinds FROM nodes GROUP BY field)
+    WHERE kinds NOT IN ('OBJECT', 'ARRAY'))
+SELECT file_id, doc_id, path, value_type, if(value_type = 'double', content::DOUBLE::VARCHAR, content ->> '$') AS value
+FROM nodes JOIN types USING (field)
+ANTI JOIN types above ON len(above.field) < len(nodes.field) AND above.field = nodes.field[:len(above.field)]"""
+
 DOCUMENT_KEY_CENSUS = f"""
 SELECT table_name, f.key AS field, count(*) AS records, count(*) FILTER (f.type = 'NULL') AS null_values,
        any_value(table_records) - count(*) AS absent, count(DISTINCT file_id) AS files
