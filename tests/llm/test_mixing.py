@@ -7,7 +7,6 @@ from fractions import Fraction
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, folder_with, with_clashing_columns
 from tests.support.compare import assert_same_rows, rows_of, sql_rows
