@@ -1,7 +1,7 @@
 """Records without a schema as a table with a typed column for every key that any of them has.
 
 The types come from a census of the kinds of value at every path, one aggregation for each level of nesting.
-``schema_of_variant_agg`` would need fewer passes, but takes keys that differ only in case for one.
+Paths are data there and not Spark's field names, so keys that differ only in case stay apart.
 """
 
 from collections import Counter, defaultdict
