@@ -7,17 +7,18 @@ constant array in the plan, so judging a table is a projection: no join, no shuf
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchline.functions.columns import computed_once, constant
 from touchline.llm.batches import text_of
 from touchline.llm.url_parts import host_of, path_of
-from touchline.models.minimize import minimize
 from touchline.scaling.scratch import materialize
 
 BUCKETS = 2**17
@@ -29,7 +30,7 @@ PART_WEIGHTS = {"host": 1.0, "path": 0.6}
 # Training sees at most this many labelled urls, drawn by their hash.
 MAX_EXAMPLES = 100_000
 PENALTY = 5e-5
-TOLERANCE = 1e-3
+TOLERANCE = 1e-4
 UNWANTED_SHARE = 0.25
 BLOCK_FROM = 0.5
 
@@ -64,7 +65,7 @@ def url_features(url: Column) -> Column:
 def train_url_model(
     labelled: DataFrame, unwanted_share: float = UNWANTED_SHARE, max_examples: int = MAX_EXAMPLES
 ) -> UrlModel:
-    """Fit the model to a table of ``url`` and ``unwanted`` until the loss settles. Each gradient is one aggregation.
+    """Fit the model to a table of ``url`` and ``unwanted``, by Spark's own logistic regression.
 
     The intercept is then moved from the table's share of unwanted urls to ``unwanted_share``, that expected in use.
     Rows with a null are ignored, and repeated rows count once. It is a ``ValueError`` if a class has no row.
@@ -73,16 +74,21 @@ def train_url_model(
     sample = usable.orderBy(F.xxhash64("url"), "unwanted").limit(max_examples)
     # Every step sends the weights along, so training numbers only the buckets in use. The intercept is the last.
     place = F.dense_rank().over(Window.orderBy("bucket")) - 1
-    entries = sample.select("*", F.inline_outer(url_features(F.col("url")))).withColumn("place", place)
-    features = F.collect_list(F.struct(F.col("place").alias("bucket"), "value")).alias("features")
-    examples = materialize(entries.groupBy("url", "unwanted").agg(features, F.collect_list("bucket").alias("buckets")))
+    grams = sample.select("*", F.inline_outer(url_features(F.col("url")))).withColumn("place", place)
+    entries = grams.groupBy("url", "unwanted", "place", "bucket").agg(F.sum("value").alias("value"))
+    features = F.sort_array(F.collect_list(F.struct("place", "bucket", "value"))).alias("features")
+    examples = materialize(entries.groupBy("url", "unwanted").agg(features))
     size, unwanted = examples.select(F.count("*"), F.count_if("unwanted")).first()
     if not 0 < unwanted < size:
         raise ValueError("Training needs both wanted and unwanted urls")
 
-    in_use = examples.select(F.explode("buckets")).select(F.sort_array(F.collect_set("col"))).first()[0]
+    in_use = examples.select(F.explode("features.bucket")).select(F.sort_array(F.collect_set("col"))).first()[0]
+    vector = _sparse_vector(len(in_use), F.col("features.place"), F.col("features.value"))
+    regression = LogisticRegression(regParam=PENALTY, tol=TOLERANCE, standardization=False)
+    fitted = regression.fit(examples.select(vector.alias("features"), F.col("unwanted").cast("int").alias("label")))
     weights = np.zeros(BUCKETS + 1)
-    weights[in_use] = minimize(partial(_loss_and_gradient, examples, size), np.zeros(len(in_use)), TOLERANCE)
+    weights[in_use] = fitted.coefficients.toArray()
+    weights[_INTERCEPT] += fitted.intercept
     weights[_INTERCEPT] += math.log(unwanted_share / (1 - unwanted_share) * (size - unwanted) / unwanted)
     return UrlModel(weights)
 
@@ -119,19 +125,11 @@ def _margin(features: Column, weights: np.ndarray) -> Column:
     return F.aggregate(features, F.lit(0.0), lambda total, one: total + by_bucket[one["bucket"]] * one["value"])
 
 
-def _loss_and_gradient(examples: DataFrame, size: int, weights: np.ndarray) -> tuple[float, np.ndarray]:
-    """The penalized mean log loss. The examples are few, so one task sums them sooner than a shuffle would."""
-    rows = examples.coalesce(1).withColumn("margin", _margin(F.col("features"), weights))
-    rows = rows.selectExpr(
-        "log1p(exp(if(unwanted, -margin, margin))) AS loss",
-        "1 / (1 + exp(-margin)) - int(unwanted) AS error",
-        "inline_outer(features)",
-    )
-    sums = rows.groupBy("bucket").agg(F.expr("sum(loss) AS loss"), F.expr("sum(error * value) AS slope"))
-    # Every example has the intercept exactly once, so the loss summed in its bucket is the whole loss.
-    loss, slopes = sums.selectExpr("max_by(loss, bucket)", "sort_array(collect_list((bucket, slope))).slope").first()
-    penalized = np.append(weights[:-1], 0)
-    return loss / size + PENALTY / 2 * (penalized @ penalized), np.array(slopes) / size + PENALTY * penalized
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """No built-in function makes a sparse vector, but the JSON parser reads one from its stored fields."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored = F.struct(*(value.alias(name) for name, value in fields.items()))
+    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
 
 
 def _grams(text: Column, part: str) -> Column:
