@@ -1,5 +1,7 @@
 """Keyed tables and the fixture merge."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tests.support import build
 from tests.support.compare import assert_same_rows, rows_of
 from touchline.plans.fixtures import FixtureTable
 from touchline.session import session_settings
+from touchline.sources import keyed_table
 from touchline.sources.keyed_table import BUCKETS_SETTING, KeyedTable
 
 
@@ -14,6 +17,12 @@ def values(spark, first, last, value):
     return spark.range(first, last + 1, numPartitions=1).withColumn("value", F.lit(value))
 
 
+def rows_decoded(rows):
+    """How many rows the Parquet reader handed to Spark when ``rows``, one plain scan, was collected."""
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def test_latest_version_wins_across_snapshots(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path), ["id"], bucket_by=["0"], max_changes=2), {}
     for version in range(5):
@@ -44,14 +53,45 @@ def test_a_one_row_batch_reads_and_rewrites_only_its_own_bucket(spark, tmp_path)
     for value in ("second", "third"):
         table.upsert(values(spark, 7, 7, value))
     around = table.read(around=values(spark, 7, 7, None))
-    assert 20 < around.count() < 100
+    assert around.collect() == [(7, "third")]
     assert len(list(tmp_path.glob("*-snapshot-*"))) == 1
     written = {path.parent.name for path in set(tmp_path.rglob("*.parquet")) - old_files}
     assert len(written) == 1 and written == {file.split("/")[-2] for file in around.inputFiles()}
     assert dict(table.read().collect()) == dict.fromkeys(range(1, 1001), "first") | {7: "third"}
 
 
-def test_buckets_split_so_that_a_batch_reads_no_more_of_a_larger_table(spark, tmp_path):
+def test_a_batch_of_a_thousand_keys_decodes_a_small_share_of_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], group_rows=100)
+    table.upsert(values(spark, 0, 1_999_999, "stored"))
+    found = table.read(around=spark.range(0, 2_000_000, 2_000))
+    assert sorted(found.collect()) == [(key, "stored") for key in range(0, 2_000_000, 2_000)]
+    assert rows_decoded(found) < 0.06 * 2_000_000
+
+
+@pytest.mark.parametrize("pushed_hashes", [2, 100])
+def test_a_batch_finds_the_latest_rows_by_its_hashes_or_by_whole_buckets(spark, tmp_path, monkeypatch, pushed_hashes):
+    monkeypatch.setattr(keyed_table, "MAX_PUSHED_HASHES", pushed_hashes)
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.upsert(values(spark, 1, 500, "old"))
+    table.upsert(values(spark, 3, 4, "new"))
+    batch = spark.createDataFrame([(2,), (3,), (3,), (None,), (900,)], "id int")
+    assert dict(table.read(around=batch).join(batch, "id", "left_semi").collect()) == {2: "old", 3: "new"}
+    assert table.read(around=batch.limit(0)).collect() == []
+
+
+def test_a_table_that_began_without_hashes_is_read_by_whole_buckets(spark, tmp_path):
+    rows, folder = values(spark, 1, 3, "old"), "000000000000-changes-0"
+    rows.write.parquet(str(tmp_path / folder / "_bucket=0"))
+    (tmp_path / "_index").mkdir()
+    index = {"buckets": 1, "schema": rows.schema.jsonValue(), "folders": {"_bucket=0": [folder]}}
+    (tmp_path / "_index" / "v0.json").write_text(json.dumps(index))
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.upsert(values(spark, 3, 3, "new"))
+    assert dict(table.read(around=values(spark, 2, 3, None)).collect()) == {1: "old", 2: "old", 3: "new"}
+
+
+def test_buckets_split_so_that_a_batch_reads_no_more_of_a_larger_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_PUSHED_HASHES", 0)
     table, batch, read = KeyedTable(spark, str(tmp_path), ["id"], bucket_bytes=12_000), values(spark, 1, 10, None), []
     for first, last in ((1, 10_000), (5_001, 40_000), (30_001, 200_000)):
         table.upsert(values(spark, first, last, last))

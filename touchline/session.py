@@ -64,8 +64,10 @@ def _release(spark: SparkSession, name: str, block: object) -> None:
         spark.conf.set(name, value)
 
 
-def write_parquet(rows: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> None:
+def write_parquet(
+    rows: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = (), **options: object
+) -> None:
     """Write a Parquet table under ``COMPILED_CODE`` and with its ``_SUCCESS`` marker, whoever made the session."""
     with session_settings(rows.sparkSession, COMPILED_CODE):
         writer = rows.write.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(path, partitionBy=list(partition_by) or None)
+        writer.options(**options).parquet(path, partitionBy=list(partition_by) or None)

@@ -6,16 +6,23 @@ from collections import deque
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
+from touchline.functions.columns import named
 from touchline.session import write_parquet
 from touchline.sources.buckets import BUCKET_COLUMN, BucketIndex
 from touchline.sources.files import hadoop_path, list_names, listing_by_core, publish_text, read_text, subfolder_sizes
 from touchline.sources.tables import empty_table
 
 BUCKETS_SETTING = "spark.touchline.tableBuckets"
+# Up to this many hashes are collected and pushed into the scan. For more, whole buckets are read.
+MAX_PUSHED_HASHES = 10_000
+# The chance that a row group's Bloom filter lets in one hash that the group doesn't hold.
+FALSE_HIT_RATE = 1e-5
+
+_HASH_COLUMN = "_bucket_hash"
 
 
 @dataclass(frozen=True)
@@ -28,7 +35,8 @@ class KeyedTable:
 
     Buckets go by the key, or by the SQL expressions ``bucket_by``, which must never change for a key. At first there
     are ``spark.touchline.tableBuckets``, or else as many as shuffle partitions. One that outgrows ``bucket_bytes`` is
-    split, so what a batch reads follows its number of keys and not the table's size.
+    split. Within a bucket, rows lie in the order of their hash, in Parquet row groups of ``group_rows`` that each have
+    a Bloom filter. So a batch decodes about one row group per key and folder, whatever the table's size.
 
     The table takes one writer at a time. Of the files that this object wrote, it removes those that none of its last
     ``kept_versions`` versions needs. What earlier runs left may be expired if the latest index doesn't name it.
@@ -41,6 +49,7 @@ class KeyedTable:
     bucket_by: Sequence[str] = ()
     max_changes: int = 16
     bucket_bytes: int = 16 * 2**20
+    group_rows: int = 1_024
     kept_versions: int = 100
     # The kept versions, and for each index file and folder that this object made, the last version that needs it.
     _recent: deque[int] = field(default_factory=deque, init=False, compare=False, repr=False)
@@ -49,7 +58,8 @@ class KeyedTable:
     def read(self, before: int | None = None, around: DataFrame | None = None) -> DataFrame:
         """The current rows, or those the table held ``before`` a version.
 
-        With ``around``, only the buckets that its rows would fall into are read.
+        With ``around``, only the rows that share a hash with one of its rows; if it has more than
+        ``MAX_PUSHED_HASHES``, all rows in their buckets.
         """
         index = self._index(before)
         if index is None:
@@ -58,8 +68,13 @@ class KeyedTable:
             return empty_table(self.spark, self.schema)
         if around is None:
             return self._read_buckets(index, index.folders)
-        touched = around.select(self._bucket(index)).distinct().collect()
-        return self._read_buckets(index, (f"{BUCKET_COLUMN}={number}" for (number,) in touched))
+        wanted = self._placed(_typed_as(around, StructType.fromJson(index.schema)), index)
+        places = wanted.select(_HASH_COLUMN, BUCKET_COLUMN).distinct()
+        if index.stores_hashes and len(few := dict(places.take(MAX_PUSHED_HASHES + 1))) <= MAX_PUSHED_HASHES:
+            touched, condition = set(few.values()), f"{_HASH_COLUMN} IN ({', '.join(f'{one}L' for one in few)})"
+        else:
+            touched, condition = [number for (number,) in wanted.select(BUCKET_COLUMN).distinct().collect()], "true"
+        return self._read_buckets(index, (f"{BUCKET_COLUMN}={number}" for number in touched), condition)
 
     def is_new(self) -> bool:
         """Whether nothing has been stored yet."""
@@ -82,8 +97,14 @@ class KeyedTable:
     def _write(self, rows: DataFrame, index: BucketIndex, version: int, kind: str) -> None:
         """Store rows in a new folder, and note it for each bucket that got any."""
         folder = f"{version:012d}-{kind}-{uuid.uuid4().hex[:8]}"
-        bucketed = rows.withColumn(BUCKET_COLUMN, self._bucket(index)).hint("rebalance", BUCKET_COLUMN)
-        write_parquet(bucketed, f"{self.path}/{folder}", partition_by=[BUCKET_COLUMN])
+        bucketed = self._placed(rows, index).hint("rebalance", BUCKET_COLUMN)
+        in_order = bucketed.sortWithinPartitions(BUCKET_COLUMN, _HASH_COLUMN)
+        row_groups = {
+            "parquet.block.row.count.limit": self.group_rows,
+            f"parquet.bloom.filter.expected.ndv#{_HASH_COLUMN}": self.group_rows,
+            f"parquet.bloom.filter.fpp#{_HASH_COLUMN}": FALSE_HIT_RATE,
+        }
+        write_parquet(in_order, f"{self.path}/{folder}", partition_by=[BUCKET_COLUMN], **row_groups)
         self._made[folder] = version
         for bucket, size in subfolder_sizes(self.spark, f"{self.path}/{folder}").items():
             index.add(bucket, folder, size)
@@ -113,12 +134,14 @@ class KeyedTable:
             file_system.delete(own_path, True)
             del self._made[name]
 
-    def _read_buckets(self, index: BucketIndex, buckets: Iterable[str]) -> DataFrame:
+    def _read_buckets(self, index: BucketIndex, buckets: Iterable[str], condition: str = "true") -> DataFrame:
         schema = self.schema or StructType.fromJson(index.schema)
+        stored = StructType([*schema]).add(_HASH_COLUMN, "long")
 
         def scan(paths: list[str]) -> DataFrame:
             with listing_by_core(self.spark):
-                return self.spark.read.load(paths, "parquet", schema, recursiveFileLookup=True)
+                files = self.spark.read.load(paths, "parquet", stored, recursiveFileLookup=True)
+            return files.where(condition).drop(_HASH_COLUMN)
 
         oldest, newer = [], []
         for bucket in buckets:
@@ -133,12 +156,13 @@ class KeyedTable:
         latest = changes.where("_age = 1").drop("_file", "_age")
         return latest.unionByName(scan(oldest).join(latest, list(self.key), "left_anti"))
 
-    def _bucket(self, index: BucketIndex) -> Column:
-        return index.bucket(f"xxhash64({', '.join(self.bucket_by or self.key)})")
+    def _placed(self, rows: DataFrame, index: BucketIndex) -> DataFrame:
+        hashed = rows.withColumn(_HASH_COLUMN, F.expr(f"xxhash64({', '.join(self.bucket_by or self.key)})"))
+        return hashed.withColumn(BUCKET_COLUMN, index.bucket(_HASH_COLUMN))
 
     def _first_index(self, schema: StructType) -> BucketIndex:
         buckets = self.spark.conf.get(BUCKETS_SETTING, None) or self.spark.conf.get("spark.sql.shuffle.partitions")
-        return BucketIndex(int(buckets), schema.jsonValue())
+        return BucketIndex(int(buckets), schema.jsonValue(), stores_hashes=True)
 
     def _index(self, before: int | None) -> BucketIndex | None:
         versions = [version for version in self._versions() if before is None or version < before]
@@ -150,5 +174,14 @@ class KeyedTable:
         return [int(name[1:].removesuffix(".json")) for name in list_names(self.spark, f"{self.path}/_index", "v")]
 
 
+def _typed_as(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Equal numbers of different widths have different hashes, so numbers take the width that the table gives them."""
+    own, wanted = (
+        {column.name: column.dataType for column in columns if isinstance(column.dataType, NumericType)}
+        for columns in (rows.schema, schema)
+    )
+    return rows.withColumns({name: named(name).try_cast(wanted[name]) for name in own.keys() & wanted})
+
+
 def _index_file(version: int) -> str:
     return f"_index/v{version}.json"
