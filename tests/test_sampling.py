@@ -48,6 +48,8 @@ def test_splits_have_exact_sizes(spark, count):
     rows, tests = outcomes(spark, count), ceil(count / 5)
     assert splits.random_split(rows).where("split = 'test'").count() == tests
     sizes = splits.stratified_split(rows).groupBy("split", "winning_team").count().collect()
+    split, counted = splits.stratify(rows, "winning_team", splits.SEED)
+    assert counted == dict(split.where("split != 'test'").groupBy("winning_team").count().collect())
     per_split, per_class = Counter(), Counter()
     for split, outcome, size in sizes:
         per_split[split] += size

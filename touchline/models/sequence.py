@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -30,7 +31,7 @@ from touchline.models.fitted import (
     training_rows,
     with_probability,
 )
-from touchline.models.splits import SEED, stratified_split
+from touchline.models.splits import SEED, stratify
 from touchline.operators import sequences
 from touchline.operators.cleaning import complete_rows
 from touchline.operators.evaluation import loss_metrics
@@ -46,6 +47,13 @@ BASELINE_SETTINGS = {"regParam": 0.01, "tol": 1e-12, "maxIter": 1_000, "standard
 CONCURRENT_FITS = 4
 
 
+class Samples(NamedTuple):
+    """Stored ``rows`` with ``inputs``, ``label`` and a stratified ``split``, and how much each class weighs."""
+
+    rows: DataFrame
+    class_weights: dict[int, float]
+
+
 @dataclass(frozen=True)
 class SequenceTask:
     """What a model learns: a home win or not (2 ``classes``) or the outcome (3), from plain or enriched sequences."""
@@ -53,9 +61,10 @@ class SequenceTask:
     classes: int
     enriched: bool = False
 
-    def history(self, matches: DataFrame) -> DataFrame:
-        """The rows that sequences are built from, stored."""
-        return materialize(complete_features(matches) if self.enriched else complete_results(matches))
+    def history(self, matches: DataFrame, is_reused: bool = True) -> DataFrame:
+        """The rows that sequences are built from: stored, unless they are a mere filter that is needed once."""
+        rows = complete_features(matches) if self.enriched else complete_results(matches)
+        return materialize(rows) if is_reused or self.enriched else rows
 
     def inputs(self) -> Column:
         """The numbers of a sequence ``x`` in one array. What all entries of a half repeat is taken once."""
@@ -67,18 +76,15 @@ class SequenceTask:
         parts += [f"slice(x[0], {own + season + 1}, {len(sequences.GAP_FIGURES)})"]
         return F.expr(f"concat({', '.join(parts)})")
 
-    def samples(self, history: DataFrame, seed: int = SEED, inputs: Column | None = None) -> DataFrame:
-        """Stored samples with ``inputs``, ``label`` and a stratified ``split``."""
+    def samples(self, history: DataFrame, seed: int = SEED, inputs: Column | None = None) -> Samples:
+        """One sample per match. Three classes are balanced over the rows outside the test set; two weigh the same."""
         built = sequences.enriched_sequences(history) if self.enriched else sequences.match_sequences(history)
         label = F.col("label") if self.classes == 3 else F.expr("int(label <=> 0)")
         inputs = self.inputs() if inputs is None else inputs
         stored = materialize(built.select("match_id", inputs.alias("inputs"), label.alias("label")))
-        return stratified_split(stored, "label", seed)
-
-    def class_weights(self, samples: DataFrame) -> dict[int, float]:
-        """Balanced over the rows outside the test set for three classes; even for two."""
-        balanced = balanced_weights(_class_sizes(samples.where("split != 'test'")))
-        return balanced if self.classes == 3 else dict.fromkeys(balanced, 1.0)
+        rows, sizes = stratify(stored, "label", seed)
+        balanced = balanced_weights(sizes)
+        return Samples(rows, balanced if self.classes == 3 else dict.fromkeys(balanced, 1.0))
 
 
 HOME_WIN = SequenceTask(classes=2)
@@ -95,16 +101,16 @@ def balanced_weights(sizes: Mapping[int | None, int]) -> dict[int, float]:
     return {label: sum(sizes.values()) / (len(OUTCOMES) * size) for label, size in sizes.items()}
 
 
-def fit(task: SequenceTask, samples: DataFrame) -> LogisticRegressionModel:
+def fit(task: SequenceTask, samples: Samples) -> LogisticRegressionModel:
     """Fit a model on the training rows of a task's samples."""
-    return _regress(samples.where("split = 'train'"), task.classes, task.class_weights(samples))
+    return _regress(samples.rows.where("split = 'train'"), task.classes, samples.class_weights)
 
 
 def train(task: SequenceTask, matches: DataFrame, seed: int = SEED) -> Fitted:
     """From clean matches to an evaluated model."""
-    samples = task.samples(task.history(matches), seed)
+    samples = task.samples(task.history(matches, is_reused=False), seed)
     model = fit(task, samples)
-    return evaluate(model, with_probability(model, samples, F.col("inputs")), task.classes)
+    return evaluate(model, with_probability(model, samples.rows, F.col("inputs")), task.classes)
 
 
 def load_or_fit(task: SequenceTask, history: DataFrame, path: str) -> LogisticRegressionModel:

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from fractions import Fraction
 from functools import partial
 from math import ceil, floor
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,13 @@ TEST_SHARE = Fraction(1, 5)
 TRAIN_SHARE = Fraction(4, 5)
 
 
+class Strata(NamedTuple):
+    """Rows with their ``split``, and how many of each class lie outside the test set, if any do."""
+
+    rows: DataFrame
+    sizes_outside_test: dict[object, int]
+
+
 def random_split(rows: DataFrame, seed: int = SEED, test_share: Fraction = TEST_SHARE) -> DataFrame:
     """Add ``split``: ``test`` for ``test_share`` of the matches, rounded up, and ``train`` for the others."""
     is_test = draw_rows(rows, ticket("match_id", seed, "test"), F.lit("all"), partial(_apportion, test_share))
@@ -30,14 +38,29 @@ def stratified_split(
     train_share: Fraction = TRAIN_SHARE,
 ) -> DataFrame:
     """Add ``split``: a ``test`` set with the class shares of all rows, then ``train`` and ``validation``."""
-    is_test = draw_rows(rows, ticket("match_id", seed, "test"), F.col(label), partial(_apportion, test_share))
+    return stratify(rows, label, seed, test_share, train_share).rows
+
+
+def stratify(
+    rows: DataFrame, label: str, seed: int, test_share: Fraction = TEST_SHARE, train_share: Fraction = TRAIN_SHARE
+) -> Strata:
+    """The :func:`stratified_split`, with the class sizes that were counted for it."""
+    outside_test = {}
+
+    def test_quotas(sizes: Mapping[object, int]) -> dict[object, int]:
+        quotas = _apportion(test_share, sizes)
+        outside_test.update({name: size - quotas[name] for name, size in sizes.items() if size > quotas[name]})
+        return quotas
+
+    is_test = draw_rows(rows, ticket("match_id", seed, "test"), F.col(label), test_quotas)
     is_train = draw_rows(
         rows.where(~is_test),
         ticket("match_id", seed, "train"),
         F.lit("all"),
         lambda sizes: {name: floor(size * train_share) for name, size in sizes.items()},
     )
-    return rows.withColumn("split", F.when(is_test, "test").when(is_train, "train").otherwise("validation"))
+    split = F.when(is_test, "test").when(is_train, "train").otherwise("validation")
+    return Strata(rows.withColumn("split", split), outside_test)
 
 
 def with_folds(rows: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
