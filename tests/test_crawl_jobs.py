@@ -4,10 +4,13 @@ import io
 import threading
 import urllib.request
 import urllib.response
+from datetime import UTC, datetime
 from email.message import Message
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from tests.support import build
 from tests.support import crawl_by_hand as by_hand
@@ -21,7 +24,7 @@ from touchline.queries.standings_sql import FEATURE_TABLE
 from touchline.schemas import MATCH_HISTORY
 from touchline.sources.match_store import append_records, create_store, ingested_fetches, read_store
 from touchline.sources.tables import read_table
-from touchline.sources.web import Fetcher, http_get
+from touchline.sources.web import Fetcher, http_get, waves
 
 
 @pytest.mark.parametrize("data", ["medium_dir", "messy_dir"])
@@ -139,6 +142,47 @@ def test_fetching_waits_logs_every_answer_and_feeds_the_ingest(spark, tmp_path):
     assert dict(stored.groupBy("home_formation").count().collect()) == {"4-4-2": 4, None: 4}
 
 
+def test_a_large_site_is_fetched_in_short_tasks_and_never_by_more_than_its_connections(spark):
+    site = F.when(F.col("id") % 3 == 0, "large").otherwise(F.col("id").cast("string"))
+    urls = spark.range(900).select(F.format_string("https://%s.example/%d", site, "id").alias("url"))
+    fetcher = Fetcher(connections_per_host=2, pages_per_task=100, get=lambda *_: (200, ""), sleep=lambda _: None)
+    fetched = []
+    for wave in waves(urls, fetcher):
+        log = fetcher.fetch(wave).select("url", "page_id", F.spark_partition_id().alias("task")).collect()
+        assert len({row.page_id for row in log}) == len(log)
+        tasks_of_large_site = [row.task for row in log if "large" in row.url]
+        assert len(set(tasks_of_large_site)) <= 2 and len(tasks_of_large_site) <= 200
+        fetched += [row.url for row in log]
+    assert sorted(fetched) == sorted(row.url for row in urls.collect())
+    assert [wave.count() for wave in waves(urls.limit(0), fetcher)] == [0]
+
+
+def test_a_stopped_crawl_keeps_its_finished_waves_and_is_resumed(spark, tmp_path):
+    asked, crawl_dir = tmp_path / "asked.txt", str(tmp_path / "crawl")
+    asked.touch()
+    urls = [build.round_url(number) for number in range(1, 13)]
+    rounds = spark.createDataFrame(pa.table({"url": urls}))
+
+    def fetcher(requests_left):
+        def get(url, timeout):
+            if len(asked.read_text().split()) >= requests_left:
+                raise RuntimeError("stopped on purpose")
+            with asked.open("a") as file:
+                file.write(f"{url}\n")
+            return 404, None
+
+        return Fetcher(pages_per_task=6, get=get, sleep=lambda _: None)
+
+    began = datetime.now(UTC).replace(tzinfo=None)
+    with pytest.raises(PythonException, match="stopped on purpose"):
+        fetch_rounds(rounds, crawl_dir, fetcher(len(urls) - 1))
+    kept = [page["url"] for page in stored_rows(crawl_dir, "round_pages")]
+    asked.write_text("")
+    log = fetch_rounds(rounds, crawl_dir, fetcher(len(urls)), resume_since=began).collect()
+    assert kept and sorted(kept + asked.read_text().split()) == sorted(row.url for row in log) == sorted(urls)
+    assert len({row.page_id for row in log}) == len(urls)
+
+
 def test_hosts_that_share_a_task_do_not_wait_for_each_other():
     both_pausing = threading.Barrier(2, timeout=20)
     fetcher = Fetcher(get=lambda url, timeout: (200, url), sleep=lambda seconds: both_pausing.wait())

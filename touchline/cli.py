@@ -80,9 +80,12 @@ def plan(spark: SparkSession, crawl_dir: str, competition: str, base_url: str, *
         plan_season(spark, crawl_dir, competition, base_url, year, *rounds)
 
 
-def fetch(spark: SparkSession, crawl_dir: str, *, newest: bool, connections_per_host: int) -> None:
+def fetch(
+    spark: SparkSession, crawl_dir: str, *, newest: bool, connections_per_host: int, resume_since: datetime | None
+) -> None:
     """Fetch the planned rounds and their detail pages into the logs of a crawl folder."""
-    fetch_rounds(_rounds(spark, crawl_dir, newest), crawl_dir, Fetcher(connections_per_host=connections_per_host))
+    fetcher = Fetcher(connections_per_host=connections_per_host)
+    fetch_rounds(_rounds(spark, crawl_dir, newest), crawl_dir, fetcher, resume_since)
 
 
 def ingest(spark: SparkSession, crawl_dir: str, store: str, *, newest: bool, failed_rounds: str | None) -> None:
@@ -213,6 +216,9 @@ def _parser() -> argparse.ArgumentParser:
     planning.add_argument("--rounds", type=int, nargs=2, default=[1, 38], metavar=("FIRST", "LAST"))
     fetching = add(fetch)
     fetching.add_argument("--connections-per-host", type=int, default=1)
+    fetching.add_argument(
+        "--resume-since", type=datetime.fromisoformat, metavar="UTC_TIME", help="go on with the crawl that began then"
+    )
     ingesting = add(ingest)
     ingesting.add_argument("--failed-rounds", metavar="TABLE", help="where to list them; by default beside the store")
     for sub in (fetching, ingesting):

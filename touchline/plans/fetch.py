@@ -1,14 +1,18 @@
 """Crawling: plan rounds, fetch their pages, then fetch the detail pages they link to."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions.dates import moment_literal
 from touchline.operators.pages import ACCEPTED, explode_cards, parse_round_pages
-from touchline.scaling.scratch import materialize
+from touchline.scaling.joins import look_up
+from touchline.scaling.scratch import ScratchTable, materialize
 from touchline.schemas import CRAWL_SEASONS
 from touchline.sources.files import exists
 from touchline.sources.tables import read_table, table_path
-from touchline.sources.web import Fetcher
+from touchline.sources.web import Fetcher, waves
 
 
 def plan_season(
@@ -20,24 +24,38 @@ def plan_season(
     entry.coalesce(1).write.mode("append").parquet(table_path(crawl_dir, "crawl_seasons"))
 
 
-def fetch_rounds(rounds: DataFrame, crawl_dir: str, fetcher: Fetcher | None = None) -> DataFrame:
+def fetch_rounds(
+    rounds: DataFrame, crawl_dir: str, fetcher: Fetcher | None = None, resume_since: datetime | None = None
+) -> DataFrame:
     """Fetch each ``url`` of ``rounds`` and its detail pages, and append every answer to the logs in ``crawl_dir``.
 
-    Returns the new log rows with their ``page_kind``, ``round`` or ``detail``.
+    Answers are stored wave by wave. To go on with a crawl that was stopped, give the UTC time at which it began as
+    ``resume_since``: whatever has been logged since then counts as part of this crawl and isn't asked for again.
+    Returns the crawl's log rows with their ``page_kind``, ``round`` or ``detail``.
     """
     fetcher = fetcher or Fetcher()
-    round_pages = _fetch_and_log(rounds, crawl_dir, "round_pages", fetcher)
+    round_pages = _fetch_and_log(rounds, crawl_dir, "round_pages", fetcher, resume_since)
     cards = explode_cards(parse_round_pages(round_pages.where(ACCEPTED)))
     links = cards.where("details_link IS NOT NULL").select(F.col("detail_url").alias("url"))
-    detail_pages = _fetch_and_log(links, crawl_dir, "detail_pages", fetcher)
+    detail_pages = _fetch_and_log(links, crawl_dir, "detail_pages", fetcher, resume_since)
     return round_pages.selectExpr("'round' AS page_kind", "*").union(detail_pages.selectExpr("'detail'", "*"))
 
 
-def _fetch_and_log(urls: DataFrame, crawl_dir: str, log: str, fetcher: Fetcher) -> DataFrame:
-    first_page_id = _next_id(urls.sparkSession, crawl_dir, log, "page_id")
-    fetched = materialize(fetcher.fetch(urls.select("url").distinct(), first_page_id))
-    fetched.write.mode("append").parquet(table_path(crawl_dir, log))
-    return fetched
+def _fetch_and_log(urls: DataFrame, crawl_dir: str, log: str, fetcher: Fetcher, since: datetime | None) -> DataFrame:
+    spark, path = urls.sparkSession, table_path(crawl_dir, log)
+    due = wanted = materialize(urls.select("url").distinct())
+    next_id = _next_id(spark, crawl_dir, log, "page_id")
+    is_own = F.col("page_id") >= next_id
+    if resumes := since is not None and exists(spark, path):
+        is_own |= F.col("fetched_at") >= moment_literal(since)
+        due = materialize(wanted.subtract(read_table(spark, crawl_dir, log).where(is_own).select("url")))
+    for wave in waves(due, fetcher):
+        fetched = ScratchTable(fetcher.fetch(wave, next_id))
+        fetched.rows.write.mode("append").parquet(path)
+        next_id = 1 + (fetched.rows.select(F.max("page_id")).first()[0] or next_id)
+        fetched.discard()
+    own = read_table(spark, crawl_dir, log).where(is_own)
+    return look_up(own, wanted, ["url"], "left_semi") if resumes else own
 
 
 def _next_id(spark: SparkSession, crawl_dir: str, table: str, column: str) -> int:

@@ -1,6 +1,7 @@
 """Fetching pages politely from many sites at once."""
 
 import http.client
+import math
 import random
 import time
 import urllib.parse
@@ -13,12 +14,13 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from touchline.functions.charsets import decode_page
 from touchline.functions.urls import authority
+from touchline.scaling.scratch import materialize
 from touchline.schemas import FETCH_LOG
 
 # The status that is logged when no answer came.
@@ -30,6 +32,8 @@ MAX_REDIRECTS = 30
 _REDIRECT_STATUSES = (301, 302, 303, 307, 308)
 _URL_PUNCTUATION = "%:/?#[]@!$&'()*+,;="
 _FAILURES = (OSError, ValueError, http.client.HTTPException)
+# The part of a monotonically increasing id that counts the rows of its task.
+_ROW_IN_TASK = 2**33 - 1
 
 
 def http_get(url: str, timeout: float) -> tuple[int, str | None]:
@@ -82,6 +86,7 @@ class Fetcher:
         wait: The least and most seconds a connection pauses before each request.
         timeout: Seconds after which a request counts as unanswered.
         connections_per_host: Over how many tasks one site's pages are dealt. The site's load grows with it.
+        pages_per_task: About how many pages the busiest task fetches in one of the :func:`waves`.
         get: The function that fetches one url.
         sleep: The function that pauses.
     """
@@ -89,17 +94,17 @@ class Fetcher:
     wait: tuple[float, float] = (1.0, 2.0)
     timeout: float = 10.0
     connections_per_host: int = 1
+    pages_per_task: int = 2_000
     get: Callable[[str, float], tuple[int, str | None]] = http_get
     sleep: Callable[[float], None] = time.sleep
 
     def fetch(self, urls: DataFrame, first_page_id: int = 1) -> DataFrame:
         """A fetch log with one row per ``url``. Every action on it fetches anew, so write it once and read that."""
-        connection = F.pmod(F.xxhash64("url"), F.lit(self.connections_per_host))
-        # A fixed number of partitions, because by size alone Spark would merge hours of waiting into one task.
-        tasks = urls.sparkSession.sparkContext.defaultParallelism
-        queues = urls.withColumn("host", authority(F.col("url"))).repartition(tasks, "host", connection)
+        tasks, task = _queues(urls, self.connections_per_host)
+        queues = urls.withColumn("host", authority(F.col("url"))).repartitionById(tasks, task)
         log = queues.mapInArrow(self.fetch_in_turn, FETCH_LOG)
-        return log.withColumn("page_id", F.monotonically_increasing_id() + first_page_id)
+        place = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
+        return log.withColumn("page_id", first_page_id + place * tasks + F.spark_partition_id())
 
     def fetch_in_turn(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Work off one task's queue: a host's requests one after another, different hosts side by side."""
@@ -117,3 +122,27 @@ class Fetcher:
         self.sleep(random.uniform(*self.wait))
         status, html = self.get(url, self.timeout)
         return {"url": url, "status": status, "html": html, "fetched_at": datetime.now(UTC).replace(tzinfo=None)}
+
+
+def waves(urls: DataFrame, fetcher: Fetcher) -> Iterator[DataFrame]:
+    """Divide stored urls into portions to fetch one after another. No urls give one empty portion.
+
+    A site with very many pages is thereby dealt over many short tasks, yet no more of them run at once than it is
+    meant to bear. A lost executor costs only such tasks.
+    """
+    _, task = _queues(urls, fetcher.connections_per_host)
+    longest_queue = urls.groupBy(task).count().select(F.max("count")).first()[0] or 1
+    if (count := math.ceil(longest_queue / fetcher.pages_per_task)) == 1:
+        yield urls
+        return
+    # In this order, a wave reads only its own row groups.
+    dealt = materialize(urls.withColumn("_wave", F.pmod(F.xxhash64(F.lit("wave"), "url"), count)).sort("_wave"))
+    yield from (dealt.where(F.col("_wave") == number).drop("_wave") for number in range(count))
+
+
+def _queues(urls: DataFrame, connections_per_host: int) -> tuple[int, Column]:
+    """The number of tasks, and each url's own. A site's connections go to consecutive tasks."""
+    # A fixed number, because by size alone Spark would merge hours of waiting into one task.
+    tasks = urls.sparkSession.sparkContext.defaultParallelism
+    first = F.pmod(F.xxhash64(authority(F.col("url"))), tasks)
+    return tasks, F.pmod(first + F.pmod(F.xxhash64("url"), connections_per_host), tasks).cast("int")
