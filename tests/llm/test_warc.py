@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import folder_with, page_table, pages, prose, with_clashing_columns
 from tests.support.compare import assert_same_rows, sql_rows, stored_rows
-from touchline.llm import queries, warc, warc_source
+from touchline.llm import queries, warc, warc_format, warc_source
 from touchline.llm.queries_sql import ARCHIVED_PAGES
 from touchline.llm.warc_format import encode_record, scan_records, split_http
 from touchline.llm.warc_source import RECORDS, WarcReader, WarcWriter
@@ -172,23 +172,41 @@ def test_a_large_archive_is_divided_between_records(tmp_path, layout, partition_
     dice = random.Random(0)
     payloads = [dice.randbytes(dice.randrange(3_000)) for _ in range(100)]
     # Crawled archives, short and long, whose own records must not be taken for those of the outer one.
-    inner = [archive_of(payloads[:count], "own") for count in (100, 5)]
+    inner = [archive_of(payloads[:count], kind) for count in (100, 5) for kind in ("own", "plain")]
     payloads = [*payloads[:50], *inner, *payloads[50:], *inner]
     (tmp_path / "a.warc.gz").write_bytes(archive_of(payloads, layout))
     partitions = read_partitions(tmp_path, partition_bytes=partition_bytes)
     assert [row["payload"] for rows in partitions for row in rows] == payloads
-    assert (sum(map(bool, partitions)) > 2) == (layout in ("own", "a member each"))
+    assert (sum(map(bool, partitions)) > 2) == (layout != "one member")
 
 
-def test_no_place_of_a_cut_loses_or_repeats_a_record(tmp_path):
-    payloads = [b"first", b"", b"third"]
-    size = (tmp_path / "a.warc.gz").write_bytes(archive_of(payloads, "own"))
+@pytest.mark.parametrize(("layout", "name"), [("own", "a.warc.gz"), ("plain", "a.warc")])
+def test_no_place_of_a_cut_loses_or_repeats_a_record(tmp_path, layout, name):
+    payloads = [b"first", b"", archive_of([b"a", b"b"], "plain"), b"WARC/1.0\r\nContent-Length: 9\r\n\r\n", b"last"]
+    size = (tmp_path / name).write_bytes(archive_of(payloads, layout))
     for partition_bytes in range(1, size + 2):
         partitions = read_partitions(tmp_path, partition_bytes=partition_bytes)
         assert [row["payload"] for rows in partitions for row in rows] == payloads
 
 
-@pytest.mark.parametrize("layout", ["own", "a member each"])
+@pytest.mark.parametrize("line_breaks", [b"\n\n", b"\r\n", b"\r\n" * 3])
+def test_a_plain_archive_with_odd_line_breaks_is_read_whole(tmp_path, line_breaks):
+    payloads = [f"record {number}".encode() for number in range(60)]
+    odd = archive_of(payloads[:30], "plain").replace(b"\r\n\r\nWARC/", line_breaks + b"WARC/")
+    (tmp_path / "a.warc").write_bytes(odd + archive_of(payloads[30:], "plain"))
+    assert [row["payload"] for rows in read_partitions(tmp_path, partition_bytes=150) for row in rows] == payloads
+
+
+def test_a_cut_within_a_very_long_inner_archive_is_reported(tmp_path, monkeypatch):
+    monkeypatch.setattr(warc_format, "_PLAIN_PROOF_BYTES", 500)
+    inner = archive_of([b"inner"] * 100, "plain")
+    (tmp_path / "a.warc").write_bytes(archive_of([inner], "plain"))
+    with pytest.raises(ValueError, match="ends within a record"):
+        read_partitions(tmp_path, partition_bytes=1_000)
+    assert [row["payload"] for row in read(tmp_path)] == [inner]
+
+
+@pytest.mark.parametrize("layout", ["own", "a member each", "plain"])
 def test_damage_at_a_cut_is_reported(tmp_path, layout):
     content = bytearray(archive_of([random.Random(number).randbytes(900) for number in range(200)], layout))
     # Damaged on purpose, on both sides of the end of the first partition.

@@ -22,9 +22,12 @@ _WITH_EXTRA_FIELD = _MEMBER_OPENING + b"\x04"
 _HEADER_READ_BYTES = 512
 _MAX_HEADER_LINE_BYTES = 2**24
 _VERSION_PREFIX = b"WARC/"
+_RECORD_END = b"\r\n\r\n"
 _SEARCH_BYTES = 2**20
 # Deflate keeps at most this many bytes in a row as they are, so an archive inside a payload is never intact for longer.
 _STORED_BLOCK_BYTES = 2**16
+# In a plain file, records have to follow each other for this long to show that they aren't inside a payload.
+_PLAIN_PROOF_BYTES = 2**24
 
 
 class Record(NamedTuple):
@@ -65,15 +68,15 @@ def scan_records(file: BinaryIO) -> Iterator[Record]:
 def section(file: BinaryIO, start: int, stop: int) -> io.RawIOBase:
     """The records of an archive that begin from byte ``start`` up to ``stop``, as an archive of their own.
 
-    Adjoining sections hold every record once, wherever they are cut. Only an archive with a gzip member for each
-    record can be divided; any other lies whole in its first section.
+    Adjoining sections hold every record once, wherever they are cut. An archive that is gzipped as a whole can't be
+    divided, and lies in its first section. If a plain one is cut within a payload that is itself a plain archive and
+    goes on for over 16 MiB, the section before that cut ends within a record, which is an error to read.
     """
     end = file.seek(0, io.SEEK_END)
     file.seek(0)
-    if not _is_gzipped(file):
-        return _Window(file, 0, 0 if start else end)
-    first = _next_member(file, start, stop, end) if start else 0
-    return _Window(file, first, first if first == stop else _next_member(file, stop, end, end))
+    next_border = _next_member if _is_gzipped(file) else _next_plain_record
+    first = next_border(file, start, stop, end) if start else 0
+    return _Window(file, first, first if first == stop else next_border(file, stop, end, end))
 
 
 def split_http(block: bytes) -> tuple[int | None, bytes]:
@@ -121,13 +124,43 @@ def _is_gzipped(file: BinaryIO) -> bool:
 
 def _next_member(file: BinaryIO, start: int, stop: int, end: int) -> int:
     """The first place from ``start`` on where a record's gzip member begins, or ``stop`` if there is none before it."""
+    openings = _places(file, _MEMBER_OPENING, start, stop)
+    return next((place for place in openings if _records_follow(file, place, end)), stop)
+
+
+def _next_plain_record(file: BinaryIO, start: int, stop: int, end: int) -> int:
+    """The same in a plain archive. Records inside a payload break off at the outer record's own line breaks."""
+    gap, broken_off = len(_RECORD_END), set()
+    for place in _places(file, _RECORD_END + _VERSION_PREFIX, max(start - gap, 0), stop - gap):
+        position = border = place + gap
+        while position is not None and position not in broken_off:
+            if position >= min(border + _PLAIN_PROOF_BYTES, end):
+                return border
+            broken_off.add(position)
+            position = _after_plain_record(file, position, end)
+    return stop
+
+
+def _after_plain_record(file: BinaryIO, start: int, end: int) -> int | None:
+    """Where the record at ``start`` ends, if one stands there with exactly the line breaks that it should have."""
+    file.seek(start)
+    if file.read(len(_VERSION_PREFIX)) != _VERSION_PREFIX:
+        return None
+    file.seek(start)
+    try:
+        length = int(_next_record(file).headers["content-length"])
+    except ValueError:
+        return None
+    file.seek(min(file.tell() + length, end))
+    return file.tell() if file.read(len(_RECORD_END)) == _RECORD_END else None
+
+
+def _places(file: BinaryIO, mark: bytes, start: int, stop: int) -> Iterator[int]:
+    """Where ``mark`` begins, from ``start`` up to ``stop``."""
     for offset in range(start, stop, _SEARCH_BYTES):
         file.seek(offset)
-        stretch = file.read(min(_SEARCH_BYTES, stop - offset) + len(_MEMBER_OPENING) - 1)
-        for opening in re.finditer(_MEMBER_OPENING, stretch):
-            if _records_follow(file, offset + opening.start(), end):
-                return offset + opening.start()
-    return stop
+        stretch = file.read(min(_SEARCH_BYTES, stop - offset) + len(mark) - 1)
+        yield from (offset + found.start() for found in re.finditer(re.escape(mark), stretch))
 
 
 def _records_follow(file: BinaryIO, start: int, end: int) -> bool:

@@ -6,7 +6,7 @@ headers before touching its block. Files that a filter on ``file`` rules out are
 - ``pushFilters`` (false). Spark 4.1 gives all scans of one loaded Python source the filters that were pushed last, so
   set this only where every scan has the same ones, as ``read_records`` sees to.
 - ``payloads`` (true; false leaves ``payload`` and ``http_status`` null and decodes no block at all).
-- ``partitionBytes`` (128 MiB; smaller files share a partition, and larger gzipped ones are divided between records).
+- ``partitionBytes`` (128 MiB; smaller files share a partition, and larger ones are divided between records).
 
 Writing adds gzipped files to a folder. Option: ``fileBytes`` (1 GiB; a task then begins another file).
 """
@@ -142,10 +142,9 @@ class WarcReader(api.DataSourceReader):
         return [file for file in below if file.is_file and file.base_name.endswith((".warc", ".warc.gz"))]
 
     def _stretches(self) -> Iterator[Stretch]:
-        on_file = [one for one in self._filters if _column_of(one) == "file"]
+        on_file, step = [one for one in self._filters if _column_of(one) == "file"], self._partition_bytes
         for file in self._files():
             if all(_holds(one, {"file": file.path}) for one in on_file):
-                step = self._partition_bytes if file.path.endswith(".gz") else max(file.size, 1)
                 yield from (Stretch(file.path, at, min(at + step, file.size)) for at in range(0, file.size, step))
 
     def _rows(self, stretch: Stretch) -> Iterator[dict]:
