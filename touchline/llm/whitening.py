@@ -45,6 +45,10 @@ class Whitening:
         """Each component's share of the total variance."""
         return self.variances / self.total_variance
 
+    def project(self, block: np.ndarray) -> np.ndarray:
+        """The whitened coordinates of a matrix's rows."""
+        return (block - self.mean) @ self.components.T / np.sqrt(self.variances)
+
 
 def is_usable(vector: Column) -> Column:
     """Whether a vector is there and holds only finite numbers."""
@@ -60,7 +64,7 @@ def fit_whitening(rows: DataFrame, components: int | None = None, column: str =
     end in zeros. Directions without variance can't be whitened and are left out, so an empty table or a single
     vector gives no component. Each component's largest entry is positive; among equal variances any basis may come.
     """
-    vectors = rows.select(named(column).cast("array<double>").alias("vector"))
+    vectors = _vectors(rows, column)
     count, width = vectors.where(is_usable(F.col("vector"))).select(F.count("*"), F.max(F.size("vector"))).first()
     if not width:
         return Whitening(count, np.zeros(0), np.zeros((0, 0)), np.zeros(0), 0.0)
@@ -80,12 +84,11 @@ def whiten(rows: DataFrame, fit: Whitening, column: str = "embedding") -> DataFr
     It is null for an unusable vector. Missing entries are zeros, and entries beyond the fitted ones play no part.
     Other columns stay, unless one has the new name.
     """
-    shared = rows.sparkSession.sparkContext.broadcast((fit.mean, fit.components.T / np.sqrt(fit.variances)))
+    shared = rows.sparkSession.sparkContext.broadcast(fit)
 
     @F.arrow_udf("array<double>")
     def project(vectors: pa.Array) -> pa.Array:
-        mean, projection = shared.value
-        blocks = [((block - mean) @ projection, usable) for block, usable in _blocks(vectors, len(mean))]
+        blocks = [(shared.value.project(block), usable) for block, usable in _blocks(vectors, len(shared.value.mean))]
         whitened, usable = map(np.concatenate, zip(*blocks))
         return as_lists(whitened).take(pa.array(np.cumsum(usable) - 1, mask=~usable))
 
@@ -94,11 +97,26 @@ def whiten(rows: DataFrame, fit: Whitening, column: str = "embedding") -> DataFr
 
 def identity_error(rows: DataFrame, fit: Whitening, column: str = "embedding") -> float:
     """Measure the largest absolute entry of the whitened rows' covariance minus the identity; 0 without any."""
-    vectors, width = whiten(rows, fit, column).select(F.col("whitened").alias("vector")), len(fit.variances)
-    *sums, count = _sum_over_blocks(vectors, width, lambda block: np.append(block.sum(axis=0), len(block)), width + 1)
-    if not width or not count:
+    if not (width := len(fit.variances)):
+        return 0.0
+    shared = rows.sparkSession.sparkContext.broadcast(fit)
+
+    def of_block(block: np.ndarray) -> np.ndarray:
+        # The products with a column of ones are the sums and the count.
+        extended = np.column_stack([shared.value.project(block), np.ones(len(block))])
+        return extended.T @ extended
+
+    moments = _sum_over_blocks(_vectors(rows, column), len(fit.mean), of_block, (width + 1) ** 2).reshape(width + 1, -1)
+    shared.destroy()
+    if not (count := moments[-1, -1]):
         return 0.0
-    return float(np.abs(_gram(vectors, np.array(sums) / count, []) / count - np.eye(width)).max())
+    # Projecting has centred the rows on the fitted mean, so this is only how far their own lies from that.
+    drift = moments[-1, :-1] / count
+    return float(np.abs(moments[:-1, :-1] / count - np.outer(drift, drift) - np.eye(width)).max())
+
+
+def _vectors(rows: DataFrame, column: str) -> DataFrame:
+    return rows.select(named(column).cast("array<double>").alias("vector"))
 
 
 def _triangular_factor(vectors: DataFrame, mean: np.ndarray) -> np.ndarray:
@@ -123,21 +141,25 @@ def _gram(vectors: DataFrame, mean: np.ndarray, factors: list[np.ndarray]) -> np
     shared = vectors.sparkSession.sparkContext.broadcast(factors)
 
     def of_block(block: np.ndarray) -> np.ndarray:
-        divided = reduce(_solve_triangular, shared.value, block - mean)
-        return divided.T @ divided
+        columns = np.ascontiguousarray((block - mean).T)
+        for factor in shared.value:
+            _solve_triangular(columns, factor)
+        return columns @ columns.T
 
     gram = _sum_over_blocks(vectors, len(mean), of_block, len(mean) ** 2).reshape(len(mean), -1)
     shared.destroy()
     return gram
 
 
-def _solve_triangular(block: np.ndarray, upper: np.ndarray) -> np.ndarray:
-    """The X with ``X @ upper == block``, by substitution in halves."""
+def _solve_triangular(columns: np.ndarray, upper: np.ndarray) -> None:
+    """Replace the columns of a block by those of the X with ``X @ upper == block``, by substitution in halves."""
     if len(upper) == 1:
-        return block / upper
+        columns /= upper
+        return
     half = len(upper) // 2
-    left = _solve_triangular(block[:, :half], upper[:half, :half])
-    return np.hstack([left, _solve_triangular(block[:, half:] - left @ upper[:half, half:], upper[half:, half:])])
+    _solve_triangular(columns[:half], upper[:half, :half])
+    columns[half:] -= upper[:half, half:].T @ columns[:half]
+    _solve_triangular(columns[half:], upper[half:, half:])
 
 
 def _sum_over_blocks(vectors: DataFrame, width: int, term: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
@@ -155,10 +177,13 @@ def _blocks(vectors: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndar
     for start in range(0, len(vectors), step):
         some = vectors.slice(start, step)
         lengths = pc.list_value_length(some).fill_null(0).to_numpy()
-        owners = np.repeat(np.arange(len(some)), lengths)
         entries = pc.list_flatten(some).to_numpy(zero_copy_only=False)
-        usable = np.array(some.is_valid())
-        usable[owners[~np.isfinite(entries)]] = False
+        usable, is_finite = np.array(some.is_valid()), np.isfinite(entries)
+        if usable.all() and is_finite.all() and (lengths == width).all():
+            yield entries.reshape(len(some), width), usable
+            continue
+        owners = np.repeat(np.arange(len(some)), lengths)
+        usable[owners[~is_finite]] = False
         places = np.arange(len(entries)) - (np.cumsum(lengths) - lengths)[owners]
         block = np.zeros((len(some), width))
         block[np.arange(width) < lengths[:, None]] = entries[places < width]
