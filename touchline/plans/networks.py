@@ -8,9 +8,9 @@ from touchline.models.store import load_network, save_network
 from touchline.reporting import report
 
 
-def train_and_store(matches: DataFrame, model_path: str, task: SequenceTask = OUTCOME) -> int:
+def train_and_store(matches: DataFrame, model_path: str, task: SequenceTask = OUTCOME, **settings: object) -> int:
     """Train on clean matches, report the evaluation, and store the network. Returns its version."""
-    fitted = recurrent.train_recurrent_network(matches, task).report()
+    fitted = recurrent.train_recurrent_network(matches, task, **settings).report()
     version = save_network(matches.sparkSession, fitted.model, model_path)
     report(f"Stored the network as version {version} at {model_path}")
     return version

@@ -133,8 +133,13 @@ def recurrent_attention_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return recurrent.train_recurrent_network(_history(spark, data_dir)).report().predictions
 
 
+def deep_recurrent_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same from two layers of 64 units that read each team's matches both ways, trained with dropout."""
+    return recurrent.train_recurrent_network(_history(spark, data_dir), **recurrent.DEEP).report().predictions
+
+
 def stored_network_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outcome probabilities for every requested pairing, from that network after it was stored and loaded again."""
+    """Outcome probabilities for every requested pairing, from a network after it was stored and loaded again."""
     path = scratch_path(spark, "networks")
     train_and_store(_history(spark, data_dir), path)
     return score_with_stored(path, read_table(spark, data_dir, "prediction_requests"), _history(spark, data_dir))
