@@ -2,14 +2,19 @@
 
 import os
 import time
+from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import build
 from tests.support import crawl_by_hand as by_hand
 from tests.support.compare import assert_same_rows, sql_rows, stored_rows
-from touchline.models.sequence import OUTCOME, load_or_fit, score_requests
+from touchline.models.networks import RecurrentAttention
+from touchline.models.recurrent import TrainedNetwork
+from touchline.models.sequence import HOME_WIN, OUTCOME, load_or_fit, score_requests
+from touchline.models.store import save_network
 from touchline.queries import records_sql, standings_sql, streams, streams_sql
 from touchline.sources.tables import read_table, stream_table
 from touchline.streaming import crawl, predictions, results
@@ -84,6 +89,30 @@ def test_requests_are_answered_once_by_one_model(spark, messy_dir, tmp_path, in_
     assert spark.read.parquet(answers.path, recursiveFileLookup=True).count() == expected.count()
 
 
+def test_a_newer_network_answers_only_the_requests_that_are_still_open(spark, messy_dir, tmp_path):
+    matches, requests = (read_table(spark, messy_dir, name) for name in ("match_history", "prediction_requests"))
+    network, scales = RecurrentAttention(steps=10, values=3, hidden=4, classes=3), np.array([[0.0, 1.0]] * 60)
+    models = [TrainedNetwork(OUTCOME, network, scales, network.initial(np.random.default_rng(n))) for n in range(2)]
+    rows = stored_rows(messy_dir, "prediction_requests")
+
+    def run(model, arrivals):
+        job = StreamJob(spark, str(tmp_path / "job"))
+        save_network(spark, model, job.path("networks"))
+        build.add_file(tmp_path, "prediction_requests", arrivals)
+        arriving = stream_table(spark, str(tmp_path), "prediction_requests")
+        table = predictions.answer_with_network(job, arriving, matches)
+        job.wait()
+        return table.read()
+
+    run(models[0], [row for row in rows if row["request_id"] % 2 == 0])
+    answers, history = run(models[1], rows), OUTCOME.history(matches)
+    for version, model in enumerate(models):
+        expected = model.score_requests(requests.where(f"pmod(request_id, 2) = {version}"), history)
+        assert_same_rows(answers.where(f"model_version = {version}").drop("model_version"), expected)
+    with pytest.raises(StreamingQueryException, match="doesn't predict three outcomes"):
+        run(replace(models[0], task=HOME_WIN), rows[:1])
+
+
 def test_a_running_job_picks_up_new_files(spark, tmp_path):
     build.add_file(tmp_path, "match_history", [build.match(1, build.day(1), "A", "B", 1, 0)])
     job = StreamJob(spark, str(tmp_path / "job"), interval="100 milliseconds")

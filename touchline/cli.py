@@ -9,7 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.models import sequence
+from touchline.models import recurrent, sequence
 from touchline.operators.crawl import newest_rounds, planned_rounds
 from touchline.operators.documents import MATCH_TABLE
 from touchline.operators.features import DEFAULT_COLUMNS, DEFAULT_ID, MatchColumns
@@ -38,7 +38,7 @@ from touchline.sources.tables import import_table, overwrite_table, read_matches
 from touchline.sources.web import Fetcher
 from touchline.streaming.crawl import ingest_arriving_pages, track_crawl_health
 from touchline.streaming.job import StreamJob
-from touchline.streaming.predictions import answer_requests, track_model_accuracy
+from touchline.streaming.predictions import answer_requests, answer_with_network, track_model_accuracy
 from touchline.streaming.results import (
     clean_arriving_records,
     track_latest_fixtures,
@@ -62,6 +62,7 @@ STREAMS = {
     "league-table": (track_league_tables, ["match_history"], []),
     "team-form": (track_team_form, ["match_history"], []),
     "request-scoring": (answer_requests, ["prediction_requests"], ["match_history"]),
+    "network-scoring": (answer_with_network, ["prediction_requests"], ["match_history"]),
     "model-accuracy": (track_model_accuracy, ["model_scores"], ["match_history"]),
 }
 
@@ -165,9 +166,9 @@ def predict(
     sequence.score_requests(task, fitted, request, history).drop("request_id").show()
 
 
-def train_network(spark: SparkSession, matches: str, model_dir: str, *, model: str) -> None:
+def train_network(spark: SparkSession, matches: str, model_dir: str, *, model: str, deep: bool) -> None:
     """Train the recurrent network and store it as a folder's next version."""
-    train_and_store(read_matches(spark, matches), model_dir, MODELS[model])
+    train_and_store(read_matches(spark, matches), model_dir, MODELS[model], **(recurrent.DEEP if deep else {}))
 
 
 def score(
@@ -242,7 +243,9 @@ def _parser() -> argparse.ArgumentParser:
     add(merge).add_argument("--start-from", metavar="MATCHES", help="clean matches to start a new table from")
     predicting = add(predict)
     predicting.add_argument("--at", type=datetime.fromisoformat, default=datetime.now(), help="ISO date, or else now")
-    for sub in (predicting, add(train_network)):
+    training = add(train_network)
+    training.add_argument("--deep", action="store_true", help="two layers that read both ways, with dropout")
+    for sub in (predicting, training):
         sub.add_argument("--model", choices=MODELS, default="outcome")
     add(score).add_argument("--version", type=int, help="by default the newest")
     streaming = add(stream)

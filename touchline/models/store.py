@@ -29,6 +29,11 @@ def save_network(spark: SparkSession, model: TrainedNetwork, path: str) -> int:
     return CommitLog(spark, path).commit(lambda _: stored)
 
 
+def newest_version(spark: SparkSession, path: str) -> int | None:
+    """The number of the version that was stored last, if there is any."""
+    return size - 1 if (size := CommitLog(spark, path).size()) else None
+
+
 def load_network(spark: SparkSession, path: str, version: int | None = None) -> TrainedNetwork:
     """The given version, or the newest. One that learned from other sequences than are built now is refused."""
     versions = CommitLog(spark, path)

@@ -66,6 +66,12 @@ def stream_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up(predictions.answer_requests, requests, read_table(spark, data_dir, "match_history"))
 
 
+def stream_network_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers that the newest stored network gives to arriving requests, each with that network's version."""
+    requests = stream_table(spark, data_dir, "prediction_requests")
+    return _caught_up(predictions.answer_with_network, requests, read_table(spark, data_dir, "match_history"))
+
+
 def stream_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model run's accuracy per month, kept current as its predictions are logged."""
     scores = stream_table(spark, data_dir, "model_scores")

@@ -1,16 +1,22 @@
 """Answering prediction requests as they arrive, and watching how logged predictions fare.
 
-Both jobs meet a small batch with the whole match history. They store that history once, in buckets by what they
+These jobs meet a small batch with the whole match history. They store that history once, in buckets by what they
 look up in it, and each batch reads only the buckets of its own teams or matches.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchline.models.sequence import OUTCOME, load_or_fit, score_requests
+from touchline.models.store import load_network, newest_version
 from touchline.operators.evaluation import with_decisions
 from touchline.operators.features import complete_results
 from touchline.operators.sides import SIDES
+from touchline.plans.networks import train_and_store
 from touchline.scaling.joins import look_up
 from touchline.scaling.scratch import materialize
 from touchline.schemas import MONTHLY_ACCURACY, OUTCOME_ANSWERS
@@ -24,17 +30,51 @@ def answer_requests(job: StreamJob, requests: DataFrame, matches: DataFrame) ->
 
     The model is trained when the job first starts and loaded on every restart, so answers never drift.
     """
-    by_team = complete_results(matches).withColumn("team", F.explode(F.array_distinct(F.array(*SIDES))))
-    history = job.fixed_table(by_team, "history", ["team", "match_id"], bucket_by=["team"])
+    history = _history_by_team(job, matches)
     model = load_or_fit(OUTCOME, history.read().where("team = home_team").drop("team"), job.path("model"))
-    answers = job.table("answers", ["request_id"], OUTCOME_ANSWERS)
+    return _answer_once(job, requests, history, partial(score_requests, OUTCOME, model), OUTCOME_ANSWERS)
+
+
+def answer_with_network(
+    job: StreamJob, requests: DataFrame, matches: DataFrame, model_path: str | None = None
+) -> KeyedTable:
+    """Like :func:`answer_requests`, with the newest network under ``model_path``, by default the job's ``networks``.
+
+    A version that is stored there while the job runs takes over with the next batch. Earlier answers stay as they are,
+    and each names its ``model_version``. If the folder holds no network yet, one is trained first.
+    """
+    spark, model_path = job.spark, model_path or job.path("networks")
+    if newest_version(spark, model_path) is None:
+        train_and_store(matches, model_path)
+
+    def score(unanswered: DataFrame, their_matches: DataFrame) -> DataFrame:
+        version = newest_version(spark, model_path)
+        model = load_network(spark, model_path, version)
+        if model.task != OUTCOME:
+            raise ValueError(f"Version {version} at {model_path} doesn't predict three outcomes from plain sequences")
+        return model.score_requests(unanswered, their_matches).withColumn("model_version", F.lit(version))
+
+    schema = StructType([*OUTCOME_ANSWERS]).add("model_version", "integer")
+    return _answer_once(job, requests, _history_by_team(job, matches), score, schema)
+
+
+def _history_by_team(job: StreamJob, matches: DataFrame) -> KeyedTable:
+    by_team = complete_results(matches).withColumn("team", F.explode(F.array_distinct(F.array(*SIDES))))
+    return job.fixed_table(by_team, "history", ["team", "match_id"], bucket_by=["team"])
+
+
+def _answer_once(
+    job: StreamJob, requests: DataFrame, history: KeyedTable, score: Callable[..., DataFrame], schema: StructType
+) -> KeyedTable:
+    """``score`` gets a batch's unanswered requests and the matches of their teams."""
+    answers = job.table("answers", ["request_id"], schema)
 
     def answer_batch(batch: DataFrame, number: int) -> None:
         answered = answers.read(before=number, around=batch)
         unanswered = materialize(batch.distinct().join(answered, "request_id", "left_anti"))
         teams = unanswered.select(F.explode(F.array(*SIDES)).alias("team")).distinct()
         their_matches = look_up(history.read(around=teams), teams, ["team"], "left_semi").drop("team").distinct()
-        answers.upsert(score_requests(OUTCOME, model, unanswered, materialize(their_matches)), number)
+        answers.upsert(score(unanswered, materialize(their_matches)), number)
 
     job.for_each_batch(requests, "answers", answer_batch)
     return answers
