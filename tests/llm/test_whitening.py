@@ -1,5 +1,6 @@
 """Whitening against the eigenvectors and the SVD of whole matrices in memory."""
 
+import pickle
 from itertools import product
 
 import numpy as np
@@ -73,6 +74,23 @@ def test_directions_without_variance_are_left_out(spark):
     assert whitening.identity_error(rows.where("vec_id < 2"), fit) > 0.1
 
 
+def test_broadcasts_can_be_read_by_executors_that_lack_the_package(spark, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value) or broadcast(value))
+    rows = embeddings(spark, with_singular_values([3, 2, 1]))
+    fit = whitening.fit_whitening(rows)
+    whitening.whiten(rows, fit)
+    whitening.identity_error(rows, fit)
+    assert sent and b"touchline" not in pickle.dumps(sent)
+
+
+def test_the_error_of_other_rows_is_taken_around_their_own_mean(spark):
+    vectors = with_singular_values([3, 2, 1])
+    fit, moved = whitening.fit_whitening(embeddings(spark, vectors)), 2 * vectors[:100] + 5
+    expected = np.abs(np.cov((moved @ fit.projection).T, bias=True) - np.eye(3)).max()
+    assert whitening.identity_error(embeddings(spark, [*moved, *UNUSABLE]), fit) == pytest.approx(expected)
+
+
 def test_odd_rows_and_columns(spark):
     vectors = [[3.0, 0.0, 1.0], [-3.0, 0.0, 1.0], [0.0, 2.0], [0.0, 2.0, 0.0], [], *UNUSABLE]
     rows = with_clashing_columns(embeddings(spark, vectors), "whitened", "vector", "place", "value")

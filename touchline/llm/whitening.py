@@ -45,9 +45,10 @@ class Whitening:
         """Each component's share of the total variance."""
         return self.variances / self.total_variance
 
-    def project(self, block: np.ndarray) -> np.ndarray:
-        """The whitened coordinates of a matrix's rows."""
-        return (block - self.mean) @ self.components.T / np.sqrt(self.variances)
+    @property
+    def projection(self) -> np.ndarray:
+        """The matrix that takes centred vectors to their whitened coordinates."""
+        return self.components.T / np.sqrt(self.variances)
 
 
 def is_usable(vector: Column) -> Column:
@@ -84,11 +85,12 @@ def whiten(rows: DataFrame, fit: Whitening, column: str = "embedding") -> DataFr
     It is null for an unusable vector. Missing entries are zeros, and entries beyond the fitted ones play no part.
     Other columns stay, unless one has the new name.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(fit)
+    shared = rows.sparkSession.sparkContext.broadcast((fit.mean, fit.projection))
 
     @F.arrow_udf("array<double>")
     def project(vectors: pa.Array) -> pa.Array:
-        blocks = [(shared.value.project(block), usable) for block, usable in _blocks(vectors, len(shared.value.mean))]
+        mean, projection = shared.value
+        blocks = [((block - mean) @ projection, usable) for block, usable in _blocks(vectors, len(mean))]
         whitened, usable = map(np.concatenate, zip(*blocks))
         return as_lists(whitened).take(pa.array(np.cumsum(usable) - 1, mask=~usable))
 
@@ -99,11 +101,12 @@ def identity_error(rows: DataFrame, fit: Whitening, column: str = "embedding") -
     """Measure the largest absolute entry of the whitened rows' covariance minus the identity; 0 without any."""
     if not (width := len(fit.variances)):
         return 0.0
-    shared = rows.sparkSession.sparkContext.broadcast(fit)
+    shared = rows.sparkSession.sparkContext.broadcast((fit.mean, fit.projection))
 
     def of_block(block: np.ndarray) -> np.ndarray:
+        mean, projection = shared.value
         # The products with a column of ones are the sums and the count.
-        extended = np.column_stack([shared.value.project(block), np.ones(len(block))])
+        extended = np.column_stack([(block - mean) @ projection, np.ones(len(block))])
         return extended.T @ extended
 
     moments = _sum_over_blocks(_vectors(rows, column), len(fit.mean), of_block, (width + 1) ** 2).reshape(width + 1, -1)
