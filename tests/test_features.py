@@ -153,6 +153,7 @@ def test_refresh_writes_only_affected_rows_and_can_be_repeated(spark, small_dir,
         table = refresh_features(matches.where(F.col("match_id") == late), path)
         assert_same_rows(table.drop("change"), sql_rows(small_dir, FEATURE_TABLE))
     _, changes = sorted(tmp_path.glob("*-changes-*"))
-    assert_same_rows(spark.read.parquet(str(changes)).drop("_bucket"), table.where("change != 'unchanged'"))
+    written = spark.read.parquet(str(changes)).drop("_bucket", "_bucket_hash")
+    assert_same_rows(written, table.where("change != 'unchanged'"))
     assert table.where("change = 'inserted'").select("match_id").collect() == [(late,)]
     assert 0 < table.where("change = 'updated'").count() < 100
