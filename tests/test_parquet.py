@@ -1,8 +1,10 @@
 """Parquet folders whose files differ, against what Arrow reads from each file."""
 
-from datetime import UTC, date, datetime
+import uuid
+from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.dataset as ds
@@ -122,6 +124,77 @@ def test_types_that_differ_are_widened(spark, tmp_path):
     }
 
 
+def test_widening_loses_no_digit_of_an_exact_number(spark, tmp_path):
+    huge, fine = pa.array([10**35], pa.decimal128(38, 0)), pa.array([Decimal("0.125")], pa.decimal128(38, 3))
+    write(tmp_path, "a", match_id=pa.array([2**64 - 1], pa.uint64()), fee=[Decimal("0.01")], odd=huge)
+    write(tmp_path, "b", match_id=[2**53 + 1], fee=[2**63 - 1], odd=fine)
+    write(tmp_path, "c", match_id=pa.array([-1], pa.int8()), fee=[Decimal("0.00001")], odd=[None])
+    assert sorted(read_parquet(spark, str(tmp_path)).collect()) == [
+        (-1, Decimal("0.00001"), None),
+        (2**53 + 1, 2**63 - 1, "0.125"),
+        (2**64 - 1, Decimal("0.01"), str(10**35)),
+    ]
+
+
+def test_durations_and_times_of_day_agree_whatever_their_units(spark, tmp_path):
+    delays = [timedelta(minutes=90), timedelta(days=-3, seconds=1), None]
+    clock = pa.array([66_600_250, 0, None], pa.time32("ms"))
+    for unit in ("s", "ms", "us", "ns"):
+        own_clock = clock.cast(pa.time64(unit)) if unit in ("us", "ns") else clock
+        breaks = pa.array([[delay] for delay in delays], pa.list_(pa.duration(unit)))
+        write(tmp_path, unit, row=range(3), delay=pa.array(delays, pa.duration(unit)), breaks=breaks, at=own_clock)
+    expected = zip(range(3), delays, ([delay] for delay in delays), ["18:30:00.25", "00:00:00", None])
+    imported = import_table(spark, str(tmp_path), f"{tmp_path}-imported")
+    assert imported.orderBy("row").collect() == [row for row in expected for _ in range(4)]
+
+
+def test_every_half_float_and_any_uuid_is_read(spark, tmp_path):
+    halves = np.arange(2**16, dtype=np.uint16).view(np.float16)
+    ids = [uuid.uuid5(uuid.NAMESPACE_URL, str(row)) for row in range(len(halves))]
+    write(tmp_path, "a", row=range(len(halves)), share=halves, id=pa.array([one.bytes for one in ids], pa.uuid()))
+    write(tmp_path, "b", row=[-1], share=pa.nulls(1, pa.float16()), id=pa.array([None], pa.uuid()))
+    found = read_parquet(spark, str(tmp_path)).toArrow().sort_by("row")
+    assert found["id"].to_pylist() == [None, *map(str, ids)] and not found["share"][0].is_valid
+    np.testing.assert_array_equal(found["share"][1:].to_numpy(), halves.astype(np.float32), strict=True)
+
+
+def test_ordinary_columns_read_the_same_beside_one_that_spark_refuses(spark, tmp_path):
+    integers = [f"{sign}int{bits}" for sign in ("", "u") for bits in (8, 16, 32, 64)]
+    columns = {name: pa.array([np.iinfo(name).max], name) for name in integers} | {
+        "flag": [True],
+        "single": pa.array([0.5], pa.float32()),
+        "fee": [Decimal("10.25")],
+        "day": pa.array([date(2024, 5, 6)], pa.date64()),
+        "local": pa.array(TIMES[1:2], pa.timestamp("s")),
+        "zoned": pa.array(TIMES[:1], pa.timestamp("us", "America/Sao_Paulo")),
+        "category": pa.array(["Série A"]).dictionary_encode(),
+        "text": pa.array(["é"], pa.large_string()),
+        "json": pa.array(["{}"], pa.json_()),
+        "bytes": pa.array([b"\xff\0"], pa.binary(2)),
+        "score": pa.array([[2, 1]], pa.list_(pa.int8(), 2)),
+        "odds": pa.array([[("home", [{"at": 2.5}])]], pa.map_(pa.string(), pa.large_list(pa.struct({"at": "double"})))),
+    }
+    write(tmp_path, "plain", **columns)
+    write(tmp_path, "refused", **columns, at=pa.array([1], pa.time64("us")))
+    beside, plain = read_parquet(spark, str(tmp_path / "refused")), spark.read.parquet(str(tmp_path / "plain"))
+    assert (beside.drop("at").dtypes, beside.drop("at").collect()) == (plain.dtypes, plain.collect())
+
+
+def test_old_timestamps_have_a_zone_only_if_spark_wrote_them(spark, tmp_path):
+    pq.write_table(pa.table({"match_date": TIMES}), tmp_path / "arrow", use_deprecated_int96_timestamps=True)
+    table = read_parquet(spark, str(tmp_path / "arrow"))
+    assert table.dtypes == [("match_date", "timestamp_ntz")] and [time for (time,) in table.collect()] == TIMES
+    instants = spark.range(3).selectExpr("timestamp_seconds(id) AS match_date")
+    instants.write.parquet(str(tmp_path / "spark"))
+    assert read_parquet(spark, str(tmp_path / "spark")).dtypes == instants.dtypes
+
+
+def test_a_folder_replaces_the_column_of_its_name_in_any_case(spark, tmp_path):
+    write(tmp_path, "Competition=cup/a", match_id=[1], competition=["own column"])
+    write(tmp_path, "competition=league/b", match_id=[2])
+    assert sorted(read_parquet(spark, str(tmp_path)).collect()) == [(1, "cup"), (2, "league")]
+
+
 def test_a_table_that_spark_partitioned(spark, tmp_path):
     rows = spark.createDataFrame([(1, "a b/c=%41+d:e"), (2, "1.0"), (3, None)], "match_id bigint, competition string")
     rows.write.partitionBy("competition").parquet(str(tmp_path / "my table"))

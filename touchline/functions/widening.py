@@ -22,12 +22,16 @@ from pyspark.sql.types import (
 
 from touchline.functions.dates import from_microseconds
 
+_ANY_INTEGER = DecimalType(19, 0)
+_MAX_DIGITS = 38
+
 
 def common_type(one: DataType, other: DataType) -> DataType:
     """The type that holds the values of both.
 
-    Integers widen to ``bigint``, other numbers to ``double``, and dates and times to timestamps without zone. Fields
-    match by name, case aside, and keep the order in which they first come. What has nothing in common becomes text.
+    Integers widen to ``bigint``, and with decimals to a decimal that loses no digit. With floats, numbers widen to
+    ``double``. Dates and times widen to timestamps without zone. Fields match by name, case aside, and keep the order
+    in which they first come. What has nothing in common, or more digits than a decimal holds, becomes text.
     """
     match one, other:
         case StructType(), StructType():
@@ -46,8 +50,10 @@ def common_type(one: DataType, other: DataType) -> DataType:
             return one
         case IntegralType(), IntegralType():
             return LongType()
-        case DecimalType(), DecimalType():
-            return DecimalType(38, max(one.scale, other.scale))
+        case DecimalType() | IntegralType(), DecimalType() | IntegralType():
+            decimals = [own if isinstance(own, DecimalType) else _ANY_INTEGER for own in (one, other)]
+            whole, scale = max(own.precision - own.scale for own in decimals), max(own.scale for own in decimals)
+            return DecimalType(whole + scale, scale) if whole + scale <= _MAX_DIGITS else StringType()
         case NumericType(), NumericType():
             return DoubleType()
         case DateType() | TimestampType() | TimestampNTZType(), DateType() | TimestampType() | TimestampNTZType():

@@ -4,18 +4,16 @@ import json
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import islice
 from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from touchline.sources.files import arrow_path, is_file, list_files, opens_in_tasks, qualified_path, read_tail
-
-# The kinds of primitive column that need more than Spark does by itself.
-LOCAL_NANOSECONDS, ZONED_NANOSECONDS, ONLY_NULLS = "local nanoseconds", "zoned nanoseconds", "only nulls"
+from touchline.sources.parquet_types import leaf_kinds, stored_schema
 
 _FINDINGS = pa.schema({"layout": pa.string(), "rows": pa.int64(), "files": pa.list_(pa.string())})
 # A Parquet file ends with its footer, the footer's length in four bytes, and four letters.
@@ -27,10 +25,12 @@ class Layout:
     """Files that one scan can read.
 
     Attributes:
+        stored: The columns, with the types that their values are stored in.
         leaf_kinds: For each column, the kinds of the primitive values in it, depth first.
         partitions: For each folder ``name=value`` above the files, how many levels above.
     """
 
+    stored: StructType
     leaf_kinds: list[list[str]]
     partitions: dict[str, int]
     rows: int = 0
@@ -56,8 +56,8 @@ def file_layouts(spark: SparkSession, path: str) -> list[Layout]:
     layouts = {}
     for finding in findings.sort_by("layout").to_pylist():
         if finding["layout"] not in layouts:
-            _, leaf_kinds, partitions = json.loads(finding["layout"])
-            layouts[finding["layout"]] = Layout(leaf_kinds, partitions)
+            _, kinds, partitions, stored = json.loads(finding["layout"])
+            layouts[finding["layout"]] = Layout(StructType.fromJson(stored), kinds, partitions)
         layouts[finding["layout"]].rows += finding["rows"]
         layouts[finding["layout"]].files += finding["files"]
     return sorted(layouts.values(), key=lambda layout: (-len(layout.leaf_kinds), -layout.rows))
@@ -72,31 +72,13 @@ def _census(root: str, files: Iterable[str], read_footer: Callable[[str], pq.Fil
     for file in files:
         footer = read_footer(file)
         leaves = [(leaf.path, leaf.max_repetition_level, leaf.physical_type) for leaf in footer.schema]
-        layout = json.dumps([leaves, _leaf_kinds(footer.schema), _partitions(root, file)])
+        layout = json.dumps([leaves, leaf_kinds(footer), _partitions(root, file), stored_schema(footer).jsonValue()])
         finding = findings.setdefault(layout, {"layout": layout, "rows": 0, "files": []})
         finding["rows"] += footer.num_rows
         finding["files"].append(file)
     return pa.Table.from_pylist(list(findings.values()), _FINDINGS)
 
 
-def _leaf_kinds(schema: pq.ParquetSchema) -> list[list[str]]:
-    def leaf_count(data_type: pa.DataType) -> int:
-        stored = getattr(data_type, "storage_type", data_type)
-        return sum(leaf_count(stored.field(place).type) for place in range(stored.num_fields)) or 1
-
-    kinds = map(_kind, schema)
-    return [list(islice(kinds, leaf_count(column.type))) for column in schema.to_arrow_schema()]
-
-
-def _kind(leaf: pq.ColumnSchema) -> str:
-    match json.loads(leaf.logical_type.to_json()):
-        case {"Type": "Timestamp", "timeUnit": "nanoseconds", "isAdjustedToUTC": is_zoned}:
-            return ZONED_NANOSECONDS if is_zoned else LOCAL_NANOSECONDS
-        case {"Type": "Null"}:
-            return ONLY_NULLS
-    return str(leaf.logical_type)
-
-
 def _partitions(root: str, file: str) -> dict[str, int]:
     folders = file.removeprefix(root).split("/")[:-1] if file.startswith(root) else []
     named = ((folder.partition("="), len(folders) - place) for place, folder in enumerate(folders))

@@ -4,25 +4,20 @@ Spark by itself lets one footer speak for all files and refuses nanoseconds. Her
 gets a scan of its own, and the scans are widened to one schema. Filters and column choices still reach them.
 """
 
-from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from touchline.functions.columns import named
-from touchline.functions.dates import from_microseconds
 from touchline.functions.widening import common_type, widened_fields
-from touchline.session import session_settings
 from touchline.sources.files import listing_by_core, recursive_reader
-from touchline.sources.footers import LOCAL_NANOSECONDS, ONLY_NULLS, ZONED_NANOSECONDS, Layout, file_layouts
+from touchline.sources.footers import Layout, file_layouts
+from touchline.sources.parquet_types import converted, needs_conversion
 
 # What Spark, Hive and Arrow write into a folder's name for a null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_SPECIAL_KINDS = {LOCAL_NANOSECONDS, ZONED_NANOSECONDS, ONLY_NULLS}
-
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet file, or all files in and below a folder, as one table.
@@ -31,6 +26,9 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     by ``common_type``. Nanosecond timestamps, wherever they stand, are cut to microseconds without a shift. A folder
     ``name=value`` gives the column ``name``, always as text, so that ``007`` stays as it is. Neither the files' names
     nor the session's time zone play a part.
+
+    Types that Spark lacks are converted: a duration of any unit to an interval, a half float to ``float``, and a time
+    of day or a UUID to its usual text.
     """
     layouts = file_layouts(spark, path)
     if not layouts:
@@ -47,17 +45,20 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _scan(spark: SparkSession, layout: Layout, paths: list[str]) -> DataFrame:
-    with session_settings(spark, {"spark.sql.legacy.parquet.nanosAsLong": "true"}):
+    schema = layout.stored
+    if not any(map(needs_conversion, layout.leaf_kinds)):
+        # Spark knows more about a file that it can open, such as its own vectors, variants and notes on columns.
         schema = recursive_reader(spark, layout.files[0]).parquet(layout.files[0]).schema
     with listing_by_core(spark):
         table = recursive_reader(spark, paths[0]).schema(schema).load(paths, "parquet")
 
     columns = {name: named(name) for name in schema.names}
     for field, kinds in zip(schema, layout.leaf_kinds, strict=True):
-        if not _SPECIAL_KINDS.isdisjoint(kinds):
-            columns[field.name] = _converted(named(field.name), field.dataType, iter(kinds))
+        if needs_conversion(kinds):
+            columns[field.name] = converted(named(field.name), field.dataType, iter(kinds))
     for name, levels in layout.partitions.items():
-        columns[name] = _folder_value(table.metadataColumn("_metadata")["file_path"], levels)
+        spelling = next((known for known in columns if known.lower() == name.lower()), name)
+        columns[spelling] = _folder_value(table.metadataColumn("_metadata")["file_path"], levels)
     return table.select(*columns.values()).toDF(*columns)
 
 
@@ -69,22 +70,3 @@ def _folder_value(file_url: Column, levels: int) -> Column:
 
     folder = F.substring_index(F.substring_index(file_url, "/", -1 - levels), "/", 1)
     return F.nullif(unescaped(unescaped(F.substr(folder, F.instr(folder, "=") + 1))), F.lit(NULL_PARTITION))
-
-
-def _converted(value: Column, data_type: DataType, leaves: Iterator[str]) -> Column:
-    """Rebuild a value with times in place of its nanosecond counts, taking one of ``leaves`` for each primitive."""
-    if isinstance(data_type, StructType):
-        fields = [_converted(value[field.name], field.dataType, leaves).alias(field.name) for field in data_type]
-        return F.when(value.isNotNull(), F.struct(*fields))
-    if isinstance(data_type, ArrayType):
-        return F.transform(value, lambda item: _converted(item, data_type.elementType, leaves))
-    if isinstance(data_type, MapType):
-        entry = StructType().add("key", data_type.keyType).add("value", data_type.valueType)
-        return F.map_from_entries(_converted(F.map_entries(value), ArrayType(entry), leaves))
-    if (kind := next(leaves)) not in _SPECIAL_KINDS:
-        return value
-    if kind == ONLY_NULLS:
-        return F.lit(None)
-    # Cutting digits moves a time into the past, whereas DIV would move one before 1970 forward.
-    microseconds = F.call_function("div", value, F.lit(1000)) - (value % 1000 < 0).cast("int")
-    return F.timestamp_micros(microseconds) if kind == ZONED_NANOSECONDS else from_microseconds(microseconds)
