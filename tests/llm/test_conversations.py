@@ -83,6 +83,24 @@ def test_a_conversation_with_most_rows_is_divided_among_tasks(spark, tiny_tasks)
     assert max(size.turns for size in sizes) <= 20 and [size.conv_id for size in sizes if size.is_whole] == [2]
 
 
+def test_no_task_gets_more_than_a_stretch_of_a_conversations_matrices(spark, monkeypatch):
+    multiplied = conversations._multiplied
+
+    def few_multiplied(parts):
+        if len(parts) > 5:
+            raise MemoryError(f"One task got {len(parts)} matrices")
+        return multiplied(parts)
+
+    monkeypatch.setattr(conversations, "STRETCH_MATRICES", 5)
+    monkeypatch.setattr(conversations, "_multiplied", few_multiplied)
+    # In a run of one role every second turn may be changed, so ties reach across all stretches.
+    rows = [(30, turn, "user", f"Question {turn}?") for turn in range(61)]
+    rows += [row for conv_id in (None, *range(30)) for row in by_hand.odd_turns(conv_id, 1 + 4 * (conv_id or 7))]
+    parts = repair_conversations(spark.createDataFrame(by_hand.conversation_table(rows)), part_bytes=500)
+    assert results(parts) == by_hand.repaired_by_id(rows)
+    assert parts.where("part >= 5 * 5").count()
+
+
 def test_an_empty_table_stays_empty(spark):
     assert repair_conversations(spark.createDataFrame(by_hand.conversation_table([]))).collect() == []
 

@@ -2,11 +2,12 @@
 
 Spark orders the turns, finds their faults and writes each conversation as a string of symbols. Only these strings go
 to Python, where :mod:`touchline.llm.turn_edits` finds the edits for a whole batch from one grammar. A conversation too
-large for one row is cut into parts, whose matrices are worked out in parallel and then chained.
+large for one row is cut into parts, whose matrices are worked out in parallel and then multiplied in a tree.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import islice
 from operator import matmul
 
 import numpy as np
@@ -21,6 +22,7 @@ from touchline.llm.turn_edits import END, MUST_GO, OTHER_ROLE, ROLE_INITIALS, ST
 from touchline.scaling.joins import broadcast_if_small, look_up
 from touchline.scaling.look_back import LookBack
 from touchline.scaling.scratch import materialize
+from touchline.scaling.segments import task_rows
 
 FAULTS = ("blank", "duplicate", "truncated")
 # The counts of a conversation, each the sum over its parts.
@@ -31,8 +33,12 @@ PART_BYTES = 2**20
 TURN_BYTES = 256
 # One grammar covers about this many symbols, which bounds a task's memory.
 GRAMMAR_SYMBOLS = 100_000
+# One task multiplies at most this many matrices of a conversation, so two levels of them cover 100 TB.
+STRETCH_MATRICES = 10_000
 
 _ORDER = ("turn", "role", "text")
+# Where a stretch of turns stands, with the values for one that is a whole conversation.
+_ENDS = {"is_last": True, "before": START, "after": START}
 _LEGAL_NEIGHBORS = ("su", "ua", "au")
 _WHITE_SPACE, _SENTENCE_ENDS = " \t\n\x0b\x0c\r", ".!?"
 
@@ -88,8 +94,11 @@ def _whole_conversations(turns: DataFrame) -> DataFrame:
         .withColumn("times_seen", F.row_number().over(among_equals) - 1)
         .withColumns({"previous": F.lag(F.struct("turn", "role")).over(in_order), "part": F.lit(0).cast("bigint")})
     )
-    ends = {"is_whole": True, "is_last": True, "before": START, "after": START}
-    return _as_parts(placed).withColumns({name: F.lit(value) for name, value in ends.items()})
+    return _from_start_to_end(_as_parts(placed)).withColumn("is_whole", F.lit(True))
+
+
+def _from_start_to_end(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.lit(value) for name, value in _ENDS.items()})
 
 
 def _cut_conversations(turns: DataFrame, part_bytes: int) -> DataFrame:
@@ -102,9 +111,25 @@ def _cut_conversations(turns: DataFrame, part_bytes: int) -> DataFrame:
     parts = materialize(_as_parts(placed))
 
     matrices = parts.select("conv_id", "part", F.arrow_udf(_ways, from_arrow_type(_WAYS))("symbols").alias("ways"))
-    schema = parts.selectExpr("conv_id", "part", "true AS is_last", "'' AS before", "'' AS after").schema.toNullable()
-    states = materialize(matrices.groupBy("conv_id").applyInArrow(_chain, schema))
-    return look_up(parts, broadcast_if_small(states), ["conv_id", "part"], "inner").withColumn("is_whole", F.lit(False))
+    states = broadcast_if_small(_states(materialize(matrices)))
+    return look_up(parts, states, ["conv_id", "part"], "inner").withColumn("is_whole", F.lit(False))
+
+
+def _states(matrices: DataFrame) -> DataFrame:
+    """For each part: the states ``before`` and ``after`` it on the cheapest way, and whether it ``is_last``.
+
+    Stretches of neighboring parts are multiplied into the parts of a shorter conversation, until one stretch is left.
+    The states at its ends are known, and each level hands those between its parts down to the next.
+    """
+    key = ["conv_id", "stretch"]
+    parts = matrices.withColumn("stretch", F.expr(f"part DIV {max(task_rows(matrices, STRETCH_MATRICES), 2)}"))
+    if parts.where("stretch > 0").isEmpty():
+        framed = _from_start_to_end(parts)
+    else:
+        stretches = _states(materialize(parts.groupBy(key).applyInArrow(_product, matrices.schema)))
+        framed = look_up(parts, broadcast_if_small(stretches.withColumnRenamed("part", "stretch")), key, "inner")
+    schema = framed.select("conv_id", "part", *_ENDS).schema.toNullable()
+    return materialize(framed.groupBy(key).applyInArrow(_chain, schema))
 
 
 def _as_parts(placed: DataFrame) -> DataFrame:
@@ -162,13 +187,17 @@ def _cheapest_edits(symbols: pa.Array, before: pa.Array, after: pa.Array) -> pa.
 
 
 def _ways(symbols: pa.Array) -> pa.Array:
-    """Each part's matrix without its ropes. The order of the entries still tells the order of their audits."""
+    portions = _transfers_in_portions(symbols.to_pylist())
+    return pa.concat_arrays([_without_ropes(found) for _, found in portions])
+
+
+def _without_ropes(transfers: list[Transfer]) -> pa.Array:
+    """The order of a matrix's entries still tells the order of their audits."""
 
     def entries(transfer: Transfer) -> list[tuple]:
         return [(before, after, way.cost) for before, ways in transfer.ways.items() for after, way in ways.items()]
 
-    portions = _transfers_in_portions(symbols.to_pylist())
-    return pa.concat_arrays([pa.array(list(map(entries, found)), _WAYS) for _, found in portions])
+    return pa.array(list(map(entries, transfers)), _WAYS)
 
 
 def _transfers_in_portions(sequences: list[str]) -> Iterator[tuple[slice, list[Transfer]]]:
@@ -176,8 +205,8 @@ def _transfers_in_portions(sequences: list[str]) -> Iterator[tuple[slice, list[T
         yield slice(start, stop), turn_edits.transfers(sequences[start:stop])
 
 
-def _chain(matrices: pa.Table) -> pa.Table:
-    """The states between the parts of one conversation, from one small matrix for each part."""
+def _multiplied(parts: pa.Table) -> Transfer:
+    """The product of the matrices of a stretch. Its ropes hold the state before each part."""
 
     def noting_states(entries: Iterable[dict]) -> Transfer:
         candidates = {state: [] for state in turn_edits.NEXT_ROLE}
@@ -185,9 +214,19 @@ def _chain(matrices: pa.Table) -> pa.Table:
             candidates[entry["before"]].append((entry["after"], Way(entry["cost"], entry["before"])))
         return Transfer(candidates)
 
-    parts = matrices.sort_by("part")
-    (end,) = turn_edits.transfers([END])
-    whole = reduce(matmul, (noting_states(entries.as_py()) for entries in parts["ways"])) @ end
-    *states, _ = turn_edits.leaves(whole.ways[START][START].audit)
-    ends = {"is_last": np.arange(len(parts)) == len(parts) - 1, "before": states, "after": [*states[1:], START]}
+    return reduce(matmul, (noting_states(entries.as_py()) for entries in parts["ways"]))
+
+
+def _product(stretch: pa.Table) -> pa.Table:
+    ways = _without_ropes([_multiplied(stretch.sort_by("part"))])
+    return pa.table({"conv_id": stretch["conv_id"][:1], "part": stretch["stretch"][:1], "ways": ways})
+
+
+def _chain(stretch: pa.Table) -> pa.Table:
+    """The states between the parts of a stretch, from those at its ends."""
+    parts = stretch.sort_by("part")
+    is_last, before, after = (parts[name][0].as_py() for name in _ENDS)
+    whole = reduce(matmul, turn_edits.transfers([END] if is_last else []), _multiplied(parts))
+    states = list(islice(turn_edits.leaves(whole.ways[before][after].audit), len(parts)))
+    ends = {"is_last": [False] * (len(parts) - 1) + [is_last], "before": states, "after": [*states[1:], after]}
     return pa.table({"conv_id": parts["conv_id"], "part": parts["part"], **ends})
