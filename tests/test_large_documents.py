@@ -10,6 +10,7 @@ import pytest
 from tests.support import build
 from tests.support.compare import assert_same_rows, sql_rows, stored_rows
 from touchline.functions import json_spans
+from touchline.operators.documents import typed_records
 from touchline.plans.documents import clean_store_file, stored_records
 from touchline.queries.records_sql import CLEAN_RECORDS
 from touchline.sources import large_documents
@@ -104,6 +105,14 @@ def test_large_files_of_a_folder_give_the_same_records_as_small_ones(spark, mess
     assert whole == partly_split and {(tmp_path / name).stat().st_size > 4_000 for name, *_ in whole} == {True, False}
 
 
+def test_a_number_that_spark_cannot_hold_does_not_cost_its_record(spark, tmp_path):
+    readings = {"1e999": "Infinity", "-1E+999": "-Infinity", "1.10": "1.1"} | {"9" * n: "9" * n for n in (40, 5_000)}
+    members = (f'"{key}": {{"round": {number}, "stadium": "Ground"}}' for key, number in enumerate(readings))
+    (tmp_path / "store.json").write_text(f'{{"matches": {{{", ".join(members)}}}}}')
+    records = typed_records(stored_records(spark, str(tmp_path), whole_file_bytes=0)).orderBy("doc_id")
+    assert records.select("round", "stadium").collect() == [(text, "Ground") for text in readings.values()]
+
+
 def test_one_file_is_cleaned_by_several_tasks(spark, messy_dir, tmp_path, caplog):
     records = {row.pop("record_id"): row for row in stored_rows(messy_dir, "raw_matches")}
     text = json.dumps({"notes": {"1": {"round": "no match"}}, "games": records}, indent=4, ensure_ascii=False)

@@ -6,6 +6,7 @@ between records. The span between two such commas is then completed to a JSON te
 """
 
 import json
+import math
 import uuid
 from collections.abc import Iterable
 from typing import NamedTuple
@@ -14,6 +15,8 @@ import numpy as np
 
 # Spark's JSON parser refuses deeper texts as well.
 MAX_DEPTH = 1_000
+# It also refuses integers with more digits, so those are passed on as text.
+MAX_DIGITS = 1_000
 
 # What a byte is, and for all but marks whether it may stand outside strings, inside them or anywhere.
 _INSIDE, _OUTSIDE, _ANYWHERE, _QUOTE, _COMMA, _OPENS, _CLOSES = range(7)
@@ -111,7 +114,7 @@ def sections(span: bytes, before: str, after: str, table: str) -> tuple[Section
     A span that isn't valid between these open brackets is a ``ValueError``. A text is valid if all its spans are.
     """
     text = _BEGINNINGS[before].replace("K", _EARLIER) + span.decode() + _ENDINGS[after].replace("K", _LATER)
-    tables = json.loads(text, parse_constant=_refuse)
+    tables = json.loads(text, parse_int=_integer, parse_float=_real, parse_constant=_refuse)
     if not isinstance(tables, dict):
         raise ValueError("The text is no JSON object")
 
@@ -123,5 +126,14 @@ def sections(span: bytes, before: str, after: str, table: str) -> tuple[Section
     return tuple(section(name) if name in tables else None for name in (_EARLIER, table))
 
 
+def _integer(digits: str) -> int | str:
+    return int(digits) if len(digits) <= MAX_DIGITS else digits
+
+
+def _real(digits: str) -> float | str:
+    """JSON has no infinity, so a number too large for a double becomes the text that Spark's parser makes of it."""
+    return number if math.isfinite(number := float(digits)) else json.dumps(number)
+
+
 def _refuse(word: str) -> None:
     raise ValueError(f"{word} is no JSON number")
