@@ -101,6 +101,20 @@ def test_records_without_keys(spark, tmp_path, texts):
     assert (table.columns, table.count(), key_union.scalar_values(table).collect()) == (["doc_id"], len(texts), [])
 
 
+def test_halves_of_characters_and_extreme_numbers_do_not_stop_the_load(spark):
+    texts = [
+        r'{"k\ud800": 1, "k\uDC01": 2, "kA": 3, "text": "\\ud800 😀 é \ud83d😀\ude00"}',
+        json.dumps({"text": "long\n" * 200_000 + "\ud800", "number": 10**37}),
+        '{"number": 0.12345678901234567890123}',
+    ]
+    table = key_union.with_all_keys(records_table(spark, texts).coalesce(1)).orderBy("doc_id")
+    assert table.select("k?", "kA", "text", "number").collect() == [
+        (2, 3, r"\ud800 😀 é ?😀?", None),
+        (None, None, "long\n" * 200_000 + "?", 1e37),
+        (None, None, None, 0.12345678901234568),
+    ]
+
+
 def test_keys_that_are_data_are_refused(spark, monkeypatch):
     monkeypatch.setattr(key_union, "MAX_FINDINGS", 10)
     with pytest.raises(ValueError, match="too many different keys"):

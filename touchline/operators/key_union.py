@@ -32,6 +32,8 @@ from touchline.session import session_settings
 MAX_FINDINGS = 20_000
 
 _NUMBERS = {"BIGINT", "DECIMAL", "DOUBLE"}
+# JSON text up to its next escape for half a character, passing over other escapes and over pairs of halves.
+_UP_TO_LONE_HALF = r"(?i)\G((?:[^\\]|\\[^u]|\\ud[89ab]..\\ud[c-f]|\\u(?!d[89a-f]))*+)\\u...."
 _SCALARS = "array<struct<path string, value_type string, value string>>"
 
 
@@ -66,11 +68,14 @@ def with_all_keys(records: DataFrame) -> DataFrame:
     A column is ``boolean``, ``bigint`` or ``double`` if that holds all its values, and an array or struct, typed
     likewise, if all are arrays or all are objects. Any other is text, with values that aren't as their JSON. Of a
     repeated key the last counts. Spark ignores case in names, so a column whose name is taken gets a number after
-    it; every field's metadata holds its exact ``key``.
+    it; every field's metadata holds its exact ``key``. An escape for half a character is read as a question mark.
     """
     others = [name for name in records.columns if name != "record"]
+    # Spark would put the question marks in only after it has sorted the keys, and then refuse its own result.
+    text = F.col("record")
+    text = F.when(text.rlike(r"\\u[dD]"), F.regexp_replace(text, _UP_TO_LONE_HALF, "$1?")).otherwise(text)
     with session_settings(records.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        parsed = materialize(records.withColumn("record", F.parse_json("record")))
+        parsed = materialize(records.withColumn("record", F.parse_json(text)))
     by_key = record_shape(parsed).fields()
     typed = F.col("record").cast(by_key).cast(_with_distinct_names(by_key, others))
     return parsed.withColumn("record", typed).select(*map(named, others), "record.*")
