@@ -38,6 +38,28 @@ def test_the_encoding_is_found_from_the_bytes(head, codec, name):
     assert decode_page(text.encode(codec)) == (name, text)
 
 
+@pytest.mark.parametrize(
+    ("name", "codec", "team"),
+    [
+        ("windows-874", "cp874", "บุรีรัมย์"),
+        ("windows-949", "cp949", "울산"),
+        ("X-SJIS", "shift_jis", "鹿島"),
+        ("x-mac-cyrillic", "mac-cyrillic", "Зенит"),
+        ("iso-8859-8-i", "iso-8859-8", "חיפה"),
+    ],
+    ids=ascii,
+)
+def test_names_that_only_browsers_know(name, codec, team):
+    page = f'<meta charset="{name}">{team}'
+    assert decode_page(page.encode(codec)) == (name.lower(), page)
+    assert decode_page(team.encode(codec), name) == (name.lower(), team)
+
+
+@pytest.mark.parametrize("declared", ["UTF-7", "unicode_escape", "raw_unicode_escape", "punycode"])
+def test_a_server_cannot_have_halves_of_characters_made(declared):
+    assert decode_page(rb"+2AA- \ud800", declared) == ("utf-8", r"+2AA- \ud800")
+
+
 def test_marks_come_before_headers_and_headers_before_tags():
     page = '<meta charset="utf-8">ç'
     assert decode_page(codecs.BOM_UTF16_BE + page.encode("utf-16-be"), "latin-1") == ("utf-16", page)

@@ -17,6 +17,18 @@ _MARKS = {
 }
 # What a page is taken to be in if nothing tells and it isn't valid UTF-8.
 FALLBACK = "windows-1252"
+# Names of charsets that browsers know and Python doesn't, with their codecs. Others only have "x-" in front.
+_WEB_NAMES = {
+    "dos-874": "cp874",
+    "iso-8859-8-i": "iso-8859-8",
+    "koi8": "koi8-r",
+    "mac": "mac-roman",
+    "unicode-1-1-utf-8": "utf-8",
+    "windows-874": "cp874",
+    "windows-949": "cp949",
+}
+# Codecs that browsers refuse. They read escapes, which can stand for halves of characters that no table can hold.
+_ESCAPING = {"punycode", "raw-unicode-escape", "unicode-escape", "utf-7"}
 
 # Comments and scripts are matched only to be passed over.
 _META_TAG = re.compile(
@@ -38,7 +50,7 @@ def decode_page(content: bytes, declared: str | None = None) -> tuple[str, str]:
         if content.startswith(mark):
             return name, content[len(mark) :].decode(codec, "replace")
     if name := declared if _reading_of_ascii(declared or "") else next(_meta_charsets(content), None):
-        return name.lower(), content.decode(name, "replace")
+        return name.lower(), content.decode(_codec(name), "replace")
     try:
         return "utf-8", content.decode()
     except UnicodeDecodeError:
@@ -71,6 +83,11 @@ def _meta_charsets(content: bytes) -> Iterator[str]:
 def _reading_of_ascii(name: str) -> str | None:
     """What a charset makes of some ASCII bytes; ``None`` if there is no such charset."""
     try:
-        return _PLAIN_TEXT.encode().decode(name, "replace")
+        return None if (codec := _codec(name)) in _ESCAPING else _PLAIN_TEXT.encode().decode(codec, "replace")
     except (LookupError, ValueError):
         return None
+
+
+def _codec(name: str) -> str:
+    name = name.lower().removeprefix("x-")
+    return codecs.lookup(_WEB_NAMES.get(name, name)).name
