@@ -11,6 +11,7 @@ Rows are stored once, as a byte per feature, and never change: a pass works thei
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from math import prod
 from typing import NamedTuple
 
@@ -47,7 +48,7 @@ class Tree(NamedTuple):
 
     def values(self, answers: np.ndarray) -> np.ndarray:
         """The values for rows of answers to the stage's questions."""
-        return self.leaves[_as_number(answers[:, self.questions])]
+        return self.leaves.take(_as_number(answers[:, self.questions]), axis=0)
 
 
 class Stage(NamedTuple):
@@ -61,6 +62,29 @@ class Stage(NamedTuple):
         """Each row's answers."""
         return bins[:, self.features] > self.edges
 
+    def table(self) -> np.ndarray:
+        """What its trees add together, for every pattern of answers."""
+        patterns = np.arange(2 ** len(self.features)) >> np.arange(len(self.features))[:, None] & 1
+        return sum(tree.values(patterns.T) for tree in self.trees)
+
+
+@dataclass
+class _Scorer:
+    """Scores rows by one look-up for each stage. A task builds the tables once, for all its batches."""
+
+    stages: Sequence[Stage]
+    classes: int
+
+    @cached_property
+    def _tables(self) -> list[np.ndarray]:
+        return [stage.table() for stage in self.stages]
+
+    def __call__(self, bins: np.ndarray) -> np.ndarray:
+        scores = np.zeros((len(bins), self.classes))
+        for stage, table in zip(self.stages, self._tables):
+            scores += table.take(_as_number(stage.answers(bins)), axis=0)
+        return scores
+
 
 class _Sums(NamedTuple):
     """What a pass finds.
@@ -92,10 +116,11 @@ class BoostedTrees:
 
     def with_probability(self, rows: DataFrame) -> DataFrame:
         """Add each class's ``probability`` for the rows' ``features``."""
+        scorer, thresholds = _Scorer(self.stages, self.classes), self.thresholds
 
         @F.arrow_udf("array<double>")
         def probability(features: pa.Array) -> pa.Array:
-            return as_lists(softmax(_scores(self.stages, _bins(features, self.thresholds), self.classes)))
+            return as_lists(softmax(scorer(_bins(features, thresholds))))
 
         return rows.withColumn("probability", probability("features"))
 
@@ -141,18 +166,10 @@ def _bins(features: pa.Array, thresholds: np.ndarray) -> np.ndarray:
     return np.column_stack(list(map(np.searchsorted, thresholds, as_matrix(features).T))).astype(np.int8)
 
 
-def _scores(stages: Sequence[Stage], bins: np.ndarray, classes: int) -> np.ndarray:
-    scores = np.zeros((len(bins), classes))
-    for stage in stages:
-        answers = stage.answers(bins)
-        _, firsts, cells = np.unique(_as_number(answers), return_index=True, return_inverse=True)
-        scores += sum(tree.values(answers[firsts]) for tree in stage.trees)[cells]
-    return scores
-
-
 def _one_pass(rows: DataFrame, stages: Sequence[Stage], planned: Stage, classes: int, width: int) -> _Sums:
     *earlier, last = stages or [planned]
     context = last.trees[-1].questions[:CONTEXT_LEVELS] if stages else []
+    earlier_scores = _Scorer(earlier, classes)
     shapes = _Sums(
         (2 ** len(planned.features), 1 + classes, classes),
         (width, BINS, 2 ** len(context), 2, classes),
@@ -160,9 +177,9 @@ def _one_pass(rows: DataFrame, stages: Sequence[Stage], planned: Stage, classes:
     )
 
     def of_batch(batch: pa.RecordBatch) -> np.ndarray:
-        bins = as_matrix(batch["bins"])
+        bins = np.asfortranarray(as_matrix(batch["bins"]))
         labels, weights, held_back = (np.asarray(batch[name]) for name in ("label", "weight", "held_back"))
-        scores, answers, confusions = _scores(earlier, bins, classes), last.answers(bins), []
+        scores, answers, confusions = earlier_scores(bins), last.answers(bins), []
         for step in (0, *(tree.values(answers) for tree in last.trees)):
             scores += step
             confusions.append(np.bincount(classes * labels + scores.argmax(axis=1), held_back, classes**2))
@@ -238,7 +255,8 @@ def _sums_by(keys: np.ndarray, columns: np.ndarray, size: int) -> np.ndarray:
 
 
 def _as_number(answers: np.ndarray) -> np.ndarray:
-    return answers @ 2 ** np.arange(answers.shape[1])
+    # Numpy multiplies matrices of floats far faster than those of integers, and these hold 24 answers exactly.
+    return (answers.astype(np.float32) @ 2 ** np.arange(answers.shape[1], dtype=np.float32)).astype(int)
 
 
 def _first_trees(stages: Sequence[Stage], count: int) -> list[Stage]:
