@@ -157,6 +157,21 @@ def test_a_large_site_is_fetched_in_short_tasks_and_never_by_more_than_its_conne
     assert [wave.count() for wave in waves(urls.limit(0), fetcher)] == [0]
 
 
+def test_requests_are_prepared_once_and_each_wave_reads_only_its_own_files(spark):
+    urls, prepared = spark.range(60).select(F.format_string("https://large.example/%d", "id").alias("url")), []
+
+    class WithLengths(Fetcher):
+        def prepare(self, urls):
+            prepared.append(urls.count())
+            return urls.withColumn("length", F.length("url"))
+
+    portions = list(waves(urls, WithLengths(pages_per_task=20)))
+    files = [file for wave in portions for file in wave.inputFiles()]
+    assert prepared == [60] and len(portions) == 3 and len(set(files)) == len(files)
+    requests = sorted(row for wave in portions for row in wave.collect())
+    assert requests == sorted((url, len(url)) for (url,) in urls.collect())
+
+
 def test_a_stopped_crawl_keeps_its_finished_waves_and_is_resumed(spark, tmp_path):
     asked, crawl_dir = tmp_path / "asked.txt", str(tmp_path / "crawl")
     asked.touch()

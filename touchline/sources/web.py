@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from touchline.functions.charsets import decode_page
 from touchline.functions.urls import authority
-from touchline.scaling.scratch import materialize
+from touchline.scaling.scratch import Portions
 from touchline.schemas import FETCH_LOG
 
 # The status that is logged when no answer came.
@@ -98,6 +98,10 @@ class Fetcher:
     get: Callable[[str, float], tuple[int, str | None]] = http_get
     sleep: Callable[[float], None] = time.sleep
 
+    def prepare(self, urls: DataFrame) -> DataFrame:
+        """Called once before all :func:`waves`. A subclass joins here what its requests need beside their ``url``."""
+        return urls
+
     def fetch(self, urls: DataFrame, first_page_id: int = 1) -> DataFrame:
         """A fetch log with one row per ``url``. Every action on it fetches anew, so write it once and read that."""
         tasks, task = _queues(urls, self.connections_per_host)
@@ -132,12 +136,12 @@ def waves(urls: DataFrame, fetcher: Fetcher) -> Iterator[DataFrame]:
     """
     _, task = _queues(urls, fetcher.connections_per_host)
     longest_queue = urls.groupBy(task).count().select(F.max("count")).first()[0] or 1
+    requests = fetcher.prepare(urls)
     if (count := math.ceil(longest_queue / fetcher.pages_per_task)) == 1:
-        yield urls
+        yield requests
         return
-    # In this order, a wave reads only its own row groups.
-    dealt = materialize(urls.withColumn("_wave", F.pmod(F.xxhash64(F.lit("wave"), "url"), count)).sort("_wave"))
-    yield from (dealt.where(F.col("_wave") == number).drop("_wave") for number in range(count))
+    dealt = requests.withColumn("_wave", F.pmod(F.xxhash64(F.lit("wave"), "url"), count))
+    yield from Portions(dealt.repartition("_wave"), "_wave")
 
 
 def _queues(urls: DataFrame, connections_per_host: int) -> tuple[int, Column]:
