@@ -8,9 +8,13 @@ from pyspark.sql.types import StructType
 
 from touchline.operators.cleaning import clean_matches
 from touchline.operators.fixtures import FIXTURE, HAS_FIXTURE_KEY
+from touchline.scaling.joins import HashFilter, separate_repeats
 from touchline.schemas import MATCH_HISTORY
 from touchline.sources.keyed_table import KeyedTable
 
+# In small row groups and in the order of their hashes, matches compress far worse than in their source.
+EXPANSION = 5
+
 _MATCH = MATCH_HISTORY.fields[1:]
 _FIXTURES = StructType([*_MATCH]).add("source_id", "long").add("action", "string")
 _SET_ASIDE = StructType([*_MATCH]).add("source_id", "long").add("origin", "string")
@@ -31,7 +35,7 @@ class FixtureTable:
     @property
     def fixtures(self) -> KeyedTable:
         """One row per fixture."""
-        return KeyedTable(self.spark, f"{self.folder}/fixtures", FIXTURE, _FIXTURES)
+        return KeyedTable(self.spark, f"{self.folder}/fixtures", FIXTURE, _FIXTURES, expansion=EXPANSION)
 
     @property
     def quarantine(self) -> KeyedTable:
@@ -47,7 +51,9 @@ class FixtureTable:
     def merge(self, records: DataFrame) -> None:
         """Clean raw records and store those that beat their fixture's stored version. Safe to repeat."""
         crawled = self._latest_versions(clean_matches(records).withColumnRenamed("record_id", "source_id"), "crawl")
-        stored = self.fixtures.read(around=records).selectExpr(
+        hashes = F.xxhash64(*FIXTURE)
+        _, rivals = HashFilter(records, hashes).separate(self.fixtures.read(around=records), hashes)
+        stored = rivals.selectExpr(
             *FIXTURE, "struct(scraped_at, action != 'kept' AS merged, source_id) AS stored_version"
         )
         winners = (
@@ -61,7 +67,8 @@ class FixtureTable:
         """Quarantine the rows without a key and return the latest of the others per fixture."""
         keyless = matches.where(f"NOT ({HAS_FIXTURE_KEY})").withColumn("origin", F.lit(origin))
         self.quarantine.upsert(keyless.select(*_SET_ASIDE.names))
+        single, repeated = separate_repeats(matches.where(HAS_FIXTURE_KEY), FIXTURE)
         # Spark applies this limit before the shuffle too, so a fixture with endless copies sends one per task.
         latest_first = Window.partitionBy(*FIXTURE).orderBy(F.desc_nulls_last("scraped_at"), F.desc("source_id"))
-        ranked = matches.where(HAS_FIXTURE_KEY).withColumn("age", F.row_number().over(latest_first))
-        return ranked.where("age = 1").drop("age")
+        ranked = repeated.withColumn("age", F.row_number().over(latest_first))
+        return single.unionByName(ranked.where("age = 1").drop("age"))
