@@ -1,12 +1,16 @@
 """Operators move no more rows between tasks than they have to, and give no task more than its share."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import build
 from tests.support.plans import shuffles
+from touchline.plans.features import refreshable_features
 from touchline.plans.fixtures import FixtureTable
 from touchline.scaling import joins
+from touchline.scaling.scratch import materialize
 from touchline.sources import keyed_table
 
 
@@ -28,3 +32,9 @@ def test_reading_merged_fixtures_shuffles_only_those_that_changed(spark, tmp_pat
     actions = table.fixtures.read().groupBy("action").agg(F.array(F.count("*"), F.max("source_id")))
     assert dict(actions.collect()) == {"kept": [499, 499], "updated": [1, 3], "inserted": [1, 2]}
     assert max(shuffles(table.fixtures.read(), "shuffleRecordsWritten")) < 10
+
+
+def test_a_large_feature_table_is_not_rewritten_right_after_it_is_built(spark, tmp_path):
+    table = replace(refreshable_features(spark, str(tmp_path)), bucket_bytes=100_000)
+    table.upsert(materialize(spark.range(50_000).selectExpr("id AS match_id", "xxhash64(id, 1) AS value")))
+    assert table.read().count() == 50_000 and not list(tmp_path.glob("*-snapshot-*"))
