@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import build
 from tests.support.plans import shuffles
+from touchline.operators import lineups
 from touchline.plans.features import refreshable_features
 from touchline.plans.fixtures import FixtureTable
 from touchline.scaling import joins
@@ -38,3 +39,15 @@ def test_a_large_feature_table_is_not_rewritten_right_after_it_is_built(spark, t
     table = replace(refreshable_features(spark, str(tmp_path)), bucket_bytes=100_000)
     table.upsert(materialize(spark.range(50_000).selectExpr("id AS match_id", "xxhash64(id, 1) AS value")))
     assert table.read().count() == 50_000 and not list(tmp_path.glob("*-snapshot-*"))
+
+
+@pytest.fixture
+def with_lineups(spark):
+    """A hundred matches of ten home teams in ten partitions, each with twenty players."""
+    squad = [build.player(f"P{number}", goals=1) for number in range(20)]
+    matches = [build.match(n, build.day(n), f"T{n // 10}", f"G{n}", home_lineup=squad) for n in range(100)]
+    return build.table(spark, "match_history", matches).repartitionById(10, F.expr("int(match_id % 10)"))
+
+
+def test_lineup_features_shuffle_single_players_only_twice(with_lineups):
+    assert sum(rows > 200 for rows in shuffles(lineups.lineup_features(with_lineups), "shuffleRecordsWritten")) <= 2

@@ -13,9 +13,9 @@ HAS_LINEUP = "size(home_lineup.goals) > 0 OR size(away_lineup.goals) > 0"
 # What a player brings along from earlier lineups of the team, with what one entry adds to it.
 PLAYER_HISTORY = {
     "earlier_listings": "1",
-    "earlier_goals": "goals",
-    "earlier_yellow_cards": "int(yellow_card)",
-    "earlier_red_cards": "int(red_card)",
+    "earlier_goals": "player.goals",
+    "earlier_yellow_cards": "int(player.yellow_card)",
+    "earlier_red_cards": "int(player.red_card)",
 }
 
 
@@ -83,23 +83,29 @@ def lineup_features(matches: DataFrame) -> DataFrame:
         .where("team IS NOT NULL AND size(lineup) > 0")
         .withColumn("names", F.array_distinct("lineup.name"))
     )
-    kickoff, listing = ["team", "match_date"], ["team", "name", "match_date"]
+    kickoff = ["team", "match_date"]
 
-    # Both histories are first reduced to one row per kickoff, so that the rows before are the strictly earlier ones.
+    # Lineups are first reduced to one per kickoff, so that the row before is a strictly earlier one.
     closing = sides.groupBy(*kickoff).agg(F.expr("max_by(names, struct(match_id, side = 'guest')) AS closing"))
     latest = LookBack(["team"], ["match_date"], 1, previous={"latest": F.last("closing")}).over(materialize(closing))
-    sums = [F.expr(f"sum({value}) AS own_{name}") for name, value in PLAYER_HISTORY.items()]
-    listings = materialize(sides.select(*kickoff, F.inline("lineup")).groupBy(*listing).agg(*sums))
-    careers = LookBack(["team", "name"], ["match_date"], totals={name: F.col(f"own_{name}") for name in PLAYER_HISTORY})
-
-    players = look_up(sides, latest, kickoff, "inner").selectExpr(
-        "match_id", "side", *kickoff, "bigint(array_size(array_intersect(names, latest))) AS kept_players", "names"
+    kept = look_up(sides, latest, kickoff, "inner").selectExpr(
+        "match_id", "side", "team", "bigint(array_size(array_intersect(names, latest))) AS kept_players"
     )
+
+    # On a player's timeline, the sides of a kickoff ask for the totals before any of its entries adds to them.
+    added = ", ".join(f"{value} AS own_{name}" for name, value in PLAYER_HISTORY.items())
+    nothing = ", ".join(f"0 AS own_{name}" for name in PLAYER_HISTORY)
+    questions = f"transform(names, name -> struct(name AS name, false AS is_entry, {nothing}))"
+    entries = f"transform(lineup, player -> struct(player.name AS name, true AS is_entry, {added}))"
+    timelines = sides.selectExpr("match_id", "side", *kickoff, f"inline(concat({questions}, {entries}))")
+    totals = {name: F.col(f"own_{name}") for name in PLAYER_HISTORY}
+    careers = LookBack(["team", "name"], ["match_date", "is_entry", "match_id"], totals=totals).over(timelines)
     return (
-        look_up(players.withColumn("name", F.explode("names")), careers.over(listings), listing, "inner")
+        careers.where("NOT is_entry")
+        .unionByName(kept, allowMissingColumns=True)
         .groupBy("match_id", "side", "team")
         .agg(
-            F.count("*").alias("players"),
+            F.count("name").alias("players"),
             F.expr("count_if(earlier_listings = 0) AS newcomers"),
             F.max("kept_players").alias("kept_players"),
             *(F.sum(name).alias(name) for name in PLAYER_HISTORY),
