@@ -51,3 +51,9 @@ def with_lineups(spark):
 
 def test_lineup_features_shuffle_single_players_only_twice(with_lineups):
     assert sum(rows > 200 for rows in shuffles(lineups.lineup_features(with_lineups), "shuffleRecordsWritten")) <= 2
+
+
+def test_a_player_s_season_is_summed_before_it_is_shuffled(with_lineups):
+    totals = lineups.player_season_totals(with_lineups)
+    assert max(shuffles(totals, "shuffleRecordsWritten")) <= 200
+    assert [(row.listings, row.goals) for row in totals.collect()] == [(10, 10)] * 200

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.fixtures import FIXTURE
-from touchline.scaling.joins import look_up
+from touchline.scaling.joins import look_up, separate_repeats
 from touchline.scaling.look_back import LookBack
 from touchline.scaling.scratch import materialize
 
@@ -45,16 +45,19 @@ def lineup_goal_audit(matches: DataFrame) -> DataFrame:
 
 def player_season_totals(matches: DataFrame) -> DataFrame:
     """Each player's listings, goals, cards and substitutions per team and season, every fixture counted once."""
+    single, repeated = separate_repeats(matches.where("match_id IS NOT NULL"), FIXTURE)
     # Choosing by id keeps the lineups out of the shuffle by fixture, and matches without lineups out of the join.
-    last_stored = matches.groupBy(*FIXTURE).agg(F.max("match_id").alias("match_id"))
+    last_stored = repeated.groupBy(*FIXTURE).agg(F.max("match_id").alias("match_id"))
     return (
-        matches.where(f"match_date IS NOT NULL AND ({HAS_LINEUP})")
-        .join(last_stored, "match_id", "left_semi")
+        single.unionByName(repeated.join(last_stored, "match_id", "left_semi"))
+        .where(f"match_date IS NOT NULL AND ({HAS_LINEUP})")
         .selectExpr(
             "competition",
             "year(match_date) AS year",
             "stack(2, home_team, home_lineup, guest_team, away_lineup) AS (team, lineup)",
         )
+        # With a team's lineups side by side, its players add up before they are shuffled one by one.
+        .hint("rebalance", "competition", "year", "team")
         .select("competition", "year", "team", F.inline("lineup"))
         .where("team IS NOT NULL AND name IS NOT NULL")
         .groupBy("competition", "year", "team", "name")
