@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tests.support import build
 from tests.support.plans import shuffles
-from touchline.operators import lineups
+from touchline.operators import lineups, outlook
 from touchline.plans.features import refreshable_features
 from touchline.plans.fixtures import FixtureTable
 from touchline.scaling import joins
 from touchline.scaling.scratch import materialize
+from touchline.scaling.segments import TASK_ROWS_SETTING
+from touchline.session import session_settings
 from touchline.sources import keyed_table
 
 
@@ -57,3 +59,15 @@ def test_a_player_s_season_is_summed_before_it_is_shuffled(with_lineups):
     totals = lineups.player_season_totals(with_lineups)
     assert max(shuffles(totals, "shuffleRecordsWritten")) <= 200
     assert [(row.listings, row.goals) for row in totals.collect()] == [(10, 10)] * 200
+
+
+def test_runs_are_shuffled_only_for_a_competition_too_large_for_a_task(spark):
+    league = [build.match(n, build.day(n), f"T{n % 6}", f"T{n % 5}", n % 3, 1) for n in range(30)]
+    cup = [build.match(30 + n, build.day(9 * n), "A", "B", n, 1, competition="cup") for n in range(4)]
+    matches = build.table(spark, "match_history", league + cup)
+    whole = outlook.season_outlook(matches, build.day(15), runs=200)
+    assert max(shuffles(whole, "shuffleRecordsWritten")) < 200
+    with session_settings(spark, {TASK_ROWS_SETTING: "1000"}):
+        divided = outlook.season_outlook(matches, build.day(15), runs=200)
+    assert max(shuffles(divided, "shuffleRecordsWritten")) == 6 * 200
+    assert sorted(divided.collect()) == sorted(whole.collect())

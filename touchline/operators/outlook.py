@@ -1,5 +1,6 @@
 """How a season may end: its remaining matches drawn at random many times, and the final tables averaged."""
 
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -12,6 +13,7 @@ from touchline.scaling.groups import deal_by
 from touchline.scaling.joins import look_up
 from touchline.scaling.lottery import ticket
 from touchline.scaling.scratch import materialize
+from touchline.scaling.segments import TASK_ROWS, task_rows
 
 RUNS = 1_000
 SEED = 42
@@ -35,6 +37,22 @@ def season_outlook(matches: DataFrame, moment: datetime, runs: int = RUNS, seed:
     games = of_year.where(~is_past).where("home_team != guest_team").select("competition", "match_id", *SIDES)
     teams = materialize(_starting_table(of_year.where(is_past), games))
 
+    def sides_of(some: DataFrame) -> DataFrame:
+        return _sides_with_chances(games, some).unionByName(some.selectExpr(*_TEAM, "points", "0L AS part"), True)
+
+    # A competition whose final tables fit a task is played out there. Only larger ones shuffle a row for each run.
+    sizes = teams.groupBy("competition").agg(F.sum(1 + F.col("remaining") / MATCHES_TOGETHER).alias("parts"))
+    oversized = sizes.where(F.col("parts") * runs > task_rows(teams)).select("competition")
+    usual, large = (look_up(teams, oversized, ["competition"], how) for how in ("left_anti", "left_semi"))
+    tasks = max(matches.sparkSession.sparkContext.defaultParallelism, math.ceil(teams.count() * runs / TASK_ROWS))
+    means = _mean_tables(sides_of(usual).repartition(tasks, "competition"), runs, seed).union(
+        _mean_tables(deal_by(sides_of(large), *_TEAM, "part"), runs, seed)
+    )
+    return look_up(teams.select(*_TEAM, "points", "remaining"), means, _TEAM, "inner")
+
+
+def _mean_tables(sides: DataFrame, runs: int, seed: int) -> DataFrame:
+    """Average the runs' final tables, from the sides of the games and a row with each team's starting points."""
     run = F.explode(F.sequence(F.lit(1), F.lit(runs))).alias("run")
     draw = F.pmod(ticket(F.struct("match_id", "run"), seed, "match"), F.expr("home_win + even + guest_win"))
     points = (
@@ -43,12 +61,11 @@ def season_outlook(matches: DataFrame, moment: datetime, runs: int = RUNS, seed:
         .when((draw < F.expr("even + home_win")) == F.col("is_home"), WIN)
         .otherwise(LOSS)
     )
-    sides = _sides_with_chances(games, teams).unionByName(teams.selectExpr(*_TEAM, "points", "0L AS part"), True)
-    finals = deal_by(sides, *_TEAM, "part").select("*", run).groupBy(*_TEAM, "run").agg(F.sum(points).alias("final"))
+    finals = sides.select("*", run).groupBy(*_TEAM, "run").agg(F.sum(points).alias("final"))
 
     luck = ticket(F.struct(*_TEAM, "run"), seed, "tie")
     position = F.row_number().over(Window.partitionBy("competition", "run").orderBy(F.desc("final"), luck))
-    means = (
+    return (
         finals.withColumn("position", position)
         .groupBy(*_TEAM)
         .agg(
@@ -57,7 +74,6 @@ def season_outlook(matches: DataFrame, moment: datetime, runs: int = RUNS, seed:
             F.expr("avg(int(position = 1)) AS title_share"),
         )
     )
-    return look_up(teams.select(*_TEAM, "points", "remaining"), means, _TEAM, "inner")
 
 
 def _starting_table(played: DataFrame, games: DataFrame) -> DataFrame:
