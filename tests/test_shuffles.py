@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import build
 from tests.support.plans import shuffles
+from touchline.models import sequence
 from touchline.operators import lineups, outlook
 from touchline.plans.features import refreshable_features
 from touchline.plans.fixtures import FixtureTable
@@ -71,3 +72,11 @@ def test_runs_are_shuffled_only_for_a_competition_too_large_for_a_task(spark):
         divided = outlook.season_outlook(matches, build.day(15), runs=200)
     assert max(shuffles(divided, "shuffleRecordsWritten")) == 6 * 200
     assert sorted(divided.collect()) == sorted(whole.collect())
+
+
+def test_a_regression_takes_more_tasks_for_more_samples(spark, monkeypatch):
+    monkeypatch.setattr(sequence.LogisticRegression, "fit", lambda _, rows: rows.rdd.getNumPartitions())
+    monkeypatch.setattr(sequence, "SPLIT_BYTES", 100)
+    files = 3 * spark.sparkContext.defaultParallelism
+    rows = spark.range(10 * files, numPartitions=files).selectExpr("array(1D) AS inputs", "0 AS label", "'train' split")
+    assert sequence.fit(sequence.OUTCOME, sequence.Samples(materialize(rows), {0: 1.0})) == files
