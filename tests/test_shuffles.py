@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tests.support import build
 from tests.support.plans import shuffles
 from touchline.models import sequence
-from touchline.operators import lineups, outlook
+from touchline.operators import lineups, outlook, sequences
 from touchline.plans.features import refreshable_features
 from touchline.plans.fixtures import FixtureTable
-from touchline.scaling import joins
+from touchline.scaling import joins, look_back
 from touchline.scaling.scratch import materialize
 from touchline.scaling.segments import TASK_ROWS_SETTING
 from touchline.session import session_settings
@@ -80,3 +80,15 @@ def test_a_regression_takes_more_tasks_for_more_samples(spark, monkeypatch):
     files = 3 * spark.sparkContext.defaultParallelism
     rows = spark.range(10 * files, numPartitions=files).selectExpr("array(1D) AS inputs", "0 AS label", "'train' split")
     assert sequence.fit(sequence.OUTCOME, sequence.Samples(materialize(rows), {0: 1.0})) == files
+
+
+def test_requests_meet_a_long_history_in_tasks_of_bounded_size(spark, monkeypatch):
+    matches = [build.match(n, build.day(n), f"T{n % 20}", f"T{20 + n % 7}", n % 3, 1) for n in range(140)]
+    pairings = [(n, f"T{n}", f"T{20 + n % 7}", build.day(7 * n)) for n in range(20)]
+    requests = spark.createDataFrame(pairings, build.TABLES["prediction_requests"])
+    history = build.table(spark, "match_history", matches)
+    expected = sorted(sequences.request_sequences(requests, history).collect())
+    monkeypatch.setattr(look_back, "IN_MEMORY_INPUT_BYTES", 0)
+    monkeypatch.setattr(look_back, "RESORTED_ROWS", 10)
+    found = sequences.request_sequences(requests, history)
+    assert max(shuffles(found, "numPartitions")) >= 32 and sorted(found.collect()) == expected
