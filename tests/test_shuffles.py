@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,3 +93,12 @@ def test_requests_meet_a_long_history_in_tasks_of_bounded_size(spark, monkeypatc
     monkeypatch.setattr(look_back, "RESORTED_ROWS", 10)
     found = sequences.request_sequences(requests, history)
     assert max(shuffles(found, "numPartitions")) >= 32 and sorted(found.collect()) == expected
+
+
+def test_samples_are_stored_in_row_groups_that_tasks_can_share(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "GROUP_ROWS", 100)
+    matches = [build.match(n, build.day(n), f"T{n % 20}", "B", n % 3, 1) for n in range(1_000)]
+    stored = sequence.OUTCOME.samples(build.table(spark, "match_history", matches)).rows
+    footers = map(pq.read_metadata, stored.inputFiles())
+    groups = [footer.row_group(place).num_rows for footer in footers for place in range(footer.num_row_groups)]
+    assert sum(groups) == 1_000 and max(groups) <= 100
