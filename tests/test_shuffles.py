@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import build
 from tests.support.plans import shuffles
 from touchline.models import sequence
-from touchline.operators import lineups, outlook, sequences
+from touchline.operators import lineups, outlook, quality, sequences
 from touchline.plans.features import refreshable_features
 from touchline.plans.fixtures import FixtureTable
 from touchline.scaling import joins, look_back
@@ -102,3 +102,11 @@ def test_samples_are_stored_in_row_groups_that_tasks_can_share(spark, monkeypatc
     footers = map(pq.read_metadata, stored.inputFiles())
     groups = [footer.row_group(place).num_rows for footer in footers for place in range(footer.num_row_groups)]
     assert sum(groups) == 1_000 and max(groups) <= 100
+
+
+def test_matches_without_a_clash_stay_out_of_the_joins(spark):
+    matches = [build.match(n, build.day(n), "A", f"T{n}") for n in range(500)]
+    matches += [build.match(500, build.day(3), "B", "A"), build.match(501, None, None, "A")]
+    clashing = quality.clashing_matches(build.table(spark, "match_history", matches))
+    assert max(shuffles(clashing, "shuffleRecordsWritten")) < 10
+    assert sorted(row.match_id for row in clashing.collect()) == [3, 500]

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from touchline.operators.cleaning import clean_matches, has_value
 from touchline.operators.fixtures import FIXTURE
 from touchline.operators.sides import SIDES, attach_by_kickoff, to_sides
-from touchline.scaling.joins import look_up
+from touchline.scaling.joins import HashFilter, separate_repeats
+from touchline.scaling.scratch import materialize
 
 # Sketches of 2^14 registers estimate distinct counts to about 0.8%.
 SKETCH_BITS = 14
@@ -61,12 +62,10 @@ def raw_quality_report(records: DataFrame) -> DataFrame:
 def kickoff_clashes(matches: DataFrame) -> DataFrame:
     """Teams with several matches at one kickoff. One opponent points to copies, several to a shared name."""
     sides = to_sides(matches.where("match_date IS NOT NULL"), merge_self_matches=True).where("team IS NOT NULL")
-    sides = sides.withColumn("slot", F.xxhash64("team", "match_date"))
     # Clashes are rare, so a count of hashes picks the few rows that need the costly distinct counts.
-    repeated = sides.groupBy("slot").count().where("count > 1")
+    _, repeated = separate_repeats(sides, ["team", "match_date"])
     return (
-        look_up(sides, repeated, ["slot"], "left_semi")
-        .groupBy("team", "match_date")
+        repeated.groupBy("team", "match_date")
         .agg(
             F.count("*").alias("matches"),
             F.count_distinct("opponent").alias("opponents"),
@@ -81,7 +80,10 @@ def kickoff_clashes(matches: DataFrame) -> DataFrame:
 def clashing_matches(matches: DataFrame) -> DataFrame:
     """The matches behind :func:`kickoff_clashes`, with the number of matches and opponents of each clashing side."""
     described = matches.select("match_id", "competition", "match_date", *SIDES)
-    flagged = attach_by_kickoff(described, kickoff_clashes(matches), ["matches", "opponents"])
+    clashes = materialize(kickoff_clashes(matches))
+    slots = HashFilter(clashes, F.xxhash64("team", "match_date"))
+    _, suspects = slots.separate(described, *(F.xxhash64(side, "match_date") for side in SIDES))
+    flagged = attach_by_kickoff(suspects, clashes, ["matches", "opponents"])
     return flagged.where("home_team_matches IS NOT NULL OR guest_team_matches IS NOT NULL")
 
 
