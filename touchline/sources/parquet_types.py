@@ -15,6 +15,9 @@ from pyspark.sql import types as T
 
 from touchline.functions.dates import from_microseconds
 
+# Spark leaves this key in the footers of its own files.
+SPARK_NOTE = b"org.apache.spark.sql.parquet.row.metadata"
+
 _UNITS = {"milliseconds": "ms", "microseconds": "us", "nanoseconds": "ns"}
 _MICROSECONDS_IN = {"s": 1_000_000, "ms": 1_000, "us": 1}
 
@@ -34,7 +37,7 @@ _PHYSICAL = {
 
 def leaf_kinds(footer: pq.FileMetaData) -> list[list[str]]:
     """For each column of a file, the kinds of the leaves in it, depth first."""
-    leaves, by_spark = iter(footer.schema), b"org.apache.spark.sql.parquet.row.metadata" in (footer.metadata or {})
+    leaves, by_spark = iter(footer.schema), SPARK_NOTE in (footer.metadata or {})
     columns = footer.schema.to_arrow_schema()
     return [[_kind(next(leaves), own, by_spark) for own in _primitives(column.type)] for column in columns]
 
