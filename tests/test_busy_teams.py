@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import build
+from touchline.models import sequence
 from touchline.operators import sequences
 from touchline.scaling import look_back
 
@@ -38,3 +39,11 @@ def test_a_busy_team_s_timeline_is_cut_and_gives_the_same_sequences(history, req
     expected = sorted(sequences.request_sequences(requests, history).collect())
     longest = limit_timelines(monkeypatch, 60)
     assert sorted(sequences.request_sequences(requests, history).collect()) == expected and max(longest) <= 60
+
+
+def test_a_busy_team_s_requests_get_the_same_probabilities_from_a_cut_timeline(history, requests, monkeypatch):
+    task = sequence.HOME_WIN
+    model = sequence.fit(task, task.samples(history))
+    expected = sorted(sequence.score_requests(task, model, requests, history).collect())
+    longest = limit_timelines(monkeypatch, 60)
+    assert sorted(sequence.score_requests(task, model, requests, history).collect()) == expected and max(longest) <= 60
