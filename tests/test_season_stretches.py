@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import build
 from touchline.operators import season
+from touchline.scaling import dominance
 from touchline.session import session_settings
 
 
@@ -30,3 +31,39 @@ def test_stretches_give_the_figures_of_whole_seasons_without_holding_them(spark,
     monkeypatch.setattr(season, "_rank_in_stretches", watched)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
         assert sorted(season.season_features(matches, known_at_kickoff=known_at_kickoff).collect()) == expected
+
+
+@pytest.mark.parametrize("known_at_kickoff", [False, True])
+def test_stretches_stay_short_in_a_season_of_many_teams(spark, monkeypatch, known_at_kickoff):
+    dice, teams, rows = random.Random(0), [None, *(f"Team {number}" for number in range(400))], []
+    for number in range(1500):
+        score = (dice.randrange(2), dice.randrange(2)) if number % 7 else ()
+        rows.append(build.match(number, build.day(dice.randrange(300)), *dice.choices(teams, k=2), *score))
+    matches = build.table(spark, "match_history", rows)
+    expected = sorted(season.season_features(matches, known_at_kickoff=known_at_kickoff).collect())
+    rank = season._rank_in_stretches
+
+    def watched(*arguments):
+        for ranked in rank(*arguments):
+            if len(ranked) > 80:
+                raise MemoryError(f"{len(ranked)} matches were held at once")
+            yield ranked
+
+    monkeypatch.setattr(season, "_rank_in_stretches", watched)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        assert sorted(season.season_features(matches, known_at_kickoff=known_at_kickoff).collect()) == expected
+
+
+def test_the_moves_of_a_divided_season_are_not_held_whole_however_well_they_compress(spark, monkeypatch):
+    points = spark.range(500_000).selectExpr("id", "0 AS season", "id % 1000 AS level", "1 AS weight")
+    add_up = dominance.earlier_and_lower
+
+    def watched(times, levels, weights):
+        if len(times) > 250_000:
+            raise MemoryError(f"{len(times)} points were held at once")
+        return add_up(times, levels, weights)
+
+    monkeypatch.setattr(dominance, "earlier_and_lower", watched)
+    sums = dominance.dominance_sums(points, ["season"], ["id"], ["level"], ["id"])
+    is_right = "dominated = (id DIV 1000 + 1) * (id % 1000)"
+    assert tuple(sums.selectExpr("count(*)", f"count_if({is_right})").first()) == (500_000, 500_000)
