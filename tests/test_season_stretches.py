@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import build
 from touchline.operators import season
-from touchline.scaling import dominance
+from touchline.scaling import dominance, segments
 from touchline.session import session_settings
 
 
@@ -54,6 +54,30 @@ def test_stretches_stay_short_in_a_season_of_many_teams(spark, monkeypatch, know
         assert sorted(season.season_features(matches, known_at_kickoff=known_at_kickoff).collect()) == expected
 
 
+@pytest.mark.parametrize(("teams", "is_divided"), [(1000, True), (20, False)])
+def test_a_long_season_is_divided_only_if_its_table_is_too_large_to_hold(spark, monkeypatch, teams, is_divided):
+    dice, names, rows = random.Random(0), [None, *(f"Team {number}" for number in range(teams))], []
+    for number in range(600):
+        score = (dice.randrange(2), dice.randrange(2)) if number % 7 else ()
+        rows.append(build.match(number, build.day(dice.randrange(100)), *dice.choices(names, k=2), *score))
+    matches = build.table(spark, "match_history", rows)
+    expected = sorted(season.season_features(matches).collect())
+    rank, divide, divided = season._rank_in_stretches, season._rank_oversized_seasons, []
+
+    def watched(totals, clock, batches):
+        batches = list(batches)
+        held = {team for batch in batches for side in ("home_team", "guest_team") for team in batch[side].to_pylist()}
+        if len(held) > 200:
+            raise MemoryError(f"{len(held)} teams were held at once")
+        return rank(totals, clock, iter(batches))
+
+    monkeypatch.setattr(season, "HELD_TEAMS", 200, raising=False)
+    monkeypatch.setattr(segments, "fits_one_task", lambda *_: False)
+    monkeypatch.setattr(season, "_rank_in_stretches", watched)
+    monkeypatch.setattr(season, "_rank_oversized_seasons", lambda *given: divided.append(True) or divide(*given))
+    assert sorted(season.season_features(matches).collect()) == expected and any(divided) == is_divided
+
+
 def test_the_moves_of_a_divided_season_are_not_held_whole_however_well_they_compress(spark, monkeypatch):
     points = spark.range(500_000).selectExpr("id", "0 AS season", "id % 1000 AS level", "1 AS weight")
     add_up = dominance.earlier_and_lower
